@@ -127,7 +127,8 @@ def _clubs(marts: Tables) -> DataFrame:
 def scouting_reports(marts: Tables) -> DataFrame:
     """One `report` per club of `dim_team`, beside the headline figures that it rests on."""
     fact = filter_not_null(marts["fact_team_match"], "team_key")
-    fact = materialize(fact.select("team_key", "match_id", "date_key", "is_home", "team_score", "opponent_score", *TRAITS))
+    fact = fact.select("team_key", "match_id", "date_key", "is_home", "team_score", "opponent_score", *TRAITS)
+    fact = materialize(fact)
     results = fact.withColumn("result", result_letter(F.col("team_score"), F.col("opponent_score")))
     results = filter_not_null(results, "result")
     clubs = _clubs(marts)

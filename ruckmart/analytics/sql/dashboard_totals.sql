@@ -1,4 +1,5 @@
-SELECT coalesce(COLUMNS(['season', 'competition_id', 'team_id', 'side']), '*'), sides, matches, wins, league_points, mean_score
+SELECT coalesce(COLUMNS(['season', 'competition_id', 'team_id', 'side']), '*'), sides, matches, wins,
+    league_points, mean_score
 FROM (
     SELECT season::TEXT AS season, competition_id, team_id, if(is_home, 'home', 'away') AS side,
         count(*) AS sides, count(DISTINCT match_id) AS matches, count(*) FILTER (result = 'W') AS wins,

@@ -1,5 +1,6 @@
 SELECT *,
-    rank() OVER (PARTITION BY competition_id, season ORDER BY league_points DESC, won DESC, scored - conceded DESC) AS standing
+    rank() OVER (PARTITION BY competition_id, season ORDER BY league_points DESC, won DESC,
+        scored - conceded DESC) AS standing
 FROM (
     SELECT competition_id, season, team_id, count(*) AS played, count(*) FILTER (result = 'W') AS won,
         count(*) FILTER (result = 'D') AS drawn, count(*) FILTER (result = 'L') AS lost,

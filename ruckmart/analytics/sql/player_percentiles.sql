@@ -5,7 +5,8 @@ WITH usual AS (
 ),
 means AS (
     SELECT player_id, measure, count(*) AS observations, sum(value)::DOUBLE / count(*) AS mean_value
-    FROM distinct_player_rows UNPIVOT (value FOR measure IN (carries, passes, defenders_beaten, tackles_made, turnovers_won))
+    FROM distinct_player_rows UNPIVOT (value FOR measure IN (carries, passes, defenders_beaten, tackles_made,
+        turnovers_won))
     WHERE player_id <> '00000000' GROUP BY ALL HAVING observations >= 5
 )
 SELECT player_id, measure, position_group, observations, mean_value, count(*) OVER alike AS peers,

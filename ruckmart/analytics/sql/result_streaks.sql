@@ -1,5 +1,6 @@
 WITH histories AS (
-    SELECT team_id, string_agg(result, '' ORDER BY match_day, match_id) AS letters, list(match_day ORDER BY match_day) AS days
+    SELECT team_id, string_agg(result, '' ORDER BY match_day, match_id) AS letters,
+        list(match_day ORDER BY match_day) AS days
     FROM club_results GROUP BY team_id
 )
 SELECT team_id,

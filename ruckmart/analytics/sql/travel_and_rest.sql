@@ -1,6 +1,6 @@
 WITH grounds AS (
     SELECT DISTINCT ON (team_id) team_id AS club,
-        radians(if(isnan(latitude), NULL, latitude)) AS lat, radians(if(isnan(longitude), NULL, longitude)) AS lon
+        radians(nullif(latitude::TEXT, 'nan')::DOUBLE) AS lat, radians(nullif(longitude::TEXT, 'nan')::DOUBLE) AS lon
     FROM ref_team JOIN ref_stadium ON club_name = team_name AND venue_type = 'Primary Home'
     ORDER BY team_id, stadium_id
 )

@@ -21,7 +21,9 @@ def _squads(current_stats: DataFrame) -> DataFrame:
 def squad_changes(current_stats: DataFrame, matches: DataFrame) -> DataFrame:
     """How many players each team kept, brought in and left out since its previous named squad."""
     squads = lookup(_squads(current_stats), matches.select("match_id", "date"), ["match_id"], "inner")
-    history = with_previous(squads, ["team_id"], ["date", "match_id"], schedule_stretch("date"), ["match_id", "squad"], 1)
+    history = with_previous(
+        squads, ["team_id"], ["date", "match_id"], schedule_stretch("date"), carried=["match_id", "squad"], depth=1
+    )
     before = F.get("previous", 0)
     retained = F.array_size(F.array_intersect("squad", before["squad"])).cast("long")
     return history.select(

@@ -39,6 +39,15 @@ def known_unordered_pair(one: Column, other: Column) -> tuple[Column, Column]:
     return F.when(known, F.least(one, other)), F.when(known, F.greatest(one, other))
 
 
+def varies(name: str) -> Column:
+    """An aggregate: whether a group holds two different non-null values; null if it holds none.
+
+    Comparing the extremes of a hash takes one hash aggregate, where a distinct count takes an extra shuffle.
+    """
+    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return F.min(hashed) != F.max(hashed)
+
+
 def fingerprint(fields: Sequence[StructField]) -> dict[str, Column]:
     """Two 64-bit hashes that stand in for many columns when rows are only compared for equality.
 

@@ -1,86 +1,79 @@
 """Splitting a player id that stands for several people into those people.
 
-The unit of evidence is an *alias*: one id under one name for one team name, as the source writes them. Aliases of
-the same id are one person if they are linked, directly or in a chain, by any of:
+Within one id, rows are one person if they are linked, directly or in a chain, by:
 
-* the same name at the same club, ignoring case, accents, punctuation and notes in brackets;
-* the same name at different clubs, which is a transfer, unless that name turns out for two teams on one day;
-* the same club, build and usual position, which is one player under a changed or mistaken name.
+* the same name, ignoring case, accents, punctuation and notes in brackets. This holds across clubs, since players
+  transfer, unless that name turns out for two teams on one day;
+* the same club, weight, height and position, which is one player under a changed or mistaken name.
 
-A name given by its initial counts as the full name if the id has exactly one that fits it at that club.
+A name given by its initial counts as the full name if exactly one fits it, in the id or else at that club.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.config import UNIDENTIFIED_PLAYER
+from ruckmart.functions.keys import varies
 from ruckmart.functions.text import normalize_unicode
+from ruckmart.identity.player_ids import clash_days
 from ruckmart.operators.components import cluster_members
-from ruckmart.operators.joins import flag_matching, lookup
-from ruckmart.operators.rows import filter_not_null, nan_to_null
-from ruckmart.plans.staging import with_match_day
+from ruckmart.operators.joins import flag_matching, keep_matching, lookup
+from ruckmart.operators.rows import nan_to_null
 from ruckmart.runtime import materialize
 
+# One id under one name for one team name, as the source writes them. All such rows go to the same person.
 ALIAS = ("player_id", "name", "team")
 
 # What the source writes where it has no person to name.
 PLACEHOLDER_NAMES = ("TBC", "Team Total", "Trialist", "Unlisted Player")
 
+_DESCRIPTION = ("player_id", "club", "weight_kg", "height_cm", "position")
 
-def _plain_name(name: Column) -> Column:
-    without_notes = F.regexp_replace(normalize_unicode(name, "NFKD"), r"(?s)\(.*\)", " ")
-    letters = F.regexp_replace(F.lower(without_notes), r"[^\p{L}\p{N}\s]", "")
-    return F.trim(F.regexp_replace(letters, r"\s+", " "))
-
-
-def _aliases(named_rows: DataFrame, name_mapping: DataFrame) -> DataFrame:
-    """Each alias with its `club`, `appearances`, usual `build` and position, and `plain_name`."""
-    build = F.when(F.col("weight_kg").isNotNull() & F.col("height_cm").isNotNull(), F.array("weight_kg", "height_cm"))
-    tallies = named_rows.groupBy(*ALIAS, "position", build.alias("build")).count()
 
-    def usual(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("count", name))).alias(name)
-
-    aliases = tallies.groupBy(*ALIAS).agg(F.sum("count").alias("appearances"), usual("build"), usual("position"))
-    return lookup(aliases, name_mapping, {"team": "source_team_name"}).select(
-        *aliases.columns,
-        F.coalesce("team_id", "team").alias("club"),
-        _plain_name(F.col("name")).alias("plain_name"),
-        F.md5(F.to_json(F.struct(*ALIAS))).alias("alias_id"),
+def _spellings(named_rows: DataFrame) -> DataFrame:
+    """Each id's names, reduced to a `short_name` with an initial and, unless that is all there is, a `full_name`."""
+    without_notes = F.regexp_replace(normalize_unicode(F.col("name"), "NFKD"), r"(?s)\(.*\)", " ")
+    letters = F.regexp_replace(F.lower(without_notes), r"[^\p{L}\p{N}\s]", "")
+    return (
+        named_rows.select("player_id", "name")
+        .distinct()
+        .withColumn("full_name", F.trim(F.regexp_replace(letters, r"\s+", " ")))
+        .withColumn("short_name", F.regexp_replace("full_name", r"\A(\S)\S* ", "$1 "))
+        .withColumn("full_name", F.nullif("full_name", "short_name"))
     )
 
 
-def _expand_initials(aliases: DataFrame) -> DataFrame:
-    aliases = aliases.withColumn("initialled", F.regexp_replace("plain_name", r"\A(\S)\S* ", "$1 "))
-    keys = ["player_id", "club", "initialled"]
-    only_fit = F.when(F.min("plain_name") == F.max("plain_name"), F.min("plain_name"))
-    full_names = aliases.where("plain_name != initialled").groupBy(*keys).agg(only_fit.alias("at_club"))
-    anywhere = aliases.where("plain_name != initialled").groupBy("player_id", "initialled").agg(only_fit.alias("in_id"))
-    aliases = lookup(lookup(aliases, full_names, keys), anywhere, ["player_id", "initialled"])
-    return aliases.withColumn("plain_name", F.coalesce("in_id", "at_club", "plain_name")).drop("in_id", "at_club")
-
+def _rows_of_suspects(named_rows: DataFrame, name_mapping: DataFrame) -> DataFrame:
+    """The rows, with their `club` and reduced names, of the few ids that have several names or a clash."""
+    spellings = materialize(_spellings(named_rows))
+    renamed = spellings.groupBy("player_id").agg((varies("short_name") | varies("full_name")).alias("renamed"))
+    suspects = renamed.where("renamed").select("player_id").union(clash_days(named_rows).select("player_id"))
+    rows = lookup(named_rows, keep_matching(spellings, suspects, ["player_id"]), ["player_id", "name"], "inner")
+    return (
+        lookup(rows, name_mapping.withColumnRenamed("team_id", "slug"), {"team": "source_team_name"})
+        .withColumn("club", F.coalesce("slug", "team"))
+        .groupBy(*_DESCRIPTION, "name", "short_name", "full_name", "team", "team_id", "game_date")
+        .agg(F.count("*").alias("appearances"))
+    )
 
-def _namesakes(named_rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The plain names under which one id plays for two teams on one day."""
-    travelled = aliases.groupBy("player_id", "plain_name").agg((F.min("club") != F.max("club")).alias("travelled"))
-    suspects = lookup(aliases, travelled.where("travelled"), ["player_id", "plain_name"], "inner")
-    rows = lookup(named_rows, suspects.select(*ALIAS, "plain_name"), ALIAS, "inner", nulls_match=True)
-    days = with_match_day(rows).groupBy("player_id", "plain_name", "match_day")
-    return days.agg((F.min("team_id") != F.max("team_id")).alias("clash")).where("clash")
 
+def _with_bearer(rows: DataFrame) -> DataFrame:
+    """Add `bearer`, which is the same for the rows that their names alone show to be one person."""
+    only_fit = F.when(~varies("full_name"), F.min("full_name")).alias("only_fit")
+    completed = rows
+    for keys in (["player_id", "short_name"], ["player_id", "short_name", "club"]):
+        completed = lookup(completed, rows.groupBy(*keys).agg(only_fit), keys)
+        completed = completed.withColumn("full_name", F.coalesce("full_name", "only_fit")).drop("only_fit")
+    completed = completed.withColumn("full_name", F.coalesce("full_name", "short_name"))
 
-def _links(aliases: DataFrame) -> DataFrame:
-    """The groups that each alias belongs to, one for each kind of evidence that it has."""
+    named = ["player_id", "full_name"]
+    identity = F.struct(*named, F.when(F.col("has_namesake"), F.col("club")).alias("club"))
+    flagged = flag_matching(completed, clash_days(completed, named), named, "has_namesake")
+    return flagged.withColumn("bearer", F.md5(F.to_json(identity)))
 
-    def link(kind: str, *names: str) -> Column:
-        return F.to_json(F.struct(F.lit(kind).alias("kind"), "player_id", *names))
 
-    described = F.col("club").isNotNull() & F.col("build").isNotNull() & F.col("position").isNotNull()
-    links = F.array(
-        F.when(F.col("has_namesake"), link("name at club", "plain_name", "club")).otherwise(link("name", "plain_name")),
-        F.when(described, link("build at club", "club", "build", "position")),
-    )
-    return aliases.select("alias_id", F.explode(links).alias("link"))
+def _most_frequent(value: str) -> Column:
+    return F.max_by(value, F.struct("appearances", value))
 
 
 def split_conflated_players(player_stats: DataFrame, name_mapping: DataFrame) -> DataFrame:
@@ -89,21 +82,17 @@ def split_conflated_players(player_stats: DataFrame, name_mapping: DataFrame) ->
     `keeps_id` marks the person with the most appearances, whose `person_id` is the source's id. The others get an
     id of their own, as does everybody under the id for unidentified players.
     """
-    named_rows = nan_to_null(filter_not_null(player_stats, "name")).where(~F.col("name").isin(*PLACEHOLDER_NAMES))
-    aliases = materialize(_expand_initials(materialize(_aliases(named_rows, name_mapping)).where("plain_name != ''")))
-    flagged = flag_matching(aliases, _namesakes(named_rows, aliases), ["player_id", "plain_name"], "has_namesake")
-    clustered = materialize(cluster_members(aliases, materialize(_links(flagged)), "alias_id", ["link"]))
-
-    persons = clustered.groupBy("player_id", "cluster").agg(
-        F.sum("appearances").alias("person_appearances"),
-        F.max_by("name", F.struct("appearances", "name")).alias("person_name"),
-    )
-    ids = persons.groupBy("player_id").agg(
-        F.count("*").alias("persons"), F.max_by("cluster", F.struct("person_appearances", "cluster")).alias("main")
-    )
-    conflated = lookup(clustered, ids.where(F.col("persons") > 1), ["player_id"], "inner")
+    named_rows = nan_to_null(player_stats.where(~F.col("name").isin(*PLACEHOLDER_NAMES)))
+    rows = materialize(_with_bearer(materialize(_rows_of_suspects(named_rows, name_mapping))))
+    appearances = F.sum("appearances").alias("appearances")
+    aliases = rows.groupBy(*ALIAS, "club", "bearer").agg(appearances)
+    aliases = materialize(cluster_members(aliases, rows, "bearer", _DESCRIPTION))
+
+    persons = aliases.groupBy("player_id", "cluster").agg(appearances, _most_frequent("name").alias("person_name"))
+    ids = persons.groupBy("player_id").agg(F.count("*").alias("persons"), _most_frequent("cluster").alias("main"))
+    conflated = lookup(aliases, ids.where(F.col("persons") > 1), ["player_id"], "inner")
     keeps_id = (F.col("cluster") == F.col("main")) & (F.col("player_id") != UNIDENTIFIED_PLAYER)
-    return lookup(conflated, persons.drop("player_id"), ["cluster"], "inner").select(
+    return lookup(conflated, persons.select("cluster", "person_name"), ["cluster"], "inner").select(
         *ALIAS,
         "club",
         "appearances",

@@ -1,8 +1,11 @@
 """Player ids that stand for several people, hold somebody else's rows, or share a person with other ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ruckmart.functions.keys import varies
 from ruckmart.functions.text import comparable, normalize_unicode
 from ruckmart.operators.components import cluster_members
 from ruckmart.operators.joins import keep_matching, lookup
@@ -14,32 +17,38 @@ from ruckmart.runtime import materialize
 APPEARANCE = ("match_id", "team_id", "name")
 
 
+def clash_days(player_rows: DataFrame, person: Sequence[str] = ("player_id",)) -> DataFrame:
+    """The real `game_date` values on which a supposed `person` appears for different teams, as nobody can."""
+    days = player_rows.groupBy(*person, "game_date").agg(varies("team_id").alias("clashes"))
+    return with_match_day(days.where("clashes")).select(*person, "game_date")
+
+
 def conflated_player_ids(player_stats: DataFrame) -> DataFrame:
-    """The ids that appear for different teams on one day, which no single person can."""
+    """The ids that have a clash day, with how often and how badly. Only these few ids are examined in detail."""
     sightings = filter_not_null(player_stats, "team_id").select("player_id", "game_date", "team_id", "name")
-    days = sightings.groupBy("player_id", "game_date").agg(F.count_distinct("team_id").alias("teams"))
-    days = materialize(with_match_day(days))
-    clash = F.col("teams") > 1
-    suspects = days.groupBy("player_id").agg(
+    sightings = keep_matching(sightings, materialize(clash_days(sightings)), ["player_id"])
+    sightings = materialize(with_match_day(sightings.distinct()))
+
+    day, clash = ["player_id", "match_day"], F.col("teams") > 1
+    days = sightings.groupBy(*day).agg(F.count_distinct("team_id").alias("teams"))
+    careers = days.groupBy("player_id").agg(
         F.count("*").alias("playing_days"),
         F.count_if(clash).alias("clash_days"),
         F.min(F.when(clash, F.col("match_day"))).alias("first_clash"),
         F.max("teams").alias("most_teams"),
     )
-    names = (
-        keep_matching(sightings, days.where(clash), ["player_id", "game_date"])
-        .groupBy("player_id")
-        .agg(F.count_distinct("name").alias("clash_names"))
-    )
-    return suspects.where(F.col("clash_days") > 0).join(names, "player_id")
+    clashing = keep_matching(sightings, days.where(clash), day)
+    return careers.join(clashing.groupBy("player_id").agg(F.count_distinct("name").alias("clash_names")), "player_id")
 
 
 def misfiled_player_rows(player_stats: DataFrame) -> DataFrame:
-    """Appearances that stand under several ids, each with the id that bears that name in the most matches."""
-    usable = identified(filter_not_null(player_stats, "name", "team_id"))
-    claims = materialize(usable.select(*APPEARANCE, "player_id").distinct())
-    contested = claims.groupBy(*APPEARANCE).count().where(F.col("count") > 1)
-    rivals = materialize(keep_matching(claims, contested, APPEARANCE))
+    """Appearances that stand under several ids, each with the id that bears that name in the most matches.
+
+    All rows are shuffled only once, to find the few contested appearances.
+    """
+    claims = identified(filter_not_null(player_stats, "name", "team_id")).select(*APPEARANCE, "player_id")
+    contested = claims.groupBy(*APPEARANCE).agg(varies("player_id").alias("contested")).where("contested")
+    rivals = materialize(keep_matching(claims, materialize(contested), APPEARANCE).distinct())
     support = (
         keep_matching(claims, rivals, ["player_id", "name"])
         .groupBy("player_id", "name")

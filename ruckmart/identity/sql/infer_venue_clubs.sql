@@ -1,7 +1,8 @@
 WITH visits AS (
     SELECT venue_id, matches, club, count(*) AS n
     FROM (
-        SELECT venue_id, count(*) OVER (PARTITION BY venue_id) AS matches, unnest(list_distinct([home_slug, away_slug])) AS club
+        SELECT venue_id, count(*) OVER (PARTITION BY venue_id) AS matches,
+            unnest(list_distinct([home_slug, away_slug])) AS club
         FROM stg_match_details JOIN resolve_home_side USING (match_id) JOIN dedupe_fixtures USING (match_id)
         WHERE is_kept AND venue_id || home_slug || away_slug IS NOT NULL
     )

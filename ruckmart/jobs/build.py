@@ -68,7 +68,7 @@ def build_star_schema(models: Models, warehouse: Warehouse) -> CheckReport:
 def describe_marts(warehouse: Warehouse) -> DataFrame:
     """One row per stored mart, with counts and a checksum of its first column, by which to compare two builds."""
     marts = {name: warehouse[name] for name in MARTS}
-    keys = union_by_name(rows.selectExpr(f"'{name}' AS mart", f"{rows.columns[0]} AS key") for name, rows in marts.items())
+    keys = union_by_name(rows.select(F.lit(name).alias("mart"), rows[0].alias("key")) for name, rows in marts.items())
     names = literal_table(warehouse.spark, [{"mart": name} for name in MARTS])
     return (
         union_by_name([names, keys.groupBy("mart", "key").count()])
@@ -132,7 +132,9 @@ def gated_build(models: Models, warehouse: Warehouse) -> GateReport:
     return GateReport(literal_table(warehouse.spark, rows), failed=ERROR in status.values())
 
 
-def run_season(tables: Tables, warehouse: Warehouse, scope: SeasonScope, settings: Settings = Settings()) -> CheckReport:
+def run_season(
+    tables: Tables, warehouse: Warehouse, scope: SeasonScope, settings: Settings = Settings()
+) -> CheckReport:
     """Extract a season, load the hand-kept tables, and build and check the marts from what was stored."""
     concurrently(
         warehouse.spark,

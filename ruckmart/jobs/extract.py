@@ -74,5 +74,5 @@ def backfill_seasons(tables: Tables, warehouse: Warehouse, seasons: Sequence[int
 
     `warehouse.read_part(MATCHES_BY_SEASON, season)` then reads one season alone.
     """
-    matches = matches_by_season(Models(tables).stg_match_details)
+    matches = matches_by_season(Models(tables).dated_matches)
     return warehouse.replace_parts(MATCHES_BY_SEASON, matches, "season", only=seasons)

@@ -22,7 +22,8 @@ def decode_kind(files: DataFrame, kind: str) -> DataFrame:
 def first_row_per_file(match_rows: DataFrame) -> DataFrame:
     """The one row that counts in each match file, with the file's own date as the day `file_date`."""
     first = match_rows.where(F.col("file_row") == 0).drop("file_row")
-    return first.withColumn("date", parse_source_date(F.col("date")).cast("date")).withColumnRenamed("date", "file_date")
+    day = parse_source_date(F.col("date")).cast("date")
+    return first.withColumn("date", day).withColumnRenamed("date", "file_date")
 
 
 def record_file_statuses(files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,5 @@
-WITH matches AS (SELECT match_id, year(date) - (month(date) < 8)::INT AS season, * EXCLUDE (match_id) FROM stg_match_details),
+WITH matches AS (SELECT match_id, year(date) - (month(date) < 8)::INT AS season, * EXCLUDE (match_id)
+    FROM stg_match_details),
 labelled AS (FROM matches WHERE competition_id IS NOT NULL),
 places AS (
     SELECT season, competition_id, id, count(*) AS n

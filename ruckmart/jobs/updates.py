@@ -50,7 +50,8 @@ def merge_matches(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
         "match_id", F.struct(*MATCH_ATTRIBUTES).alias("stored"), F.col("landed_at").alias("stored_at")
     )
     is_new = F.col("stored_at").isNull()
-    action = F.when(is_new, "inserted").when(F.struct(*MATCH_ATTRIBUTES) == F.col("stored"), "unchanged").otherwise("updated")
+    is_same = F.struct(*MATCH_ATTRIBUTES) == F.col("stored")
+    action = F.when(is_new, "inserted").when(is_same, "unchanged").otherwise("updated")
     accepted = incoming.join(stored, "match_id", "left").where(is_new | (F.col("landed_at") > F.col("stored_at")))
     accepted = materialize(accepted.select(*_MATCH_COLUMNS, action.alias("action")))
     warehouse.upsert(MATCHES, accepted.drop("action"), ["match_id"])
@@ -127,5 +128,6 @@ def refresh_fact(tables: Tables, warehouse: Warehouse, since: date, rules: Scori
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("match_id", change.alias("change"), "old_points", "new_points")
     )
-    warehouse.upsert(FACT, keep_matching(rebuilt, changes, ["match_id"]), ["match_id"], changes.where("change = 'delete'"))
+    vanished = changes.where(F.col("change") == "delete")
+    warehouse.upsert(FACT, keep_matching(rebuilt, changes, ["match_id"]), ["match_id"], deleted=vanished)
     return changes

@@ -14,8 +14,8 @@ def _finite(name: str) -> str:
     return f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
 
 
-def standard_scores(training: DataFrame, names: Sequence[str], *, flag_missing: bool = False) -> Column:
-    """A feature vector of the named figures, centred and scaled by `training` alone. A missing figure scores 0."""
+def standard_scores(training: DataFrame, names: Sequence[str]) -> Column:
+    """A feature vector of the named figures, centred and scaled by `training` alone, and of which are missing."""
     moments = training.selectExpr(
         *(f"array(avg({_finite(name)}), stddev_pop({_finite(name)}))" for name in names)
     ).first()
@@ -25,8 +25,7 @@ def standard_scores(training: DataFrame, names: Sequence[str], *, flag_missing:
         else "0D"
         for name, (mean, spread) in zip(names, moments)
     ]
-    if flag_missing:
-        features += [f"double({_finite(name)} IS NULL)" for name in names]
+    features += [f"double({_finite(name)} IS NULL)" for name in names]
     return array_to_vector(F.expr(f"array({', '.join(features)})"))
 
 

@@ -8,7 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ruckmart.functions.dates import instant
+from ruckmart.functions.dates import date_key, instant
+from ruckmart.learning.discriminant import fit_discriminant
 from ruckmart.learning.features import standard_scores
 from ruckmart.operators.joins import lookup
 from ruckmart.operators.rows import distinct_rows
@@ -61,7 +62,11 @@ def predict_home_wins(results: DataFrame, cutoff: date) -> DataFrame:
     )
     records = _records_before_each_day(results)
     examples = results.where("is_home AND team_score != opponent_score").selectExpr(
-        "match_id", "team_id AS home_id", "opponent_id AS away_id", "match_day", "team_score > opponent_score AS home_won"
+        "match_id",
+        "team_id AS home_id",
+        "opponent_id AS away_id",
+        "match_day",
+        "team_score > opponent_score AS home_won",
     )
     published = examples.columns
     for side in ("home", "away"):
@@ -74,7 +79,7 @@ def predict_home_wins(results: DataFrame, cutoff: date) -> DataFrame:
 
     leads = [F.col("home")[name] - F.col("away")[name] for name in _RECORD]
     model = LogisticRegression(regParam=0.01, family="binomial", tol=1e-4).fit(
-        training.select(array_to_vector(F.array(*leads)).alias("features"), F.col("home_won").cast("int").alias("label"))
+        training.withColumns({"features": array_to_vector(F.array(*leads)), "label": F.col("home_won").cast("int")})
     )
     log_odds = sum((lead * float(weight) for lead, weight in zip(leads, model.coefficients)), F.lit(model.intercept))
     return later.select(*published, (1 / (1 + F.exp(-log_odds))).alias("probability"))
@@ -87,8 +92,9 @@ def expected_tries(current_stats: DataFrame, cutoff: date) -> DataFrame:
     training, unseen = rows.where("is_training"), rows.where("NOT is_training")
     if training.isEmpty():
         return unseen.select(*SIDE_KEY, "tries", F.lit(0.0).alias("expected"))
-    features = standard_scores(training, GENERAL_PLAY, flag_missing=True)
-    model = LinearRegression(labelCol="tries", regParam=0.01, solver="normal").fit(training.withColumn("features", features))
+    features = standard_scores(training, GENERAL_PLAY)
+    regression = LinearRegression(labelCol="tries", regParam=0.01, solver="normal")
+    model = regression.fit(training.withColumn("features", features))
     predicted = model.transform(unseen.withColumn("features", features))
     return predicted.select(*SIDE_KEY, "tries", F.greatest("prediction", F.lit(0.0)).alias("expected"))
 
@@ -96,18 +102,15 @@ def expected_tries(current_stats: DataFrame, cutoff: date) -> DataFrame:
 def infer_position_group(player_rows: DataFrame, positions: DataFrame, cutoff: date) -> DataFrame:
     """The position group that a row's build and figures suggest, for every row that the fit has not seen."""
     groups = positions_by_name(positions).where("position_group != 'Unknown'").drop("position_id")
-    rows = distinct_rows(identified(player_rows), "player_id", "match_id", "position", "game_date", *PLAYER_MEASURES)
-    is_training = F.col("position_group").isNotNull() & (F.col("game_date") < int(f"{cutoff:%Y%m%d}"))
-    rows = materialize(lookup(rows, groups, ["position"]).withColumn("is_training", is_training.eqNullSafe(True)))
-    training, unseen = rows.where("is_training"), rows.where("NOT is_training")
+    rows = lookup(identified(player_rows), groups, ["position"])
+    is_training = F.col("position_group").isNotNull() & (F.col("game_date") < date_key(F.lit(cutoff)))
+    training = distinct_rows(rows.where(is_training), "position_group", *PLAYER_MEASURES)
     published = ("player_id", "match_id", "position_group")
+    unseen = distinct_rows(rows.where(~is_training.eqNullSafe(True)), *published, *PLAYER_MEASURES)
 
-    # The groups come from the fixed list of positions.
-    labels = sorted(row[0] for row in training.select("position_group").distinct().collect())
-    if not labels:
+    # There are no more groups than rows in the fixed list of positions.
+    classes = sorted(row.position_group for row in groups.select("position_group").distinct().collect())
+    model = fit_discriminant(training, PLAYER_MEASURES, "position_group", classes)
+    if model is None:
         return unseen.select(*published, F.lit("Unknown").alias("predicted_group"))
-    features = standard_scores(training, PLAYER_MEASURES).alias("features")
-    label = (F.array_position(F.lit(labels), F.col("position_group")) - 1).alias("label")
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25).fit(training.select(features, label))
-    predicted = model.transform(unseen.select(*published, features))
-    return predicted.select(*published, F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_group"))
+    return model.classify(unseen, published, "predicted_group")

@@ -1,20 +1,18 @@
 """Teams and players as points in a space of figures: styles, look-alikes and outliers."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.functions.numbers import is_finite
+from ruckmart.learning.clustering import k_means
 from ruckmart.learning.features import unit_spread
 from ruckmart.operators.neighbours import nearest_neighbours
 from ruckmart.operators.rows import distinct_rows, filter_not_null
 from ruckmart.plans.staging import SIDE_KEY, identified
-from ruckmart.runtime import concurrently, materialize
+from ruckmart.runtime import materialize
 
 STYLE_MEASURES = ("carries", "passes", "kicks", "offloads")
 PLAYER_PROFILE_MEASURES = ("carries", "metres_carried", "passes", "kicks", "tackles_made", "lineouts_won")
@@ -39,15 +37,10 @@ def _mean_profiles(rows: DataFrame, key: str, measures: Sequence[str]) -> tuple[
     return materialize(means.where(F.col("matches") >= PROFILE_MIN_ROWS)), names
 
 
-def team_style_clusters(current_stats: DataFrame, styles: int = 4, restarts: int = 8) -> DataFrame:
-    """Group teams by how much they carry, pass, kick and offload: the tightest of several k-means fits."""
+def team_style_clusters(current_stats: DataFrame, styles: int = 4) -> DataFrame:
+    """Group teams by how much they carry, pass, kick and offload."""
     teams, means = _mean_profiles(filter_not_null(current_stats, *STYLE_MEASURES), "team_id", STYLE_MEASURES)
-    if teams.isEmpty():
-        return teams.withColumn("style", F.lit(0).cast("long"))
-    profiles = teams.withColumn("features", array_to_vector(F.array(*unit_spread(teams, means))))
-    fits = (partial(KMeans(k=styles, seed=seed, tol=0.01).fit, profiles) for seed in range(restarts))
-    tightest = min(concurrently(teams.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(profiles).select(*teams.columns, F.col("prediction").cast("long").alias("style"))
+    return teams.withColumn("style", k_means(teams, unit_spread(teams, means), styles))
 
 
 def similar_players(player_rows: DataFrame, neighbours: int = 5) -> DataFrame:

@@ -58,7 +58,7 @@ def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float,
     """
     fixed = clubs.columns
     vectors = ["strength", "residual", "direction", "direction_image"]
-    state = clubs.selectExpr("*", "0D AS strength", "margin_sum AS residual", "0D AS direction", "0D AS direction_image")
+    state = clubs.withColumns(dict.fromkeys(vectors, F.lit(0.0)) | {"residual": F.col("margin_sum")})
     products = [
         F.expr("zeroifnull(sum(residual * residual / diagonal)) AS energy"),
         F.expr("zeroifnull(sum(image * residual / diagonal)) AS curvature"),

@@ -55,7 +55,6 @@ def _build_tree(sites: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[
 
     A site's `radius` reaches across the last crowded cell that held it, and so covers enough neighbours.
     """
-    sites = sites.withColumns({"parent": F.lit(""), "cell": F.lit(""), "radius": F.lit(float("inf"))})
     levels = [materialize(_describe_cells(sites, axes))]
     while not (crowded := levels[-1].where(F.col("size") > cell_size)).isEmpty():
         position = F.array(*axes)[F.col("split.axis")]
@@ -124,7 +123,8 @@ def _nearest_sites(sites: DataFrame, axes: Sequence[str], k: int, cell_size: int
     probes = sites.groupBy("cell").applyInArrow(lambda cell: _tighten_radii(cell, axes, k), layout)
 
     gap = _length([F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in axes])
-    probes = probes.withColumn("cell", F.lit(""))
+    # A cell is named by its path from the root, one digit per level, and every probe starts out from the root.
+    probes = probes.withColumn("cell", F.left("cell", F.lit(0)))
     for level in levels[1:]:
         children = probes.withColumnRenamed("cell", "parent").join(level.drop("split"), "parent")
         probes = children.where(gap <= F.col("radius")).select(*sites.columns)
@@ -147,7 +147,8 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int,
     `axes` are finite doubles. Identical points are searched for once, as one site, however many they are.
     `points` is read several times, so pass something materialized. `cell_size` affects only the cost.
     """
-    sites = materialize(points.groupBy(*axes).agg(F.min(key).alias("site")))
+    at_root = {"parent": F.lit(""), "cell": F.lit(""), "radius": F.lit(float("inf"))}
+    sites = materialize(points.groupBy(*axes).agg(F.min(key).alias("site")).withColumns(at_root))
     residents = lookup(points, sites, axes, "inner").select(key, "site")
     # Of a site's residents, any k + 1 are enough to fill a list that leaves one of them out.
     offered = top_k_per_group(residents, ["site"], [key], k + 1).selectExpr("site AS near_site", f"{key} AS neighbour")

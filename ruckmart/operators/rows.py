@@ -1,7 +1,7 @@
 """Row-by-row cleaning and reshaping."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -46,6 +46,21 @@ def exclude_rows(rows: DataFrame, exclusions: Sequence[Mapping[str, str]]) -> Da
     return reduce(DataFrame.where, (~_matches(conditions) for conditions in exclusions), rows)
 
 
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """`distinct`, made safe for a stream in which one row repeats a great deal.
+
+    In a batch Spark drops repeats before the shuffle as well, but in a stream it would send every copy to one task.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def distinct_rows(rows: DataFrame, *names: str) -> DataFrame:
     """The named columns of each distinct row, where distinctness is judged on all columns.
 
@@ -54,7 +69,7 @@ def distinct_rows(rows: DataFrame, *names: str) -> DataFrame:
     """
     others = [field for field in rows.schema if field.name not in names]
     stand_ins = fingerprint(others) if others else {}
-    return rows.withColumns(stand_ins).select(*names, *stand_ins).distinct().select(*names)
+    return drop_repeats(rows.withColumns(stand_ins).select(*names, *stand_ins)).select(*names)
 
 
 def melt(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

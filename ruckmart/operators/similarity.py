@@ -1,4 +1,4 @@
-"""Exact similarity joins. A filter that cannot miss a pair turns each into an equi-join, and then pairs are verified."""
+"""Exact similarity joins: an equi-join on keys that no qualifying pair can miss, and then a check of each pair."""
 
 from itertools import combinations, product
 
@@ -27,7 +27,8 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
         return f"int(({segment}) * {original_length} div {_SEGMENTS})"
 
     head = f"left({column}, {start_of('first')})"
-    middle = f"substr({column}, {start_of('first + 1')} + first_growth + 1, {start_of('second')} - {start_of('first + 1')})"
+    after_first = start_of("first + 1")
+    middle = f"substr({column}, {after_first} + first_growth + 1, {start_of('second')} - {after_first})"
     tail = f"right({column}, {original_length} - {start_of('second + 1')})"
     return texts.selectExpr(
         column, f"inline(array({cuts})) AS (first, second, first_growth, second_growth)"

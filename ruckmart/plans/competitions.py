@@ -7,6 +7,7 @@ from ruckmart.functions.dates import season_of
 from ruckmart.operators.joins import lookup
 from ruckmart.operators.ranking import first_per_group
 from ruckmart.operators.rows import filter_not_null
+from ruckmart.plans.staging import drop_labelled_meetings
 from ruckmart.schemas import MATCH_ATTRIBUTES
 
 _PAIRING = ("season", "home_team_id", "away_team_id")
@@ -15,17 +16,18 @@ _PAIRING = ("season", "home_team_id", "away_team_id")
 def _likeliest_competitions(pairings: DataFrame, labelled: DataFrame) -> DataFrame:
     """For each pairing, the competition in which both teams play that season and together fill most places."""
     sides = labelled.select("season", "competition_id", F.explode(F.array("home_team_id", "away_team_id")).alias("id"))
-    entries = filter_not_null(sides, "id").groupBy("season", "id", "competition_id").agg(F.count("*").alias("places"))
+    entries = filter_not_null(sides, *sides.columns).groupBy(*sides.columns).agg(F.count("*").alias("places"))
 
-    # A catch-all id may appear in every competition, so list those of the team that has fewer.
-    breadth = entries.groupBy("season", "id").count()
+    # A catch-all id may appear in every competition, so go through those of the team that plays less.
+    activity = entries.groupBy("season", "id").agg(F.sum("places").alias("played"))
     for side in ("home", "away"):
-        of_side = breadth.withColumnRenamed("count", f"{side}_breadth")
+        of_side = activity.withColumnRenamed("played", f"{side}_played")
         pairings = lookup(pairings, of_side, {"season": "season", f"{side}_team_id": "id"}, "inner")
-    narrower_first = F.when(
-        F.col("home_breadth") <= F.col("away_breadth"), F.array("home_team_id", "away_team_id")
-    ).otherwise(F.array("away_team_id", "home_team_id"))
-    pairings = pairings.select(*_PAIRING, narrower_first[0].alias("id"), narrower_first[1].alias("other_id"))
+    pairings = pairings.selectExpr(
+        *_PAIRING,
+        "if(home_played <= away_played, home_team_id, away_team_id) AS id",
+        "if(home_played <= away_played, away_team_id, home_team_id) AS other_id",
+    )
 
     shared = lookup(
         pairings.join(entries, ["season", "id"]),
@@ -37,23 +39,24 @@ def _likeliest_competitions(pairings: DataFrame, labelled: DataFrame) -> DataFra
     return first_per_group(shared, _PAIRING, [most_places, "competition_id"]).select(*_PAIRING, "competition_id")
 
 
-def rescue_unlabelled(staged: DataFrame) -> DataFrame:
-    """The unlabelled matches whose teams share a competition that season, with `season` and that competition's id.
+def rescue_unlabelled(dated: DataFrame) -> DataFrame:
+    """The unlabelled matches whose teams share a competition that season, with that competition as `rescued_by`.
 
-    `staged` is read several times, so pass something materialized.
+    `dated` is read several times, so pass something materialized.
     """
-    matches = staged.withColumn("season", season_of(F.col("date")))
-    unlabelled = matches.where(F.col("competition_id").isNull()).drop("competition_id", "competition")
+    matches = dated.withColumn("season", season_of(F.col("date")))
+    unlabelled = matches.where(F.col("competition_id").isNull())
     pairings = unlabelled.select(*_PAIRING).distinct()
     chosen = _likeliest_competitions(pairings, filter_not_null(matches, "competition_id"))
-    return lookup(unlabelled, chosen, _PAIRING, "inner")
+    return lookup(unlabelled, chosen.withColumnRenamed("competition_id", "rescued_by"), _PAIRING, "inner")
 
 
-def matches_by_season(staged: DataFrame) -> DataFrame:
+def matches_by_season(dated: DataFrame) -> DataFrame:
     """Every staged match that has or can be given a competition, with its season and whether it was `rescued`."""
-    labelled = filter_not_null(staged, "competition_id").withColumn("season", season_of(F.col("date")))
+    labelled = filter_not_null(dated, "competition_id").withColumn("season", season_of(F.col("date")))
     names = labelled.groupBy("season", "competition_id").agg(F.min("competition").alias("competition"))
-    rescued = lookup(rescue_unlabelled(staged), names, ["season", "competition_id"])
+    rescued = drop_labelled_meetings(rescue_unlabelled(dated), dated).drop("competition_id", "competition")
+    rescued = lookup(rescued.withColumnRenamed("rescued_by", "competition_id"), names, ["season", "competition_id"])
     return (
         labelled.withColumn("rescued", F.lit(False))
         .unionByName(rescued.withColumn("rescued", F.lit(True)))

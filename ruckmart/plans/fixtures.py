@@ -31,7 +31,7 @@ def _is_resolved_home(slug: Column) -> Column:
 
 
 def resolve_home(matches: DataFrame, tables: Tables) -> DataFrame:
-    """Add both slugs and the true home club, since the source's own label is often wrong.
+    """Replace the names by slugs and add the true home club, since the source's own label is often wrong.
 
     A confirmation by hand counts first, then the venue's usual club if it is playing, and the label last.
     """
@@ -40,12 +40,15 @@ def resolve_home(matches: DataFrame, tables: Tables) -> DataFrame:
     )
     playing_host = F.when(F.col("venue_club").isin(F.col("home_slug"), F.col("away_slug")), F.col("venue_club"))
     decided_by = (
-        F.when(F.col("confirmed_home").isNotNull(), "override").when(playing_host.isNotNull(), "venue").otherwise("label")
+        F.when(F.col("confirmed_home").isNotNull(), "override")
+        .when(playing_host.isNotNull(), "venue")
+        .otherwise("label")
     )
     return (
         resolve_aliases(candidates, tables["ref_team_name_mapping"])
         .withColumn("resolved_home", F.coalesce("confirmed_home", playing_host, "home_slug"))
         .withColumns({"decided_by": decided_by, "label_agrees": _is_resolved_home(F.col("home_slug"))})
+        .drop("confirmed_home", "venue_club", "home_team", "away_team", "competition")
     )
 
 
@@ -99,10 +102,14 @@ def unpivot_sides(matches: DataFrame) -> DataFrame:
     )
 
 
+def measures_of(rows: DataFrame) -> list[str]:
+    """The team measures among a frame's columns."""
+    return [name for name in rows.columns if name in TEAM_MEASURES]
+
+
 def attach_team_stats(sides: DataFrame, current_stats: DataFrame) -> DataFrame:
     """Add each side's measures, which the source files under its own team id. A side without any stays."""
-    measures = [name for name in current_stats.columns if name in TEAM_MEASURES]
-    stats = current_stats.selectExpr("match_id", "team_id AS source_team_id", *measures)
+    stats = current_stats.selectExpr("match_id", "team_id AS source_team_id", *measures_of(current_stats))
     return sides.join(stats, ["match_id", "source_team_id"], "left")
 
 
@@ -120,4 +127,4 @@ def team_match_stats(sides: DataFrame) -> DataFrame:
     """One row per team per match, with the score as reported and the side's measures."""
     day, kickoff, is_home, is_away = side_context()
     score = F.col("reported_score").alias("team_score")
-    return sides.select("team_id", "match_id", day, kickoff, score, is_home, is_away, *TEAM_MEASURES)
+    return sides.select("team_id", "match_id", day, kickoff, score, is_home, is_away, *measures_of(sides))

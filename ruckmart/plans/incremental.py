@@ -32,7 +32,9 @@ def _records_in_reach(same_day: DataFrame, versions: DataFrame) -> DataFrame:
     return keep_matching(with_fixture_key(same_day), unsettled, FIXTURE_KEY, nulls_match=True)
 
 
-def revise(details: DataFrame, team_stats: DataFrame, changed: DataFrame, static: Tables, rules: ScoringRules) -> Revision:
+def revise(
+    details: DataFrame, team_stats: DataFrame, changed: DataFrame, static: Tables, rules: ScoringRules
+) -> Revision:
     """Rebuild everything that depends on the `match_id` values in `changed`.
 
     `details` and `team_stats` hold the new deliveries as well as the rows that were current before them. `static`

@@ -1,7 +1,6 @@
 """The models wired together over one set of input tables."""
 
-from __future__ import annotations
-
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
@@ -23,8 +22,9 @@ class Models:
     """Each model is an attribute, planned on first use. `models[name]` gives a model or an input table by name."""
 
     def __init__(self, tables: Tables, settings: Settings = Settings()) -> None:
-        self.tables = tables
+        self._tables = tables
         self.settings = settings
+        self._inputs: dict[str, DataFrame] = {}
         self._computed: set[str] = set()
 
     @classmethod
@@ -32,17 +32,22 @@ class Models:
         return cls(SourceFolder(spark, folder), settings)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name] if name in INPUT_TABLES else getattr(self, name)
+        if name not in INPUT_TABLES:
+            return getattr(self, name)
+        # Each input is opened once, so that all models see the same files even while new ones land.
+        if name not in self._inputs:
+            self._inputs.setdefault(name, self._tables[name])
+        return self._inputs[name]
 
     def substitute(self, name: str, computed: DataFrame) -> None:
         """Let everything planned from now on read a stored copy of a model."""
         setattr(self, name, computed)
         self._computed.add(name)
 
-    def compute_once(self, name: str) -> DataFrame:
-        """Materialize a model that is about to be read several times."""
+    def compute_once(self, name: str, *, without: Sequence[str] = ()) -> DataFrame:
+        """Materialize a model that is about to be read several times, `without` columns that nothing will read."""
         if name not in self._computed:
-            self.substitute(name, materialize(self[name]))
+            self.substitute(name, materialize(self[name].drop(*without)))
         return self[name]
 
     def publish_view(self, name: str) -> DataFrame:
@@ -56,10 +61,14 @@ class Models:
     def unusable_registry_dates(self) -> DataFrame:
         return staging.unusable_registry_rows(self["match_registry"])
 
+    @cached_property
+    def dated_matches(self) -> DataFrame:
+        """Always materialized, because telling copies from originals reads it more than once."""
+        return materialize(staging.dated_matches(self["match_details"], staging.registry_dates(self["match_registry"])))
+
     @cached_property
     def stg_match_details(self) -> DataFrame:
-        dated = staging.dated_matches(self["match_details"], staging.registry_dates(self["match_registry"]))
-        return staging.suppress_labelled_duplicates(materialize(dated))
+        return staging.suppress_labelled_duplicates(self.dated_matches, known=self.dated_matches)
 
     @cached_property
     def stg_team_stats(self) -> DataFrame:
@@ -77,7 +86,7 @@ class Models:
 
     @cached_property
     def resolved_matches(self) -> DataFrame:
-        return fixtures.resolve_home(self.stg_match_details, self.tables)
+        return fixtures.resolve_home(self.stg_match_details, self)
 
     @cached_property
     def kept_matches(self) -> DataFrame:
@@ -102,7 +111,7 @@ class Models:
     @cached_property
     def club_results(self) -> DataFrame:
         """`completed_sides` with a competition for every match. Use those where the competition doesn't matter."""
-        rescued = competitions.rescue_unlabelled(self.stg_match_details)
+        rescued = competitions.rescue_unlabelled(self.dated_matches)
         return results.with_competitions(self.completed_sides, rescued)
 
     # Published intermediates

@@ -128,7 +128,8 @@ def player_club_spells(player_rows: DataFrame, name_mapping: DataFrame) -> DataF
     The windows see at most one row per player and day, so the calendar bounds them.
     """
     named = identified(player_rows).groupBy("player_id", "game_date", "team").count()
-    mapped = lookup(with_match_day(named), filter_not_null(name_mapping, "team_id"), {"team": "source_team_name"}, "inner")
+    slugs = filter_not_null(name_mapping, "team_id")
+    mapped = lookup(with_match_day(named), slugs, {"team": "source_team_name"}, "inner")
     votes = mapped.groupBy("player_id", "match_day", "team_id").agg(F.sum("count").alias("votes"))
     daily_clubs = first_per_group(votes, ["player_id", "match_day"], [F.desc("votes"), "team_id"])
     career = Window.partitionBy("player_id").orderBy("start")

@@ -13,8 +13,7 @@ from ruckmart.functions import scoring
 from ruckmart.functions.dates import season_of
 from ruckmart.functions.keys import surrogate_key
 from ruckmart.operators.rows import filter_not_null
-from ruckmart.plans.fixtures import side_context
-from ruckmart.schemas import TEAM_MEASURES
+from ruckmart.plans.fixtures import measures_of, side_context
 
 CLUB_RESULT_COLUMNS = (
     "match_id",
@@ -97,7 +96,7 @@ def fact_team_match(scored: DataFrame) -> DataFrame:
         surrogate_key("team_id").alias("team_key"),
         "match_id",
         *side_context(),
-        *TEAM_MEASURES,
+        *measures_of(scored),
         *(F.when(is_scored, F.col(name)).alias(name) for name in outcomes),
     )
 
@@ -116,6 +115,6 @@ def completed_sides(scored: DataFrame) -> DataFrame:
 
 def with_competitions(sides: DataFrame, rescued: DataFrame) -> DataFrame:
     """Fill a missing `competition_id` from the rescued matches, or else call it unknown."""
-    found = rescued.select("match_id", F.col("competition_id").alias("rescued_by"))
+    found = rescued.select("match_id", "rescued_by")
     competition = F.coalesce("competition_id", "rescued_by", F.lit(UNKNOWN_COMPETITION))
     return sides.join(found, "match_id", "left").withColumn("competition_id", competition).drop("rescued_by")

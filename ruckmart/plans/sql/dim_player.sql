@@ -5,7 +5,8 @@ names AS (
 ),
 teams AS (
     SELECT player_id, first(team_id ORDER BY n DESC, latest DESC NULLS LAST, team_id NULLS LAST) AS source_id
-    FROM (SELECT player_id, team_id, count(*) AS n, max(game_date) AS latest FROM voters GROUP BY ALL) GROUP BY player_id
+    FROM (SELECT player_id, team_id, count(*) AS n, max(game_date) AS latest FROM voters GROUP BY ALL)
+        GROUP BY player_id
 ),
 roles AS (
     SELECT player_id, list(id ORDER BY n DESC, position) AS ids

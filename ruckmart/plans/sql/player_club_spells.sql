@@ -4,7 +4,8 @@ WITH votes AS (
     WHERE player_id <> '00000000' AND m.team_id IS NOT NULL AND game_date BETWEEN 10000000 AND 99999999
     GROUP BY ALL
 ),
-days AS (SELECT player_id, played, first(slug ORDER BY n DESC, slug) AS slug FROM votes WHERE played IS NOT NULL GROUP BY ALL),
+days AS (SELECT player_id, played, first(slug ORDER BY n DESC, slug) AS slug FROM votes
+    WHERE played IS NOT NULL GROUP BY ALL),
 spells AS (
     SELECT player_id, slug, min(played) AS valid_from, count(*) AS match_days
     FROM (

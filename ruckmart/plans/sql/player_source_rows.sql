@@ -1,11 +1,11 @@
 -- The source's own columns of the player rows, with NaN as null.
 SELECT * EXCLUDE (landed_at) REPLACE (
-    if(isnan(weight_kg), NULL, weight_kg) AS weight_kg,
-    if(isnan(height_cm), NULL, height_cm) AS height_cm,
-    if(isnan(carries_per_minute), NULL, carries_per_minute) AS carries_per_minute,
-    if(isnan(metres_carried), NULL, metres_carried) AS metres_carried,
-    if(isnan(meters_run), NULL, meters_run) AS meters_run,
-    if(isnan(kick_percent_success), NULL, kick_percent_success) AS kick_percent_success,
-    if(isnan(total_tackles_per_minute), NULL, total_tackles_per_minute) AS total_tackles_per_minute
+    nullif(weight_kg::TEXT, 'nan')::DOUBLE AS weight_kg,
+    nullif(height_cm::TEXT, 'nan')::DOUBLE AS height_cm,
+    nullif(carries_per_minute::TEXT, 'nan')::DOUBLE AS carries_per_minute,
+    nullif(metres_carried::TEXT, 'nan')::DOUBLE AS metres_carried,
+    nullif(meters_run::TEXT, 'nan')::DOUBLE AS meters_run,
+    nullif(kick_percent_success::TEXT, 'nan')::DOUBLE AS kick_percent_success,
+    nullif(total_tackles_per_minute::TEXT, 'nan')::DOUBLE AS total_tackles_per_minute
 )
 FROM player_stats

@@ -1,11 +1,11 @@
 SELECT * REPLACE (
-    if(isnan(conversion_22m), NULL, conversion_22m) AS conversion_22m,
-    if(isnan(post_contact_metres), NULL, post_contact_metres) AS post_contact_metres,
-    if(isnan(ruck_speed_0_3_pct), NULL, ruck_speed_0_3_pct) AS ruck_speed_0_3_pct,
-    if(isnan(ruck_speed_3_6_pct), NULL, ruck_speed_3_6_pct) AS ruck_speed_3_6_pct,
-    if(isnan(ruck_speed_6_plus_pct), NULL, ruck_speed_6_plus_pct) AS ruck_speed_6_plus_pct,
-    if(isnan(possession), NULL, possession) AS possession,
-    if(isnan(metres_carried), NULL, metres_carried) AS metres_carried
+    nullif(conversion_22m::TEXT, 'nan')::DOUBLE AS conversion_22m,
+    nullif(post_contact_metres::TEXT, 'nan')::DOUBLE AS post_contact_metres,
+    nullif(ruck_speed_0_3_pct::TEXT, 'nan')::DOUBLE AS ruck_speed_0_3_pct,
+    nullif(ruck_speed_3_6_pct::TEXT, 'nan')::DOUBLE AS ruck_speed_3_6_pct,
+    nullif(ruck_speed_6_plus_pct::TEXT, 'nan')::DOUBLE AS ruck_speed_6_plus_pct,
+    nullif(possession::TEXT, 'nan')::DOUBLE AS possession,
+    nullif(metres_carried::TEXT, 'nan')::DOUBLE AS metres_carried
 )
 FROM team_stats
 QUALIFY landed_at = max(landed_at) OVER (PARTITION BY match_id, team_id)

@@ -54,15 +54,17 @@ def with_meeting_key(matches: DataFrame) -> DataFrame:
     return matches.withColumns({"low_team_id": low, "high_team_id": high})
 
 
-def suppress_labelled_duplicates(matches: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Drop the matches without a competition that repeat a meeting which has one.
-
-    Labelled meetings are looked for among the `known` matches, by default `matches` themselves.
-    """
-    is_labelled = F.col("competition_id").isNotNull()
-    meetings = with_meeting_key((matches if known is None else known).where(is_labelled))
-    originals = drop_matching(with_meeting_key(matches.where(~is_labelled)), meetings, MEETING_KEY, nulls_match=True)
-    return matches.where(is_labelled).unionByName(originals.drop("low_team_id", "high_team_id"))
+def drop_labelled_meetings(unlabelled: DataFrame, known: DataFrame) -> DataFrame:
+    """The unlabelled matches that don't repeat a meeting which has a competition among the `known` matches."""
+    meetings = with_meeting_key(filter_not_null(known, "competition_id"))
+    originals = drop_matching(with_meeting_key(unlabelled), meetings, MEETING_KEY, nulls_match=True)
+    return originals.drop("low_team_id", "high_team_id")
+
+
+def suppress_labelled_duplicates(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """All labelled matches, and the unlabelled ones that are no copies. Only the latter are shuffled."""
+    originals = drop_labelled_meetings(matches.where(F.col("competition_id").isNull()), known)
+    return filter_not_null(matches, "competition_id").unionByName(originals)
 
 
 def current_team_stats(team_stats: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ruckmart.functions.squads import named_players
 from ruckmart.operators.joins import drop_matching, flag_matching, lookup
 from ruckmart.operators.rows import filter_not_null, union_by_name
-from ruckmart.plans.fixtures import unpivot_sides
 from ruckmart.plans.players import side_totals
 from ruckmart.plans.staging import SIDE_KEY
 from ruckmart.runtime import materialize
@@ -19,8 +18,11 @@ _SIDE_IN_SOURCE = {"match_id": "match_id", "source_team_id": "team_id"}
 
 def sides_without_stats(records: DataFrame, team_stats: DataFrame, player_stats: DataFrame) -> DataFrame:
     """The sides that have no team stats and so can't earn a try bonus, with the reason and their player rows."""
-    records = materialize(records)
-    lacking = drop_matching(unpivot_sides(records.where("is_kept")), team_stats, _SIDE_IN_SOURCE)
+    records = materialize(records.select("match_id", "kept_match_id", "is_kept", "home_team_id", "away_team_id"))
+    sides = records.where("is_kept").selectExpr(
+        "match_id", "stack(2, 'home', home_team_id, 'away', away_team_id) AS (side, source_team_id)"
+    )
+    lacking = drop_matching(sides, team_stats, _SIDE_IN_SOURCE)
     twins = records.where(~F.col("is_kept")).select("match_id", "kept_match_id")
     stranded = lookup(team_stats.select(*SIDE_KEY), twins, ["match_id"], "inner")
     lacking = flag_matching(lacking, stranded, {"match_id": "kept_match_id", "source_team_id": "team_id"}, "under_twin")

@@ -8,7 +8,7 @@ from ruckmart.plans.models import Models
 from ruckmart.quality import coverage, keys, player_feed, suites, try_bonus
 from ruckmart.quality.checks import run_checks
 from ruckmart.quality.match_rules import MATCH_RULES, stack_findings
-from ruckmart.quality.report import record_checks
+from ruckmart.quality.report import record_checks, share_scored_sides
 from ruckmart.sources.tables import SourceFolder
 from ruckmart.sources.warehouse import Warehouse, or_scratch
 
@@ -24,6 +24,16 @@ def quality_report(spark: SparkSession, folder: str, warehouse: Warehouse | None
     return report.summary()
 
 
+def check_results(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run every check, and give each one's layer, failures and verdict."""
+    return record_checks(Models.from_folder(spark, folder), or_scratch(warehouse, spark)).results
+
+
+def check_violations(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run every check, and list each offending value with the number of rows behind it."""
+    return record_checks(Models.from_folder(spark, folder), or_scratch(warehouse, spark)).violations
+
+
 def check_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of each check on the hand-kept tables."""
     return run_checks(suites.reference_checks(), SourceFolder(spark, folder))
@@ -37,8 +47,9 @@ def check_staging(spark: SparkSession, folder: str) -> DataFrame:
 def check_intermediate(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of each check on the team-per-match stats, scores and points."""
     models = Models.from_folder(spark, folder)
-    models.compute_once("scored_sides")
-    return run_checks(suites.intermediate_checks(models.settings.scoring), models)
+    checks = suites.intermediate_checks(models.settings.scoring)
+    share_scored_sides(models, checks)
+    return run_checks(checks, models)
 
 
 def check_marts(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +60,7 @@ def check_marts(spark: SparkSession, folder: str) -> DataFrame:
 def match_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that break a rule on sides, home teams or points."""
     models = Models.from_folder(spark, folder)
-    models.compute_once("scored_sides")
+    share_scored_sides(models)
     return stack_findings({rule: check(models) for rule, check in MATCH_RULES.items()})
 
 

@@ -11,6 +11,7 @@ from ruckmart.plans.models import Models
 from ruckmart.quality.checks import CHECK_KEY, ERROR, PASS, WARN, Check, find_violations, judge
 from ruckmart.quality.match_rules import MATCH_RULES
 from ruckmart.quality.suites import checks_by_layer
+from ruckmart.schemas import TEAM_MEASURES
 from ruckmart.sources.warehouse import Warehouse
 
 
@@ -35,6 +36,12 @@ class CheckReport:
         )
 
 
+def share_scored_sides(models: Models, checks: Sequence[Check] = ()) -> None:
+    """Compute once the frame behind the team fact and its intermediates, with only the measures that are checked."""
+    checked = {column for check in checks for column in check.columns}
+    models.compute_once("scored_sides", without=[name for name in TEAM_MEASURES if name not in checked])
+
+
 def model_violations(checks: Sequence[Check], models: Models) -> DataFrame:
     """Like `find_violations`, but the checks may include match rules."""
     declared = [check for check in checks if check.kind not in MATCH_RULES]
@@ -56,7 +63,8 @@ def record_checks(models: Models, warehouse: Warehouse) -> CheckReport:
     layer_names = literal_table(
         warehouse.spark, [{"layer": layer, **check.labels} for layer, members in layers.items() for check in members]
     )
-    models.compute_once("scored_sides")
+    share_scored_sides(models, checks)
     violations = warehouse.replace("check_violations", model_violations(checks, models))
-    results = warehouse.replace("check_results", layer_names.join(judge(checks, violations), list(CHECK_KEY)))
-    return CheckReport(results, violations)
+    results = judge(checks, violations)
+    results = layer_names.join(results, list(CHECK_KEY)).select("layer", *results.columns)
+    return CheckReport(warehouse.replace("check_results", results), violations)

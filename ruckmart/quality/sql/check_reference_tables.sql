@@ -7,7 +7,8 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (value FOR subject IN (COLUMNS(* EXCLUDE relation)))
     UNION ALL FROM (SELECT 'ref_venue_team_mapping' AS relation, COLUMNS(*)::TEXT FROM ref_venue_team_mapping)
         UNPIVOT INCLUDE NULLS (value FOR subject IN (COLUMNS(* EXCLUDE relation)))
-    UNION ALL FROM (SELECT 'ref_match_home_team_override' AS relation, COLUMNS(*)::TEXT FROM ref_match_home_team_override)
+    UNION ALL FROM (SELECT 'ref_match_home_team_override' AS relation, COLUMNS(*)::TEXT
+        FROM ref_match_home_team_override)
         UNPIVOT INCLUDE NULLS (value FOR subject IN (COLUMNS(* EXCLUDE relation)))
     UNION ALL FROM (SELECT 'ref_rounds' AS relation, COLUMNS(*)::TEXT FROM ref_rounds)
         UNPIVOT INCLUDE NULLS (value FOR subject IN (COLUMNS(* EXCLUDE relation)))
@@ -34,7 +35,8 @@ declared AS (
         ('ref_position', 'not_null',
             ['position_id', 'position', 'position_description', 'position_group', 'position_unit'], NULL),
         ('ref_position', 'accepted', ['position_unit'], ['Forwards', 'Backs', 'Unknown']),
-        ('ref_position', 'accepted', ['position_group'], ['Front Row', 'Second Row', 'Back Row', 'Half-Backs', 'Centres',
+        ('ref_position', 'accepted', ['position_group'],
+            ['Front Row', 'Second Row', 'Back Row', 'Half-Backs', 'Centres',
             'Back Three', 'Forwards Substitute', 'Backs Substitute', 'Unknown'])
     ) listed(relation, kind, subjects, allowed)
 )
@@ -45,5 +47,6 @@ SELECT relation, kind, subject,
         ELSE count(value) FILTER (NOT list_contains(allowed, value))
     END AS failures,
     if(failures = 0, 'pass', 'error') AS status
-FROM declared LEFT JOIN (SELECT relation, subject, value, count(*) AS n FROM cells GROUP BY ALL) USING (relation, subject)
+FROM declared LEFT JOIN (SELECT relation, subject, value, count(*) AS n FROM cells GROUP BY ALL)
+    USING (relation, subject)
 GROUP BY relation, kind, subject

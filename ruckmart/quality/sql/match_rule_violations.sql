@@ -7,7 +7,8 @@ WITH per_match AS (
         ) AS bonus_valid
     FROM team_match_points JOIN team_match_scores USING (match_id, team_id) GROUP BY match_id
     UNION ALL BY NAME
-    SELECT match_id, count(*) AS two_teams, count(*) FILTER (is_home = 'Y') AS one_home FROM fact_team_match GROUP BY match_id
+    SELECT match_id, count(*) AS two_teams, count(*) FILTER (is_home = 'Y') AS one_home FROM fact_team_match
+        GROUP BY match_id
 )
 SELECT rule, match_id, observed
 FROM per_match UNPIVOT (observed FOR rule IN (two_teams, one_home, pair_sum, follows_scores, bonus_valid))

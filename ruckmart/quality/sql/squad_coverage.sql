@@ -1,4 +1,5 @@
-WITH squads AS (SELECT match_id, team_id, list_distinct(players) AS squad FROM current_team_stats WHERE players IS NOT NULL),
+WITH squads AS (SELECT match_id, team_id, list_distinct(players) AS squad FROM current_team_stats
+    WHERE players IS NOT NULL),
 recorded AS (SELECT match_id, team_id, list(DISTINCT player_id) AS seen FROM player_stats GROUP BY ALL),
 strangers AS (
     SELECT match_id, team_id, count(*) AS n

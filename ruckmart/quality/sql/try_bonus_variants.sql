@@ -5,7 +5,8 @@ WITH from_players AS (
 )
 SELECT season, team_id, count(*) AS matches, sum(r.total_points)::BIGINT AS points_as_built,
     sum(match_points + losing_bonus_point + (coalesce(tries, 0) >= 4)::INT)::BIGINT AS points_without_penalty_tries,
-    sum(match_points + losing_bonus_point + (coalesce(tries, player_tries, 0) + coalesce(penalty_tries, 0) >= 4)::INT)::BIGINT
+    sum(match_points + losing_bonus_point + (coalesce(tries, player_tries, 0) + coalesce(penalty_tries,
+        0) >= 4)::INT)::BIGINT
         AS points_with_player_tries,
     count(player_tries) FILTER (tries IS NULL) AS filled_matches
 FROM club_results r

@@ -29,7 +29,7 @@ HTTP_OK = 200
 _ROWS_IN_MEMORY = 65_536
 
 _ORIGIN = ("path", "kind", "fetched_at")
-_OUTCOME = StructType([StructField("status", TEXT), StructField("row_count", WHOLE), StructField("column_count", WHOLE)])
+_OUTCOME = StructType().add("status", TEXT).add("row_count", WHOLE).add("column_count", WHOLE)
 
 
 def decode_files(files: DataFrame, schema: StructType | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 The statements lie beside the queries' code, as `PACKAGE/sql/NAME.sql`. They are written for clarity, with no regard
 for scale, and the tests hold the Spark jobs to them. A statement may read another one by its name.
+
+They recognise NaN by its text. Parquet statistics leave NaN out, and DuckDB optimizes other tests for it away.
 """
 
 import re

@@ -59,7 +59,11 @@ def _apply(batch: DataFrame, static: Tables, warehouse: Warehouse, rules: Scorin
 
 
 def league_points(
-    details: DataFrame, team_stats: DataFrame, static: Tables, warehouse: Warehouse, rules: ScoringRules = ScoringRules()
+    details: DataFrame,
+    team_stats: DataFrame,
+    static: Tables,
+    warehouse: Warehouse,
+    rules: ScoringRules = ScoringRules(),
 ) -> LiveTable:
     """The table `league_points`. `static` supplies the registry, both mappings and the home overrides."""
     deliveries = union_by_name([details.select(*_DETAIL_COLUMNS), team_stats.select(*_STAT_COLUMNS)])

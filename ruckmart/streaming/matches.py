@@ -11,7 +11,7 @@ from ruckmart.config import ScoringRules
 from ruckmart.functions import scoring
 from ruckmart.functions.dates import instant
 from ruckmart.operators.joins import keep_matching, lookup
-from ruckmart.operators.rows import filter_not_null, nan_to_null, union_by_name
+from ruckmart.operators.rows import drop_repeats, filter_not_null, nan_to_null, union_by_name
 from ruckmart.plans.staging import SIDE_KEY
 from ruckmart.schemas import MATCH_ATTRIBUTES
 from ruckmart.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def _latest(*names: str) -> Column:
 
 def current_matches(details: DataFrame, warehouse: Warehouse) -> LiveTable:
     """The table `current_matches`: each match's current row, and how many deliveries it has had."""
-    deliveries = details.select("match_id", F.col("landed_at").alias("delivery")).distinct()
+    deliveries = drop_repeats(details.select("match_id", F.col("landed_at").alias("delivery")))
     changes = (
         union_by_name([nan_to_null(details), deliveries])
         .groupBy("match_id")

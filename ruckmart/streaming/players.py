@@ -20,7 +20,9 @@ CAREER_MEASURES = ("tries", "points", "carries", "tackles_made")
 LATE_AFTER_DAYS = 3
 
 
-def player_totals(player_stats: DataFrame, warehouse: Warehouse, cleaning: PlayerCleaning = PlayerCleaning()) -> LiveTable:
+def player_totals(
+    player_stats: DataFrame, warehouse: Warehouse, cleaning: PlayerCleaning = PlayerCleaning()
+) -> LiveTable:
     """The table `player_totals`: running career totals, in which a repeated row counts once."""
     changes = (
         distinct_rows(stg_player_stats(player_stats, cleaning), "player_id", "game_date", *CAREER_MEASURES)

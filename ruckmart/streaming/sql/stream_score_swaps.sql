@@ -5,7 +5,8 @@ WITH implied AS (
 )
 SELECT m.match_id, home_score, away_score, h.d AS home_derived, a.d AS away_derived,
     home_score <> away_score AND abs(home_score - a.d) <= 2 AND abs(away_score - h.d) <= 2
-        AND abs(home_score - a.d) + abs(away_score - h.d) < abs(home_score - h.d) + abs(away_score - a.d) AS is_score_swapped
+        AND abs(home_score - a.d) + abs(away_score - h.d) < abs(home_score - h.d) + abs(away_score - a.d)
+            AS is_score_swapped
 FROM current_details m
 JOIN implied h ON h.match_id = m.match_id AND h.team_id = home_team_id
 JOIN implied a ON a.match_id = m.match_id AND a.team_id = away_team_id
