@@ -20,9 +20,9 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows(frame: DataFrame, *names: str) -> list[tuple]:
+def rows(frame: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """The named columns, or all of them, as sorted tuples."""
-    return _sorted_rows((frame.select(*names) if names else frame).toArrow())
+    return _sorted_rows(_as_arrow(frame.select(list(names)) if names else frame))
 
 
 def by_key(frame: DataFrame, key: str, *names: str) -> dict:
@@ -34,20 +34,29 @@ def by_key(frame: DataFrame, key: str, *names: str) -> dict:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by rounding."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"got {found}, expected {wanted}"
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [(field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    def plain(data_type: pa.DataType) -> pa.DataType:
+        return pa.list_(data_type.value_type) if pa.types.is_list(data_type) else data_type
+
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> tuple:
-        exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value, real in zip(row, reals) if not real]
+        """Doubles sort last and rounded, so that tiny differences can't change the order."""
+        others = (value for value, real in zip(row, reals) if not real)
+        exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value in others]
         return exact, [f"{value + 0:030.6f}" if value is not None else "" for value, real in zip(row, reals) if real]
 
     reals = [pa.types.is_floating(field.type) for field in table.schema]
