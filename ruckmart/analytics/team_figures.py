@@ -9,7 +9,7 @@ from ruckmart.plans.results import completed_sides, has_opponent, pair_opponents
 from ruckmart.runtime import materialize
 from ruckmart.schemas import TEAM_MEASURES
 
-# The attacking figures by which a defence is judged.
+# The attacking figures by which a defence is assessed.
 ALLOWED_MEASURES = ("tries", "line_breaks", "metres_carried", "offloads", "ruck_speed_0_3_pct")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ruckmart.catalog import QUERIES
 from ruckmart.config import SeasonScope, Settings
 from ruckmart.jobs import build, download, extract, reference, updates
-from ruckmart.plans.models import Models
+from ruckmart.plans.models import MARTS, Models
 from ruckmart.quality.report import record_checks
 from ruckmart.runtime import build_session
 from ruckmart.sources.tables import Overridden, SourceFolder, Tables
@@ -40,7 +40,7 @@ class _Run:
         """The input tables, with the season's landed ones downloaded first if a URL was given."""
         if not self.options.url:
             return self.tables
-        landed = download.download_season(self.options.url, self.tables, self.scope)
+        landed = download.download_season(self.options.url, self.tables["ref_team"], self.scope)
         self.warehouse.replace("file_status", landed.pop("file_status"))
         return Overridden(self.tables, landed)
 
@@ -136,8 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable[[_Run], int], *, configurable: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action, reference_files=None, settings=None)
-        options.add_argument("--source", required=True, help="folder of input tables, each as NAME.parquet")
+        options.add_argument("--source", default=".", help="folder of input tables, each as NAME.parquet")
         options.add_argument("--warehouse", required=True, help="folder in which to store tables")
+        options.add_argument("--database", help="afterwards, register the stored marts in this catalog database")
         if configurable:
             options.add_argument("--reference-files", help="folder of CSV files to take the hand-kept tables from")
             options.add_argument("--settings", help="TOML file of scoring, cleaning and calendar settings")
@@ -176,4 +177,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     source = SourceFolder(spark, options.source)
     hand_kept = reference.reference_files(spark, options.reference_files) if options.reference_files else {}
     warehouse = Warehouse(spark, options.warehouse)
-    return options.action(_Run(options, source, Overridden(source, hand_kept), warehouse, settings))
+    exit_code = options.action(_Run(options, source, Overridden(source, hand_kept), warehouse, settings))
+    if options.database:
+        for name in warehouse.keys() & {*MARTS, "fact_player_match"}:
+            warehouse.register(name, options.database)
+    return exit_code

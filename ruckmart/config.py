@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
@@ -34,10 +34,11 @@ class SeasonScope:
 
 @dataclass(frozen=True)
 class Calendar:
-    """The first and last day of the date dimension."""
+    """The first and last day of the date dimension, and the competitions whose rounds it may show."""
 
     start: date = date(2025, 1, 1)
     end: date = date(2026, 12, 31)
+    competitions: Sequence[str] = ("League", "Shield", "Crown Cup")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Dates as the source writes them and as the marts key them. Nothing here depends on the session time zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ _SOURCE_DATE = r"\A(?!0000)(\d{8}|\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]
 
 
 def instant(moment: date) -> Column:
-    """A date or naive datetime as a zoneless timestamp literal."""
+    """A date or datetime as a literal like the source's timestamps, which are in UTC but carry no zone."""
+    if isinstance(moment, datetime) and moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

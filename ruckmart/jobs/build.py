@@ -1,6 +1,7 @@
 """Building the star schema: unconditionally, behind its checks, or for one season from start to end."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from graphlib import TopologicalSorter
@@ -15,13 +16,15 @@ from ruckmart.jobs.extract import extract_season
 from ruckmart.jobs.reference import load_reference_tables
 from ruckmart.operators.rows import filter_not_null, literal_table, union_by_name
 from ruckmart.plans.models import DIMENSIONS, INTERMEDIATE, MARTS, STAGING, Models, SeasonModels
-from ruckmart.quality.checks import ERROR, PASS, WARN, judge
+from ruckmart.quality.checks import ERROR, PASS, WARN, verdicts
 from ruckmart.quality.report import CheckReport, model_violations, record_checks
 from ruckmart.quality.suites import checks_by_layer
 from ruckmart.runtime import concurrently
 from ruckmart.sources.tables import Tables
 from ruckmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SKIPPED = "skipped"
 
 # What must have passed its checks before each relation is built behind gates.
@@ -100,27 +103,36 @@ def _waves() -> Iterator[tuple[str, ...]]:
         order.done(*wave)
 
 
+def _failed_checks(models: Models, relations: Sequence[str]) -> dict[str, list[str]]:
+    """Build some relations, and give for each the severities of the checks that it fails."""
+    # What is published must be exactly what was checked, even if the inputs change in between.
+    fixed = [name for name in relations if name in MARTS]
+    if "team_match_stats" in relations:
+        fixed.append("scored_sides")
+    concurrently(models[relations[0]].sparkSession, *(partial(models.compute_once, name) for name in fixed))
+
+    layers = checks_by_layer(models.settings).values()
+    checks = [check for layer in layers for check in layer if check.relation in relations]
+    severities = {name: [] for name in relations}
+    for failure in verdicts(checks, model_violations(checks, models)).where(F.col("status") != PASS).collect():
+        log.warning("%(relation)s fails %(kind)s on %(subject)s %(failures)d times", failure.asDict())
+        severities[failure.relation].append(failure.status)
+    return severities
+
+
 def gated_build(models: Models, warehouse: Warehouse) -> GateReport:
     """Check each relation before building what needs it, and publish only the marts that pass or merely warn.
 
     An error skips everything downstream, and a mart that isn't published keeps its earlier contents.
     """
-    checks = [check for layer in checks_by_layer(models.settings.scoring).values() for check in layer]
     status, failed_checks, published = {}, {}, set()
     for wave in _waves():
         ready = [name for name in wave if all(status[need] in (PASS, WARN) for need in NEEDS.get(name, ()))]
         status |= dict.fromkeys(wave, SKIPPED)
         if not ready:
             continue
-        # What is published must be exactly what was checked, even if the inputs change in between.
-        frozen = [name for name in ready if name in MARTS] + ["scored_sides"] * ("team_match_stats" in ready)
-        concurrently(warehouse.spark, *(partial(models.compute_once, name) for name in frozen))
-
-        due = [check for check in checks if check.relation in ready]
-        failures = judge(due, model_violations(due, models)).where(F.col("status") != PASS).collect()
-        for name in ready:
-            severities = [failure.status for failure in failures if failure.relation == name]
-            status[name] = ERROR if ERROR in severities else WARN if severities else PASS
+        for name, severities in _failed_checks(models, ready).items():
+            status[name] = next((worst for worst in (ERROR, WARN) if worst in severities), PASS)
             failed_checks[name] = len(severities)
         sound = {name: models[name] for name in ready if name in MARTS and status[name] != ERROR}
         published.update(warehouse.replace_all(sound))

@@ -2,42 +2,59 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ruckmart.config import SeasonScope
-from ruckmart.jobs.ingest import decode_kind
-from ruckmart.operators.rows import filter_not_null, union_by_name
+from ruckmart.operators.ranking import first_per_group
+from ruckmart.operators.rows import filter_not_null, literal_table, union_by_name
 from ruckmart.plans import scope as scoping
 from ruckmart.runtime import materialize
+from ruckmart.schemas import MATCH_FILE, MATCH_REGISTRY, PLAYER_FILE, TEAM_FILE
 from ruckmart.sources.fetch import fetch_files
-from ruckmart.sources.landing import file_rows, file_statuses
-from ruckmart.sources.tables import Tables
+from ruckmart.sources.landing import decode_files, file_rows, file_statuses
 
-# A row is of no use without these.
-_REQUIRED_IDS = {"match": ("match_id",), "team": ("match_id", "team_id"), "player": ("match_id", "player_id")}
+# The source keeps its registry among the match files, under this name.
+REGISTRY_ID = "match_registry"
 
+# Measures that the source's own team files may name with a leading digit.
+SOURCE_SPELLINGS = {"entries_22m": "22m_entries", "conversion_22m": "22m_conversion"}
 
-def download_season(base_url: str, tables: Tables, scope: SeasonScope) -> dict[str, DataFrame]:
-    """The season's `match_details`, `team_stats` and `player_stats` as landed tables, and each file's `file_status`.
+_TEAM_DOWNLOAD = StructType(
+    [*TEAM_FILE, *(StructField(theirs, TEAM_FILE[ours].dataType) for ours, theirs in SOURCE_SPELLINGS.items())]
+)
+
+
+def download_season(base_url: str, teams: DataFrame, scope: SeasonScope) -> dict[str, DataFrame]:
+    """The registry and the season's matches, team stats and player stats as landed tables, and `file_status`.
 
     Each step tells the next which ids to ask for: the registry gives the matches, those give the teams, and the
-    teams' squads give the players. `tables` supplies `match_registry` and `ref_team`.
+    teams' squads give the players.
     """
     statuses = []
 
-    def land(ids: DataFrame, kind: str) -> DataFrame:
-        records = materialize(decode_kind(fetch_files(ids, kind, base_url), kind))
+    def land(ids: DataFrame, kind: str, schema: StructType) -> DataFrame:
+        records = materialize(decode_files(fetch_files(ids, kind, base_url), schema))
         statuses.append(file_statuses(records))
-        rows = filter_not_null(file_rows(records), *_REQUIRED_IDS[kind])
-        return rows.withColumn("landed_at", F.col("fetched_at")).drop("path", "fetched_at")
-
-    registry = tables["match_registry"]
-    details = land(scoping.dates_in_window(registry, scope).select("match_id"), "match")
-    matches = materialize(scoping.season_matches(registry, details, tables["ref_team"], scope))
-    team_stats = land(scoping.distinct_participants(matches), "team").drop("file_row")
-    player_stats = land(scoping.distinct_roster(team_stats, matches).select("player_id"), "player").drop("file_row")
+        rows = filter_not_null(file_rows(records), "match_id", f"{kind}_id")
+        return rows.withColumnRenamed("fetched_at", "landed_at").drop("path")
+
+    registry = land(literal_table(teams.sparkSession, [{"id": REGISTRY_ID}]), "match", MATCH_REGISTRY)
+    if registry.isEmpty():
+        raise FileNotFoundError(f"no readable match registry at {base_url}")
+    registry = first_per_group(registry, ["match_id"], ["file_row"])
+
+    details = land(scoping.dates_in_window(registry, scope).select("match_id"), "match", MATCH_FILE)
+    matches = materialize(scoping.season_matches(registry, details, teams, scope))
+    team_stats = (
+        land(scoping.distinct_participants(matches), "team", _TEAM_DOWNLOAD)
+        .withColumns({ours: F.coalesce(ours, theirs) for ours, theirs in SOURCE_SPELLINGS.items()})
+        .drop("file_row", *SOURCE_SPELLINGS.values())
+    )
+    player_stats = land(scoping.distinct_roster(team_stats, matches).select("player_id"), "player", PLAYER_FILE)
     return {
+        "match_registry": registry.select(*MATCH_REGISTRY.names),
         "match_details": details,
         "team_stats": team_stats,
-        "player_stats": player_stats,
+        "player_stats": player_stats.drop("file_row"),
         "file_status": union_by_name(statuses),
     }

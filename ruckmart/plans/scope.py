@@ -23,18 +23,18 @@ def distinct_participants(matches: DataFrame) -> DataFrame:
     return filter_not_null(sides, "team_id").distinct()
 
 
-def _judge_unlabelled(candidates: DataFrame, teams: DataFrame, scope: SeasonScope) -> DataFrame:
+def _decide_unlabelled(candidates: DataFrame, teams: DataFrame, scope: SeasonScope) -> DataFrame:
     """The candidates without a competition, each with a `decision` on whether it belongs to this one.
 
     It does if both its teams are listed clubs that play in the competition, unless it repeats a labelled match.
     """
     labelled = candidates.where(F.col("competition_id") == scope.competition_id)
     members = keep_matching(distinct_participants(labelled), teams, {"team_id": "source_team_id"})
-    judged = staging.with_meeting_key(candidates.where(F.col("competition_id").isNull()))
-    judged = flag_matching(judged, members, {"home_team_id": "team_id"}, "home_is_member")
-    judged = flag_matching(judged, members, {"away_team_id": "team_id"}, "away_is_member")
-    judged = flag_matching(judged, staging.with_meeting_key(labelled), staging.MEETING_KEY, "is_twin")
-    return judged.withColumn(
+    assessed = staging.with_meeting_key(candidates.where(F.col("competition_id").isNull()))
+    assessed = flag_matching(assessed, members, {"home_team_id": "team_id"}, "home_is_member")
+    assessed = flag_matching(assessed, members, {"away_team_id": "team_id"}, "away_is_member")
+    assessed = flag_matching(assessed, staging.with_meeting_key(labelled), staging.MEETING_KEY, "is_twin")
+    return assessed.withColumn(
         "decision",
         F.when(~F.col("home_is_member") | ~F.col("away_is_member"), "not_members")
         .when(F.col("is_twin"), "twin_of_labelled")
@@ -54,7 +54,7 @@ def season_matches(registry: DataFrame, details: DataFrame, teams: DataFrame, sc
     candidates = staging.dated_matches(details, dates_in_window(registry, scope))
     candidates = materialize(candidates.where(is_own | F.col("competition_id").isNull()))
     labelled = candidates.where(is_own)
-    rescued = _judge_unlabelled(candidates, teams, scope).where(F.col("decision") == "rescued")
+    rescued = _decide_unlabelled(candidates, teams, scope).where(F.col("decision") == "rescued")
     rescued = impute_competition(rescued, labelled, scope).select(*staging.STAGED_MATCH_COLUMNS)
     return labelled.withColumn("rescued", F.lit(False)).unionByName(rescued.withColumn("rescued", F.lit(True)))
 
@@ -64,17 +64,17 @@ def scope_decisions(registry: DataFrame, details: DataFrame, teams: DataFrame, s
     candidates = staging.dated_matches(details, dates_in_window(registry, scope))
     candidates = materialize(candidates.select("match_id", "date", "competition_id", "home_team_id", "away_team_id"))
     by_label = F.when(F.col("competition_id") == scope.competition_id, "labelled").otherwise("other_competition")
-    judged = (
+    assessed = (
         filter_not_null(candidates, "competition_id")
         .select("match_id", by_label.alias("decision"))
-        .unionByName(_judge_unlabelled(candidates, teams, scope).select("match_id", "decision"))
+        .unionByName(_decide_unlabelled(candidates, teams, scope).select("match_id", "decision"))
     )
     decision = (
         F.when(F.col("date").isNull(), "bad_date")
         .when(~in_date_window("date", scope.start, scope.end), "outside_window")
         .otherwise(F.coalesce("decision", F.lit("no_details")))
     )
-    return staging.registry_dates(registry).join(judged, "match_id", "left").withColumn("decision", decision)
+    return staging.registry_dates(registry).join(assessed, "match_id", "left").withColumn("decision", decision)
 
 
 def restrict_to_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:

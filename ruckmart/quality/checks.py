@@ -120,16 +120,16 @@ def find_violations(checks: Sequence[Check], relations: Tables) -> DataFrame:
     return named.select(*CHECK_KEY, "key", "row_count")
 
 
-def judge(checks: Sequence[Check], violations: DataFrame) -> DataFrame:
+def verdicts(checks: Sequence[Check], violations: DataFrame) -> DataFrame:
     """One row per check with its `failures` and `status`: a pass without any, and otherwise its severity."""
     weight = F.when(F.col("kind").isin(*_COUNTED_BY_ROW), F.col("row_count")).otherwise(1)
     failures = violations.groupBy(*CHECK_KEY).agg(F.sum(weight).alias("failures"))
     # There is at most one row of failures per declared check.
-    judged = _catalogue(violations.sparkSession, checks).join(F.broadcast(failures), list(CHECK_KEY), "left")
+    assessed = _catalogue(violations.sparkSession, checks).join(F.broadcast(failures), list(CHECK_KEY), "left")
     status = F.when(F.col("failures").isNull(), PASS).otherwise(F.col("severity"))
-    return judged.select(*CHECK_KEY, F.zeroifnull("failures").alias("failures"), status.alias("status"))
+    return assessed.select(*CHECK_KEY, F.zeroifnull("failures").alias("failures"), status.alias("status"))
 
 
 def run_checks(checks: Sequence[Check], relations: Tables) -> DataFrame:
     """Evaluate the checks and give the verdict on each."""
-    return judge(checks, find_violations(checks, relations))
+    return verdicts(checks, find_violations(checks, relations))

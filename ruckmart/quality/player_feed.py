@@ -29,12 +29,12 @@ def with_reasons(player_stats: DataFrame, registry: DataFrame, positions: DataFr
     return rows.withColumn("reasons", reasons).drop("_position_listed", "_match_registered")
 
 
-def quarantine(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
+def quarantine(assessed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store rows from `with_reasons` as `player_stats_clean` or `player_stats_quarantine`, and return the latter."""
     is_clean = F.col("reasons") == ""
     tables = {
-        "player_stats_clean": judged.where(is_clean).drop("reasons"),
-        "player_stats_quarantine": judged.where(~is_clean),
+        "player_stats_clean": assessed.where(is_clean).drop("reasons"),
+        "player_stats_quarantine": assessed.where(~is_clean),
     }
     return warehouse.replace_all(tables)["player_stats_quarantine"]
 

@@ -36,7 +36,8 @@ def check_violations(spark: SparkSession, folder: str, warehouse: Warehouse | No
 
 def check_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of each check on the hand-kept tables."""
-    return run_checks(suites.reference_checks(), SourceFolder(spark, folder))
+    models = Models.from_folder(spark, folder)
+    return run_checks(suites.reference_checks(models.settings.calendar), models)
 
 
 def check_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +78,8 @@ def orphan_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_player_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split the raw player rows into a clean table and a quarantine, and list the latter with its reasons."""
     tables = SourceFolder(spark, folder)
-    judged = player_feed.with_reasons(tables["player_stats"], tables["match_registry"], tables["ref_position"])
-    held = player_feed.quarantine(judged, or_scratch(warehouse, spark))
+    assessed = player_feed.with_reasons(tables["player_stats"], tables["match_registry"], tables["ref_position"])
+    held = player_feed.quarantine(assessed, or_scratch(warehouse, spark))
     return held.select("player_id", "match_id", "team_id", "name", "position", "game_date", "reasons")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ruckmart.operators.rows import literal_table, union_by_name
 from ruckmart.plans.models import Models
-from ruckmart.quality.checks import CHECK_KEY, ERROR, PASS, WARN, Check, find_violations, judge
+from ruckmart.quality.checks import CHECK_KEY, ERROR, PASS, WARN, Check, find_violations, verdicts
 from ruckmart.quality.match_rules import MATCH_RULES
 from ruckmart.quality.suites import checks_by_layer
 from ruckmart.schemas import TEAM_MEASURES
@@ -58,13 +58,13 @@ def model_violations(checks: Sequence[Check], models: Models) -> DataFrame:
 
 def record_checks(models: Models, warehouse: Warehouse) -> CheckReport:
     """Run every check, whatever the others find, and replace the tables `check_violations` and `check_results`."""
-    layers = checks_by_layer(models.settings.scoring)
+    layers = checks_by_layer(models.settings)
     checks = [check for layer in layers.values() for check in layer]
     layer_names = literal_table(
         warehouse.spark, [{"layer": layer, **check.labels} for layer, members in layers.items() for check in members]
     )
     share_scored_sides(models, checks)
     violations = warehouse.replace("check_violations", model_violations(checks, models))
-    results = judge(checks, violations)
+    results = verdicts(checks, violations)
     results = layer_names.join(results, list(CHECK_KEY)).select("layer", *results.columns)
     return CheckReport(warehouse.replace("check_results", results), violations)

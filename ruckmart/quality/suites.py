@@ -1,6 +1,6 @@
 """The checks that guard each layer of the star schema."""
 
-from ruckmart.config import ScoringRules
+from ruckmart.config import Calendar, ScoringRules, Settings
 from ruckmart.plans.dimensions import PRIMARY_HOME
 from ruckmart.plans.models import INTERMEDIATE
 from ruckmart.quality.checks import WARN, Check, accepted, combination, not_null, relationship, unique
@@ -8,7 +8,6 @@ from ruckmart.schemas import REFERENCE_TABLES
 
 # The values that the hand-kept tables may use.
 VENUE_TYPES = (PRIMARY_HOME, "Marquee Venue")
-COMPETITIONS = ("League", "Shield", "Crown Cup")
 POSITION_UNITS = ("Forwards", "Backs", "Unknown")
 POSITION_GROUPS = (
     "Front Row",
@@ -23,7 +22,7 @@ POSITION_GROUPS = (
 )
 
 
-def reference_checks() -> list[Check]:
+def reference_checks(calendar: Calendar) -> list[Check]:
     """Each hand-kept table has a key in its first column, its required values, and only known categories."""
     required = {name: schema.names for name, schema in REFERENCE_TABLES.items()} | {
         "ref_team": ["team_id", "team_name"],
@@ -36,7 +35,7 @@ def reference_checks() -> list[Check]:
     return (
         checks
         + accepted("ref_stadium", "venue_type", values=VENUE_TYPES)
-        + accepted("ref_rounds", "competition", values=COMPETITIONS)
+        + accepted("ref_rounds", "competition", values=calendar.competitions)
         + accepted("ref_position", "position_unit", values=POSITION_UNITS)
         + accepted("ref_position", "position_group", values=POSITION_GROUPS)
     )
@@ -109,12 +108,12 @@ def rule_checks() -> list[Check]:
     return [Check(relation, rule, ("match_id",)) for rule, relation in relations.items()]
 
 
-def checks_by_layer(rules: ScoringRules) -> dict[str, list[Check]]:
+def checks_by_layer(settings: Settings) -> dict[str, list[Check]]:
     """All the checks."""
     return {
-        "reference": reference_checks(),
+        "reference": reference_checks(settings.calendar),
         "staging": staging_checks(),
-        "intermediate": intermediate_checks(rules),
+        "intermediate": intermediate_checks(settings.scoring),
         "marts": mart_checks(),
         "rules": rule_checks(),
     }

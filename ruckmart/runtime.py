@@ -3,13 +3,17 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ruckmart.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these. They are what we recommend for large or skewed inputs.
@@ -26,6 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The folders that `materialize` has made within the current `transient_results` block.
+_transient_folders: ContextVar[list[Folder]] = ContextVar("transient_folders")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit's choice stands."""
@@ -60,9 +67,24 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
+    if (made := _transient_folders.get(None)) is not None:
+        made.append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def transient_results() -> Iterator[None]:
+    """Remove what this thread materializes in the block when it ends, so that an endless stream fills no disk."""
+    made: list[Folder] = []
+    token = _transient_folders.set(made)
+    try:
+        yield
+    finally:
+        _transient_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle.
 

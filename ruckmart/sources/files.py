@@ -1,4 +1,4 @@
-"""Small text files on whatever file system Spark can reach, through Hadoop's client."""
+"""Folders and small text files on whatever file system Spark can reach, through Hadoop's client."""
 
 import uuid
 
@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
+    def remove(self) -> None:
+        """Remove the folder with all it holds. Only for folders that the caller has made itself."""
+        self._system.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:

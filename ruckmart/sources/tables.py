@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from ruckmart.schemas import INPUT_TABLES
+from ruckmart.sources.files import Folder
 
 
 class Tables(Protocol):
@@ -39,7 +40,9 @@ class SourceFolder:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table's files, present and future, as a stream. A backlog is worked off in batches of bounded size."""
-        # The file source accepts a single file only through a pattern.
+        # The file source accepts a single file only through a pattern, and waits in silence if that matches nothing.
+        if not Folder(self.spark, self.path).exists(f"{name}.parquet"):
+            raise FileNotFoundError(f"no table {name} in {self.path}")
         literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{literal_path}/{{{name}.parquet}}")

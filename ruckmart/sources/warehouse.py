@@ -13,13 +13,13 @@ ever deleted here; `unused_folders` tells a retention job what it may remove.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ruckmart.operators.joins import keep_matching, overlay
 from ruckmart.operators.rows import union_by_name
@@ -64,9 +64,8 @@ class Warehouse(Mapping[str, DataFrame]):
         rows = self._scan(name, version.parts.values(), StructType.fromJson(version.schema))
         if not version.patches:
             return rows
-        patch_schema = StructType.fromJson(version.schema).add("_deleted", BooleanType())
         changes = union_by_name(
-            self._scan(name, [folder], patch_schema).withColumn("_patch", F.lit(number))
+            self._scan_patch(name, folder, rows.schema).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(version.patches)
         )
         standing = changes.where(F.col("_deleted").isNull())
@@ -135,9 +134,8 @@ class Warehouse(Mapping[str, DataFrame]):
             version = self._current(name)
         change = [rows] if deleted is None else [rows, deleted.select(*key, F.lit(True).alias("_deleted"))]
         folder = self._write(name, union_by_name(change))
-        self._commit(name, replace(version, key=list(key), patches=[*version.patches, folder]))
-        patch = self._scan(name, [folder], StructType(list(rows.schema)).add("_deleted", BooleanType()))
-        return patch.where(F.col("_deleted").isNull()).drop("_deleted")
+        self._commit(name, _Version(version.schema, version.parts, list(key), [*version.patches, folder]))
+        return self._scan_patch(name, folder, rows.schema).where(F.col("_deleted").isNull()).drop("_deleted")
 
     def unused_folders(self, name: str) -> list[str]:
         """Data folders that the table no longer lists. They can go once no running job reads or writes them."""
@@ -150,6 +148,16 @@ class Warehouse(Mapping[str, DataFrame]):
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
 
+    def register(self, name: str, database: str) -> None:
+        """Point the catalog's view `database.name` at a table's current files, for other sessions and BI tools.
+
+        A view can't merge patches, so any are first folded into the table.
+        """
+        if self._current(name).patches:
+            self.replace(name, self[name])
+        scans = (f"SELECT * FROM parquet.`{self._path(name, folder)}`" for folder in self._current(name).parts.values())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {' UNION ALL '.join(scans)}")
+
     def _path(self, name: str, folder: str) -> str:
         return f"{self.root}/{name}/data/{folder}"
 
@@ -162,9 +170,12 @@ class Warehouse(Mapping[str, DataFrame]):
         self._commit(name, _Version(schema.jsonValue(), {_WHOLE_TABLE: folder}))
         return self._scan(name, [folder], schema)
 
-    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, name: str, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self._path(name, folder) for folder in folders))
 
+    def _scan_patch(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        return self._scan(name, [folder], StructType([*schema, StructField("_deleted", BooleanType())]))
+
     def _latest_number(self, name: str) -> int:
         """Versions are numbered without gaps, so bisection finds the last without listing a stream's thousands."""
         present, absent = 0, 1

@@ -17,7 +17,7 @@ from ruckmart.operators.joins import keep_matching, overlay
 from ruckmart.operators.rows import union_by_name
 from ruckmart.plans import results, staging
 from ruckmart.plans.incremental import revise
-from ruckmart.runtime import concurrently, materialize
+from ruckmart.runtime import concurrently, materialize, transient_results
 from ruckmart.schemas import MATCH_ATTRIBUTES
 from ruckmart.sources.tables import Tables
 from ruckmart.sources.warehouse import Warehouse
@@ -31,6 +31,7 @@ _DETAIL_COLUMNS = ("match_id", *MATCH_ATTRIBUTES, "landed_at", "file_row")
 _STAT_COLUMNS = (*staging.SIDE_KEY, *SCORING_MEASURES, "landed_at")
 
 
+@transient_results()
 def _apply(batch: DataFrame, static: Tables, warehouse: Warehouse, rules: ScoringRules) -> None:
     batch = materialize(batch)
     new_details = batch.where(F.col("team_id").isNull()).select(*_DETAIL_COLUMNS)

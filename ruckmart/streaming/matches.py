@@ -57,7 +57,7 @@ def _joined_by_match(
     return LiveTable(warehouse, name, entries.select(*SIDE_KEY, "chosen.*"), apply)
 
 
-def _judge_scores(matches: DataFrame, teams: DataFrame, rules: ScoringRules) -> DataFrame:
+def _compare_scores(matches: DataFrame, teams: DataFrame, rules: ScoringRules) -> DataFrame:
     for side in ("home", "away"):
         derived = teams.select(*SIDE_KEY, F.col("derived").alias(f"{side}_derived"))
         matches = lookup(matches, derived, {"match_id": "match_id", f"{side}_team_id": "team_id"}, "inner")
@@ -78,7 +78,7 @@ def score_swaps(
         ]
     )
     entries = deliveries.groupBy(*SIDE_KEY).agg(_latest(*reported, "derived"))
-    return _joined_by_match(warehouse, "score_swaps", entries, partial(_judge_scores, rules=rules))
+    return _joined_by_match(warehouse, "score_swaps", entries, partial(_compare_scores, rules=rules))
 
 
 def _sides_not_on_time(matches: DataFrame, teams: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from tests.scrambled import scrambled_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -39,11 +39,20 @@ def test_a_season_follows_the_csv_files_and_settings_given(spark, run, warehouse
     assert rows(warehouse["fact_team_match"], "total_points") == [(0,), (0,), (3,), (3,)]
 
 
-def test_a_built_fact_can_be_refreshed(run, warehouse, tmp_path):
-    assert run("query", "fact_team_match") == 0
+def test_a_registered_fact_follows_a_refresh(spark, run, tmp_path):
+    def points():
+        return rows(spark.sql("SELECT total_points FROM default.fact_team_match WHERE match_id = 'm1'"))
+
+    assert run("query", "fact_team_match", "--database", "default") == 0
+    assert points() == [(0,), (4,)]
     deliver(tmp_path / "source", {"match_details": [match("m1", scores=(7, 7), landed_at=hour(30))]})
-    assert run("refresh", "--since", hour(30).isoformat()) == 0
-    assert rows(warehouse["fact_team_match"].where("match_id = 'm1'"), "total_points") == [(2,), (2,)]
+    assert run("refresh", "--since", f"{hour(32).isoformat()}+02:00", "--database", "default") == 0
+    assert points() == [(2,), (2,)]
+
+
+def test_a_stream_from_a_wrong_folder_fails_at_once(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="player_stats"):
+        main(["stream", "player_totals", "--source", str(tmp_path / "nowhere"), "--warehouse", warehouse.root])
 
 
 @pytest.mark.parametrize(

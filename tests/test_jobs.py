@@ -18,7 +18,7 @@ from tests.comparing import assert_same, by_key, rows, run_sql
 
 SMALL_SEASON = league(
     match_details=[match("m1"), match("cup", "C", "D", competition_id="cup")],
-    team_stats=[side("m1", "A", tries=4, players=["p1", "no file"]), side("old", "A", players=["p2"])],
+    team_stats=[side("m1", "A", tries=4, entries_22m=9, players=["p1", "no file"]), side("old", "A", players=["p2"])],
     player_stats=[appearance("p1"), appearance("p2"), appearance("p2", "old"), appearance("never named")],
 )
 SMALL_SEASON_SUMMARY = [
@@ -44,11 +44,18 @@ def test_a_download_asks_only_for_the_files_that_the_season_needs(spark, warehou
         (tmp_path / kind).mkdir()
         for source_id in {row[f"{kind}_id"] for row in SMALL_SEASON[table]}:
             own = [row for row in SMALL_SEASON[table] if row[f"{kind}_id"] == source_id]
-            pq.write_table(arrow_table(table, own), tmp_path / kind / f"{source_id}.parquet")
-    tables = frames(spark, {name: SMALL_SEASON[name] for name in ("match_registry", "ref_team")})
-
-    landed = download.download_season(tmp_path.as_uri(), tables, SeasonScope())
+            file = arrow_table(table, own).rename_columns(download.SOURCE_SPELLINGS if kind == "team" else {})
+            pq.write_table(file, tmp_path / kind / f"{source_id}.parquet")
+    tables = frames(spark, {"ref_team": SMALL_SEASON["ref_team"]})
+    with pytest.raises(FileNotFoundError, match="registry"):
+        download.download_season(tmp_path.as_uri(), tables["ref_team"], SeasonScope())
+
+    registry = arrow_table("match_registry", SMALL_SEASON["match_registry"] * 2)
+    pq.write_table(registry, tmp_path / "match" / "match_registry.parquet")
+    landed = download.download_season(tmp_path.as_uri(), tables["ref_team"], SeasonScope())
+    assert rows(landed["team_stats"], "entries_22m") == [(None,), (9,)]
     assert by_key(landed["file_status"], "path", "status") == {
+        "match/match_registry.parquet": "ok",
         **{f"{path}.parquet": "ok" for path in ("match/m1", "match/cup", "team/id_A", "player/p1", "player/p2")},
         **{f"{path}.parquet": "missing" for path in ("team/id_B", "player/no%20file")},
     }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ruckmart.config import ScoringRules
+from ruckmart.config import Settings
 from ruckmart.quality import checks, player_feed
 from ruckmart.quality.match_rules import audit_points
 from ruckmart.quality.report import record_checks
@@ -49,7 +49,7 @@ def test_each_kind_finds_its_fault(relations):
 
 
 def test_the_declared_checks_all_differ():
-    layers = checks_by_layer(ScoringRules())
+    layers = checks_by_layer(Settings())
     assert [len(layer) for layer in layers.values()] == [34, 11, 19, 25, 5]
     assert len({tuple(check.labels.values()) for layer in layers.values() for check in layer}) == 94
 
@@ -101,8 +101,8 @@ def test_clean_and_quarantined_rows_make_up_the_input(models, warehouse):
         match_registry=[{"match_id": "m1", "date": None}],
         player_stats=[appearance("good", name="", position=None, weight_kg=float("nan")), hopeless, hopeless],
     )
-    judged = player_feed.with_reasons(built["player_stats"], built["match_registry"], built["ref_position"])
-    held = player_feed.quarantine(judged, warehouse)
+    assessed = player_feed.with_reasons(built["player_stats"], built["match_registry"], built["ref_position"])
+    held = player_feed.quarantine(assessed, warehouse)
     assert rows(held, "reasons") == [("bad_date,no_name,no_team,unknown_match,unknown_position",)] * 2
     assert_same(warehouse["player_stats_clean"].union(held.drop("reasons")), built["player_stats"])
 

@@ -10,6 +10,7 @@ from ruckmart import runtime
 from ruckmart.analytics import queries as analytics
 from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.plans.models import MARTS, Models
+from ruckmart.sources.files import Folder
 from ruckmart.statements import statement
 from tests.comparing import assert_same, run_sql
 
@@ -92,3 +93,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     folder = runtime.shared_folder(spark).split(":")[-1]
     assert all(folder in file for file in runtime.materialize(spark.range(3)).inputFiles())
+
+
+def test_only_transient_results_are_removed(spark):
+    shared = Folder(spark, runtime.shared_folder(spark))
+    lasting = runtime.materialize(spark.range(3))
+    before = shared.names()
+    with runtime.transient_results():
+        assert runtime.materialize(lasting).count() == 3
+        assert len(shared.names()) == len(before) + 1
+    assert shared.names() == before and lasting.count() == 3
