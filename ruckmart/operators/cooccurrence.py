@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ruckmart.operators.joins import keep_matching, lookup_roles
 from ruckmart.operators.ranking import top_k_per_group
+from ruckmart.operators.rows import task_count
 from ruckmart.runtime import materialize
 
 
@@ -39,11 +40,10 @@ def _pairs_in_large_groups(groups: DataFrame, known: DataFrame, min_together: in
 
     # Walk the groups of whichever member has fewer, so that one who is in all of them costs nothing extra.
     counts = entries.groupBy("member").count()
-    candidates = lookup_roles(candidates, counts, "member", "count", {"a": "count_a", "b": "count_b"})
-    rarer_first = F.when(F.col("count_a") <= F.col("count_b"), F.array("a", "b")).when(
-        F.col("count_a") > F.col("count_b"), F.array("b", "a")
+    candidates = lookup_roles(candidates, counts, "member", "count", {"a": "count_a", "b": "count_b"}).dropna()
+    walks = candidates.selectExpr(
+        "a", "b", "if(count_a <= count_b, a, b) AS member", "if(count_a <= count_b, b, a) AS other"
     )
-    walks = candidates.select("a", "b", rarer_first[0].alias("member"), rarer_first[1].alias("other"))
     shared = keep_matching(walks.join(entries, "member"), entries, {"group": "group", "other": "member"})
     return shared.groupBy("a", "b").agg(*_tally())
 
@@ -57,8 +57,7 @@ def frequent_pairs(groups: DataFrame, min_together: int, small_group: int = 48)
     """
     groups = materialize(groups)
     is_small = F.size("members") <= small_group
-    tasks = max(groups.sparkSession.sparkContext.defaultParallelism, groups.rdd.getNumPartitions())
-    pairs = _pairs_in_small_groups(groups.where(is_small).repartitionByRange(tasks, "group"))
+    pairs = _pairs_in_small_groups(groups.where(is_small).repartitionByRange(task_count(groups), "group"))
     if not groups.where(~is_small).isEmpty():
         pairs = materialize(pairs)
         pairs = (

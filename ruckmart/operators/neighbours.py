@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ruckmart.operators.joins import lookup
 from ruckmart.operators.ranking import top_k_per_group
+from ruckmart.operators.rows import task_count
 from ruckmart.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -117,7 +118,7 @@ def _search_cell(probes: pa.Table, sites: pa.Table, axes: Sequence[str], k: int)
 def _nearest_sites(sites: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> DataFrame:
     """Pairs of `site` and `near_site` that include each site's `k` nearest, itself among them."""
     sites, levels = _build_tree(sites, axes, max(cell_size, k))
-    tasks = max(sites.sparkSession.sparkContext.defaultParallelism, sites.rdd.getNumPartitions())
+    tasks = task_count(sites)
     sites = sites.select("site", *axes, "cell", "radius").repartition(tasks, "cell")
     layout = ", ".join(f"{name} {data_type}" for name, data_type in sites.dtypes)
     probes = sites.groupBy("cell").applyInArrow(lambda cell: _tighten_radii(cell, axes, k), layout)

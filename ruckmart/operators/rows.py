@@ -87,7 +87,12 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]]) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a scan's rows call for: as many as read it, and at least one per core."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint ahead of costly per-row work. Large inputs stay in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Give every core a share of a small scan ahead of costly per-row work. A large one stays in place."""
+    tasks = task_count(rows)
+    return rows if rows.rdd.getNumPartitions() == tasks else rows.repartition(tasks)

@@ -7,47 +7,75 @@ from pyspark.sql import functions as F
 
 from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.operators.ranking import count_ahead
+from ruckmart.operators.rows import spread
 from ruckmart.runtime import materialize
 
 MAX_EDITS = 2
 
-# More segments make signatures more selective, and more numerous.
+# Texts up to this length are matched by deleting characters, longer ones by leaving out segments.
+SHORT_TEXT = 40
 _SEGMENTS = 8
 
 
-def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """For each text, a hash of what is left without any two segments that have grown by the given amounts."""
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """A hash of everything that deleting up to two characters leaves of each text. Place 0 deletes nothing."""
+    return (
+        texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS later")
+        .selectExpr("id", "left(text, later - 1) || substr(text, later + 1) AS text", "later")
+        .selectExpr("id", "text", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
+        .selectExpr("id", "xxhash64(left(text, earlier - 1) || substr(text, earlier + 1)) AS signature")
+    )
+
+
+def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """A hash of what is left of each text without any two segments that have grown by the given amounts."""
     cuts = ", ".join(
         f"struct({first}, {second}, {first_growth}, {second_growth})"
         for (first, second), (first_growth, second_growth) in product(combinations(range(_SEGMENTS), 2), growths)
     )
-    original_length = f"(length({column}) - first_growth - second_growth)"
+    original_length = "(length(text) - first_growth - second_growth)"
 
     def start_of(segment: str) -> str:
-        return f"int(({segment}) * {original_length} div {_SEGMENTS})"
+        return f"int(bigint({segment}) * {original_length} div {_SEGMENTS})"
 
-    head = f"left({column}, {start_of('first')})"
-    after_first = start_of("first + 1")
-    middle = f"substr({column}, {after_first} + first_growth + 1, {start_of('second')} - {after_first})"
-    tail = f"right({column}, {original_length} - {start_of('second + 1')})"
-    return texts.selectExpr(
-        column, f"inline(array({cuts})) AS (first, second, first_growth, second_growth)"
-    ).selectExpr(column, f"xxhash64({original_length}, first, second, {head}, {middle}, {tail}) AS signature")
+    head = f"left(text, {start_of('first')})"
+    middle = f"substr(text, {start_of('first + 1')} + first_growth + 1, {start_of('second')} - {start_of('first + 1')})"
+    tail = f"right(text, {original_length} - {start_of('second + 1')})"
+    with_cuts = texts.selectExpr("*", f"inline(array({cuts})) AS (first, second, first_growth, second_growth)")
+    return with_cuts.selectExpr("id", f"xxhash64({original_length}, first, second, {head}, {middle}, {tail}) signature")
 
 
 def near_spellings(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Every `probe` and `target` text within two edits of each other, with their `distance`.
 
-    Cut a target into eight segments. Two edits touch at most two of them, so the other six reappear in the probe,
-    shifted by at most two places. A text therefore needs a fixed number of signatures, however long it is, and
-    only texts that agree in three quarters of their length are ever compared.
+    Two such texts become equal when up to two characters are deleted from each, which very few others do. A long
+    target has too many of these variants, so it is cut into eight segments instead: two edits leave six of them
+    intact, and those reappear in the probe shifted by at most two places.
     """
+    probes, targets = (
+        materialize(texts.selectExpr(f"xxhash64({name}) AS id", f"{name} AS text").distinct())
+        for texts, name in ((probes, "probe"), (targets, "target"))
+    )
     shifts = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [(first, second) for first, second in product(shifts, shifts) if abs(first) + abs(second) <= MAX_EDITS]
-    indexed = _signatures(targets.select("target").distinct(), "target", [(0, 0)])
-    candidates = _signatures(probes.select("probe").distinct(), "probe", growths).join(indexed, "signature")
+
+    def signatures(texts: DataFrame, slack: int, growths: list[tuple[int, int]]) -> DataFrame:
+        texts = spread(texts)
+        short = _deletion_signatures(texts.where(F.length("text") <= SHORT_TEXT + slack))
+        return short.union(_segment_signatures(texts.where(F.length("text") > SHORT_TEXT - slack), growths))
+
+    # Spark takes the signatures to be as small as the texts, and would broadcast hundreds of times too much.
+    candidates = (
+        signatures(probes, MAX_EDITS, growths)
+        .toDF("probe_id", "signature")
+        .join(signatures(targets, 0, [(0, 0)]).toDF("target_id", "signature").hint("merge"), "signature")
+        .drop("signature")
+        .distinct()
+    )
+    pairs = lookup(candidates, probes.toDF("probe_id", "probe"), ["probe_id"], "inner")
+    pairs = lookup(pairs, targets.toDF("target_id", "target"), ["target_id"], "inner")
     distance = F.levenshtein("probe", "target", MAX_EDITS).cast("long")
-    return candidates.select("probe", "target").distinct().withColumn("distance", distance).where("distance >= 0")
+    return pairs.select("probe", "target", distance.alias("distance")).where(F.col("distance") >= 0)
 
 
 def overlapping_sets(memberships: DataFrame, threshold: float) -> DataFrame:

@@ -121,7 +121,7 @@ def test_near_spellings_misses_no_pair(spark):
             word = word[:place] + chance.choice(["", *letters]) + word[place + chance.randrange(2) :]
         return word
 
-    targets = {"".join(chance.choices(letters, k=length)) for length in [*range(20), 41, 90] * 3}
+    targets = {"".join(chance.choices(letters, k=length)) for length in [*range(12), *range(37, 45), 90] * 3}
     probes = {misspell(target) for target in sorted(targets) * 4}
     expected = [
         (probe, target, distance)
