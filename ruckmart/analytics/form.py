@@ -23,7 +23,10 @@ def _with_earlier_matches(results: DataFrame, carried: Sequence[str], depth: int
 
 
 def team_form(results: DataFrame, matches: int = 5) -> DataFrame:
-    """Each club's form going into every match, from the matches directly before it."""
+    """Each club's form going into every match, from the matches directly before it.
+
+    `form` reads like `WWLDW`, oldest first, and runs across competitions and seasons. A match never sees itself.
+    """
 
     def total(name: str, data_type: str) -> Column:
         return F.aggregate(f"previous.{name}", F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
@@ -63,7 +66,10 @@ def result_streaks(results: DataFrame) -> DataFrame:
 
 
 def travel_and_rest(results: DataFrame, teams: DataFrame, stadiums: DataFrame) -> DataFrame:
-    """Each side's result beside its days of rest and the distance from its own ground to its host's."""
+    """Each side's result beside its days of rest and the distance from its own ground to its host's.
+
+    `travel_km` is 0 at home, and null if neither club was at home or a ground's position is unknown.
+    """
     places = (
         primary_grounds(stadiums)
         .groupBy("team_name")

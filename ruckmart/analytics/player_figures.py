@@ -59,7 +59,11 @@ def player_leaderboards(player_rows: DataFrame, places: int = 10) -> DataFrame:
 
 
 def player_percentiles(player_rows: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each regular's mean of five measures, with its exact percentile within the player's position group."""
+    """Each regular's mean of five measures, with its exact percentile within the player's position group.
+
+    The group is that of the player's most frequent position. `percentile` is the share of `peers`, the player
+    included, whose mean is no higher.
+    """
     sums = [f"{kind}_{name}" for name in PERCENTILE_MEASURES for kind in ("count", "sum")]
     by_position = (
         distinct_rows(identified(player_rows), "player_id", "position", *PERCENTILE_MEASURES)

@@ -38,7 +38,10 @@ def squad_changes(current_stats: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def teammate_partnerships(current_stats: DataFrame, min_together: int = 5) -> DataFrame:
-    """Pairs of players who are often picked together, and the mean tries of their side when they are."""
+    """Pairs of players who are often picked together, and the mean tries of their side when they are.
+
+    `overlap` is the share of the squads with either of the two that had both.
+    """
     squads = _squads(current_stats).select(
         F.struct("team_id", "match_id").alias("group"), F.col("squad").alias("members"), F.col("tries").alias("value")
     )

@@ -35,7 +35,10 @@ def _with_standing(clubs: DataFrame, table_key: tuple[str, ...], merits: list[Co
 
 
 def league_table(results: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Every competition's regular-season table, ranked by league points, then wins, then score difference."""
+    """Every competition's regular-season table, ranked by league points, then wins, then score difference.
+
+    A match counts if its day lies in a regular round. Clubs that are level on all three share a `standing`.
+    """
     clubs = (
         _regular_season(results, rounds)
         .groupBy(*TABLE_KEY, "team_id")
@@ -55,7 +58,10 @@ def league_table(results: DataFrame, rounds: DataFrame) -> DataFrame:
 
 
 def standings_by_round(results: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Every club's matches, league points and standing at the end of each regular round of its season."""
+    """Every club's matches, league points and standing at the end of each regular round of its season.
+
+    Here league points alone decide the `standing`, and a club has a row even for a round that it sat out.
+    """
     ends = regular_rounds(rounds).select(season_of(F.col("start_date")).alias("season"), "round_id", "end_date")
     counted = F.col("match_day") <= F.col("end_date")
     running = (

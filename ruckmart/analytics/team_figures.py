@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.operators.joins import lookup
-from ruckmart.operators.rows import filter_not_null, melt
+from ruckmart.operators.rows import filter_not_null, literal_table, melt
 from ruckmart.plans.results import completed_sides, has_opponent, pair_opponents
 from ruckmart.runtime import materialize
 from ruckmart.schemas import TEAM_MEASURES
@@ -14,7 +14,10 @@ ALLOWED_MEASURES = ("tries", "line_breaks", "metres_carried", "offloads", "ruck_
 
 
 def home_away_splits(sides: DataFrame) -> DataFrame:
-    """Each club's mean of every measure at home and away, and the ratio between them."""
+    """Each club's mean of every measure at home and away, and the ratio between them.
+
+    A match at which neither club was at home counts as away. Percentages are plain, unweighted means.
+    """
     values = melt(filter_not_null(sides, "team_id"), ["team_id", "at_home"], TEAM_MEASURES)
     home, away = F.when(F.col("at_home"), F.col("value")), F.when(~F.col("at_home"), F.col("value"))
     return (
@@ -55,7 +58,11 @@ def opposition_profile(sides: DataFrame) -> DataFrame:
 
 
 def win_drivers(scored: DataFrame) -> DataFrame:
-    """For every measure: how often the side that led in it won, and how its lead correlates with the margin."""
+    """For every measure: how often the side that led in it won, and how its lead correlates with the margin.
+
+    Each match counts once, from its home side. It is `decided` if neither the lead nor the margin is 0. There is no
+    `correlation` while either of them is constant.
+    """
     home_sides = completed_sides(pair_opponents(scored, TEAM_MEASURES)).where("is_home")
     leads = home_sides.selectExpr(
         "team_score - opponent_score AS margin", *(f"{name} - opponent_{name} AS {name}" for name in TEAM_MEASURES)
@@ -74,5 +81,5 @@ def win_drivers(scored: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("correlation"),
         )
     )
-    measures = scored.sparkSession.range(1).select(F.explode(F.lit(list(TEAM_MEASURES))).alias("measure"))
+    measures = literal_table(scored.sparkSession, [{"measure": name} for name in TEAM_MEASURES])
     return measures.join(found, "measure", "left").fillna(0, ["matches", "decided", "leader_won"])

@@ -25,8 +25,10 @@ def parse_source_date(text: Column) -> Column:
 
 def day_from_key(key: Column) -> Column:
     """The day that an eight-digit `YYYYMMDD` number stands for; null if there is no such day."""
-    digits = F.when(key.between(10_000_101, 99_991_231), key.cast("string"))
-    return F.try_to_date(digits, "yyyyMMdd")
+    year = F.when(key.between(10_000_101, 99_991_231), F.floor(key / 10_000))
+    parts = (part.cast("int") for part in (year, F.floor(key / 100) % 100, key % 100))
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(*parts, *midnight).cast("date")
 
 
 def date_key(day: Column) -> Column:

@@ -20,12 +20,12 @@ def suggest_team_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Which source team ids are one club, judged by the names that they share."""
+    """Which source team ids are one club, going by the names that they share."""
     return clubs.team_identity_clusters(SourceFolder(spark, folder)["match_details"])
 
 
 def roster_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Which source team ids are probably one club, judged by the players that they share."""
+    """Which source team ids are probably one club, going by the players that they share."""
     return clubs.roster_overlap(Models.from_folder(spark, folder).current_team_stats)
 
 
@@ -40,7 +40,7 @@ def misfiled_player_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Which player ids are one person, judged by the same name at the same team."""
+    """Which player ids are one person, going by the same name at the same team."""
     return player_ids.player_identity_clusters(SourceFolder(spark, folder)["player_stats"])
 
 

@@ -45,7 +45,11 @@ def incoming_matches(files: DataFrame) -> DataFrame:
 
 
 def merge_matches(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert the incoming matches that are new or newer into `matches`, and return it with each match's `action`."""
+    """Upsert the incoming matches that are new or newer into `matches`, and return it with each match's `action`.
+
+    A newer row replaces the stored one whole, and is `updated` or `unchanged` as its content differs or not. A new
+    match is `inserted`, and all others are `untouched`: a file that failed to arrive deletes nothing.
+    """
     stored = warehouse[MATCHES].select(
         "match_id", F.struct(*MATCH_ATTRIBUTES).alias("stored"), F.col("landed_at").alias("stored_at")
     )
@@ -66,7 +70,10 @@ def incoming_careers(files: DataFrame) -> DataFrame:
 
 
 def replace_player_histories(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the whole stored careers of the incoming players in `player_stats`, and sum up each player's change."""
+    """Replace the whole stored careers of the incoming players in `player_stats`, and sum up each player's change.
+
+    A player's file is a whole career, so a match that it no longer lists is removed. Other players are `untouched`.
+    """
     before = warehouse["player_stats"]
     incoming = warehouse.upsert("player_stats", incoming, ["player_id"])
 
@@ -113,7 +120,8 @@ def _per_match(fact: DataFrame, state: str) -> DataFrame:
 def refresh_fact(tables: Tables, warehouse: Warehouse, since: date, rules: ScoringRules = ScoringRules()) -> DataFrame:
     """Bring the stored team fact up to date with what has landed from `since` on, and list the matches that changed.
 
-    Only fixtures within reach of those deliveries are rebuilt, and only those that differ are written.
+    Only fixtures within reach of those deliveries are rebuilt, and only those that differ are written. A `change`
+    is an `insert`, an `update`, or a `delete`, as when a late twin displaces a match.
     """
     details, team_stats = tables["match_details"], tables["team_stats"]
     is_late = F.col("landed_at") >= instant(since)

@@ -18,7 +18,7 @@ BASE_RATING = 100
 def elo_ratings(results: DataFrame, start: float = 1500, step: float = 20) -> DataFrame:
     """Each club's Elo rating at the end of every month in which it played.
 
-    All matches of a month are judged by the ratings at its start. That makes a month one join and one aggregate,
+    All matches of a month use the ratings at its start. That makes a month one join and one aggregate,
     so the number of passes follows the calendar and not the number of matches.
     """
     earned = F.when(F.col("result") == "W", 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)

@@ -62,7 +62,7 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame, *names: str) -> DataFrame:
-    """The named columns of each distinct row, where distinctness is judged on all columns.
+    """The named columns of each distinct row, where rows are compared in all their columns.
 
     The other columns cross the shuffle only as a fingerprint, which makes it several times smaller for a wide
     table. Works on streams too.
@@ -84,7 +84,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few rows that the code itself spells out, such as a list of names. Reading them needs no Python worker."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
 def task_count(rows: DataFrame) -> int:

@@ -62,7 +62,10 @@ def _elect(votes: DataFrame) -> DataFrame:
 
 
 def dim_player(votes: DataFrame, positions: DataFrame, teams: DataFrame) -> DataFrame:
-    """One name, one club and three ranked positions per player, from `count_votes`."""
+    """One name, one club and three ranked positions per player, from `count_votes`.
+
+    A position that is unlisted or absent points at the Unknown one. A source team that no club claims gives no key.
+    """
     clubs = teams.groupBy("source_team_id").agg(F.min("team_id").alias("team_id"))
     roles = {role: f"{role}_position_key" for role in POSITION_ROLES}
     players = lookup_roles(_elect(votes), positions_by_name(positions), "position", "position_id", roles)
@@ -85,7 +88,10 @@ def side_totals(player_rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def fact_player_match(player_rows: DataFrame, fixtures: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row per player, source team and deduplicated match, on the same keys as the team fact."""
+    """One row per player, source team and deduplicated match, on the same keys as the team fact.
+
+    Exact repeats count once. Rows that differ, as the unidentified players' do, are summed; `source_rows` counts them.
+    """
     grain = ("match_id", "player_id", "team_id")
     rows = distinct_rows(filter_not_null(player_rows, "team_id"), *grain, "position", *PLAYER_FACT_MEASURES)
     appearances = (

@@ -60,7 +60,11 @@ def season_matches(registry: DataFrame, details: DataFrame, teams: DataFrame, sc
 
 
 def scope_decisions(registry: DataFrame, details: DataFrame, teams: DataFrame, scope: SeasonScope) -> DataFrame:
-    """Every registered match with the reason why `season_matches` takes it or leaves it."""
+    """Every registered match with the reason why `season_matches` takes it or leaves it.
+
+    It takes the `labelled` and the `rescued` ones. It leaves a match for the first that applies of `bad_date`,
+    `outside_window`, `no_details`, `other_competition`, `not_members` and `twin_of_labelled`.
+    """
     candidates = staging.dated_matches(details, dates_in_window(registry, scope))
     candidates = materialize(candidates.select("match_id", "date", "competition_id", "home_team_id", "away_team_id"))
     by_label = F.when(F.col("competition_id") == scope.competition_id, "labelled").otherwise("other_competition")

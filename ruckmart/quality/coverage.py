@@ -17,7 +17,11 @@ _SIDE_IN_SOURCE = {"match_id": "match_id", "source_team_id": "team_id"}
 
 
 def sides_without_stats(records: DataFrame, team_stats: DataFrame, player_stats: DataFrame) -> DataFrame:
-    """The sides that have no team stats and so can't earn a try bonus, with the reason and their player rows."""
+    """The sides that have no team stats and so can't earn a try bonus, with a `reason` and their `player_rows`.
+
+    The first reason that applies is given: the side has `no_source_id`; its stats are stranded `under_twin`, a
+    dropped record of the same fixture; the source has `no_team_history` at all; or this match is `not_recorded`.
+    """
     records = materialize(records.select("match_id", "kept_match_id", "is_kept", "home_team_id", "away_team_id"))
     sides = records.where("is_kept").selectExpr(
         "match_id", "stack(2, 'home', home_team_id, 'away', away_team_id) AS (side, source_team_id)"
@@ -53,7 +57,10 @@ def reconcile_team_player_totals(current_stats: DataFrame, player_rows: DataFram
 
 
 def squad_coverage(current_stats: DataFrame, player_stats: DataFrame) -> DataFrame:
-    """For each named squad: how many members have player rows, and how many players appear without being named."""
+    """For each named squad: how many members have player rows, and how many players appear without being named.
+
+    `with_stats` counts members with a row for this match and team, and `without_history` those with no row anywhere.
+    """
     # An empty squad leaves one row with a null player, so that it is still reported.
     named = filter_not_null(current_stats, "players").select(
         *SIDE_KEY, F.explode_outer(named_players(F.col("players"))).alias("player_id")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from ruckmart.functions.dates import day_from_key
 from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.operators.joins import flag_matching
-from ruckmart.operators.rows import nan_to_null, union_by_name
+from ruckmart.operators.rows import literal_table, nan_to_null, union_by_name
 from ruckmart.sources.warehouse import Warehouse
 
 # Columns are profiled in groups of this size. Each group scans only its own columns, so this costs no extra reading.
@@ -59,6 +59,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         names = [field.name for field in rows.schema if field.dataType == data_type]
         for start in range(0, len(names), _COLUMNS_PER_SCAN):
             profiles.append(_profile_alike(rows, names[start : start + _COLUMNS_PER_SCAN], data_type == StringType()))
-    columns = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    columns = literal_table(rows.sparkSession, [{"column_name": name} for name in rows.columns])
     profiled = columns.join(union_by_name(profiles), "column_name", "left")
     return profiled.fillna(0, ["missing", "present", "distinct_values", "top_count"])

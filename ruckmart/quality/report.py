@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ruckmart.plans.models import Models
 from ruckmart.quality.checks import CHECK_KEY, ERROR, PASS, WARN, Check, find_violations, verdicts
 from ruckmart.quality.match_rules import MATCH_RULES
 from ruckmart.quality.suites import checks_by_layer
+from ruckmart.runtime import concurrently
 from ruckmart.schemas import TEAM_MEASURES
 from ruckmart.sources.warehouse import Warehouse
 
@@ -63,7 +65,9 @@ def record_checks(models: Models, warehouse: Warehouse) -> CheckReport:
     layer_names = literal_table(
         warehouse.spark, [{"layer": layer, **check.labels} for layer, members in layers.items() for check in members]
     )
-    share_scored_sides(models, checks)
+    # The two costly models have nothing in common, so they are computed side by side.
+    costly = partial(share_scored_sides, models, checks), partial(models.compute_once, "dim_player")
+    concurrently(warehouse.spark, *costly)
     violations = warehouse.replace("check_violations", model_violations(checks, models))
     results = verdicts(checks, violations)
     results = layer_names.join(results, list(CHECK_KEY)).select("layer", *results.columns)
