@@ -1,5 +1,6 @@
 """Club ratings. The ratings are themselves a table, so the number of clubs is not limited by any one machine."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -54,7 +55,8 @@ def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float,
     """Add the `strength` that solves `diagonal * strength - sum of opponents' strengths = margin_sum`.
 
     This is the conjugate gradient method with a diagonal preconditioner, arranged after Chronopoulos and Gear
-    (1989) so that a pass writes its state once and takes all its inner products in one aggregate.
+    (1989) so that a pass writes its state once and takes all its inner products in one aggregate. An `image`
+    is a vector with the left-hand side applied to it.
     """
     fixed = clubs.columns
     vectors = ["strength", "residual", "direction", "direction_image"]
@@ -70,8 +72,10 @@ def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float,
         pull = meetings.join(scaled, "opponent_id").groupBy("team_id").agg(F.expr("sum(matches * scaled) AS pull"))
         state = materialize(state.join(pull, "team_id").selectExpr(*fixed, *vectors, "residual - pull AS image"))
         energy, curvature, worst = state.agg(*products).first()
-        if not worst > max_residual:
+        if worst <= max_residual:
             return state
+        if not math.isfinite(energy):
+            raise ArithmeticError("clubs can't be rated while a score is infinite")
 
         carry = energy / previous_energy
         length = energy / (curvature - carry * energy / previous_length)

@@ -6,8 +6,9 @@ from pyspark.sql.types import StringType
 
 from ruckmart.functions.dates import day_from_key
 from ruckmart.functions.numbers import sum_or_zero
-from ruckmart.operators.joins import flag_matching
+from ruckmart.operators.joins import drop_matching, flag_matching
 from ruckmart.operators.rows import literal_table, nan_to_null, union_by_name
+from ruckmart.runtime import materialize
 from ruckmart.sources.warehouse import Warehouse
 
 # Columns are profiled in groups of this size. Each group scans only its own columns, so this costs no extra reading.
@@ -17,16 +18,18 @@ _COLUMNS_PER_SCAN = 12
 def with_reasons(player_stats: DataFrame, registry: DataFrame, positions: DataFrame) -> DataFrame:
     """Add `reasons`: the names of all the rules that a row breaks, joined by commas. It is empty for a clean row."""
     rows = flag_matching(player_stats, positions, ["position"], "_position_listed")
-    rows = flag_matching(rows, registry, ["match_id"], "_match_registered")
+    # The registry grows with the data, but the ids that it lacks are few, and so the wide rows need no shuffle.
+    unregistered = materialize(drop_matching(player_stats.select("match_id").distinct(), registry, ["match_id"]))
+    rows = flag_matching(rows, unregistered, ["match_id"], "_match_unknown")
     rules = {
         "bad_date": day_from_key(F.col("game_date")).isNull(),
         "no_name": F.col("name").isNull(),
         "no_team": F.col("team_id").isNull(),
-        "unknown_match": ~F.col("_match_registered"),
+        "unknown_match": F.col("_match_unknown"),
         "unknown_position": F.col("position").isNotNull() & ~F.col("_position_listed"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    return rows.withColumn("reasons", reasons).drop("_position_listed", "_match_registered")
+    return rows.withColumn("reasons", reasons).drop("_position_listed", "_match_unknown")
 
 
 def quarantine(assessed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
+    def size(self, subfolder: str) -> int:
+        """The bytes that a subfolder holds."""
+        return self._system.getContentSummary(self._new_path(self._path, subfolder)).getLength()
+
     def remove(self) -> None:
         """Remove the folder with all it holds. Only for folders that the caller has made itself."""
         self._system.delete(self._path, True)

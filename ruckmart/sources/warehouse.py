@@ -26,8 +26,10 @@ from ruckmart.operators.rows import union_by_name
 from ruckmart.runtime import concurrently, scratch_folder
 from ruckmart.sources.files import Folder
 
-# Readers merge a table's patches, so after this many they are folded into it.
+# An upsert adds a patch, which readers must apply. After this many they are combined into one, and once they have
+# grown to this share of the table they are folded into it.
 MAX_PATCHES = 8
+MAX_PATCH_SHARE = 0.1
 
 _WHOLE_TABLE = "all"
 
@@ -42,6 +44,10 @@ class _Version:
     patches: list[str] = field(default_factory=list)
 
 
+def _without_deletions(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("_deleted").isNull()).drop("_deleted")
+
+
 class Warehouse(Mapping[str, DataFrame]):
     """The tables under one root folder. `warehouse[name]` is a table as it is now, unaffected by later writes."""
 
@@ -64,15 +70,8 @@ class Warehouse(Mapping[str, DataFrame]):
         rows = self._scan(name, version.parts.values(), StructType.fromJson(version.schema))
         if not version.patches:
             return rows
-        changes = union_by_name(
-            self._scan_patch(name, folder, rows.schema).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(version.patches)
-        )
-        standing = changes.where(F.col("_deleted").isNull())
-        if len(version.patches) > 1:
-            newest = changes.groupBy(*version.key).agg(F.max("_patch").alias("_patch"))
-            standing = keep_matching(standing, newest, [*version.key, "_patch"], nulls_match=True)
-        return overlay(rows, standing.drop("_deleted", "_patch"), version.key, replaced=changes)
+        changes = self._net_changes(name, version)
+        return overlay(rows, _without_deletions(changes), version.key, replaced=changes)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of `like` if it was never written."""
@@ -129,13 +128,14 @@ class Warehouse(Mapping[str, DataFrame]):
         version = self._current(name)
         if rows.schema.simpleString() != StructType.fromJson(version.schema).simpleString():
             raise ValueError(f"the rows to upsert don't have the columns of {name}")
-        if len(version.patches) >= MAX_PATCHES or (version.patches and version.key != list(key)):
-            self.replace(name, self[name])
-            version = self._current(name)
+        if version.patches and version.key != list(key):
+            raise ValueError(f"{name} has been upserted by {version.key}, not by {list(key)}")
+        if len(version.patches) >= MAX_PATCHES:
+            version = self._compact(name, version)
         change = [rows] if deleted is None else [rows, deleted.select(*key, F.lit(True).alias("_deleted"))]
         folder = self._write(name, union_by_name(change))
         self._commit(name, _Version(version.schema, version.parts, list(key), [*version.patches, folder]))
-        return self._scan_patch(name, folder, rows.schema).where(F.col("_deleted").isNull()).drop("_deleted")
+        return _without_deletions(self._scan_patch(name, folder, rows.schema))
 
     def unused_folders(self, name: str) -> list[str]:
         """Data folders that the table no longer lists. They can go once no running job reads or writes them."""
@@ -176,6 +176,29 @@ class Warehouse(Mapping[str, DataFrame]):
     def _scan_patch(self, name: str, folder: str, schema: StructType) -> DataFrame:
         return self._scan(name, [folder], StructType([*schema, StructField("_deleted", BooleanType())]))
 
+    def _net_changes(self, name: str, version: _Version) -> DataFrame:
+        """For each patched key, the rows or the deletion of the last patch that has it."""
+        schema = StructType.fromJson(version.schema)
+        changes = union_by_name(
+            self._scan_patch(name, folder, schema).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(version.patches)
+        )
+        if len(version.patches) > 1:
+            newest = changes.groupBy(*version.key).agg(F.max("_patch").alias("_patch"))
+            changes = keep_matching(changes, newest, [*version.key, "_patch"], nulls_match=True)
+        return changes.drop("_patch")
+
+    def _compact(self, name: str, version: _Version) -> _Version:
+        """Write the same content with at most one patch, and give the version that would list it."""
+
+        def size(folders: Iterable[str]) -> int:
+            return sum(self._folder.size(f"{name}/data/{folder}") for folder in folders)
+
+        if size(version.patches) >= MAX_PATCH_SHARE * size(version.parts.values()):
+            return _Version(version.schema, {_WHOLE_TABLE: self._write(name, self[name])})
+        combined = self._write(name, self._net_changes(name, version))
+        return _Version(version.schema, version.parts, version.key, [combined])
+
     def _latest_number(self, name: str) -> int:
         """Versions are numbered without gaps, so bisection finds the last without listing a stream's thousands."""
         present, absent = 0, 1

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,11 @@ from tests.comparing import rows
 
 @pytest.fixture
 def table(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), "key long, value long").coalesce(1)
+    def of_pairs(*pairs):
+        columns = [pa.array([pair[index] for pair in pairs], pa.int64()) for index in (0, 1)]
+        return spark.createDataFrame(pa.table(columns, names=["key", "value"])).coalesce(1)
+
+    return of_pairs
 
 
 def test_a_table_can_be_rewritten_from_itself(spark, warehouse, table):
@@ -54,7 +59,9 @@ def test_an_empty_result_replaces_a_table_unless_guarded(warehouse, table):
     assert rows(warehouse.replace("t", table())) == []
 
 
-def test_upserts_and_deletes_agree_with_a_dictionary_across_compactions(warehouse, table, monkeypatch):
+@pytest.mark.parametrize("patch_share", [0, 1000])
+def test_upserts_and_deletes_agree_with_a_dictionary_across_compactions(warehouse, table, monkeypatch, patch_share):
+    monkeypatch.setattr(storage, "MAX_PATCH_SHARE", patch_share)
     monkeypatch.setattr(storage, "MAX_PATCHES", 3)
     chance, keys, expected = random.Random(1), [None, *range(6)], {}
     for step in range(10):
@@ -67,10 +74,13 @@ def test_upserts_and_deletes_agree_with_a_dictionary_across_compactions(warehous
         assert rows(warehouse["t"]) == rows(table(*((key, value) for key in expected for value in expected[key])))
 
 
-def test_an_upsert_with_other_columns_is_refused(warehouse, table):
+def test_an_upsert_with_other_columns_or_another_key_is_refused(warehouse, table):
     warehouse.replace("t", table((1, 1)))
     with pytest.raises(ValueError, match="columns"):
         warehouse.upsert("t", table((1, 2)).drop("value"), ["key"])
+    warehouse.upsert("t", table((1, 2)), ["key"])
+    with pytest.raises(ValueError, match="upserted by"):
+        warehouse.upsert("t", table((1, 2)), ["value"])
 
 
 def test_one_part_can_be_replaced_or_emptied_alone(warehouse, table):
