@@ -19,7 +19,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from ruckmart.operators.joins import keep_matching, overlay
 from ruckmart.operators.rows import union_by_name
@@ -33,6 +33,9 @@ MAX_PATCH_SHARE = 0.1
 
 _WHOLE_TABLE = "all"
 
+# A patch's rows also say whether they only stand for a deleted key, and which of the table's patches they are in.
+_PATCH_COLUMNS = StructType([StructField("_deleted", BooleanType()), StructField("_patch", IntegerType())])
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -45,7 +48,7 @@ class _Version:
 
 
 def _without_deletions(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("_deleted").isNull()).drop("_deleted")
+    return changes.where(F.col("_deleted").isNull()).drop(*_PATCH_COLUMNS.names)
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -133,9 +136,9 @@ class Warehouse(Mapping[str, DataFrame]):
         if len(version.patches) >= MAX_PATCHES:
             version = self._compact(name, version)
         change = [rows] if deleted is None else [rows, deleted.select(*key, F.lit(True).alias("_deleted"))]
-        folder = self._write(name, union_by_name(change))
+        folder = self._write(name, union_by_name(change).withColumn("_patch", F.lit(len(version.patches))))
         self._commit(name, _Version(version.schema, version.parts, list(key), [*version.patches, folder]))
-        return _without_deletions(self._scan_patch(name, folder, rows.schema))
+        return _without_deletions(self._scan_patches(name, [folder], rows.schema))
 
     def unused_folders(self, name: str) -> list[str]:
         """Data folders that the table no longer lists. They can go once no running job reads or writes them."""
@@ -173,20 +176,16 @@ class Warehouse(Mapping[str, DataFrame]):
     def _scan(self, name: str, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self._path(name, folder) for folder in folders))
 
-    def _scan_patch(self, name: str, folder: str, schema: StructType) -> DataFrame:
-        return self._scan(name, [folder], StructType([*schema, StructField("_deleted", BooleanType())]))
+    def _scan_patches(self, name: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self._scan(name, folders, StructType([*schema, *_PATCH_COLUMNS]))
 
     def _net_changes(self, name: str, version: _Version) -> DataFrame:
         """For each patched key, the rows or the deletion of the last patch that has it."""
-        schema = StructType.fromJson(version.schema)
-        changes = union_by_name(
-            self._scan_patch(name, folder, schema).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(version.patches)
-        )
-        if len(version.patches) > 1:
-            newest = changes.groupBy(*version.key).agg(F.max("_patch").alias("_patch"))
-            changes = keep_matching(changes, newest, [*version.key, "_patch"], nulls_match=True)
-        return changes.drop("_patch")
+        changes = self._scan_patches(name, version.patches, StructType.fromJson(version.schema))
+        if len(version.patches) == 1:
+            return changes
+        newest = changes.groupBy(*version.key).agg(F.max("_patch").alias("_patch"))
+        return keep_matching(changes, newest, [*version.key, "_patch"], nulls_match=True)
 
     def _compact(self, name: str, version: _Version) -> _Version:
         """Write the same content with at most one patch, and give the version that would list it."""
@@ -196,7 +195,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
         if size(version.patches) >= MAX_PATCH_SHARE * size(version.parts.values()):
             return _Version(version.schema, {_WHOLE_TABLE: self._write(name, self[name])})
-        combined = self._write(name, self._net_changes(name, version))
+        combined = self._write(name, self._net_changes(name, version).withColumn("_patch", F.lit(0)))
         return _Version(version.schema, version.parts, version.key, [combined])
 
     def _latest_number(self, name: str) -> int:
