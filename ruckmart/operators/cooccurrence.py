@@ -1,4 +1,8 @@
-"""Pairs of members that share many groups, exactly, without pairing up the members of a large group."""
+"""Pairs of members that share many groups, exactly.
+
+A small group has a bounded number of pairs, and they are simply counted. In a large group, members are paired up
+only if they are in so many large groups that they could qualify through those alone.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

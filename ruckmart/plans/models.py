@@ -1,6 +1,6 @@
 """The models wired together over one set of input tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from functools import cached_property
 from typing import Self
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ruckmart.config import Settings
 from ruckmart.plans import competitions, dimensions, fixtures, players, results, staging
 from ruckmart.runtime import materialize
-from ruckmart.schemas import INPUT_TABLES
+from ruckmart.schemas import INPUT_TABLES, TEAM_MEASURES
 from ruckmart.sources.tables import SourceFolder, Tables
 
 STAGING = ("stg_match_details", "stg_team_stats", "stg_player_stats")
@@ -44,12 +44,26 @@ class Models:
         setattr(self, name, computed)
         self._computed.add(name)
 
-    def compute_once(self, name: str, *, without: Sequence[str] = ()) -> DataFrame:
-        """Materialize a model that is about to be read several times, `without` columns that nothing will read."""
+    def compute_once(self, name: str) -> DataFrame:
+        """Materialize a model that is about to be read several times."""
         if name not in self._computed:
-            self.substitute(name, materialize(self[name].drop(*without)))
+            self.substitute(name, materialize(self[name]))
         return self[name]
 
+    def for_checking(self, columns: Collection[str] = ()) -> Self:
+        """A copy in which the team fact and its intermediates share one computed frame.
+
+        To keep that frame small, the copy may lack the team measures that are not among `columns`.
+        """
+        shared = type(self)(self, self.settings)
+        for name in tuple(self._computed):
+            shared.substitute(name, self[name])
+        shared.stg_match_details = self.stg_match_details
+        if "scored_sides" not in self._computed:
+            unchecked = (name for name in TEAM_MEASURES if name not in columns)
+            shared.substitute("scored_sides", materialize(self.scored_sides.drop(*unchecked)))
+        return shared
+
     def publish_view(self, name: str) -> DataFrame:
         """Make a model available to `spark.sql` under its name, without storing it."""
         self[name].createOrReplaceTempView(name)
@@ -163,9 +177,13 @@ class SeasonModels(Models):
     """The models over the raw tables of a season extract, which hold only current, correctly dated rows."""
 
     @cached_property
-    def stg_match_details(self) -> DataFrame:
+    def dated_matches(self) -> DataFrame:
         return self["match_details"].select(*staging.STAGED_MATCH_COLUMNS)
 
+    @cached_property
+    def stg_match_details(self) -> DataFrame:
+        return self.dated_matches
+
     @cached_property
     def stg_team_stats(self) -> DataFrame:
         return self["team_stats"]

@@ -65,13 +65,18 @@ def relationship(relation: str, column: str, *, parent: tuple[str, str], severit
     return [Check(relation, "relationship", (column,), severity, parent=parent)]
 
 
-def _evidence(number: int, key: Sequence[str], *, excess: int = 0, rows: int = 1) -> Column:
+def checked_columns(checks: Sequence[Check]) -> set[str]:
+    """The names of all columns that the checks look at."""
+    return {column for check in checks for column in check.columns}
+
+
+def _evidence(number: int, key: Sequence[str], *, allowed: int = 0, rows: int = 1) -> Column:
     """What one row says about one key of one check.
 
-    The key offends if its `rows` add up to more than `excess`, unless a parent, with no rows, vouches for it.
+    The key offends if its `rows` add up to more than `allowed`, unless a parent, with no rows, vouches for it.
     """
     parts = ", ".join(f"string(`{name}`)" for name in key)
-    return F.expr(f"struct({number} AS check_no, array({parts}) AS key, {rows} AS rows, {excess} AS excess)")
+    return F.expr(f"struct({number} AS check_no, array({parts}) AS key, {rows} AS rows, {allowed} AS allowed)")
 
 
 def _own_evidence(number: int, check: Check, identity: Sequence[str]) -> Column:
@@ -82,9 +87,9 @@ def _own_evidence(number: int, check: Check, identity: Sequence[str]) -> Column:
         case "accepted":
             return F.when(~value.isin(*check.accepted_values), _evidence(number, check.columns))
         case "unique":
-            return F.when(value.isNotNull(), _evidence(number, check.columns, excess=1))
+            return F.when(value.isNotNull(), _evidence(number, check.columns, allowed=1))
         case "combination":
-            return _evidence(number, check.columns, excess=1)
+            return _evidence(number, check.columns, allowed=1)
         case "relationship":
             return F.when(value.isNotNull(), _evidence(number, check.columns))
     raise ValueError(f"unknown kind of check: {check.kind}")
@@ -101,20 +106,20 @@ def find_violations(checks: Sequence[Check], relations: Tables) -> DataFrame:
 
     The key is the offending value. For a missing value it is the row's first two columns, by which to find it.
     """
-    frames = {name: relations[name] for check in checks for name in (check.relation, *(check.parent or ())[:1])}
     evidence = defaultdict(list)
     for number, check in enumerate(checks):
-        evidence[check.relation].append(_own_evidence(number, check, frames[check.relation].columns[:2]))
+        evidence[check.relation].append(_own_evidence(number, check, relations[check.relation].columns[:2]))
         if check.parent:
-            evidence[check.parent[0]].append(_evidence(number, check.parent[1:], rows=0))
+            parent, parent_column = check.parent
+            evidence[parent].append(_evidence(number, [parent_column], rows=0))
     pooled = union_by_name(
-        frames[name].select(F.explode(F.array(*items)).alias("item")) for name, items in evidence.items()
+        relations[name].select(F.explode(F.array(*items)).alias("item")) for name, items in evidence.items()
     )
     offenders = (
         pooled.where(F.col("item").isNotNull())
-        .groupBy("item.check_no", "item.key", "item.excess")
+        .groupBy("item.check_no", "item.key", "item.allowed")
         .agg(F.sum("item.rows").alias("row_count"), (F.min("item.rows") == 0).alias("has_parent"))
-        .where((F.col("row_count") > F.col("excess")) & ~F.col("has_parent"))
+        .where((F.col("row_count") > F.col("allowed")) & ~F.col("has_parent"))
     )
     named = offenders.join(F.broadcast(_catalogue(pooled.sparkSession, checks)), "check_no")
     return named.select(*CHECK_KEY, "key", "row_count")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ruckmart.plans.models import Models
 from ruckmart.quality import coverage, keys, player_feed, suites, try_bonus
-from ruckmart.quality.checks import run_checks
+from ruckmart.quality.checks import checked_columns, run_checks
 from ruckmart.quality.match_rules import MATCH_RULES, stack_findings
-from ruckmart.quality.report import record_checks, share_scored_sides
+from ruckmart.quality.report import record_checks
 from ruckmart.sources.tables import SourceFolder
 from ruckmart.sources.warehouse import Warehouse, or_scratch
 
@@ -49,8 +49,7 @@ def check_intermediate(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of each check on the team-per-match stats, scores and points."""
     models = Models.from_folder(spark, folder)
     checks = suites.intermediate_checks(models.settings.scoring)
-    share_scored_sides(models, checks)
-    return run_checks(checks, models)
+    return run_checks(checks, models.for_checking(checked_columns(checks)))
 
 
 def check_marts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +59,7 @@ def check_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that break a rule on sides, home teams or points."""
-    models = Models.from_folder(spark, folder)
-    share_scored_sides(models)
+    models = Models.from_folder(spark, folder).for_checking()
     return stack_findings({rule: check(models) for rule, check in MATCH_RULES.items()})
 
 

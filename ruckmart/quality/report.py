@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from ruckmart.operators.rows import literal_table, union_by_name
 from ruckmart.plans.models import Models
-from ruckmart.quality.checks import CHECK_KEY, ERROR, PASS, WARN, Check, find_violations, verdicts
+from ruckmart.quality.checks import CHECK_KEY, ERROR, PASS, WARN, Check, checked_columns, find_violations, verdicts
 from ruckmart.quality.match_rules import MATCH_RULES
 from ruckmart.quality.suites import checks_by_layer
 from ruckmart.runtime import concurrently
-from ruckmart.schemas import TEAM_MEASURES
 from ruckmart.sources.warehouse import Warehouse
 
 
@@ -38,12 +37,6 @@ class CheckReport:
         )
 
 
-def share_scored_sides(models: Models, checks: Sequence[Check] = ()) -> None:
-    """Compute once the frame behind the team fact and its intermediates, with only the measures that are checked."""
-    checked = {column for check in checks for column in check.columns}
-    models.compute_once("scored_sides", without=[name for name in TEAM_MEASURES if name not in checked])
-
-
 def model_violations(checks: Sequence[Check], models: Models) -> DataFrame:
     """Like `find_violations`, but the checks may include match rules."""
     declared = [check for check in checks if check.kind not in MATCH_RULES]
@@ -66,9 +59,13 @@ def record_checks(models: Models, warehouse: Warehouse) -> CheckReport:
         warehouse.spark, [{"layer": layer, **check.labels} for layer, members in layers.items() for check in members]
     )
     # The two costly models have nothing in common, so they are computed side by side.
-    costly = partial(share_scored_sides, models, checks), partial(models.compute_once, "dim_player")
-    concurrently(warehouse.spark, *costly)
-    violations = warehouse.replace("check_violations", model_violations(checks, models))
+    checked, dim_player = concurrently(
+        warehouse.spark,
+        partial(models.for_checking, checked_columns(checks)),
+        partial(models.compute_once, "dim_player"),
+    )
+    checked.substitute("dim_player", dim_player)
+    violations = warehouse.replace("check_violations", model_violations(checks, checked))
     results = verdicts(checks, violations)
     results = layer_names.join(results, list(CHECK_KEY)).select("layer", *results.columns)
     return CheckReport(warehouse.replace("check_results", results), violations)

@@ -8,7 +8,7 @@ import pytest
 
 from ruckmart.config import SeasonScope
 from ruckmart.jobs import build, download, extract, queries, updates
-from ruckmart.plans.models import MARTS, Models
+from ruckmart.plans.models import MARTS, Models, SeasonModels
 from ruckmart.schemas import MATCH_ATTRIBUTES, MATCH_FILE, PLAYER_FILE
 from ruckmart.sources.tables import Overridden
 from ruckmart.statements import statement
@@ -117,6 +117,7 @@ def test_a_stopped_season_ends_the_same_when_run_again(spark, warehouse, stop_at
     assert len(warehouse) == 3 + 7 + 6 + 2
     clubs = build.club_summary(warehouse).drop("team_key")
     assert rows(clubs) == [("A Town", 1, 1, 0, 5, 2), ("B Town", 1, 0, 0, 0, 0)]
+    assert rows(SeasonModels(warehouse).club_results, "team_id", "result") == [("a", "W"), ("b", "L")]
 
 
 def test_repairing_twice_equals_repairing_once(spark, warehouse, tmp_path):

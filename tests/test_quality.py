@@ -7,6 +7,7 @@ from ruckmart.quality import checks, player_feed
 from ruckmart.quality.match_rules import audit_points
 from ruckmart.quality.report import record_checks
 from ruckmart.quality.suites import checks_by_layer
+from ruckmart.schemas import TEAM_MEASURES
 from tests.building import appearance, match
 from tests.comparing import assert_same, by_key, rows
 
@@ -89,6 +90,12 @@ def test_warnings_alone_do_not_fail_a_run(models, warehouse):
     assert rows(warehouse["check_results"].groupBy("status").count()) == [("pass", 92), ("warn", 2)]
 
 
+def test_checking_first_takes_nothing_away_from_a_later_build(models, warehouse):
+    built = models(match_details=[match("m1")])
+    record_checks(built, warehouse)
+    assert set(TEAM_MEASURES) < set(built.fact_team_match.columns)
+
+
 def test_an_error_fails_a_run_and_leaves_its_violations(models, warehouse):
     built = models(match_details=[match("m1")], ref_match_home_team_override=[{"match_id": "m1", "team_id": "c"}])
     assert record_checks(built, warehouse).failed()
