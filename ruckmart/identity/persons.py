@@ -45,7 +45,7 @@ def _spellings(named_rows: DataFrame) -> DataFrame:
 
 def _rows_of_suspects(named_rows: DataFrame, name_mapping: DataFrame) -> DataFrame:
     """The rows, with their `club` and reduced names, of the few ids that have several names or a clash."""
-    spellings = materialize(_spellings(named_rows))
+    spellings = materialize(_spellings(named_rows)).where(F.col("short_name") != "")
     renamed = spellings.groupBy("player_id").agg((varies("short_name") | varies("full_name")).alias("renamed"))
     suspects = renamed.where("renamed").select("player_id").union(clash_days(named_rows).select("player_id"))
     rows = lookup(named_rows, keep_matching(spellings, suspects, ["player_id"]), ["player_id", "name"], "inner")

@@ -53,6 +53,15 @@ def file_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("file_row").isNotNull()).drop("kind", *_OUTCOME.names)
 
 
+def _count_sound_rows(pieces: Iterable[pa.Table | pa.RecordBatch]) -> int:
+    """Count rows, and fail on damage that reading lets through, such as text that isn't UTF-8."""
+    row_count = 0
+    for piece in pieces:
+        piece.validate(full=True)
+        row_count += piece.num_rows
+    return row_count
+
+
 def _open(http_status: int | None, content: pa.Scalar) -> tuple[dict, Iterable[pa.Table]]:
     """A file's outcome and its rows in pieces. All of it is read first, so a damaged file gives no rows at all."""
     if http_status != HTTP_OK:
@@ -63,11 +72,11 @@ def _open(http_status: int | None, content: pa.Scalar) -> tuple[dict, Iterable[p
         file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), page_checksum_verification=True)
         if file.metadata.num_rows <= _ROWS_IN_MEMORY:
             pieces = [file.read(use_threads=False)]
-            row_count = pieces[0].num_rows
+            row_count = _count_sound_rows(pieces)
         else:
-            row_count = sum(batch.num_rows for batch in file.iter_batches(_ROWS_IN_MEMORY, use_threads=False))
+            row_count = _count_sound_rows(file.iter_batches(_ROWS_IN_MEMORY, use_threads=False))
             pieces = map(pa.table, file.iter_batches(_ROWS_IN_MEMORY, use_threads=False))
-        column_count = len(file.schema_arrow)
+        column_count = len(file.schema_arrow.names)
     except (pa.ArrowException, OSError, ValueError):
         return {"status": "unreadable"}, []
     outcome = {"status": "ok" if row_count else "empty", "row_count": row_count, "column_count": column_count}
@@ -90,7 +99,7 @@ def _row_records(
     for alike in layouts.values():
         files = np.concatenate([np.full(piece.num_rows, file) for file, _, piece in alike])
         places = np.concatenate([first_row + np.arange(piece.num_rows) for _, first_row, piece in alike])
-        rows = conform(pa.concat_tables(piece for _, _, piece in alike).combine_chunks(), declared)
+        rows = conform(pa.concat_tables(piece for _, _, piece in alike), declared)
         yield from _beside(records, origins.take(files), pa.table({"file_row": places}), rows)
 
 

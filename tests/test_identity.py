@@ -43,7 +43,7 @@ def test_people_are_told_apart_but_variants_and_transfers_are_not(models):
         [appearance("shared", name="Ulf Berg", club="C", **light)],
         [appearance("namesakes", name="Kim Lee", club="A", **heavy)],
         [appearance("namesakes", name="Kim Lee", club="B", **light)],
-        [appearance("single", name="Ana Roy"), appearance("single", name=None), appearance("single", name="A. Roy")],
+        [appearance("single", name=name) for name in ("Ana Roy", "A. Roy", "", "?", None)],
         [appearance(UNIDENTIFIED_PLAYER, name="Jo Fox")],
         [appearance(UNIDENTIFIED_PLAYER, name="Jan Fox")],
         [appearance(UNIDENTIFIED_PLAYER, name="TBC")],

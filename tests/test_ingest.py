@@ -87,6 +87,22 @@ def test_squads_and_text_survive_any_encoding(spark, warehouse):
     assert rows(stored, "file_row", "team_id", "players") == list(zip(range(3), [" 00412e57", "", None], squads))
 
 
+def test_many_files_with_their_own_small_dictionaries_are_stacked(spark, warehouse):
+    category = pa.dictionary(pa.int8(), pa.string())
+    ids = [[f"{file} {row}" for row in range(100)] for file in range(40)]
+    files = [landed_file(f"team/{own[0]}", pa.table({"match_id": pa.array(own, category)})) for own in ids]
+    assert ingest.ingest_files(landed(spark, *files), "team", warehouse).select("match_id").distinct().count() == 4000
+
+
+def test_no_damage_to_a_file_stops_the_job(spark, warehouse):
+    # A sound file with each of its bytes changed in turn.
+    sound = parquet_bytes(pa.table({"match_id": ["m1", "é"], "players": [["p"], None], "tries": [1.0, None]}))
+    damaged = [sound[:place] + bytes([byte ^ 0x91]) + sound[place + 1 :] for place, byte in enumerate(sound)]
+    files = landed(spark, *(landed_file(f"team/{place}", content) for place, content in enumerate(damaged)))
+    stored = rows(ingest.ingest_files(files, "team", warehouse))
+    assert rows(warehouse["team_file_status"].selectExpr("count(*)", "sum(row_count)")) == [(len(sound), len(stored))]
+
+
 def test_a_match_date_is_a_timestamp_or_a_number(spark, warehouse):
     day = date(2025, 9, 28)
     dates = {
