@@ -1,11 +1,11 @@
 """Club ratings. The ratings are themselves a table, so the number of clubs is not limited by any one machine."""
 
 import math
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.operators.joins import lookup_roles
 from ruckmart.operators.rows import union_by_name
 from ruckmart.runtime import materialize
@@ -16,38 +16,39 @@ ELO_SCALE = 400
 BASE_RATING = 100
 
 
+def _play_month(ratings: DataFrame, meetings: DataFrame, step: float) -> DataFrame:
+    """Every club's `rating` after one month's meetings, and its number of `matches` among them."""
+    rated = lookup_roles(meetings, ratings, "team_id", "rating", {"team_id": "own", "opponent_id": "opposing"})
+    expected = F.col("matches") / (1 + F.pow(F.lit(10), (F.col("opposing") - F.col("own")) / ELO_SCALE))
+    changes = rated.select("team_id", "matches", (step * (F.col("earned") - expected)).alias("rating"))
+    return (
+        union_by_name([changes, ratings.select("team_id", "rating")])
+        .groupBy("team_id")
+        .agg(sum_or_zero("matches").alias("matches"), F.sum("rating").alias("rating"))
+    )
+
+
 def elo_ratings(results: DataFrame, start: float = 1500, step: float = 20) -> DataFrame:
     """Each club's Elo rating at the end of every month in which it played.
 
-    All matches of a month use the ratings at its start. That makes a month one join and one aggregate,
-    so the number of passes follows the calendar and not the number of matches.
+    All matches of a month use the ratings at its start. That makes a month one join and one aggregate, so the number
+    of passes follows the calendar and not the number of matches.
     """
     earned = F.when(F.col("result") == "W", 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)
-    meetings = materialize(
-        results.groupBy("team_id", "opponent_id", F.trunc("match_day", "month").alias("month_start")).agg(
-            F.count("*").alias("matches"), F.sum(earned).alias("earned")
-        ),
-        "month_start",
+    first_day = F.unix_date(F.trunc("match_day", "month")).alias("first_day")
+    meetings = results.groupBy("team_id", "opponent_id", first_day).agg(
+        F.count("*").alias("matches"), F.sum(earned).alias("earned")
     )
-    months = sorted(row.month_start for row in meetings.select("month_start").distinct().collect())
-
-    def at_end_of(month: date | None, ratings: DataFrame) -> DataFrame:
-        month_start = F.lit(month).cast("date").alias("month_start")
-        return ratings.where(F.col("matches") > 0).select("team_id", month_start, "matches", "rating")
-
-    expected = F.col("matches") / (1 + F.pow(F.lit(10), (F.col("opposing") - F.col("own")) / ELO_SCALE))
-    change = (step * (F.col("earned") - expected)).alias("rating")
-    idle = F.lit(0).cast("long").alias("matches")
-    totals = [F.sum("matches").alias("matches"), F.sum("rating").alias("rating")]
-    roles = {"team_id": "own", "opponent_id": "opposing"}
-
-    ratings = materialize(meetings.select("team_id", idle, F.lit(float(start)).alias("rating")).distinct())
-    history = [at_end_of(None, ratings)]
-    for month in months:
-        rated = lookup_roles(meetings.where(F.col("month_start") == month), ratings, "team_id", "rating", roles)
-        entries = ratings.select("team_id", idle, "rating").union(rated.select("team_id", "matches", change))
-        ratings = materialize(entries.groupBy("team_id").agg(*totals))
-        history.append(at_end_of(month, ratings))
+    meetings = materialize(meetings, "first_day")
+
+    ratings = meetings.select("team_id", F.lit(float(start)).alias("rating")).distinct()
+    history = []
+    for (month,) in sorted(meetings.select("first_day").distinct().collect()):
+        ratings = materialize(_play_month(ratings, meetings.where(F.col("first_day") == month), step))
+        month_start = F.date_from_unix_date(F.lit(month)).alias("month_start")
+        history.append(ratings.where(F.col("matches") > 0).select("team_id", month_start, "matches", "rating"))
+    if not history:
+        return results.sparkSession.createDataFrame([], "team_id string, month_start date, matches long, rating double")
     return union_by_name(history)
 
 

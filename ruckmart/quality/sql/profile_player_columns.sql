@@ -1,6 +1,7 @@
 WITH counts AS (
-    SELECT column_name, value, count(*) AS n
-    FROM (SELECT COLUMNS(*)::TEXT FROM player_source_rows) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    SELECT column_name, if(column_type = 'DOUBLE' AND cell = '-0.0', '0.0', cell) AS value, count(*) AS n
+    FROM (SELECT COLUMNS(*)::TEXT FROM player_source_rows) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    JOIN (DESCRIBE player_stats) USING (column_name)
     GROUP BY ALL
 )
 SELECT column_name,

@@ -2,7 +2,6 @@
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +11,7 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ruckmart.sources.files import Folder
+from ruckmart.sources.files import OwnFolder, fresh_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +32,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 # The folders that `materialize` has made within the current `transient_results` block.
-_transient_folders: ContextVar[list[Folder]] = ContextVar("transient_folders")
+_transient_folders: ContextVar[list[OwnFolder]] = ContextVar("transient_folders")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -58,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    return fresh_path(shared_folder(spark))
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -67,17 +66,18 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     They are written as Parquet rather than checkpointed, because later steps can then read only the columns that
     they need, and Spark decides what to broadcast from the true size instead of an inherited estimate.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark))
     if (made := _transient_folders.get(None)) is not None:
-        made.append(Folder(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        made.append(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
 def transient_results() -> Iterator[None]:
     """Remove what this thread materializes in the block when it ends, so that an endless stream fills no disk."""
-    made: list[Folder] = []
+    made: list[OwnFolder] = []
     token = _transient_folders.set(made)
     try:
         yield

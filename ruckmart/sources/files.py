@@ -5,12 +5,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def fresh_path(parent: str) -> str:
+    """A path in a folder that nothing has used yet."""
+    return f"{parent}/work-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
+        self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self, subfolder: str = ".") -> list[str]:
@@ -28,10 +34,6 @@ class Folder:
         """The bytes that a subfolder holds."""
         return self._system.getContentSummary(self._new_path(self._path, subfolder)).getLength()
 
-    def remove(self) -> None:
-        """Remove the folder with all it holds. Only for folders that the caller has made itself."""
-        self._system.delete(self._path, True)
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:
@@ -50,3 +52,13 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has created {target}")
+
+
+class OwnFolder(Folder):
+    """A folder under a fresh name, which holds only what its maker writes there and so is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, fresh_path(parent))
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ruckmart.catalog import QUERIES
 from ruckmart.learning import predictions, profiles, queries
+from ruckmart.learning.ratings import elo_ratings
 from ruckmart.plans.models import Models
 from ruckmart.schemas import INPUT_TABLES
 from ruckmart.statements import statement, with_dependencies
-from tests.building import deliver, side
+from tests.building import deliver, match, side
 from tests.comparing import assert_same, rows, run_sql
 
 BOTH_FOLDERS = pytest.mark.parametrize("tables", ["sample_folder", "scrambled_folder"])
@@ -39,6 +40,12 @@ def test_elo_agrees_with_a_loop_over_months(spark, request, tables):
     assert rows(queries.elo_ratings(spark, folder)) == sorted(expected)
 
 
+def test_elo_takes_any_month_of_the_calendar(models):
+    built = models(match_details=[match("m1")], match_registry=[{"match_id": "m1", "date": "0001-01-31"}])
+    first_month = date(1, 1, 1)
+    assert rows(elo_ratings(built.completed_sides)) == [("a", first_month, 1, 1510), ("b", first_month, 1, 1490)]
+
+
 @BOTH_FOLDERS
 def test_adjusted_ratings_solve_their_equations(spark, request, tables):
     folder = request.getfixturevalue(tables)
