@@ -63,17 +63,20 @@ def win_drivers(scored: DataFrame) -> DataFrame:
     Each match counts once, from its home side. It is `decided` if neither the lead nor the margin is 0. There is no
     `correlation` while either of them is constant.
     """
-    home_sides = completed_sides(pair_opponents(scored, TEAM_MEASURES)).where("is_home")
+    # The measures travel as one array, which keeps the generated code small.
+    packed = scored.withColumn("figures", F.array(*TEAM_MEASURES))
+    home_sides = completed_sides(pair_opponents(packed, ["figures"])).where("is_home")
     leads = home_sides.selectExpr(
-        "team_score - opponent_score AS margin", *(f"{name} - opponent_{name} AS {name}" for name in TEAM_MEASURES)
+        "team_score - opponent_score AS margin",
+        "posexplode(zip_with(figures, opponent_figures, (own, opposing) -> own - opposing)) AS (measure_no, lead)",
     )
-    lead, margin = F.col("value"), F.col("margin")
+    lead, margin = F.col("lead"), F.col("margin")
     agreement = F.signum(lead) * F.signum(margin)
     both_vary = (F.min(lead) < F.max(lead)) & (F.min(margin) < F.max(margin))
     correlation = F.try_divide(F.covar_pop(lead, margin), F.stddev_pop(lead) * F.stddev_pop(margin))
     found = (
-        melt(leads, ["margin"], TEAM_MEASURES)
-        .groupBy("measure")
+        filter_not_null(leads, "lead")
+        .groupBy("measure_no")
         .agg(
             F.count("*").alias("matches"),
             F.count_if(agreement != 0).alias("decided"),
@@ -81,5 +84,6 @@ def win_drivers(scored: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("correlation"),
         )
     )
-    measures = literal_table(scored.sparkSession, [{"measure": name} for name in TEAM_MEASURES])
-    return measures.join(found, "measure", "left").fillna(0, ["matches", "decided", "leader_won"])
+    names = [{"measure_no": number, "measure": name} for number, name in enumerate(TEAM_MEASURES)]
+    measures = literal_table(scored.sparkSession, names).join(found, "measure_no", "left")
+    return measures.drop("measure_no").fillna(0, ["matches", "decided", "leader_won"])
