@@ -1,15 +1,54 @@
-"""The reports that SQL does not state: estimates and prose."""
+"""Reports on cases worked out by hand, and those that SQL does not state: estimates and prose."""
 
 import bisect
+from datetime import date
 
 import pytest
 
-from ruckmart.analytics import queries, scouting
+from ruckmart.analytics import form, queries, scouting, standings
 from ruckmart.statements import with_dependencies
 from tests.building import appearance, match, side
 from tests.comparing import by_key, rows, run_sql
 
 
+def test_level_clubs_share_a_standing_and_play_offs_do_not_count(models):
+    days = {"m1": 4, "m2": 4, "final": 11}
+    built = models(
+        match_details=[match("m1"), match("m2", "C", "D", (30, 20)), match("final", "A", "C")],
+        match_registry=[{"match_id": match_id, "date": f"2025-10-{day:02}"} for match_id, day in days.items()],
+        team_stats=[side("m2", "D", tries=4)],
+        ref_rounds=[
+            {"round_id": number, "competition": "League", "round_type": kind}
+            | dict.fromkeys(("start_date", "end_date"), date(2025, 10, day))
+            for number, (kind, day) in enumerate([("normal", 3), ("normal", 4), ("normal", 4), ("final", 11)])
+        ],
+    )
+    table = standings.league_table(built.club_results, built["ref_rounds"])
+    assert by_key(table, "team_id", "played", "league_points", "standing") == {
+        "a": (1, 4, 1),
+        "c": (1, 4, 1),
+        "d": (1, 1, 3),
+        "b": (1, 0, 4),
+    }
+    by_round = standings.standings_by_round(built.club_results, built["ref_rounds"]).where("team_id = 'd'")
+    assert rows(by_round, "round_id", "league_points", "standing") == [(0, 0, 1), (1, 1, 3), (2, 1, 3)]
+
+
+def test_form_and_streaks_skip_matches_without_a_result(models):
+    scores = {"W": (20, 0), "D": (9, 9), "L": (0, 20), "-": (None, None)}
+    letters = "WW-DWWLL"
+    built = models(
+        match_details=[match(f"m{n}", scores=scores[letter]) for n, letter in enumerate(letters)],
+        match_registry=[{"match_id": f"m{n}", "date": f"2025-10-1{n}"} for n in range(len(letters))],
+    )
+    going_in = by_key(form.team_form(built.completed_sides).where("team_id = 'a'"), "match_id", "form", "recent_points")
+    assert (going_in["m0"], going_in["m3"], going_in["m7"]) == (("", 0), ("WW", 8), ("WDWWL", 14))
+    assert rows(form.result_streaks(built.completed_sides)) == [
+        ("a", 2, date(2025, 10, 10), 5, 2, "L", 2),
+        ("b", 2, date(2025, 10, 16), 2, 2, "W", 2),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "scrambled_folder"])
 def test_estimated_player_counts_are_close(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ruckmart import runtime
 from ruckmart.analytics import queries as analytics
 from ruckmart.operators.joins import keep_matching, lookup
+from ruckmart.operators.ranking import count_ahead
+from ruckmart.operators.sequences import runs, with_previous
 from ruckmart.plans.models import MARTS, Models
 from ruckmart.sources.files import Folder
 from ruckmart.statements import statement
@@ -75,6 +78,22 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, plan_of, nothin
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda hot: with_previous(hot, ["key"], ["id"], F.floor(F.col("id") / 200), ["id"], 2),
+        lambda hot: runs(hot, ["key"], ["id"], "parity", F.floor(F.col("id") / 200)),
+        lambda hot: count_ahead(hot, ["key"], [F.col("id")]),
+    ],
+    ids=["look-back", "runs", "rank"],
+)
+def test_a_single_huge_group_stays_spread_over_the_tasks(spark, nothing_is_small, set_conf, operator):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hot = runtime.materialize(spark.range(40_000).selectExpr("'hot' AS key", "id", "id % 2 AS parity"))
+    tasks = operator(hot).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) == 40_000 and max(Counter(tasks.to_pylist()).values()) < 10_000
+
+
 def session_without_checkpoints(master, settings):
     """A stand-in for a session that has no checkpoint folder yet."""
     chosen = [None]
