@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.operators.joins import lookup
-from ruckmart.runtime import materialize
+from ruckmart.runtime import materialize, supersede
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -37,6 +37,14 @@ def _all_stars(edges: DataFrame) -> bool:
     return degrees.where(F.col("has_lower") & (F.col("degree") > 1)).isEmpty()
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """One materialized edge from every node, `high`, to the lowest node that it can reach, `low`. Roots have none."""
+    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    while not _all_stars(edges):
+        edges = supersede(edges, _small_star(_large_star(edges)))
+    return edges
+
+
 def cluster_members(members: DataFrame, memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Add `cluster` to `members`: the lowest member that each can reach through chains of shared groups.
 
@@ -45,7 +53,5 @@ def cluster_members(members: DataFrame, memberships: DataFrame, member: str, gro
     """
     lowest = memberships.groupBy(*group).agg(F.min(member).alias("low"))
     spokes = lookup(memberships, lowest, group, "inner").select(F.col(member).alias("high"), "low")
-    edges = materialize(spokes.where(F.col("high") != F.col("low")).distinct())
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return lookup(members, edges, {member: "high"}).withColumn("cluster", F.coalesce("low", member)).drop("low")
+    rooted = lookup(members, component_roots(spokes), {member: "high"})
+    return rooted.withColumn("cluster", F.coalesce("low", member)).drop("low")

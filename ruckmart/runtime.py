@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ RECOMMENDED_SETTINGS = {
 
 # The folders that `materialize` has made within the current `transient_results` block.
 _transient_folders: ContextVar[list[OwnFolder]] = ContextVar("transient_folders")
+# The folder behind each result of `materialize`.
+_result_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -71,7 +74,23 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     if (made := _transient_folders.get(None)) is not None:
         made.append(folder)
     rows.write.partitionBy(*partition_by).parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    stored = spark.read.schema(rows.schema).parquet(folder.location)
+    _result_folders[stored] = folder
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for result in results:
+        if folder := _result_folders.pop(result, None):
+            folder.remove()
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of an iteration and release the last, so that disk use doesn't grow with passes."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
 
 
 @contextmanager
