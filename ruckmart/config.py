@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from pathlib import Path
 
@@ -31,6 +31,9 @@ class SeasonScope:
         if self.end < self.start:
             raise ValueError(f"the season ends on {self.end}, before it starts on {self.start}")
 
+    def __str__(self) -> str:
+        return f"competition {self.competition_id} from {self.start} to {self.end}"
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -106,12 +109,23 @@ class Settings:
         document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         if unknown := document.keys() - {"scoring", "cleaning", "calendar"}:
             raise ValueError(f"unknown sections in {path}: {', '.join(sorted(unknown))}")
+        return cls.from_document(document)
+
+    @classmethod
+    def from_document(cls, document: Mapping[str, Mapping]) -> Settings:
+        """The settings in plain dictionaries, as TOML or `as_document` gives them."""
         cleaning = {
             name: tuple(rules if name == "exclusions" else (Correction(**rule) for rule in rules))
             for name, rules in document.get("cleaning", {}).items()
         }
-        return cls(
-            ScoringRules(**document.get("scoring", {})),
-            PlayerCleaning(**cleaning),
-            Calendar(**document.get("calendar", {})),
-        )
+        calendar = {
+            name: date.fromisoformat(value) if isinstance(value, str) else value
+            for name, value in document.get("calendar", {}).items()
+        }
+        return cls(ScoringRules(**document.get("scoring", {})), PlayerCleaning(**cleaning), Calendar(**calendar))
+
+    def as_document(self) -> dict:
+        """The settings in a form that JSON can hold."""
+        document = asdict(self)
+        document["calendar"] |= {"start": self.calendar.start.isoformat(), "end": self.calendar.end.isoformat()}
+        return document

@@ -237,3 +237,7 @@ INPUT_TABLES = {
     "landing_files": LANDING_FILES,
     **REFERENCE_TABLES,
 }
+
+# Whole-number SQL expressions that divide a stored table into parts, so that readers can skip those they don't need.
+BY_MONTH, BY_SEASON = "date_key div 100", "(date_key - 800) div 10000"
+FACT_PARTITIONS = {"fact_team_match": BY_MONTH, "fact_player_match": BY_SEASON}

@@ -19,6 +19,10 @@ class Folder:
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The location with its file system and from its root, which means the same to any process."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names of a subfolder's entries, without hidden ones."""
         path = self._new_path(self._path, subfolder)

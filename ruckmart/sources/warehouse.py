@@ -7,6 +7,8 @@ folders that make up the table:
     ROOT/TABLE/data/<unique name>/part-*.parquet
     ROOT/TABLE/versions/7.json
 
+A table may be divided into parts by an expression, such as the month, and each part then has a folder of its own.
+
 A job that stops halfway leaves a folder that no version lists. Each table has one writer at a time. Nothing is
 ever deleted here; `unused_folders` tells a retention job what it may remove.
 """
@@ -14,37 +16,53 @@ ever deleted here; `unused_folders` tells a retention job what it may remove.
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from ruckmart.operators.joins import keep_matching, overlay
 from ruckmart.operators.rows import union_by_name
 from ruckmart.runtime import concurrently, scratch_folder
+from ruckmart.schemas import FACT_PARTITIONS
 from ruckmart.sources.files import Folder
 
 # An upsert adds a patch, which readers must apply. After this many they are combined into one, and once they have
-# grown to this share of the table they are folded into it.
+# grown to this share of the table, the parts that they touch are rewritten.
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.1
 
 _WHOLE_TABLE = "all"
+# The part of the rows for which a table's expression is null.
+NO_PART = -1
 
 # A patch's rows also say whether they only stand for a deleted key, and which of the table's patches they are in.
 _PATCH_COLUMNS = StructType([StructField("_deleted", BooleanType()), StructField("_patch", IntegerType())])
 
 
+class ScopeError(ValueError):
+    """A job that works on all competitions and seasons was pointed at a table that holds only one."""
+
+
 @dataclass(frozen=True)
 class _Version:
-    """A table's schema, its folders by part, and the folders of later changes by `key`, oldest first."""
+    """A table's schema, its folders by part, and the folders of later changes by `key`, oldest first.
+
+    `partition` is the expression that gives a row's part. `scope` says what the table is limited to, if anything.
+    """
 
     schema: dict
     parts: dict[str, str]
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    partition: str | None = None
+    scope: str | None = None
+
+
+def _part_of(partition: str) -> Column:
+    return F.coalesce(F.expr(partition), F.lit(NO_PART))
 
 
 def _without_deletions(changes: DataFrame) -> DataFrame:
@@ -52,82 +70,116 @@ def _without_deletions(changes: DataFrame) -> DataFrame:
 
 
 class Warehouse(Mapping[str, DataFrame]):
-    """The tables under one root folder. `warehouse[name]` is a table as it is now, unaffected by later writes."""
+    """The tables under one root folder. `warehouse[name]` is a table as it is now, unaffected by later writes.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A new table that is divided `by_key` gets `key_buckets` parts. Raise it until a part is a few files at most.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int = 16) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.key_buckets = key_buckets
         self._folder = Folder(spark, self.root)
 
     def __contains__(self, name: object) -> bool:
         return self._folder.exists(f"{name}/versions/1.json")
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in self._folder.names() if name in self)
+        return (name for name in self._folder.names() if name in self and not name.startswith("_"))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def __getitem__(self, name: str) -> DataFrame:
-        version = self._current(name)
-        rows = self._scan(name, version.parts.values(), StructType.fromJson(version.schema))
-        if not version.patches:
-            return rows
-        changes = self._net_changes(name, version)
-        return overlay(rows, _without_deletions(changes), version.key, replaced=changes)
+        return self._read(name, self._current(name))
+
+    def read_part(self, name: str, *parts: int) -> DataFrame:
+        """Some parts of a table, with later upserts applied, without touching the others' files."""
+        return self._read(name, self._current(name), parts)
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """A table, or no rows with the columns of `like` if it was never written."""
-        return self[name] if name in self else like.limit(0)
+    def read_near(self, name: str, wanted: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The parts of a table that the `wanted` rows would fall in; they need only the columns that decide that.
 
-    def read_part(self, name: str, part: int) -> DataFrame:
-        """One part of a table written by `replace_parts`, without touching the others' files."""
+        With `like`, a table that was never written has its columns and no rows.
+        """
+        if like is not None and name not in self:
+            return like.limit(0)
         version = self._current(name)
-        folders = [folder for label, folder in version.parts.items() if label == str(part)]
-        return self._scan(name, folders, StructType.fromJson(version.schema))
+        return self._read(name, version, self._parts_of(version, wanted))
+
+    def by_key(self, column: str) -> str:
+        """The partition of a table in which rows are looked up by one column."""
+        return f"pmod(xxhash64({column}), {self.key_buckets})"
+
+    def scope_of(self, name: str) -> str | None:
+        """What a table is limited to; None if it has everything or doesn't exist."""
+        return self._current(name).scope if name in self else None
+
+    def require_unscoped(self, name: str) -> None:
+        """Refuse a table that holds only one season, before a job mixes rows of other seasons into it."""
+        if scope := self.scope_of(name):
+            raise ScopeError(f"{name} holds only {scope}; build that again, or use another warehouse")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition: str | None = None, scope: str | None = None) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, its whole content, and return the table."""
-        return self._publish(name, self._write(name, rows), rows.schema)
+        return self._publish(name, self._write_version(name, rows, partition, scope))
 
-    def replace_all(self, tables: Mapping[str, DataFrame], *, keep_if_empty: bool = False) -> dict[str, DataFrame]:
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `replace`, but the table keeps its partition and scope."""
+        version = self._current(name)
+        return self.replace(name, rows, version.partition, version.scope)
+
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], *, keep_if_empty: bool = False, scope: str | None = None
+    ) -> dict[str, DataFrame]:
         """Write several tables side by side, and replace them only once all are written.
 
         With `keep_if_empty`, having no rows is taken for a failed delivery and an existing table stays as it is.
         """
-        folders = concurrently(self.spark, *(partial(self._write, name, rows) for name, rows in tables.items()))
+        writes = (partial(self._write_version, name, rows, scope=scope) for name, rows in tables.items())
         stored = {}
-        for (name, rows), folder in zip(tables.items(), folders):
-            stays = keep_if_empty and name in self and self._scan(name, [folder], rows.schema).isEmpty()
-            stored[name] = self[name] if stays else self._publish(name, folder, rows.schema)
+        for name, version in zip(tables, concurrently(self.spark, *writes)):
+            stays = keep_if_empty and name in self and self._read(name, version).isEmpty()
+            stored[name] = self[name] if stays else self._publish(name, version)
         return stored
 
     def replace_parts(self, name: str, rows: DataFrame, column: str, only: Sequence[int] | None = None) -> DataFrame:
         """Store `rows` in one folder per value of an integer column, and return the table.
 
-        With `only`, just the parts of those values are replaced, and the other parts keep their files.
+        With `only`, just the parts of those values are replaced. The others keep their rows, upserted ones too.
         """
-        kept = {}
-        if only is not None:
-            rows = rows.where(F.col(column).isin(list(only)))
-            if name in self:
-                kept = {label: folder for label, folder in self._current(name).parts.items() if int(label) not in only}
-        folder = self._write(name, rows.withColumn("part", F.col(column)), "part")
-        written = {
-            entry.removeprefix("part="): f"{folder}/{entry}"
-            for entry in self._folder.names(f"{name}/data/{folder}")
-            if entry.startswith("part=")
-        }
-        self._commit(name, _Version(rows.schema.jsonValue(), kept | written))
-        return self[name]
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> DataFrame:
+        if only is None:
+            return self.replace(name, rows, column)
+        rows = rows.where(F.col(column).isin(list(only)))
+        if name not in self:
+            return self.replace(name, rows, column)
+        if (version := self._current(name)).partition != column:
+            raise ValueError(f"{name} is not divided by {column}")
+        return self._publish(name, self._with_parts(name, self._fold(name, version), rows, only))
+
+    def replace_and_set_aside(self, name: str, rows: DataFrame, columns: Sequence[str], aside: str) -> DataFrame:
+        """In one write, make some columns of `rows` a table, without the rows that meet a condition. Return those."""
+        written = self._write_version(name, rows, f"int({aside})")
+        kept = {_WHOLE_TABLE: folder for part, folder in written.parts.items() if part == "0"}
+        self._commit(name, _Version(rows.select(*columns).schema.jsonValue(), kept))
+        return self._read(name, written, [1])
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        deleted: DataFrame | None = None,
+        partition: str | None = None,
+    ) -> DataFrame:
         """Replace all stored rows of each key in `rows`, and remove those of the other keys in `deleted`.
 
         Only the change is written, and repeating it alters nothing. Returns `rows` as read back from storage.
+        `partition` is for a table that doesn't exist yet.
         """
         if name not in self:
-            return self.replace(name, rows)
+            return self.replace(name, rows, partition)
+        self.require_unscoped(name)
         version = self._current(name)
         if rows.schema.simpleString() != StructType.fromJson(version.schema).simpleString():
             raise ValueError(f"the rows to upsert don't have the columns of {name}")
@@ -137,9 +189,17 @@ class Warehouse(Mapping[str, DataFrame]):
             version = self._compact(name, version)
         change = [rows] if deleted is None else [rows, deleted.select(*key, F.lit(True).alias("_deleted"))]
         folder = self._write(name, union_by_name(change).withColumn("_patch", F.lit(len(version.patches))))
-        self._commit(name, _Version(version.schema, version.parts, list(key), [*version.patches, folder]))
+        self._commit(name, replace(version, key=list(key), patches=[*version.patches, folder]))
         return _without_deletions(self._scan_patches(name, [folder], rows.schema))
 
+    def write_note(self, name: str, content: dict) -> None:
+        """Keep a small JSON document beside the tables, in place of any earlier one of that name."""
+        self._create_version(f"_{name}", content)
+
+    def read_note(self, name: str) -> dict:
+        """The latest document of that name; an empty one if there is none."""
+        return self._latest_version(f"_{name}") if f"_{name}" in self else {}
+
     def unused_folders(self, name: str) -> list[str]:
         """Data folders that the table no longer lists. They can go once no running job reads or writes them."""
         version = self._current(name)
@@ -156,10 +216,14 @@ class Warehouse(Mapping[str, DataFrame]):
 
         A view can't merge patches, so any are first folded into the table.
         """
-        if self._current(name).patches:
-            self.replace(name, self[name])
-        scans = (f"SELECT * FROM parquet.`{self._path(name, folder)}`" for folder in self._current(name).parts.values())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {' UNION ALL '.join(scans)}")
+        if (version := self._current(name)).patches:
+            self._commit(name, version := self._fold(name, version))
+        schema = StructType.fromJson(version.schema)
+        names = ", ".join(f"`{column.name}`" for column in schema)
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+        scans = [f"SELECT {names} FROM parquet.`{self._path(name, folder)}`" for folder in version.parts.values()]
+        query = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
     def _path(self, name: str, folder: str) -> str:
         return f"{self.root}/{name}/data/{folder}"
@@ -169,9 +233,48 @@ class Warehouse(Mapping[str, DataFrame]):
         rows.write.partitionBy(*partition_by).parquet(self._path(name, folder))
         return folder
 
-    def _publish(self, name: str, folder: str, schema: StructType) -> DataFrame:
-        self._commit(name, _Version(schema.jsonValue(), {_WHOLE_TABLE: folder}))
-        return self._scan(name, [folder], schema)
+    def _write_version(
+        self, name: str, rows: DataFrame, partition: str | None = None, scope: str | None = None
+    ) -> _Version:
+        """Write rows, and give the version that would list them. The facts are always divided by date."""
+        if not (partition := partition or FACT_PARTITIONS.get(name)):
+            return _Version(rows.schema.jsonValue(), {_WHOLE_TABLE: self._write(name, rows)}, scope=scope)
+        # Without the rebalance, every task would leave a small file in every part.
+        folder = self._write(name, rows.withColumn("part", _part_of(partition)).hint("rebalance", "part"), "part")
+        entries = (entry for entry in self._folder.names(f"{name}/data/{folder}") if entry.startswith("part="))
+        parts = {entry.removeprefix("part="): f"{folder}/{entry}" for entry in entries}
+        return _Version(rows.schema.jsonValue(), parts, partition=partition, scope=scope)
+
+    def _with_parts(self, name: str, version: _Version, rows: DataFrame, parts: Sequence[int] | None) -> _Version:
+        """Write `rows` in place of some parts, or of all, and give the version, without patches, that would result."""
+        kept = {part: folder for part, folder in version.parts.items() if parts is not None and int(part) not in parts}
+        written = self._write_version(name, rows, version.partition, version.scope)
+        return replace(written, parts=kept | written.parts)
+
+    def _publish(self, name: str, version: _Version) -> DataFrame:
+        self._commit(name, version)
+        return self._read(name, version)
+
+    def _parts_of(self, version: _Version, rows: DataFrame) -> list[int] | None:
+        """The parts that rows fall in, of which there are only as many as months or buckets; None if undivided."""
+        if version.partition is None:
+            return None
+        return [part for (part,) in rows.select(_part_of(version.partition)).distinct().collect()]
+
+    def _folders(self, version: _Version, parts: Sequence[int] | None) -> list[str]:
+        return [folder for part, folder in version.parts.items() if parts is None or int(part) in parts]
+
+    def _read(self, name: str, version: _Version, parts: Sequence[int] | None = None) -> DataFrame:
+        if parts is not None and version.partition is None:
+            raise ValueError(f"{name} is not divided into parts")
+        rows = self._scan(name, self._folders(version, parts), StructType.fromJson(version.schema))
+        if not version.patches:
+            return rows
+        changes = self._net_changes(name, version)
+        added = _without_deletions(changes)
+        if parts is not None:
+            added = added.where(_part_of(version.partition).isin(list(parts)))
+        return overlay(rows, added, version.key, replaced=changes)
 
     def _scan(self, name: str, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self._path(name, folder) for folder in folders))
@@ -187,6 +290,19 @@ class Warehouse(Mapping[str, DataFrame]):
         newest = changes.groupBy(*version.key).agg(F.max("_patch").alias("_patch"))
         return keep_matching(changes, newest, [*version.key, "_patch"], nulls_match=True)
 
+    def _patched_parts(self, name: str, version: _Version) -> list[int] | None:
+        """The parts that patches add rows to or take rows from. Only the key and the part are read for this."""
+        changes = self._net_changes(name, version)
+        stale = keep_matching(self._read(name, replace(version, patches=[])), changes, version.key, nulls_match=True)
+        return self._parts_of(version, stale.unionByName(_without_deletions(changes)))
+
+    def _fold(self, name: str, version: _Version) -> _Version:
+        """Rewrite the parts that the patches touch, and give the version that would list them."""
+        if not version.patches:
+            return version
+        parts = self._patched_parts(name, version)
+        return self._with_parts(name, version, self._read(name, version, parts), parts)
+
     def _compact(self, name: str, version: _Version) -> _Version:
         """Write the same content with at most one patch, and give the version that would list it."""
 
@@ -194,9 +310,9 @@ class Warehouse(Mapping[str, DataFrame]):
             return sum(self._folder.size(f"{name}/data/{folder}") for folder in folders)
 
         if size(version.patches) >= MAX_PATCH_SHARE * size(version.parts.values()):
-            return _Version(version.schema, {_WHOLE_TABLE: self._write(name, self[name])})
+            return self._fold(name, version)
         combined = self._write(name, self._net_changes(name, version).withColumn("_patch", F.lit(0)))
-        return _Version(version.schema, version.parts, version.key, [combined])
+        return replace(version, patches=[combined])
 
     def _latest_number(self, name: str) -> int:
         """Versions are numbered without gaps, so bisection finds the last without listing a stream's thousands."""
@@ -211,14 +327,20 @@ class Warehouse(Mapping[str, DataFrame]):
                 absent = middle
         return present
 
-    def _current(self, name: str) -> _Version:
+    def _latest_version(self, name: str) -> dict:
         number = self._latest_number(name)
         if not number:
             raise KeyError(f"no table {name} in {self.root}")
-        return _Version(**json.loads(self._folder.read_text(f"{name}/versions/{number}.json")))
+        return json.loads(self._folder.read_text(f"{name}/versions/{number}.json"))
+
+    def _create_version(self, name: str, content: dict) -> None:
+        self._folder.create_text(f"{name}/versions/{self._latest_number(name) + 1}.json", json.dumps(content))
+
+    def _current(self, name: str) -> _Version:
+        return _Version(**self._latest_version(name))
 
     def _commit(self, name: str, version: _Version) -> None:
-        self._folder.create_text(f"{name}/versions/{self._latest_number(name) + 1}.json", json.dumps(asdict(version)))
+        self._create_version(name, asdict(version))
 
 
 def or_scratch(warehouse: Warehouse | None, spark: SparkSession) -> Warehouse:

@@ -95,3 +95,23 @@ def test_tables_can_be_queried_in_sql(spark, warehouse, table):
     warehouse.replace("stored_pairs", table((1, 10)))
     warehouse.publish_views()
     assert rows(spark.sql("SELECT value FROM stored_pairs")) == [(10,)]
+
+
+@pytest.mark.parametrize("max_patches", [1, 8])
+def test_upserts_show_in_their_parts_and_survive_a_reload_of_others(warehouse, table, monkeypatch, max_patches):
+    monkeypatch.setattr(storage, "MAX_PATCHES", max_patches)
+    warehouse.replace_parts("t", table((1, 10), (2, 20), (3, 30), (4, 40)), "key")
+    untouched = set(warehouse.read_part("t", 4).inputFiles())
+    warehouse.upsert("t", table((1, 11)), ["key"], deleted=table((3, 0)))
+    warehouse.upsert("t", table((5, 50)), ["key"])
+    assert rows(warehouse.read_part("t", 1, 3)) == [(1, 11)] and rows(warehouse.read_part("t", 5)) == [(5, 50)]
+    assert rows(warehouse.replace_parts("t", table((2, 22)), "key", only=[2])) == [(1, 11), (2, 22), (4, 40), (5, 50)]
+    assert set(warehouse.read_part("t", 4).inputFiles()) == untouched
+
+
+def test_an_undivided_table_has_no_parts_to_read_or_reload(warehouse, table):
+    warehouse.replace("t", table((1, 10)))
+    with pytest.raises(ValueError, match="not divided"):
+        warehouse.read_part("t", 1)
+    with pytest.raises(ValueError, match="not divided"):
+        warehouse.replace_parts("t", table((2, 20)), "key", only=[2])
