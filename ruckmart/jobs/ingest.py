@@ -2,13 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ruckmart.functions.dates import parse_source_date
-from ruckmart.runtime import materialize
 from ruckmart.schemas import FILE_SCHEMAS
-from ruckmart.sources.landing import decode_files, file_rows, file_statuses
+from ruckmart.sources.landing import STATUSES, decode_files, file_rows, file_statuses
 from ruckmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,11 +18,14 @@ def decode_kind(files: DataFrame, kind: str) -> DataFrame:
     return decode_files(files.where(F.col("kind") == kind), FILE_SCHEMAS[kind])
 
 
+def _with_file_date(match_rows: DataFrame) -> DataFrame:
+    day = parse_source_date(F.col("date")).cast("date")
+    return match_rows.withColumn("date", day).withColumnRenamed("date", "file_date")
+
+
 def first_row_per_file(match_rows: DataFrame) -> DataFrame:
     """The one row that counts in each match file, with the file's own date as the day `file_date`."""
-    first = match_rows.where(F.col("file_row") == 0).drop("file_row")
-    day = parse_source_date(F.col("date")).cast("date")
-    return first.withColumn("date", day).withColumnRenamed("date", "file_date")
+    return _with_file_date(match_rows.where(F.col("file_row") == 0).drop("file_row"))
 
 
 def record_file_statuses(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -36,8 +38,13 @@ def ingest_files(files: DataFrame, kind: str, warehouse: Warehouse) -> DataFrame
 
     `KIND_file_status` accounts for every file, and the log counts them by status.
     """
-    records = materialize(decode_kind(files, kind))
-    log.info("%s files by status: %s", kind, dict(file_statuses(records).groupBy("status").count().collect()))
-    rows = first_row_per_file(file_rows(records)) if kind == "match" else file_rows(records)
-    stored = warehouse.replace_all({f"{kind}_files": rows, f"{kind}_file_status": file_statuses(records)})
-    return stored[f"{kind}_files"]
+    records, counts = decode_kind(files, kind), Observation()
+    records = records.observe(counts, *(F.count_if(F.col("status") == status).alias(status) for status in STATUSES))
+    columns = file_rows(records).columns
+    if kind == "match":
+        columns = first_row_per_file(file_rows(records)).columns
+        records = _with_file_date(records.where("file_row IS NULL OR file_row = 0"))
+    statuses = warehouse.replace_and_set_aside(f"{kind}_files", records, columns, aside="file_row IS NULL")
+    warehouse.replace(f"{kind}_file_status", file_statuses(statuses))
+    log.info("%s files by status: %s", kind, counts.get)
+    return warehouse[f"{kind}_files"]

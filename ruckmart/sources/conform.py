@@ -1,9 +1,12 @@
-"""Fitting Arrow columns of drifting types to a declared schema. A value that doesn't fit exactly becomes null."""
+"""Fitting Arrow columns of drifting types to a declared schema. A value that doesn't fit exactly becomes null.
+
+The types that sources really drift between are converted whole, by Arrow. Only the others, such as numbers written as
+text or as decimals, go through Python, and then once for each distinct value where Arrow can tell them apart.
+"""
 
-import math
-from datetime import UTC, datetime
 from decimal import Decimal, InvalidOperation
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -11,6 +14,12 @@ from ruckmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Values = pa.Array | pa.ChunkedArray
+
+_TICKS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
+# The years 1 to 9999, in seconds since 1970.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def conform(table: pa.Table, schema: pa.Schema) -> pa.Table:
     """The schema's columns, found by name. Absent ones are null and extra ones are dropped."""
@@ -24,24 +33,81 @@ def conform(table: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.table(columns, schema=schema)
 
 
-def _fit_column(column: pa.ChunkedArray, target: pa.DataType) -> pa.ChunkedArray | pa.Array:
+def _fit_column(column: Values, target: pa.DataType) -> Values:
+    if pa.types.is_dictionary(column.type):
+        column = column.cast(column.type.value_type)
     if pa.types.is_floating(column.type):
         column = column.cast(pa.float64())
         column = pc.if_else(pc.is_nan(column), None, column)
-    if column.type == target:
-        return column
-    if pa.types.is_null(column.type) or (_is_number(column.type) and _is_number(target)):
-        try:
-            return column.cast(target)
-        except pa.ArrowInvalid:
-            pass  # Arrow refuses the whole column if one value would change, so go through them one by one.
-    return pa.array([_fit_value(_python_value(scalar), target) for scalar in column], target)
+    if column.type == target or pa.types.is_null(column.type) or (_is_text(column.type) and _is_text(target)):
+        return column.cast(target)
+    if _is_number(column.type) and _is_number(target):
+        return _fit_numbers(column, target)
+    if _is_list(column.type) and _is_list(target):
+        return pa.chunked_array([_fit_lists(chunk, target) for chunk in _chunks(column)], target)
+    if _is_text(target) and (spelled := _spell(column)) is not None:
+        return spelled
+    return _fit_values(column, target)
 
 
 def _is_number(data_type: pa.DataType) -> bool:
     return pa.types.is_integer(data_type) or pa.types.is_floating(data_type)
 
 
+def _is_text(data_type: pa.DataType) -> bool:
+    return data_type in (pa.string(), pa.large_string(), pa.string_view())
+
+
+def _is_list(data_type: pa.DataType) -> bool:
+    return pa.types.is_list(data_type) or pa.types.is_large_list(data_type)
+
+
+def _chunks(column: Values) -> list[pa.Array]:
+    return column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+
+
+def _fit_numbers(column: Values, target: pa.DataType) -> pa.Array:
+    """Keep the numbers that come back unchanged from the target type. Beyond its range that test proves nothing."""
+    numbers = np.asarray(column.fill_null(0))
+    with np.errstate(invalid="ignore"):
+        converted = numbers.astype(target.to_pandas_dtype())
+        fits = (converted.astype(numbers.dtype) == numbers) & ((converted < 0) == (numbers < 0))
+    for whole, real in ((numbers, converted), (converted, numbers)):
+        if real.dtype.kind == "f":
+            fits &= real < float(np.iinfo(whole.dtype).max + 1)
+    return pa.array(converted, target, mask=~(fits & np.asarray(column.is_valid())))
+
+
+def _fit_lists(lists: pa.Array, target: pa.ListType) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))]).astype(np.int32)
+    items = pa.chunked_array(_chunks(_fit_column(lists.flatten(), target.value_type)), target.value_type)
+    return pa.ListArray.from_arrays(offsets, items.combine_chunks(), target, mask=lists.is_null())
+
+
+def _spell(column: Values) -> Values | None:
+    """Numbers, days and moments as text, the latter in UTC and to the second; None for any other type."""
+    if pa.types.is_integer(column.type):
+        return column.cast(pa.string())
+    if pa.types.is_floating(column.type):
+        return pc.coalesce(_fit_numbers(column, pa.int64()).cast(pa.string()), column.cast(pa.string()))
+    if pa.types.is_date32(column.type):
+        return pc.utf8_slice_codeunits(_spell(column.cast(pa.timestamp("s"))), 0, len("YYYY-MM-DD"))
+    if pa.types.is_timestamp(column.type):
+        seconds = np.asarray(column.cast(pa.int64()).fill_null(0)) // _TICKS_PER_SECOND[column.type.unit]
+        in_calendar = np.asarray(column.is_valid()) & (seconds >= _FIRST_SECOND) & (seconds <= _LAST_SECOND)
+        return pa.array(seconds, pa.timestamp("s"), mask=~in_calendar).cast(pa.string())
+    return None
+
+
+def _fit_values(column: Values, target: pa.DataType) -> Values:
+    try:
+        distinct = pc.unique(column)
+        places = pc.index_in(column, distinct)
+    except pa.ArrowNotImplementedError:
+        distinct, places = column, np.arange(len(column))
+    return pa.array([_fit_value(_python_value(scalar), target) for scalar in distinct], target).take(places)
+
+
 def _python_value(scalar: pa.Scalar) -> object:
     try:
         return scalar.as_py()
@@ -76,11 +142,4 @@ def _fit_text(value: object) -> str | None:
             return value.decode()
         except UnicodeDecodeError:
             return None
-    if isinstance(value, datetime):
-        moment = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
-        return moment.isoformat(sep=" ", timespec="seconds")
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(value, float) and value.is_integer():
-        return str(int(value))
     return str(value)

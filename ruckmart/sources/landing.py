@@ -24,6 +24,7 @@ from ruckmart.sources.conform import conform
 ship_with_tasks(__name__)
 
 HTTP_OK = 200
+STATUSES = ("missing", "unreadable", "empty", "ok")
 
 # A task holds about this many decoded rows at a time, however large a file is.
 _ROWS_IN_MEMORY = 65_536

@@ -11,6 +11,7 @@ import pytest
 from ruckmart.jobs import ingest, queries
 from ruckmart.jobs.reference import describe_columns, load_reference_tables, reference_files
 from ruckmart.schemas import FILE_SCHEMAS, REFERENCE_TABLES
+from ruckmart.sources import conform
 from ruckmart.sources.reference_files import read_reference_file, write_reference_file
 from tests.brute_force import file_day, landed_rows, read_landed
 from tests.building import frames, landed_file, league, parquet_bytes
@@ -87,6 +88,25 @@ def test_squads_and_text_survive_any_encoding(spark, warehouse):
     assert rows(stored, "file_row", "team_id", "players") == list(zip(range(3), [" 00412e57", "", None], squads))
 
 
+@pytest.mark.parametrize(
+    ("column", "target", "expected"),
+    [
+        (pa.array([3.0, 2.5, None, -(2.0**63), 2.0**63]), pa.int64(), [3, None, None, -(2**63), None]),
+        (pa.array([1, 2**53 + 1, 2**63 - 1]), pa.float64(), [1.0, None, None]),
+        (pa.array(["é", None], pa.large_string()), pa.string(), ["é", None]),
+        (pa.array(["a", None, "a"]).dictionary_encode(), pa.string(), ["a", None, "a"]),
+        (pa.array([datetime(1969, 9, 28, 1, 2, 3, 999), None]), pa.string(), ["1969-09-28 01:02:03", None]),
+        (pa.array([date(2025, 9, 28)]), pa.string(), ["2025-09-28"]),
+        (pa.array([20250928, None]), pa.string(), ["20250928", None]),
+        (pa.array([20250928.0, 0.5]), pa.string(), ["20250928", "0.5"]),
+        (pa.array([["p"], None, []], pa.large_list(pa.large_string())), pa.list_(pa.string()), [["p"], None, []]),
+    ],
+)
+def test_usual_drift_is_conformed_without_looking_at_single_values(monkeypatch, column, target, expected):
+    monkeypatch.delattr(conform, "_fit_value")
+    assert conform.conform(pa.table({"value": column}), pa.schema({"value": target}))[0].to_pylist() == expected
+
+
 def test_many_files_with_their_own_small_dictionaries_are_stacked(spark, warehouse):
     category = pa.dictionary(pa.int8(), pa.string())
     ids = [[f"{file} {row}" for row in range(100)] for file in range(40)]
