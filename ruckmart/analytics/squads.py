@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ruckmart.analytics.form import schedule_stretch
 from ruckmart.functions.squads import identified_players
 from ruckmart.operators.cooccurrence import frequent_pairs
 from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.operators.rows import distinct_rows, filter_not_null
-from ruckmart.operators.sequences import with_previous
+from ruckmart.operators.sequences import with_even_stretches, with_previous
 from ruckmart.plans.staging import SIDE_KEY
 
 STARTING_FORWARDS = ("Front Row", "Second Row", "Back Row")
@@ -21,9 +20,9 @@ def _squads(current_stats: DataFrame) -> DataFrame:
 def squad_changes(current_stats: DataFrame, matches: DataFrame) -> DataFrame:
     """How many players each team kept, brought in and left out since its previous named squad."""
     squads = lookup(_squads(current_stats), matches.select("match_id", "date"), ["match_id"], "inner")
-    history = with_previous(
-        squads, ["team_id"], ["date", "match_id"], schedule_stretch("date"), carried=["match_id", "squad"], depth=1
-    )
+    team, order = ["team_id"], ["date", "match_id"]
+    squads = with_even_stretches(squads.select(*team, *order, "squad"), team, order)
+    history = with_previous(squads, team, order, F.col("stretch"), carried=["match_id", "squad"], depth=1)
     before = F.get("previous", 0)
     retained = F.array_size(F.array_intersect("squad", before["squad"])).cast("long")
     return history.select(

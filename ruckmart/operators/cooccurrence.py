@@ -7,11 +7,13 @@ only if they are in so many large groups that they could qualify through those a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ruckmart.operators.joins import keep_matching, lookup_roles
+from ruckmart.operators.joins import keep_matching, lookup, lookup_roles
 from ruckmart.operators.ranking import top_k_per_group
 from ruckmart.operators.rows import task_count
 from ruckmart.runtime import materialize
 
+_BLOCK_MEMBERS = 256
+
 
 def _tally() -> list[Column]:
     return [F.count("*").alias("together"), F.sum("value").alias("total"), F.count("value").alias("valued")]
@@ -28,19 +30,41 @@ def _pairs_in_small_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_large_groups(groups: DataFrame, known: DataFrame, min_together: int) -> DataFrame:
-    """Count the large groups shared by the `known` pairs and by those that might reach the minimum in them alone.
+def meetings_in_blocks(searched: DataFrame) -> DataFrame:
+    """Every two members `a < b` of a group, each with its `rest`. A task pairs two blocks, never a whole group."""
+    blocks = F.ceil(F.col("group.size") / _BLOCK_MEMBERS)
+    searched = searched.withColumn("own", F.pmod(F.xxhash64("member"), blocks))
+    searched = searched.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    first = searched.selectExpr("group", "own AS block_a", "other AS block_b", "member AS a", "rest AS rest_a")
+    second = searched.selectExpr("group", "other AS block_a", "own AS block_b", "member AS b", "rest AS rest_b")
+    cell, tasks = ["group", "block_a", "block_b"], int(searched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return first.repartition(tasks, *cell).join(second.repartition(tasks, *cell).hint("merge"), cell).where("a < b")
+
+
+def large_group_candidates(entries: DataFrame, min_together: int, listed_groups: int) -> DataFrame:
+    """The pairs that may share `min_together` large groups, from `entries` of `group` and `member`.
 
     The smallest group of such a pair has at least `min_together - 1` larger ones above it for both members. So each
-    member's largest groups need never be searched for partners, only checked for partners found elsewhere.
+    member's largest groups need never be searched. In the others, members bring the list of their larger groups, and
+    two who meet are dropped on the spot if these have too little in common. Only a member of over `listed_groups`
+    groups brings no list, and stays a candidate with everybody.
     """
+    largest = top_k_per_group(entries, ["member"], [F.desc("group")], max(listed_groups + 1, min_together))
+    lists = largest.groupBy("member").agg(F.sort_array(F.collect_list("group"), asc=False).alias("groups"))
+    searched = lookup(entries, lists, ["member"], "inner").where(F.col("group") <= F.get("groups", min_together - 1))
+    larger = F.transform(F.filter("groups", lambda group: group > F.col("group")), lambda group: F.xxhash64(group))
+    rest = F.when(F.size("groups") <= listed_groups, larger)
+    met = meetings_in_blocks(materialize(searched.select("group", "member", rest.alias("rest"))))
+    in_common = F.array_size(F.array_intersect("rest_a", "rest_b"))
+    return met.where(F.coalesce(in_common >= min_together - 1, F.lit(True))).select("a", "b")
+
+
+def _pairs_in_large_groups(groups: DataFrame, known: DataFrame, min_together: int, listed_groups: int) -> DataFrame:
+    """Count the large groups shared by the `known` pairs and by those that might reach the minimum in them alone."""
     rank = F.struct(F.size("members").alias("size"), "group")
     entries = materialize(groups.select(rank.alias("group"), "value", F.explode("members").alias("member")))
-    cutoffs = top_k_per_group(entries, ["member"], [F.desc("group")], min_together)
-    cutoffs = cutoffs.where(F.col("place") == min_together).select("member", F.col("group").alias("cutoff"))
-    searched = entries.join(cutoffs, "member").where(F.col("group") <= F.col("cutoff"))
-    found = searched.selectExpr("group", "member AS a").join(searched.selectExpr("group", "member AS b"), "group")
-    candidates = found.where("a < b").select("a", "b").unionByName(known.select("a", "b")).distinct()
+    found = large_group_candidates(entries, min_together, listed_groups)
+    candidates = found.unionByName(known.select("a", "b")).distinct()
 
     # Walk the groups of whichever member has fewer, so that one who is in all of them costs nothing extra.
     counts = entries.groupBy("member").count()
@@ -52,12 +76,12 @@ def _pairs_in_large_groups(groups: DataFrame, known: DataFrame, min_together: in
     return shared.groupBy("a", "b").agg(*_tally())
 
 
-def frequent_pairs(groups: DataFrame, min_together: int, small_group: int = 48) -> DataFrame:
+def frequent_pairs(groups: DataFrame, min_together: int, small_group: int = 48, listed_groups: int = 256) -> DataFrame:
     """Every pair `a < b` that shares at least `min_together` groups.
 
     `groups` has a unique `group`, by which related groups sort together, a list of distinct `members`, and a
     numeric `value`. A pair comes with `together`, the `mean_value` of its shared groups, and `groups_a` and
-    `groups_b`, the number of groups that each member is in. `small_group` affects only the cost.
+    `groups_b`, the number of groups that each member is in. The two limits affect only the cost.
     """
     groups = materialize(groups)
     is_small = F.size("members") <= small_group
@@ -65,7 +89,7 @@ def frequent_pairs(groups: DataFrame, min_together: int, small_group: int = 48)
     if not groups.where(~is_small).isEmpty():
         pairs = materialize(pairs)
         pairs = (
-            pairs.unionByName(_pairs_in_large_groups(groups.where(~is_small), pairs, min_together))
+            pairs.unionByName(_pairs_in_large_groups(groups.where(~is_small), pairs, min_together, listed_groups))
             .groupBy("a", "b")
             .agg(*(F.sum(name).alias(name) for name in ("together", "total", "valued")))
         )

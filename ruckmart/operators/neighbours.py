@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from ruckmart.operators.joins import lookup
 from ruckmart.operators.ranking import top_k_per_group
 from ruckmart.operators.rows import task_count
-from ruckmart.runtime import materialize, ship_with_tasks
+from ruckmart.runtime import materialize, release, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _CUTS_PER_LEVEL = 8
 _PROBES_PER_STEP = 512
+_VISITORS_PER_RESIDENT = 16
 
 # Radii are widened by this share, so that rounding never loses a point that lies exactly on one.
 _SLACK = 1e-9
@@ -56,7 +57,7 @@ def _build_tree(sites: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[
 
     A site's `radius` reaches across the last crowded cell that held it, and so covers enough neighbours.
     """
-    levels = [materialize(_describe_cells(sites, axes))]
+    levels, superseded = [materialize(_describe_cells(sites, axes))], []
     while not (crowded := levels[-1].where(F.col("size") > cell_size)).isEmpty():
         position = F.array(*axes)[F.col("split.axis")]
         # The topmost points always leave the others, so even a cell full of ties gets smaller.
@@ -73,6 +74,8 @@ def _build_tree(sites: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[
                 F.coalesce(diagonal * (1 + _SLACK), "radius").alias("radius"),
             )
         )
+        release(*superseded)
+        superseded = [sites]
         levels.append(materialize(_describe_cells(sites, axes)))
     return sites, levels
 
@@ -115,6 +118,16 @@ def _search_cell(probes: pa.Table, sites: pa.Table, axes: Sequence[str], k: int)
     return pa.concat_tables(found)
 
 
+def in_parties(visitors: DataFrame, residents: DataFrame, party_size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's visitors into parties of bounded size, and copy its residents to each `party`."""
+    parties = visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_size).alias("parties"))
+    own, every = F.pmod(F.xxhash64("site"), F.col("parties")), F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    return (
+        lookup(visitors, parties, ["cell"], "inner").withColumn("party", own).drop("parties"),
+        lookup(residents, parties, ["cell"], "inner").withColumn("party", every).drop("parties"),
+    )
+
+
 def _nearest_sites(sites: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> DataFrame:
     """Pairs of `site` and `near_site` that include each site's `k` nearest, itself among them."""
     sites, levels = _build_tree(sites, axes, max(cell_size, k))
@@ -131,10 +144,11 @@ def _nearest_sites(sites: DataFrame, axes: Sequence[str], k: int, cell_size: int
         probes = children.where(gap <= F.col("radius")).select(*sites.columns)
 
     id_type = dict(sites.dtypes)["site"]
+    visitors, residents = in_parties(materialize(probes), sites, cell_size * _VISITORS_PER_RESIDENT)
     return (
-        probes.repartition(tasks, "cell")
-        .groupBy("cell")
-        .cogroup(sites.groupBy("cell"))
+        visitors.repartition(tasks, "cell", "party")
+        .groupBy("cell", "party")
+        .cogroup(residents.repartition(tasks, "cell", "party").groupBy("cell", "party"))
         .applyInArrow(
             lambda visitors, residents: _search_cell(visitors, residents, axes, k),
             f"site {id_type}, near_site {id_type}, distance double",

@@ -10,6 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ruckmart.runtime import materialize
+
+# An even stretch has 1,024 rows.
+_STRETCH_BITS = 10
+
+
+def with_even_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `stretch`, by cutting the sorted rows into pieces of equal length. Materialized, so that the cuts hold.
+
+    Use this where no expression gives stretches that are neither huge nor so tiny that nearly every row is an end.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return materialize(ordered.withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)))
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, carried: Sequence[str], depth: int

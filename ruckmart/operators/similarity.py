@@ -5,9 +5,9 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ruckmart.operators.joins import keep_matching, lookup
+from ruckmart.operators.joins import drop_matching, keep_matching, lookup
 from ruckmart.operators.ranking import count_ahead
-from ruckmart.operators.rows import spread
+from ruckmart.operators.rows import spread, union_by_name
 from ruckmart.runtime import materialize
 
 MAX_EDITS = 2
@@ -15,20 +15,21 @@ MAX_EDITS = 2
 # Texts up to this length are matched by deleting characters, longer ones by leaving out segments.
 SHORT_TEXT = 40
 _SEGMENTS = 8
+# A signature of segments that more targets than this have is divided further.
+_CROWD = 16
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """A hash of everything that deleting up to two characters leaves of each text. Place 0 deletes nothing."""
-    return (
-        texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS later")
-        .selectExpr("id", "left(text, later - 1) || substr(text, later + 1) AS text", "later")
-        .selectExpr("id", "text", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
-        .selectExpr("id", "xxhash64(left(text, earlier - 1) || substr(text, earlier + 1)) AS signature")
-    )
+    """A hash of everything distinct that deleting up to two characters leaves of each text. Place 0 deletes nothing."""
+    shortened = """transform(sequence(0, length(text)),
+        later -> struct(later AS later, left(text, later - 1) || substr(text, later + 1) AS rest))"""
+    hashes = f"""transform({shortened}, once -> transform(sequence(0, greatest(once.later - 1, 0)),
+        earlier -> xxhash64(stem, left(once.rest, earlier - 1) || substr(once.rest, earlier + 1))))"""
+    return texts.selectExpr("id", f"explode(array_distinct(flatten({hashes}))) AS signature")
 
 
 def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """A hash of what is left of each text without any two segments that have grown by the given amounts."""
+    """A hash of what is left of each text without any two segments that have grown so, and those as `text`."""
     cuts = ", ".join(
         f"struct({first}, {second}, {first_growth}, {second_growth})"
         for (first, second), (first_growth, second_growth) in product(combinations(range(_SEGMENTS), 2), growths)
@@ -41,8 +42,42 @@ def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> Dat
     head = f"left(text, {start_of('first')})"
     middle = f"substr(text, {start_of('first + 1')} + first_growth + 1, {start_of('second')} - {start_of('first + 1')})"
     tail = f"right(text, {original_length} - {start_of('second + 1')})"
+    left_out = " || ".join(
+        f"substr(text, {start_of(name)} + {shift} + 1, {start_of(f'{name} + 1')} - {start_of(name)} + {name}_growth)"
+        for name, shift in (("first", "0"), ("second", "first_growth"))
+    )
     with_cuts = texts.selectExpr("*", f"inline(array({cuts})) AS (first, second, first_growth, second_growth)")
-    return with_cuts.selectExpr("id", f"xxhash64({original_length}, first, second, {head}, {middle}, {tail}) signature")
+    signature = f"xxhash64(stem, {original_length}, first, second, {head}, {middle}, {tail}) AS signature"
+    return with_cuts.selectExpr("id", signature, f"{left_out} AS text")
+
+
+def signature_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """A row of `signature`, `probe_id` and `target_id` for each signature that two tables of `id` and `text` share.
+
+    Long texts with a common stem crowd under one signature. What they were cut of is then treated as a text of its
+    own, a quarter as long and within that `stem`, until no signature of segments is crowded.
+    """
+    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
+    growths = [(first, second) for first, second in product(shifts, shifts) if abs(first) + abs(second) <= MAX_EDITS]
+    probes, targets = (spread(texts).withColumn("stem", F.lit(0).cast("long")) for texts in (probes, targets))
+    length, of_probes, of_targets = F.length("text"), [], []
+    while True:
+        of_probes.append(_deletion_signatures(probes.where(length <= SHORT_TEXT + MAX_EDITS)))
+        of_targets.append(_deletion_signatures(targets.where(length <= SHORT_TEXT)))
+        probes = _segment_signatures(probes.where(length > SHORT_TEXT - MAX_EDITS), growths)
+        targets = _segment_signatures(targets.where(length > SHORT_TEXT), [(0, 0)])
+        crowded = materialize(targets.groupBy("signature").count().where(F.col("count") > _CROWD))
+        of_probes.append(probes.drop("text"))
+        of_targets.append(drop_matching(targets, crowded, ["signature"]).drop("text"))
+        if crowded.isEmpty():
+            break
+        probes, targets = (
+            spread(materialize(keep_matching(texts, crowded, ["signature"]).withColumnRenamed("signature", "stem")))
+            for texts in (probes, targets)
+        )
+    # Spark takes the signatures to be as small as the texts, and would broadcast hundreds of times too much.
+    indexed = union_by_name(of_targets).withColumnRenamed("id", "target_id").hint("merge")
+    return union_by_name(of_probes).withColumnRenamed("id", "probe_id").join(indexed, "signature")
 
 
 def near_spellings(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -56,22 +91,7 @@ def near_spellings(probes: DataFrame, targets: DataFrame) -> DataFrame:
         materialize(texts.selectExpr(f"xxhash64({name}) AS id", f"{name} AS text").distinct())
         for texts, name in ((probes, "probe"), (targets, "target"))
     )
-    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
-    growths = [(first, second) for first, second in product(shifts, shifts) if abs(first) + abs(second) <= MAX_EDITS]
-
-    def signatures(texts: DataFrame, slack: int, growths: list[tuple[int, int]]) -> DataFrame:
-        texts = spread(texts)
-        short = _deletion_signatures(texts.where(F.length("text") <= SHORT_TEXT + slack))
-        return short.union(_segment_signatures(texts.where(F.length("text") > SHORT_TEXT - slack), growths))
-
-    # Spark takes the signatures to be as small as the texts, and would broadcast hundreds of times too much.
-    candidates = (
-        signatures(probes, MAX_EDITS, growths)
-        .toDF("probe_id", "signature")
-        .join(signatures(targets, 0, [(0, 0)]).toDF("target_id", "signature").hint("merge"), "signature")
-        .drop("signature")
-        .distinct()
-    )
+    candidates = signature_matches(probes, targets).drop("signature").distinct()
     pairs = lookup(candidates, probes.toDF("probe_id", "probe"), ["probe_id"], "inner")
     pairs = lookup(pairs, targets.toDF("target_id", "target"), ["target_id"], "inner")
     distance = F.levenshtein("probe", "target", MAX_EDITS).cast("long")

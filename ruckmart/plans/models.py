@@ -173,6 +173,14 @@ class Models:
         return dimensions.dim_date(self["ref_rounds"], self.settings.calendar)
 
 
+class LazyModels(Models):
+    """The models as plans alone. Nothing is computed or written until they are read."""
+
+    @cached_property
+    def dated_matches(self) -> DataFrame:
+        return staging.dated_matches(self["match_details"], staging.registry_dates(self["match_registry"]))
+
+
 class SeasonModels(Models):
     """The models over the raw tables of a season extract, which hold only current, correctly dated rows."""
 
