@@ -3,10 +3,12 @@
 Within one id, rows are one person if they are linked, directly or in a chain, by:
 
 * the same name, ignoring case, accents, punctuation and notes in brackets. This holds across clubs, since players
-  transfer, unless that name turns out for two teams on one day;
+  transfer, unless that name turns out for two clubs on one day;
 * the same club, weight, height and position, which is one player under a changed or mistaken name.
 
 A name given by its initial counts as the full name if exactly one fits it, in the id or else at that club.
+
+Rows without a usable name make no person of their own. They go to the one whom their club, build and position fit best.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +19,9 @@ from ruckmart.functions.keys import varies
 from ruckmart.functions.text import normalize_unicode
 from ruckmart.identity.player_ids import clash_days
 from ruckmart.operators.components import cluster_members
-from ruckmart.operators.joins import flag_matching, keep_matching, lookup
-from ruckmart.operators.rows import nan_to_null
+from ruckmart.operators.joins import drop_matching, flag_matching, keep_matching, lookup
+from ruckmart.operators.rows import filter_not_null, nan_to_null
+from ruckmart.plans.staging import identified
 from ruckmart.runtime import materialize
 
 # One id under one name for one team name, as the source writes them. All such rows go to the same person.
@@ -29,6 +32,9 @@ PLACEHOLDER_NAMES = ("TBC", "Team Total", "Trialist", "Unlisted Player")
 
 _DESCRIPTION = ("player_id", "club", "weight_kg", "height_cm", "position")
 
+# What can place an unnamed row with a person of its id, from the most telling to the least.
+_CLUES = (("club", "weight_kg", "height_cm"), ("weight_kg", "height_cm"), ("club", "position"), ("club",))
+
 
 def _spellings(named_rows: DataFrame) -> DataFrame:
     """Each id's names, reduced to a `short_name` with an initial and, unless that is all there is, a `full_name`."""
@@ -43,6 +49,11 @@ def _spellings(named_rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_club(rows: DataFrame, name_mapping: DataFrame) -> DataFrame:
+    mapped = lookup(rows, name_mapping.withColumnRenamed("team_id", "slug"), {"team": "source_team_name"})
+    return mapped.withColumn("club", F.coalesce("slug", "team"))
+
+
 def _rows_of_suspects(named_rows: DataFrame, name_mapping: DataFrame) -> DataFrame:
     """The rows, with their `club` and reduced names, of the few ids that have several names or a clash."""
     spellings = materialize(_spellings(named_rows)).where(F.col("short_name") != "")
@@ -50,9 +61,8 @@ def _rows_of_suspects(named_rows: DataFrame, name_mapping: DataFrame) -> DataFra
     suspects = renamed.where("renamed").select("player_id").union(clash_days(named_rows).select("player_id"))
     rows = lookup(named_rows, keep_matching(spellings, suspects, ["player_id"]), ["player_id", "name"], "inner")
     return (
-        lookup(rows, name_mapping.withColumnRenamed("team_id", "slug"), {"team": "source_team_name"})
-        .withColumn("club", F.coalesce("slug", "team"))
-        .groupBy(*_DESCRIPTION, "name", "short_name", "full_name", "team", "team_id", "game_date")
+        _with_club(rows, name_mapping)
+        .groupBy(*_DESCRIPTION, "name", "short_name", "full_name", "team", "game_date")
         .agg(F.count("*").alias("appearances"))
     )
 
@@ -68,7 +78,7 @@ def _with_bearer(rows: DataFrame) -> DataFrame:
 
     named = ["player_id", "full_name"]
     identity = F.struct(*named, F.when(F.col("has_namesake"), F.col("club")).alias("club"))
-    flagged = flag_matching(completed, clash_days(completed, named), named, "has_namesake")
+    flagged = flag_matching(completed, clash_days(completed, named, "club"), named, "has_namesake")
     return flagged.withColumn("bearer", F.md5(F.to_json(identity)))
 
 
@@ -76,6 +86,20 @@ def _most_frequent(value: str) -> Column:
     return F.max_by(value, F.struct("appearances", value))
 
 
+def _place_unnamed(unnamed_rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The aliases of the unnamed rows, each with the `cluster` of `known` rows that the most of its rows fit best."""
+    appearances = F.sum("appearances").alias("appearances")
+    rows = unnamed_rows.groupBy(*dict.fromkeys((*ALIAS, *_DESCRIPTION))).agg(F.count("*").alias("appearances"))
+    for place, clue in enumerate(_CLUES):
+        fitting = known.groupBy("player_id", *clue, "cluster").agg(appearances)
+        likeliest = fitting.groupBy("player_id", *clue).agg(_most_frequent("cluster").alias(f"fit_{place}"))
+        rows = lookup(rows, likeliest, ["player_id", *clue])
+    cluster = F.coalesce(*(f"fit_{place}" for place in range(len(_CLUES)))).alias("cluster")
+    votes = rows.groupBy(*ALIAS, "club", cluster).agg(appearances)
+    elected = F.max_by("cluster", F.struct(F.col("cluster").isNotNull(), "appearances", "cluster")).alias("cluster")
+    return filter_not_null(votes.groupBy(*ALIAS, "club").agg(appearances, elected), "cluster")
+
+
 def split_conflated_players(player_stats: DataFrame, name_mapping: DataFrame) -> DataFrame:
     """Every alias of each id that stands for several people, with the person whom it belongs to.
 
@@ -90,7 +114,13 @@ def split_conflated_players(player_stats: DataFrame, name_mapping: DataFrame) ->
 
     persons = aliases.groupBy("player_id", "cluster").agg(appearances, _most_frequent("name").alias("person_name"))
     ids = persons.groupBy("player_id").agg(F.count("*").alias("persons"), _most_frequent("cluster").alias("main"))
-    conflated = lookup(aliases, ids.where(F.col("persons") > 1), ["player_id"], "inner")
+    ids = materialize(ids.where(F.col("persons") > 1))
+
+    # Under the id for unidentified players, an unnamed row may be anybody.
+    unnamed = drop_matching(keep_matching(identified(player_stats), ids, ["player_id"]), aliases, ["player_id", "name"])
+    known = lookup(rows, aliases.select("bearer", "cluster").distinct(), ["bearer"], "inner")
+    placed = _place_unnamed(_with_club(nan_to_null(unnamed), name_mapping), materialize(known))
+    conflated = lookup(aliases.drop("bearer").unionByName(placed), ids, ["player_id"], "inner")
     keeps_id = (F.col("cluster") == F.col("main")) & (F.col("player_id") != UNIDENTIFIED_PLAYER)
     return lookup(conflated, persons.select("cluster", "person_name"), ["cluster"], "inner").select(
         *ALIAS,

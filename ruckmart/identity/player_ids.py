@@ -17,9 +17,9 @@ from ruckmart.runtime import materialize
 APPEARANCE = ("match_id", "team_id", "name")
 
 
-def clash_days(player_rows: DataFrame, person: Sequence[str] = ("player_id",)) -> DataFrame:
+def clash_days(player_rows: DataFrame, person: Sequence[str] = ("player_id",), team: str = "team_id") -> DataFrame:
     """The real `game_date` values on which a supposed `person` appears for different teams, as nobody can."""
-    days = player_rows.groupBy(*person, "game_date").agg(varies("team_id").alias("clashes"))
+    days = player_rows.groupBy(*person, "game_date").agg(varies(team).alias("clashes"))
     return with_match_day(days.where("clashes")).select(*person, "game_date")
 
 

@@ -71,3 +71,20 @@ def test_splitting_leaves_nobody_playing_for_two_clubs_on_one_day(spark, sample_
 
     assert clashes("player_id") > 50
     assert clashes("person_id") == 0
+
+
+def test_two_source_ids_of_one_club_on_one_day_are_no_clash(models):
+    career = [appearance("p"), appearance("p", "twin", team_id="second id of A")]
+    built = models(player_stats=[*career, appearance("p", "m2", "B", game_date=20260901)])
+    assert persons.split_conflated_players(built["player_stats"], built["ref_team_name_mapping"]).isEmpty()
+
+
+def test_unnamed_rows_go_to_the_person_whom_their_club_or_build_fits(models):
+    light = {"weight_kg": 80.0, "height_cm": 175.0}
+    named = [*[appearance("p", name="Zoé Ward")] * 2, appearance("p", club="B", name="Ulf Berg", **light)]
+    unnamed = [appearance("p", club="B", name=None), appearance("p", club="C", name="TBC", **light)]
+    built = models(player_stats=[*named, *unnamed, appearance("p", club="D", name=None)])
+    split = persons.split_conflated_players(built["player_stats"], built["ref_team_name_mapping"])
+    assigned = persons.assign_persons(built["player_stats"], split).select("team", "person_id").distinct()
+    person = by_key(assigned, "team", "person_id")
+    assert person["A"] == person["D"] == "p" != person["B"] == person["C"]
