@@ -27,19 +27,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return GraphIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
 
 
-def _removal_report(cleaned: DataFrame) -> DataFrame:
+def removal_report(cleaned: DataFrame) -> DataFrame:
+    """Each document's counts of words, with a digest of those that are kept in place of its text."""
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses with the passages of 50 words or more that occur earlier, and a digest of the rest."""
-    return _removal_report(remove_repeated_passages(read_table(spark, folder, "documents"), min_words=50))
+    """Each document without its passages of 50 words or more that occur earlier, and what was removed."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"), min_words=50)
 
 
 def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses with the runs of 20 words that occur earlier, and a digest of the rest."""
-    return _removal_report(remove_repeated_windows(read_table(spark, folder, "documents"), window=20))
+    return removal_report(remove_repeated_windows(read_table(spark, folder, "documents"), window=20))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ repeated while fresh documents could fill the quota.
 from collections import defaultdict
 from collections.abc import Hashable, Mapping
 
-# The cost of a pattern rises this many times per pass over its documents. Quotas are filled in as many rounds, so
+# The cost of a pattern rises this many times per pass over its documents. Quotas are filled in as many turns, so
 # that sources which compete for too few documents fall short alike.
 STEPS = 16
 

@@ -69,4 +69,4 @@ def test_texts_are_shuffled_once_for_both_joins(spark, sample_folder, set_conf):
 def test_repeated_passages_agree_with_their_statement(spark, sample_folder):
     expected = run_sql(statements.REPEATED_PASSAGES_SQL, sample_folder, documents="documents")
     assert any(expected["n_removed"].to_pylist())
-    assert_same(queries.repeated_passages(spark, sample_folder), expected)
+    assert_same(queries.removal_report(queries.repeated_passages(spark, sample_folder)), expected)
