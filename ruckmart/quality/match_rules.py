@@ -1,22 +1,47 @@
-"""Rules that both sides of a match must meet together. Each gives the offending matches and what it `observed`."""
+"""Rules that both sides of a match must meet together.
 
-from collections.abc import Callable, Mapping
+Each gives the offending matches with what it `observed`, the `row_count` of the rows involved, and their `values`.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.config import ScoringRules
 from ruckmart.functions import scoring
+from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.operators.rows import union_by_name
 from ruckmart.plans.models import Models
+from ruckmart.runtime import materialize
+from ruckmart.sources.warehouse import Warehouse
+
+POINTS = ("match_points", "losing_bonus_point", "try_bonus_point", "total_points")
+SCORES = ("team_score", "opponent_score")
+
+
+def _per_match(rows: DataFrame, observed: Column, shown: Sequence[str]) -> DataFrame:
+    """The first and the last of a match's rows are shown as JSON, which are all unless it has over two."""
+    shown = [name for name in ("team_key", "team_id", *shown) if name in rows.columns]
+    ends = F.array_distinct(F.array(F.min(F.struct(*shown)), F.max(F.struct(*shown))))
+    values = F.transform(ends, lambda row: F.to_json(row, {"ignoreNullFields": "false"}))
+    return rows.groupBy("match_id").agg(
+        observed.alias("observed"), F.count("*").alias("row_count"), values.alias("values")
+    )
+
+
+def _matches_where_not(rows: DataFrame, observed: Column, expected: int, *shown: str) -> DataFrame:
+    return _per_match(rows, observed, shown).where(F.col("observed") != expected)
 
 
-def _matches_where_not(rows: DataFrame, observed: Column, expected: int) -> DataFrame:
-    return rows.groupBy("match_id").agg(observed.alias("observed")).where(F.col("observed") != expected)
+def _breaks_scores(rules: ScoringRules) -> Column:
+    return F.col("match_points") != scoring.match_points(F.col("team_score"), F.col("opponent_score"), rules)
 
 
-def _offending_rows(rows: DataFrame, offends: Column) -> DataFrame:
-    return rows.where(offends).groupBy("match_id").agg(F.count("*").alias("observed"))
+def _breaks_bonus(rules: ScoringRules) -> Column:
+    unearned = (F.col("losing_bonus_point") == 1) & (F.col("match_points") != rules.loss_points)
+    total = F.col("total_points")
+    return unearned | (total != scoring.total_points()) | (total > rules.win_points + 1)
 
 
 def check_two_teams(rows: DataFrame) -> DataFrame:
@@ -26,31 +51,31 @@ def check_two_teams(rows: DataFrame) -> DataFrame:
 
 def check_one_home_team(stats: DataFrame) -> DataFrame:
     """Exactly one side is at home."""
-    return _matches_where_not(stats, F.count_if(F.col("is_home") == "Y"), 1)
+    return _matches_where_not(stats, F.count_if(F.col("is_home") == "Y"), 1, "is_home")
 
 
 def check_points_pair_sum(points: DataFrame, rules: ScoringRules) -> DataFrame:
     """The result points of a match add up to those of a win and a loss, or of two draws."""
-    odd_for_a_win = _matches_where_not(points, F.sum("match_points"), rules.win_points + rules.loss_points)
+    for_a_win = rules.win_points + rules.loss_points
+    odd_for_a_win = _matches_where_not(points, F.sum("match_points"), for_a_win, "match_points")
     return odd_for_a_win.where(F.col("observed") != 2 * rules.draw_points)
 
 
 def check_points_follow_scores(points: DataFrame, scores: DataFrame, rules: ScoringRules) -> DataFrame:
     """Result points are those that the corrected scores give."""
-    due = scoring.match_points(F.col("team_score"), F.col("opponent_score"), rules)
-    return _offending_rows(points.join(scores, ["match_id", "team_id"]), F.col("match_points") != due)
+    offending = points.join(scores, ["match_id", "team_id"]).where(_breaks_scores(rules))
+    return _per_match(offending, F.count("*"), (*SCORES, "match_points"))
 
 
 def check_bonus_points(points: DataFrame, rules: ScoringRules) -> DataFrame:
     """Only a loser has a losing bonus, and a total is the sum of its parts and at most a win with a try bonus."""
-    unearned = (F.col("losing_bonus_point") == 1) & (F.col("match_points") != rules.loss_points)
-    total = F.col("total_points")
-    return _offending_rows(points, unearned | (total != scoring.total_points()) | (total > rules.win_points + 1))
+    return _per_match(points.where(_breaks_bonus(rules)), F.count("*"), POINTS)
 
 
 def stack_findings(findings: Mapping[str, DataFrame]) -> DataFrame:
     """The findings of several rules as one table of `rule`, `match_id` and `observed`."""
-    return union_by_name(found.select(F.lit(rule).alias("rule"), "*") for rule, found in findings.items())
+    stacked = (found.select(F.lit(rule).alias("rule"), "match_id", "observed") for rule, found in findings.items())
+    return union_by_name(stacked)
 
 
 def audit_points(points: DataFrame, scores: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
@@ -65,6 +90,30 @@ def audit_points(points: DataFrame, scores: DataFrame, rules: ScoringRules = Sco
     )
 
 
+def record_evidence(
+    stats: DataFrame, scores: DataFrame, points: DataFrame, warehouse: Warehouse, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """Replace the table `match_rule_evidence` by the sides behind every broken rule, with flags, scores and points.
+
+    The inputs are the three intermediate models, or stored copies that people have edited. A rule on the whole match
+    shows all its rows, and one on single rows only those that offend. `sides` counts the rows shown for a violation.
+    """
+    at_home = stack_findings({"one_home": check_one_home_team(stats)})
+    violations = materialize(audit_points(points, scores, rules).unionByName(at_home))
+    side, rule = ["match_id", "team_id"], F.col("rule")
+    stats, scores, points = (
+        keep_matching(rows.select(*side, *shown), violations, ["match_id"])
+        for rows, shown in ((stats, ["is_home"]), (scores, SCORES), (points, POINTS))
+    )
+    of_stats = lookup(violations.where(rule == "one_home").join(stats, "match_id"), points, side)
+    offends = F.when(rule == "follows_scores", _breaks_scores(rules)).when(rule == "bonus_valid", _breaks_bonus(rules))
+    of_points = violations.where(rule != "one_home").join(points, "match_id").where(offends.otherwise(True))
+    shown = materialize(lookup(of_stats.unionByName(lookup(of_points, stats, side)), scores, side))
+    counted = lookup(shown, shown.groupBy("rule", "match_id").agg(F.count("*").alias("sides")), ["rule", "match_id"])
+    evidence = counted.select(*violations.columns, "sides", "team_id", "is_home", *SCORES, *POINTS)
+    return warehouse.replace("match_rule_evidence", evidence)
+
+
 MATCH_RULES: dict[str, Callable[[Models], DataFrame]] = {
     "two_teams": lambda models: check_two_teams(models.fact_team_match),
     "one_home": lambda models: check_one_home_team(models.team_match_stats),

@@ -38,16 +38,14 @@ class CheckReport:
 
 
 def model_violations(checks: Sequence[Check], models: Models) -> DataFrame:
-    """Like `find_violations`, but the checks may include match rules."""
+    """Like `find_violations`, but with match rules too. Their `key` is the match id and then the rows' values."""
     declared = [check for check in checks if check.kind not in MATCH_RULES]
     found = [find_violations(declared, models)] if declared else []
     for check in checks:
         if check.kind in MATCH_RULES:
             labels = (F.lit(label).alias(name) for name, label in check.labels.items())
-            offenders = MATCH_RULES[check.kind](models)
-            found.append(
-                offenders.select(*labels, F.array("match_id").alias("key"), F.lit(1).cast("long").alias("row_count"))
-            )
+            key = F.array_prepend("values", F.col("match_id")).alias("key")
+            found.append(MATCH_RULES[check.kind](models).select(*labels, key, "row_count"))
     return union_by_name(found)
 
 

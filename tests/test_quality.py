@@ -99,7 +99,8 @@ def test_checking_first_takes_nothing_away_from_a_later_build(models, warehouse)
 def test_an_error_fails_a_run_and_leaves_its_violations(models, warehouse):
     built = models(match_details=[match("m1")], ref_match_home_team_override=[{"match_id": "m1", "team_id": "c"}])
     assert record_checks(built, warehouse).failed()
-    assert rows(warehouse["check_violations"]) == [("team_match_stats", "one_home", "match_id", ["m1"], 1)]
+    values = ["m1", '{"team_id":"a","is_home":"N"}', '{"team_id":"b","is_home":"N"}']
+    assert rows(warehouse["check_violations"]) == [("team_match_stats", "one_home", "match_id", values, 2)]
 
 
 def test_clean_and_quarantined_rows_make_up_the_input(models, warehouse):
