@@ -7,10 +7,11 @@ and drops out, so a report says only what the data supports.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ruckmart.functions.keys import surrogate_key
 from ruckmart.functions.scoring import result_letter
-from ruckmart.operators.joins import lookup
+from ruckmart.operators.joins import drop_matching, keep_matching, lookup
 from ruckmart.operators.ranking import first_per_group, top_k_per_group
-from ruckmart.operators.rows import filter_not_null, melt
+from ruckmart.operators.rows import filter_not_null, melt, union_by_name
 from ruckmart.plans.staging import identified
 from ruckmart.runtime import materialize
 from ruckmart.sources.tables import Tables
@@ -116,8 +117,11 @@ def _key_players(marts: Tables) -> DataFrame:
     return leaders.groupBy("team_key").agg(F.nullif(F.array_join(in_order["text"], " "), F.lit("")).alias("leaders"))
 
 
-def _clubs(marts: Tables) -> DataFrame:
-    clubs = first_per_group(marts["dim_team"], ["team_key"], ["home_stadium_key"])
+def _clubs(marts: Tables, fact: DataFrame) -> DataFrame:
+    """The clubs of `dim_team`, and those that play but are known only by their slug in the name mapping."""
+    slugs = marts["ref_team_name_mapping"].select(surrogate_key("team_id").alias("team_key"), "team_id")
+    unlisted = drop_matching(keep_matching(slugs, fact, ["team_key"]), marts["dim_team"], ["team_key"])
+    clubs = first_per_group(union_by_name([marts["dim_team"], unlisted]), ["team_key"], ["home_stadium_key"])
     grounds = marts["dim_stadium"].select("stadium_key", "stadium_name")
     return lookup(clubs, grounds, {"home_stadium_key": "stadium_key"}).select(
         "team_key", "team_id", "team_name", "head_coach", "stadium_name"
@@ -125,13 +129,13 @@ def _clubs(marts: Tables) -> DataFrame:
 
 
 def scouting_reports(marts: Tables) -> DataFrame:
-    """One `report` per club of `dim_team`, beside the headline figures that it rests on."""
+    """One `report` per club of `dim_team` or the team fact, beside the headline figures that it rests on."""
     fact = filter_not_null(marts["fact_team_match"], "team_key")
     fact = fact.select("team_key", "match_id", "date_key", "is_home", "team_score", "opponent_score", *TRAITS)
     fact = materialize(fact)
     results = fact.withColumn("result", result_letter(F.col("team_score"), F.col("opponent_score")))
     results = filter_not_null(results, "result")
-    clubs = _clubs(marts)
+    clubs = _clubs(marts, fact)
     for section in (_record(results), _recent_form(results), _traits(fact), _key_players(marts)):
         clubs = clubs.join(section, "team_key", "left")
     report = F.concat_ws(

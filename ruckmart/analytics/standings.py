@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from ruckmart.config import ALL_VALUES
 from ruckmart.functions.dates import season_of
-from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.operators.intervals import expand_intervals
-from ruckmart.operators.joins import keep_matching
+from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.operators.ranking import count_ahead
 from ruckmart.runtime import materialize
 
@@ -63,16 +62,18 @@ def standings_by_round(results: DataFrame, rounds: DataFrame) -> DataFrame:
     Here league points alone decide the `standing`, and a club has a row even for a round that it sat out.
     """
     ends = regular_rounds(rounds).select(season_of(F.col("start_date")).alias("season"), "round_id", "end_date")
-    counted = F.col("match_day") <= F.col("end_date")
-    running = (
-        _regular_season(results, rounds)
-        .join(ends, "season")
-        .groupBy(*TABLE_KEY, "team_id", "round_id")
-        .agg(
-            F.count_if(counted).alias("played"),
-            sum_or_zero(F.when(counted, F.col("total_points"))).alias("league_points"),
-        )
-    )
+    club = (*TABLE_KEY, "team_id")
+    days = _regular_season(results, rounds).groupBy(*club, "match_day")
+    days = days.agg(F.count("*").alias("played"), F.sum("total_points").alias("league_points"))
+    # A club's season is one row, of at most a year of days, by the time that it meets the rounds.
+    seasons = days.groupBy(*club).agg(F.collect_list(F.struct("match_day", "played", "league_points")).alias("days"))
+    counted = F.filter("days", lambda day: day["match_day"] <= F.col("end_date"))
+
+    def so_far(name: str) -> Column:
+        return F.aggregate(counted[name], F.lit(0).cast("long"), lambda total, value: total + value).alias(name)
+
+    running = lookup(seasons, ends, ["season"], "inner")
+    running = running.select(*club, "round_id", so_far("played"), so_far("league_points"))
     return _with_standing(running, (*TABLE_KEY, "round_id"), [F.col("league_points")])
 
 

@@ -110,5 +110,12 @@ def test_a_scouting_report_says_what_the_marts_support(models):
 
 def test_every_club_gets_one_report(spark, scrambled, scrambled_folder):
     reports = by_key(queries.scouting_reports(spark, scrambled_folder), "team_id", "report")
-    assert reports.keys() == {club["team_id"] for club in scrambled["ref_team"]}
+    playing = run_sql(with_dependencies("SELECT team_id FROM team_match_stats"), scrambled_folder)[0].drop_null()
+    assert reports.keys() == {club["team_id"] for club in scrambled["ref_team"]} | set(playing.to_pylist())
     assert not any("null" in report or "NaN" in report for report in reports.values())
+
+
+def test_a_club_that_plays_but_is_not_listed_is_reported_under_its_slug(models):
+    built = models(match_details=[match("m1")], ref_team=[{"team_id": "a", "team_name": "A Town"}])
+    reports = by_key(scouting.scouting_reports(built), "team_id", "report")
+    assert reports.keys() == {"a", "b"} and reports["b"].startswith("Scouting report on b. Their record is played 1")
