@@ -3,12 +3,13 @@
 Records are range-sorted by URL into shards, and each task rolls its shard into files of bounded compressed size. Every
 header is made from the page itself, so the same pages give the same bytes in every run. A file is written under a
 temporary name and renamed when it is whole, and a repeated task merely puts the same bytes in the same place. The
-manifest, written last, is the commit: readers trust only the files that it lists.
+manifest, one line per file and written last in the same way, is the commit: readers trust only the files that it lists.
 
 Executors open the folder through PyArrow, so it has to be on a file system that PyArrow supports.
 """
 
 import hashlib
+import json
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from ruckmart.operators.joins import lookup
 from ruckmart.runtime import release
 from ruckmart.sources.files import Folder
 
-MANIFEST = "manifest"
+MANIFEST = "manifest.jsonl"
 _FILES = pa.schema(
     {
         "file": pa.string(),
@@ -155,13 +156,9 @@ def _revisits(keys: DataFrame, min_bytes: int) -> DataFrame:
     return paired.select(*_PAGE_KEY, "original")
 
 
-def _is_committed(spark: SparkSession, folder: str) -> bool:
-    return Folder(spark, folder).exists(f"{MANIFEST}/_SUCCESS")
-
-
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The committed files of a folder: `file`, `bytes`, `sha256`, `records`, `first_url` and `last_url`."""
-    if not _is_committed(spark, folder):
+    if not Folder(spark, folder).exists(MANIFEST):
         raise FileNotFoundError(f"no archives were committed in {folder}")
     return spark.read.schema(from_arrow_schema(_FILES)).json(f"{folder}/{MANIFEST}")
 
@@ -177,7 +174,7 @@ def write_archives(
     is refused, and one that a stopped run has left can be written again.
     """
     spark = pages.sparkSession
-    if _is_committed(spark, folder):
+    if Folder(spark, folder).exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds archives")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(
@@ -196,9 +193,9 @@ def write_archives(
     rows = rows.withColumn("shard", shards.column("url", "number")).repartitionById(shards.count, "shard")
     rows = rows.sortWithinPartitions(*_PAGE_KEY, F.col("original").isNull())
     written = rows.mapInArrow(lambda batches: _write_shard(batches, folder, prefix, rules), from_arrow_schema(_FILES))
-    files = durable(written)
-    files.coalesce(1).sortWithinPartitions("file").write.mode("append").json(f"{folder}/{MANIFEST}")
-    release(keys, files)
+    files = sorted(written.collect())
+    Folder(spark, folder).create_text(MANIFEST, "".join(f"{json.dumps(file.asDict())}\n" for file in files))
+    release(keys)
     return read_manifest(spark, folder)
 
 
