@@ -1,7 +1,8 @@
-"""k-means in two levels.
+"""k-means in three steps.
 
-One k-means fit can end far from the best split, and a restart over all rows is costly. So the rows are first reduced
-to a few dozen weighted centres in a single distributed fit, and the many restarts run on those centres alone.
+One k-means fit can end far from the best split, and a restart over all rows is costly. So the rows are first summed up
+as a few dozen weighted centres. Many restarts on those find a good start, and Lloyd's iteration on the rows themselves
+then runs until it settles.
 """
 
 from collections.abc import Sequence
@@ -14,35 +15,67 @@ from pyspark.sql import functions as F
 
 _FINE_CLUSTERS_PER_GROUP = 24
 _RESTARTS = 200
-_STEPS = 30
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(points[:, None] - centres).sum(axis=2)
+
+
+def _spread_start(points: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
+    """Up to `k` centres, each drawn by weight times squared distance from the earlier ones (k-means++)."""
+    chosen, odds = [], weights
+    while len(chosen) < k and odds.any():
+        chosen.append(chance.choice(len(points), p=odds / odds.sum()))
+        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
+    return points[chosen]
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     """Lloyd's iteration from the given centres: the weighted scatter that it ends with, and the centres."""
-    for _ in range(_STEPS):
-        squares = np.square(points[:, None] - centres).sum(axis=2)
+    settled = float("inf"), centres
+    while True:
+        squares = _squared_distances(points, centres)
         shares = np.eye(len(centres))[squares.argmin(axis=1)].T * weights
-        if not shares.any(axis=1).all():
-            return float("inf"), centres
-        centres, before = shares @ points / shares.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, before):
-            break
-    return float(squares.min(axis=1) @ weights), centres
+        if (scatter := float(squares.min(axis=1) @ weights)) >= settled[0] or not shares.any(axis=1).all():
+            return settled
+        settled, centres = (scatter, centres), shares @ points / shares.sum(axis=1, keepdims=True)
+
+
+def _squares_to(centres: list[list[float]], point: Column) -> Column:
+    def square(centre: Column) -> Column:
+        offsets = F.zip_with(point, centre, lambda ours, theirs: ours - theirs)
+        return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+
+    return F.transform(F.lit(sorted(centres)), square)
+
+
+def _nearest(squares: Column) -> Column:
+    return F.array_position(squares, F.array_min(squares)) - 1
+
+
+def _refine(rows: DataFrame, point: Column, centres: list[list[float]]) -> list[list[float]]:
+    """Lloyd's iteration on all rows, one aggregate per step, for as long as the scatter falls and no group empties."""
+    least, settled = float("inf"), centres
+    while True:
+        squares = _squares_to(centres, point)
+        mean = F.array(*(F.avg(point[axis]) for axis in range(len(centres[0]))))
+        groups = rows.groupBy(_nearest(squares)).agg(mean, F.sum(F.array_min(squares))).collect()
+        if (scatter := sum(group[2] for group in groups)) >= least * (1 - 1e-9) or len(groups) < len(centres):
+            return settled
+        least, settled, centres = scatter, centres, [group[1] for group in groups]
 
 
 def k_means(rows: DataFrame, coordinates: Sequence[Column], k: int, seed: int = 0) -> Column:
     """Fit up to `k` centres to the rows' coordinates, and give the number, from 0, of a row's nearest one."""
     if rows.isEmpty():
         return F.lit(0).cast("long")
-    features = rows.select(array_to_vector(F.array(*coordinates)).alias("features"))
-    fine = KMeans(k=k * _FINE_CLUSTERS_PER_GROUP, maxIter=3, seed=seed).fit(features)
+    point = F.array(*coordinates)
+    fine = KMeans(k=k * _FINE_CLUSTERS_PER_GROUP, seed=seed).fit(rows.select(array_to_vector(point).alias("features")))
     occupied = [(centre, size) for centre, size in zip(fine.clusterCenters(), fine.summary.clusterSizes) if size]
     points, weights = map(np.array, zip(*occupied))
 
+    # Half of the starts ignore the weights, which favours lone rows far from all others still more.
     chance = np.random.default_rng(seed)
-    starts = (chance.choice(points, min(k, len(points)), replace=False) for _ in range(_RESTARTS))
+    starts = (_spread_start(points, weights ** (restart % 2), k, chance) for restart in range(_RESTARTS))
     _, centres = min((_settle(points, weights, start) for start in starts), key=lambda fit: fit[0])
-    squares = F.array(
-        *(sum((axis - value) ** 2 for axis, value in zip(coordinates, centre)) for centre in sorted(centres.tolist()))
-    )
-    return F.array_position(squares, F.array_min(squares)) - 1
+    return _nearest(_squares_to(_refine(rows, point, centres.tolist()), point))

@@ -6,8 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Standard scores are cut off here, so that an entry error such as a tenfold distance can't drag a fit.
-SCORE_LIMIT = 4
+# Beyond about this many standard deviations a score grows only like a logarithm. Order is kept, but an entry error
+# such as a tenfold distance can't drag a fit.
+_LINEAR_RANGE = 2
 
 
 def _finite(name: str) -> str:
@@ -20,7 +21,7 @@ def standard_scores(training: DataFrame, names: Sequence[str]) -> Column:
         *(f"array(avg({_finite(name)}), stddev_pop({_finite(name)}))" for name in names)
     ).first()
     features = [
-        f"greatest(-{SCORE_LIMIT}, least({SCORE_LIMIT}, zeroifnull(({_finite(name)} - {mean!r}D) / {spread!r}D)))"
+        f"zeroifnull({_LINEAR_RANGE} * asinh(({_finite(name)} - {mean!r}D) / {spread!r}D / {_LINEAR_RANGE}))"
         if spread and spread < float("inf")
         else "0D"
         for name, (mean, spread) in zip(names, moments)

@@ -14,6 +14,7 @@ from ruckmart.learning.features import standard_scores
 from ruckmart.operators.joins import lookup
 from ruckmart.operators.rows import distinct_rows
 from ruckmart.plans.dimensions import positions_by_name
+from ruckmart.plans.results import finite_margin
 from ruckmart.plans.staging import SIDE_KEY, identified
 from ruckmart.runtime import materialize
 from ruckmart.schemas import PLAYER_MEASURES
@@ -42,7 +43,7 @@ def _records_before_each_day(results: DataFrame) -> DataFrame:
 
     The window sees one row per club and day, so the calendar bounds it, and a day never sees its own matches.
     """
-    margin = F.col("team_score") - F.col("opponent_score")
+    margin = finite_margin()
     days = results.groupBy("team_id", "match_day").agg(
         F.count("*").alias("matches"), F.sum(margin).alias("margin"), F.sum(F.signum(margin)).alias("balance")
     )

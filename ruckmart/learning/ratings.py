@@ -1,5 +1,6 @@
 """Club ratings. The ratings are themselves a table, so the number of clubs is not limited by any one machine."""
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,17 @@ from pyspark.sql import functions as F
 from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.operators.joins import lookup_roles
 from ruckmart.operators.rows import union_by_name
-from ruckmart.runtime import materialize
+from ruckmart.plans.results import finite_margin
+from ruckmart.runtime import materialize, release, supersede
 
 # A lead of this many Elo points means ten-to-one odds.
 ELO_SCALE = 400
 
 BASE_RATING = 100
 
+# A solution has stalled once it has gone this many passes longer without progress than it took to get there.
+_PATIENCE = 50
+
 
 def _play_month(ratings: DataFrame, meetings: DataFrame, step: float) -> DataFrame:
     """Every club's `rating` after one month's meetings, and its number of `matches` among them."""
@@ -42,17 +47,21 @@ def elo_ratings(results: DataFrame, start: float = 1500, step: float = 20) -> Da
     meetings = materialize(meetings, "first_day")
 
     ratings = meetings.select("team_id", F.lit(float(start)).alias("rating")).distinct()
-    history = []
+    months = {}
     for (month,) in sorted(meetings.select("first_day").distinct().collect()):
-        ratings = materialize(_play_month(ratings, meetings.where(F.col("first_day") == month), step))
-        month_start = F.date_from_unix_date(F.lit(month)).alias("month_start")
-        history.append(ratings.where(F.col("matches") > 0).select("team_id", month_start, "matches", "rating"))
-    if not history:
+        ratings = months[month] = materialize(_play_month(ratings, meetings.where(F.col("first_day") == month), step))
+    if not months:
         return results.sparkSession.createDataFrame([], "team_id string, month_start date, matches long, rating double")
-    return union_by_name(history)
+    history = union_by_name(
+        ended.select("team_id", F.date_from_unix_date(F.lit(month)).alias("month_start"), "matches", "rating")
+        for month, ended in months.items()
+    )
+    history = materialize(history.where(F.col("matches") > 0))
+    release(meetings, *months.values())
+    return history
 
 
-def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float, max_passes: int) -> DataFrame:
+def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float) -> DataFrame:
     """Add the `strength` that solves `diagonal * strength - sum of opponents' strengths = margin_sum`.
 
     This is the conjugate gradient method with a diagonal preconditioner, arranged after Chronopoulos and Gear
@@ -67,16 +76,20 @@ def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float,
         F.expr("zeroifnull(sum(image * residual / diagonal)) AS curvature"),
         F.expr("zeroifnull(max(abs(residual))) AS worst"),
     ]
-    previous_energy = previous_length = float("inf")
-    for _ in range(max_passes):
+    previous_energy = previous_length = least_energy = float("inf")
+    stored, last_progress = state, 0
+    for done in itertools.count():
         scaled = state.selectExpr("team_id AS opponent_id", "residual / diagonal AS scaled")
         pull = meetings.join(scaled, "opponent_id").groupBy("team_id").agg(F.expr("sum(matches * scaled) AS pull"))
-        state = materialize(state.join(pull, "team_id").selectExpr(*fixed, *vectors, "residual - pull AS image"))
+        pulled = state.join(pull, "team_id").selectExpr(*fixed, *vectors, "residual - pull AS image")
+        state = stored = supersede(stored, pulled)
         energy, curvature, worst = state.agg(*products).first()
         if worst <= max_residual:
             return state
-        if not math.isfinite(energy):
-            raise ArithmeticError("clubs can't be rated while a score is infinite")
+        if energy < least_energy:
+            least_energy, last_progress = energy, done
+        elif not math.isfinite(energy) or done > 2 * last_progress + _PATIENCE:
+            raise ArithmeticError(f"the ratings stopped improving with a residual of {worst}")
 
         carry = energy / previous_energy
         length = energy / (curvature - carry * energy / previous_length)
@@ -90,20 +103,18 @@ def _solve_strengths(clubs: DataFrame, meetings: DataFrame, max_residual: float,
             f"{direction} AS direction",
             f"{direction_image} AS direction_image",
         )
-    raise ArithmeticError(f"the ratings did not settle in {max_passes} passes")
 
 
-def adjusted_ratings(
-    results: DataFrame, prior_matches: float = 5, tolerance: float = 1e-7, max_passes: int = 500
-) -> DataFrame:
+def adjusted_ratings(results: DataFrame, prior_matches: float = 5, tolerance: float = 1e-7) -> DataFrame:
     """Rate clubs by score margin, allowing for their opponents' strength, so that leagues can be compared.
 
     A club's strength is its mean margin plus its opponents' mean strength, both drawn towards 0 as if it had also
     drawn `prior_matches` matches against average clubs. Each strength is within `tolerance` of the exact one.
+    A match with an infinite score counts as played, with a margin of 0.
     """
     meetings = materialize(
         results.groupBy("team_id", "opponent_id").agg(
-            F.count("*").alias("matches"), F.sum(F.col("team_score") - F.col("opponent_score")).alias("margin_sum")
+            F.count("*").alias("matches"), sum_or_zero(finite_margin()).alias("margin_sum")
         )
     )
     clubs = (
@@ -112,7 +123,8 @@ def adjusted_ratings(
         .withColumn("diagonal", F.col("matches") + float(prior_matches))
     )
     # Each diagonal exceeds the rest of its row by `prior_matches`, which turns a bound on residuals into one on errors.
-    solved = _solve_strengths(materialize(clubs), meetings, tolerance * prior_matches, max_passes)
+    solved = _solve_strengths(clubs, meetings, tolerance * prior_matches)
+    release(meetings)
     opponents = F.col("diagonal") * F.col("strength") - F.col("margin_sum") + F.col("residual")
     return solved.select(
         "team_id",

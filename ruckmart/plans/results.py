@@ -12,6 +12,7 @@ from ruckmart.config import UNKNOWN_COMPETITION, ScoringRules
 from ruckmart.functions import scoring
 from ruckmart.functions.dates import season_of
 from ruckmart.functions.keys import surrogate_key
+from ruckmart.functions.numbers import is_finite
 from ruckmart.operators.rows import filter_not_null
 from ruckmart.plans.fixtures import measures_of, side_context
 
@@ -38,6 +39,12 @@ def has_opponent() -> Column:
     return F.col("team_id") != F.col("opponent_id")
 
 
+def finite_margin() -> Column:
+    """A side's lead over its opponent; null where an infinite score leaves it without meaning."""
+    margin = F.col("team_score") - F.col("opponent_score")
+    return F.when(is_finite(margin), margin)
+
+
 def pair_opponents(sides: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add `opponent_NAME` for each named column. A match has exactly two rows, so each looks at its neighbour."""
     match = Window.partitionBy("match_id").orderBy("side")

@@ -1,6 +1,7 @@
 """Ratings against direct calculation, and fitted models against the rows that they have not seen."""
 
 import itertools
+import math
 from collections import defaultdict
 from datetime import date
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ruckmart.catalog import QUERIES
 from ruckmart.learning import predictions, profiles, queries
-from ruckmart.learning.ratings import elo_ratings
+from ruckmart.learning.ratings import adjusted_ratings, elo_ratings
 from ruckmart.plans.models import Models
 from ruckmart.schemas import INPUT_TABLES
 from ruckmart.statements import statement, with_dependencies
@@ -123,6 +124,27 @@ def test_styles_are_nearly_the_best_of_all_splits(models, seed):
     assert set(styles) == {0, 1, 2, 3} and scatter(points, styles) <= 1.1 * best
 
 
+@pytest.mark.parametrize("factor", [10, 50])
+def test_styles_isolate_three_far_outliers_among_300_teams(spark, factor):
+    means = np.random.default_rng(factor).normal(100, 10, size=(300, 4)).round()
+    means[range(3), range(3)] *= factor
+    stats = [(f"{team:03}", *row) for team, row in enumerate(means.tolist())] * 5
+    teams = profiles.team_style_clusters(spark.createDataFrame(stats, ["team_id", *profiles.STYLE_MEASURES]))
+    points, styles = means / means.std(axis=0), np.array([row[-1] for row in rows(teams)])
+    assert scatter(points, styles) <= 1.01 * scatter(points, np.minimum(range(300), 3))
+
+
+def test_an_infinite_score_stops_neither_forecasts_nor_ratings(models):
+    scores = [(math.inf, 0), (3, 9), (20, 0), (math.inf, math.inf), (7, 5)]
+    results = models(
+        match_details=[match(f"m{day}", scores=score) for day, score in enumerate(scores, 1)],
+        match_registry=[{"match_id": f"m{day}", "date": f"2025-10-0{day}"} for day in range(1, 6)],
+    ).compute_once("completed_sides")
+    [(probability,)] = rows(predictions.predict_home_wins(results, date(2025, 10, 5)), "probability")
+    assert 0 < probability < 1
+    assert rows(adjusted_ratings(results), "margin_sum", "rating")[1] == (16, pytest.approx(100 + 16 / 15))
+
+
 def test_home_win_forecasts_beat_the_base_rate(spark, sample_folder):
     examples = select(
         """SELECT match_day < '2026-03-01' AS seen, result = 'W' AS won

@@ -1,7 +1,7 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from ruckmart import runtime
 from ruckmart.analytics import queries as analytics
+from ruckmart.analytics.squads import squad_changes
+from ruckmart.learning.ratings import adjusted_ratings
+from ruckmart.operators.components import component_roots
+from ruckmart.operators.cooccurrence import large_group_candidates, meetings_in_blocks
 from ruckmart.operators.joins import keep_matching, lookup
+from ruckmart.operators.neighbours import in_parties
 from ruckmart.operators.ranking import count_ahead
 from ruckmart.operators.sequences import runs, with_previous
-from ruckmart.plans.models import MARTS, Models
+from ruckmart.operators.similarity import signature_matches
+from ruckmart.plans.models import MARTS, LazyModels, Models
 from ruckmart.sources.files import Folder
 from ruckmart.statements import statement
 from tests.comparing import assert_same, run_sql
@@ -37,7 +43,7 @@ def nothing_is_small(set_conf):
 
 @pytest.mark.parametrize("name", [*MARTS, "fact_player_match", "club_results"])
 def test_models_need_no_broadcast_no_python_and_no_single_task(spark, sample_folder, plan_of, nothing_is_small, name):
-    plan = plan_of(Models.from_folder(spark, sample_folder)[name])
+    plan = plan_of(LazyModels.from_folder(spark, sample_folder)[name])
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
@@ -94,6 +100,55 @@ def test_a_single_huge_group_stays_spread_over_the_tasks(spark, nothing_is_small
     assert len(tasks) == 40_000 and max(Counter(tasks.to_pylist()).values()) < 10_000
 
 
+def largest_task(frame):
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_one_team_with_a_kickoff_time_for_each_match_stays_spread(spark, nothing_is_small, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    played = spark.range(20_000).selectExpr("md5(string(id)) AS match_id", "timestamp_seconds(3600 * id) AS date")
+    changes = squad_changes(played.selectExpr("match_id", "'hot' AS team_id", "array('p') AS players"), played)
+    tasks = changes.withColumn("task", F.spark_partition_id()).toArrow()
+    assert tasks["retained"].null_count == 1 and max(Counter(tasks["task"].to_pylist()).values()) < 8000
+
+
+def test_a_crowd_of_probes_visits_a_cell_in_parties(spark):
+    probes = spark.range(9000).selectExpr("id AS site", "if(id < 8990, 'sparse', 'other') AS cell")
+    visitors, residents = in_parties(probes, probes.where("site IN (0, 8999)"), 500)
+    assert max(count for *_, count in visitors.groupBy("cell", "party").count().collect()) < 600
+    assert visitors.join(residents, ["cell", "party"]).count() == 9000
+
+
+def test_names_with_a_long_common_stem_do_not_all_meet(spark):
+    names = spark.range(1000).selectExpr("id", "repeat('Royal Rugby Club of ', 5) || left(md5(string(id)), 12) AS text")
+    matches = signature_matches(names.withColumn("text", F.expr("text || 'x'")), names).toArrow()
+    assert set(zip(*matches.select(["probe_id", "target_id"]).to_pydict().values())) == {(n, n) for n in range(1000)}
+    assert max(Counter(matches["signature"].to_pylist()).values()) < 100
+
+
+def test_large_squads_are_paired_in_blocks_and_leave_only_true_candidates(spark):
+    group = "named_struct('size', 1000, 'group', id % 30) AS group"
+    member = "if(id < 90, id div 30, 10 + pmod(xxhash64(id), 8000)) AS member"
+    entries = runtime.materialize(spark.range(30_000).selectExpr(group, member).distinct())
+    squads_of = defaultdict(set)
+    for (_, squad), player in entries.collect():
+        squads_of[player].add(squad)
+    candidates = large_group_candidates(entries, 5, listed_groups=256).distinct().collect()
+    assert (0, 1) in candidates and all(len(squads_of[a] & squads_of[b]) >= 5 for a, b in candidates)
+    assert largest_task(meetings_in_blocks(entries.where("group.group = 0").withColumn("rest", F.lit(0)))) < 0.4
+
+
+def test_scratch_does_not_grow_with_the_passes_of_an_iteration(spark):
+    shared = Folder(spark, runtime.shared_folder(spark))
+    before = len(shared.names())
+    component_roots(spark.range(60).selectExpr("id + 1 AS high", "id AS low"))
+    chain = spark.range(12).selectExpr("stack(2, id, id + 1, id, 0L, id + 1, id, 0L, id)")
+    adjusted_ratings(chain.toDF("team_id", "opponent_id", "team_score", "opponent_score"), tolerance=1e-3)
+    assert len(shared.names()) == before + 2
+
+
 def session_without_checkpoints(master, settings):
     """A stand-in for a session that has no checkpoint folder yet."""
     chosen = [None]
