@@ -35,6 +35,7 @@ _BANDS, _HASHES_PER_BAND = 6, 4
 _MULTIPLIERS = scramble(np.arange(1, _BANDS * _HASHES_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 # Every set counts as this many shingles more, which also bounds the number of sets in a block.
 _SET_LOAD = 256
+_SETS_PER_BATCH = 256
 _NUMBERS = pa.list_(pa.int64())
 _MEMBERS = pa.struct({"nodes": _NUMBERS, "weights": _NUMBERS, "pivot": _NUMBERS, "differences": pa.list_(_NUMBERS)})
 _BLOCKS = pa.schema({"block": pa.int64(), "unit": pa.int64(), "is_clique": pa.bool_(), "members": _MEMBERS})
@@ -173,7 +174,7 @@ def _prefix_entries(batches: Batches, threshold: Fraction) -> Iterator[pa.Record
                 if len(positions := np.flatnonzero(holders[prefix] > 1)):
                     found = np.broadcast_arrays(shingles[prefix[positions]], unit, len(shingles), positions)
                     entries.append(np.column_stack(found))
-            if len(entries) > _SET_LOAD or row == len(batch) - 1:
+            if len(entries) > _SETS_PER_BATCH or row == len(batch) - 1:
                 yield pa.record_batch(list(np.concatenate(entries).T), ["shingle", "unit", "size", "position"])
                 del entries[1:]
 

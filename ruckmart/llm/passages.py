@@ -160,5 +160,5 @@ def remove_repeats(
     is_settled = F.col("digest").isNull()
     meeting = Window.partitionBy("digest", F.when(is_settled, F.col("doc"))).orderBy("doc", "version", "start")
     repeats = found.withColumn("place", F.rank().over(meeting)).where(is_settled | (F.col("place") > 1))
-    per_document = repeats.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "stop")).alias("repeats"))
+    per_document = repeats.groupBy("doc").agg(F.collect_set(F.struct("version", "start", "stop")).alias("repeats"))
     return lookup(keyed, per_document, ["doc"]).mapInArrow(lambda batches: map(_cut, slices(batches, "text")), _RESULT)

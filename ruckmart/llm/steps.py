@@ -47,7 +47,7 @@ def shared_features(features: DataFrame, owner: str) -> DataFrame:
     """
     counts = features.groupBy("feature").count().where(F.col("count") > 1)
     counted = lookup(features, counts, ["feature"], "inner")
-    return counted.groupBy(owner).agg(F.collect_list(F.struct("feature", "count")).alias("shared"))
+    return counted.groupBy(owner).agg(F.collect_set(F.struct("feature", "count")).alias("shared"))
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
