@@ -4,6 +4,7 @@ A regular expression proposes spans, a checksum or range test confirms them, and
 score. The patterns never backtrack far, so a text of any length and content costs time in proportion to it.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -60,7 +61,7 @@ def _is_social_security_number(match: Column) -> Column:
 class Recognizer:
     """One way to find one kind of personal data.
 
-    Texts without a match of `hint` are skipped. `supports` and `doubts` are words, separated by bars, that move the
+    Texts without a match of `hint` are skipped. `supports` and `doubts` are lower-case words that move the
     score. A `base` span is reported even where it lies within another.
     """
 
@@ -69,16 +70,16 @@ class Recognizer:
     hint: str
     score: int
     supports: str
-    doubts: str = "example|dummy"
+    doubts: str = "example dummy"
     confirms: Callable[[Column], Column] = lambda match: F.lit(True)
     base: bool = False
 
 
 _DIGIT = "[0-9]"
 _ALONE = "(?<![0-9A-Za-z])(?:{})(?![0-9A-Za-z])"
-_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|karte|carte|tarjeta"
-_PHONE_WORDS = "phone|tel|call|mobile|fax|telefon|téléphone|teléfono"
-_OTHER_NUMBERS = "order|invoice|isbn|serial|tracking|timestamp"
+_CARD_WORDS = "card credit debit visa mastercard amex karte carte tarjeta"
+_PHONE_WORDS = "phone tel call mobile fax telefon téléphone teléfono"
+_OTHER_NUMBERS = "order invoice isbn serial tracking timestamp"
 
 RECOGNIZERS = (
     Recognizer(
@@ -86,7 +87,7 @@ RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         hint="@",
         score=85,
-        supports="mail|email|contact|write|correo|courriel",
+        supports="mail email contact write correo courriel",
         base=True,
     ),
     Recognizer(
@@ -94,8 +95,8 @@ RECOGNIZERS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         hint=_DIGIT,
         score=80,
-        supports="ip|host|server|address|client",
-        doubts="version|release|section",
+        supports="ip host server address client",
+        doubts="version release section",
         confirms=_is_address,
         base=True,
     ),
@@ -125,7 +126,7 @@ RECOGNIZERS = (
         _ALONE.format("[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"),
         hint=_DIGIT,
         score=80,
-        supports="iban|bank|account|konto|compte|cuenta",
+        supports="iban bank account konto compte cuenta",
         confirms=passes_mod_97,
     ),
     Recognizer(
@@ -133,54 +134,66 @@ RECOGNIZERS = (
         _ALONE.format("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
         hint=_DIGIT,
         score=40,
-        supports="ssn|social security|taxpayer",
+        supports="ssn social taxpayer",
         doubts=_OTHER_NUMBERS,
         confirms=_is_social_security_number,
     ),
     # Access keys that announce themselves by a published prefix, and values assigned to a name for a secret.
-    Recognizer("secret", _ALONE.format("AKIA[A-Z0-9]{16}"), "AKIA", 80, "key|access"),
+    Recognizer("secret", _ALONE.format("AKIA[A-Z0-9]{16}"), "AKIA", 80, "key access"),
     Recognizer(
         "secret",
         r"""(?<=[=:] ?["']?)[A-Za-z0-9_+/-]{8,}+""",
         hint="[=:]",
         score=25,
-        supports="password|passwd|secret|token|api_key|apikey",
+        supports="password passwd secret token api apikey",
         confirms=lambda match: match.rlike(_DIGIT),
     ),
 )
 
 _SPANS = "array<struct<start: long, place: int, end: long, kind: string, score: int, base: boolean>>"
+_DESCRIPTIONS = "array<struct<kind string, pattern string, score int, supports string, doubts string, base boolean>>"
 
 
-def _proposals(text: Column, recognizer: Recognizer, place: int, min_score: int) -> Column:
-    """One recognizer's spans. Their positions follow from the lengths of the matches and of the gaps between them."""
+def _proposal(text: Column, recognizer: Recognizer) -> Column:
+    """All the `matches` of a recognizer's pattern, and whether each `is_confirmed`."""
+    return let(
+        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
+        lambda found: F.struct(found.alias("matches"), F.transform(found, recognizer.confirms).alias("is_confirmed")),
+    )
 
-    def span(match: Column, gaps: Column, earlier: Column, index: Column) -> Column:
+
+def _described(recognizers: Sequence[Recognizer]) -> Column:
+    """The recognizers as a constant array, so that one expression can place and score the matches of them all."""
+    described = [{name: value for name, value in vars(one).items() if not callable(value)} for one in recognizers]
+    return F.from_json(F.lit(json.dumps(described)), _DESCRIPTIONS)
+
+
+def _spans_of(text: Column, proposal: Column, recognizer: Column, place: Column) -> Column:
+    """One recognizer's spans, with a null score if unconfirmed; null if none is confirmed.
+
+    Their positions follow from the lengths of the matches and of the gaps between them.
+    """
+
+    def score(before: Column, after: Column) -> Column:
         reach = F.lit(_CONTEXT_CHARACTERS)
-        context = F.lower(F.concat_ws(" ", F.right(gaps[index], reach), F.left(gaps[index + 1], reach)))
-
-        def weight(words: str, points: int) -> Column:
-            return F.when(context.rlike(rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})"), points).otherwise(0)
-
-        score = recognizer.score + weight(recognizer.supports, _SUPPORT) - weight(recognizer.doubts, _DOUBT)
-        return F.struct(
-            (earlier[index + 1] - F.length(match)).alias("start"),
-            F.lit(place).alias("place"),
-            earlier[index + 1].alias("end"),
-            F.lit(recognizer.kind).alias("kind"),
-            F.when(recognizer.confirms(match), F.least(score, F.lit(100))).alias("score"),
-            F.lit(recognizer.base).alias("base"),
-        )
-
-    def locate(matches: Column, gaps: Column) -> Column:
-        lengths = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-        spans = let(prefix_sums(lengths), lambda sums: F.transform(matches, lambda one, at: span(one, gaps, sums, at)))
-        return F.filter(spans, lambda one: one["score"] >= min_score)
+        context = F.split(F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach))), r"\P{L}+")
+
+        def has(words: str) -> Column:
+            return F.arrays_overlap(context, F.split(recognizer[words], " ")).cast("int")
+
+        return F.least(recognizer["score"] + has("supports") * _SUPPORT - has("doubts") * _DOUBT, F.lit(100))
 
-    def locate_any(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)))
+    def locate(gaps: Column) -> Column:
+        def span(ends: Column, match: Column, index: Column) -> Column:
+            scored = F.when(proposal["is_confirmed"][index], score(gaps[index], gaps[index + 1]))
+            end = ends[index + 1]
+            return F.struct(end - F.length(match), place, end, recognizer["kind"], scored, recognizer["base"])
+
+        lengths = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
+        return let(prefix_sums(lengths), lambda ends: F.transform(matches, lambda match, at: span(ends, match, at)))
 
-    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate_any)
+    matches = proposal["matches"]
+    return F.when(F.array_contains(proposal["is_confirmed"], True), let(F.split(text, recognizer["pattern"]), locate))
 
 
 def _reached(spans: Column) -> Column:
@@ -199,11 +212,10 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
     hints = list(dict.fromkeys(recognizer.hint for recognizer in recognizers))
 
     def propose(is_hinted: Column) -> Column:
-        proposals = [
-            F.when(is_hinted[hints.index(recognizer.hint)], _proposals(text, recognizer, place, min_score))
-            for place, recognizer in enumerate(recognizers)
-        ]
-        return F.sort_array(F.flatten(F.array_compact(F.array(*proposals))).cast(_SPANS))
+        proposals = F.array(*(F.when(is_hinted[hints.index(one.hint)], _proposal(text, one)) for one in recognizers))
+        spans = F.transform(proposals, lambda one, place: _spans_of(text, one, _described(recognizers)[place], place))
+        spans = F.flatten(F.array_compact(spans)).cast(_SPANS)
+        return F.sort_array(F.filter(spans, lambda span: span["score"] >= min_score))
 
     def drop_nested(spans: Column) -> Column:
         return let(_reached(spans), lambda ends: F.filter(spans, lambda one, at: one["base"] | (one["end"] > ends[at])))
