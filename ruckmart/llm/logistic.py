@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ruckmart.llm.arrays import offsets_of
+from ruckmart.llm.arrays import offsets_of, runs
 
 _FOLDS = 3
 _TOLERANCE = 1e-4
+_PIECE_VALUES = 1 << 19
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -24,9 +25,13 @@ class SparseRows:
     features: np.ndarray
     values: np.ndarray
 
-    def __getitem__(self, chosen: np.ndarray) -> "SparseRows":
-        kept = np.repeat(chosen, self.lengths)
-        return SparseRows(self.lengths[chosen], self.features[kept], self.values[kept])
+    def pieces(self) -> list[tuple[slice, "SparseRows"]]:
+        """Views of consecutive rows, small enough to be multiplied in little memory, and which rows each has."""
+        offsets, pieces = offsets_of(self.lengths), []
+        for start, count in zip(*runs(offsets[:-1] // _PIECE_VALUES)):
+            rows, held = slice(start, start + count), slice(offsets[start], offsets[start + count])
+            pieces.append((rows, SparseRows(self.lengths[rows], self.features[held], self.values[held])))
+        return pieces
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         sums, filled = np.zeros(len(self.lengths)), self.lengths > 0
@@ -76,15 +81,17 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
         loss, gradient = tried
 
 
-def fit_logistic(rows: SparseRows, targets: np.ndarray, width: int, penalty: float) -> LinearModel:
-    """Minimize the summed log loss, plus `penalty` times half the squared length of the weights."""
+def fit_logistic(rows: SparseRows, targets: np.ndarray, is_used: np.ndarray, width: int, penalty: float) -> LinearModel:
+    """Minimize the summed log loss of the used rows, plus `penalty` times half the squared length of the weights."""
+    pieces = rows.pieces()
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        margins = rows.times(weights) + point[-1]
-        errors = sigmoid(margins) - targets
-        loss = (np.logaddexp(0, margins) - targets * margins).sum() + penalty * weights @ weights / 2
-        return loss, np.append(rows.transposed_times(errors, width) + penalty * weights, errors.sum())
+        margins = np.concatenate([piece.times(weights) for _, piece in pieces]) + point[-1]
+        errors = (sigmoid(margins) - targets) * is_used
+        loss = (np.logaddexp(0, margins) - targets * margins) @ is_used + penalty * weights @ weights / 2
+        gradient = sum((piece.transposed_times(errors[held], width) for held, piece in pieces), penalty * weights)
+        return loss, np.append(gradient, errors.sum())
 
     point = _minimize(objective, width + 1)
     return LinearModel(point[:-1], float(point[-1]))
@@ -102,10 +109,12 @@ def fit_calibrated(rows: SparseRows, is_positive: np.ndarray, width: int, penalt
     folds = np.where(is_positive, np.cumsum(is_positive), np.cumsum(~is_positive)) % _FOLDS
     models, held_out = [], np.zeros(len(folds))
     for fold in range(_FOLDS):
-        models.append(fit_logistic(rows[folds != fold], is_positive[folds != fold], width, penalty))
-        held_out[folds == fold] = models[-1].margins(rows[folds == fold])
+        models.append(fit_logistic(rows, is_positive, folds != fold, width, penalty))
+        margins = np.concatenate([models[-1].margins(piece) for _, piece in rows.pieces()])
+        held_out[folds == fold] = margins[folds == fold]
     targets = np.where(is_positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    scale = fit_logistic(SparseRows(np.ones_like(folds), np.zeros_like(folds), held_out), targets, 1, 0)
+    one_feature = SparseRows(np.ones_like(folds), np.zeros_like(folds), held_out)
+    scale = fit_logistic(one_feature, targets, np.ones(len(folds), bool), width=1, penalty=0)
     weights = scale.weights[0] * np.mean([model.weights for model in models], axis=0)
     intercept = scale.weights[0] * np.mean([model.intercept for model in models]) + scale.intercept
     return LinearModel(weights.astype(np.float32), float(intercept))

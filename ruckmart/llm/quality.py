@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from ruckmart.llm.arrays import changes, owners_of, runs, scramble
 from ruckmart.llm.batches import Batches, as_lists, list_lengths, slice_bounds, slices
 from ruckmart.llm.logistic import LinearModel, SparseRows, fit_calibrated
-from ruckmart.llm.steps import durable
 from ruckmart.llm.words import Words
-from ruckmart.runtime import release
 
 # The characters that count as symbols.
 SYMBOLS = b"#*$%&|<>"
@@ -96,17 +94,15 @@ def train_quality_model(
         for batch in slices(batches, "text"):
             rows = hasher.rows(Words(batch["text"]))
             lists = {"features": as_lists(rows.features, rows.lengths), "values": as_lists(rows.values, rows.lengths)}
-            yield pa.record_batch({"draw": batch["draw"], "is_good": batch["is_good"], **lists})
+            yield pa.record_batch({"is_good": batch["is_good"], **lists})
 
     agreed = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
     agreed = agreed.where(F.col("low") == F.col("high")).select("doc_id", (F.col("low") > 0).alias("is_good"))
     present = agreed.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
-    labelled = durable(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct())
-    examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "is_good", "text")
-    examples = examples.mapInArrow(featurize, "draw long, is_good boolean, features array<int>, values array<float>")
-    sample = examples.limit(max_examples).toArrow().sort_by("draw")
-    release(labelled)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
+    examples = labelled.orderBy(F.xxhash64("doc_id", "text")).limit(max_examples)
+    sample = examples.mapInArrow(featurize, "is_good boolean, features array<int>, values array<float>").toArrow()
 
     features, values = (sample[name].combine_chunks() for name in ("features", "values"))
     rows = SparseRows(list_lengths(features), features.flatten().to_numpy(), values.flatten().to_numpy())
