@@ -106,9 +106,9 @@ def record_evidence(
         for rows, shown in ((stats, ["is_home"]), (scores, SCORES), (points, POINTS))
     )
     of_stats = lookup(violations.where(rule == "one_home").join(stats, "match_id"), points, side)
+    of_points = lookup(violations.where(rule != "one_home").join(points, "match_id"), stats, side)
     offends = F.when(rule == "follows_scores", _breaks_scores(rules)).when(rule == "bonus_valid", _breaks_bonus(rules))
-    of_points = violations.where(rule != "one_home").join(points, "match_id").where(offends.otherwise(True))
-    shown = materialize(lookup(of_stats.unionByName(lookup(of_points, stats, side)), scores, side))
+    shown = materialize(lookup(of_stats.unionByName(of_points), scores, side).where(offends.otherwise(True)))
     counted = lookup(shown, shown.groupBy("rule", "match_id").agg(F.count("*").alias("sides")), ["rule", "match_id"])
     evidence = counted.select(*violations.columns, "sides", "team_id", "is_home", *SCORES, *POINTS)
     return warehouse.replace("match_rule_evidence", evidence)

@@ -1,10 +1,11 @@
 """Each check passes on sound rows and finds the fault planted for it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ruckmart.config import Settings
 from ruckmart.quality import checks, player_feed
-from ruckmart.quality.match_rules import audit_points
+from ruckmart.quality.match_rules import audit_points, record_evidence
 from ruckmart.quality.report import record_checks
 from ruckmart.quality.suites import checks_by_layer
 from ruckmart.schemas import TEAM_MEASURES
@@ -124,3 +125,18 @@ def test_profile_counts_nan_as_missing_and_both_zeros_as_one(spark):
         ("x", 1, 2, 1, 2, None),
     ]
     assert rows(player_feed.profile_columns(table.limit(0))) == [(name, 0, 0, 0, 0, None) for name in "nsx"]
+
+
+def test_evidence_shows_all_sides_for_match_rules_and_only_offenders_for_row_rules(models, warehouse):
+    built = models(match_details=[match("m1"), match("m2", "?", "?", (3, 0))]).for_checking()
+    stats, scores, points = built.team_match_stats, built.team_match_scores, built.team_match_points
+    edited = points.withColumn("match_points", F.lit(4).cast("long"))
+    assert rows(record_evidence(stats, scores, edited, warehouse)) == [
+        ("bonus_valid", "m1", 1, 1, "b", "N", 10, 20, 4, 0, 0, 0),
+        ("follows_scores", "m1", 1, 1, "b", "N", 10, 20, 4, 0, 0, 0),
+        *[("one_home", "m2", 0, 2, None, "N", *[None] * 6)] * 2,
+        ("pair_sum", "m1", 8, 2, "a", "Y", 20, 10, 4, 0, 0, 4),
+        ("pair_sum", "m1", 8, 2, "b", "N", 10, 20, 4, 0, 0, 0),
+    ]
+    record_evidence(stats.where("match_id = 'm1'"), scores, points, warehouse)
+    assert warehouse["match_rule_evidence"].isEmpty()
