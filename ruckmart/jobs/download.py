@@ -1,17 +1,26 @@
-"""Downloading just the files that one season needs, straight from the source."""
+"""Downloading just the files that one season needs, straight from the source.
 
-from pyspark.sql import DataFrame
+Each step tells the next which ids to ask for: the registry gives the matches, those give the teams, and the teams'
+squads give the players. No missing or damaged file stops a download.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ruckmart.config import SeasonScope
+from ruckmart.functions.squads import squad_to_json
+from ruckmart.operators.joins import lookup
 from ruckmart.operators.ranking import first_per_group
 from ruckmart.operators.rows import filter_not_null, literal_table, union_by_name
 from ruckmart.plans import scope as scoping
-from ruckmart.runtime import materialize
+from ruckmart.runtime import materialize, release
 from ruckmart.schemas import MATCH_FILE, MATCH_REGISTRY, PLAYER_FILE, TEAM_FILE
 from ruckmart.sources.fetch import fetch_files
 from ruckmart.sources.landing import decode_files, file_rows, file_statuses
+from ruckmart.sources.warehouse import Warehouse
 
 # The source keeps its registry among the match files, under this name.
 REGISTRY_ID = "match_registry"
@@ -24,37 +33,92 @@ _TEAM_DOWNLOAD = StructType(
 )
 
 
-def download_season(base_url: str, teams: DataFrame, scope: SeasonScope) -> dict[str, DataFrame]:
-    """The registry and the season's matches, team stats and player stats as landed tables, and `file_status`.
+class _Download(NamedTuple):
+    """The season's matches, the rows of the three kinds of files with their `path`, and every request's status."""
 
-    Each step tells the next which ids to ask for: the registry gives the matches, those give the teams, and the
-    teams' squads give the players.
-    """
-    statuses = []
+    matches: DataFrame
+    details: DataFrame
+    team_rows: DataFrame
+    player_rows: DataFrame
+    statuses: DataFrame
 
-    def land(ids: DataFrame, kind: str, schema: StructType) -> DataFrame:
-        records = materialize(decode_files(fetch_files(ids, kind, base_url), schema))
-        statuses.append(file_statuses(records))
-        rows = filter_not_null(file_rows(records), "match_id", f"{kind}_id")
-        return rows.withColumnRenamed("fetched_at", "landed_at").drop("path")
 
-    registry = land(literal_table(teams.sparkSession, [{"id": REGISTRY_ID}]), "match", MATCH_REGISTRY)
-    if registry.isEmpty():
-        raise FileNotFoundError(f"no readable match registry at {base_url}")
-    registry = first_per_group(registry, ["match_id"], ["file_row"])
+def _requested_id() -> Column:
+    return F.url_decode(F.regexp_extract("path", r"/(.*)\.parquet\z", 1))
+
+
+def _request(ids: DataFrame, kind: str, schema: StructType, base_url: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files with the given ids, and the status of each."""
+    responses = fetch_files(ids, kind, base_url)
+    records = materialize(decode_files(responses, schema))
+    release(responses)
+    return file_rows(records).withColumnRenamed("fetched_at", "landed_at"), file_statuses(records)
 
-    details = land(scoping.dates_in_window(registry, scope).select("match_id"), "match", MATCH_FILE)
+
+def _request_season(base_url: str, registry: DataFrame, teams: DataFrame, scope: SeasonScope) -> _Download:
+    in_window = scoping.dates_in_window(registry, scope).select("match_id")
+    details, of_matches = _request(in_window, "match", MATCH_FILE, base_url)
+    details = details.withColumn("match_id", _requested_id())
     matches = materialize(scoping.season_matches(registry, details, teams, scope))
-    team_stats = (
-        land(scoping.distinct_participants(matches), "team", _TEAM_DOWNLOAD)
-        .withColumns({ours: F.coalesce(ours, theirs) for ours, theirs in SOURCE_SPELLINGS.items()})
-        .drop("file_row", *SOURCE_SPELLINGS.values())
-    )
-    player_stats = land(scoping.distinct_roster(team_stats, matches).select("player_id"), "player", PLAYER_FILE)
+
+    team_rows, of_teams = _request(scoping.distinct_participants(matches), "team", _TEAM_DOWNLOAD, base_url)
+    team_rows = team_rows.withColumns({ours: F.coalesce(ours, theirs) for ours, theirs in SOURCE_SPELLINGS.items()})
+    player_rows, of_players = _request(team_rows.select(F.explode("players")), "player", PLAYER_FILE, base_url)
+    statuses = union_by_name([of_matches, of_teams, of_players])
+    return _Download(matches, details, team_rows.drop(*SOURCE_SPELLINGS.values()), player_rows, statuses)
+
+
+def _request_registry(spark: SparkSession, base_url: str) -> tuple[DataFrame, DataFrame]:
+    rows, status = _request(literal_table(spark, [{"id": REGISTRY_ID}]), "match", MATCH_REGISTRY, base_url)
+    if (rows := filter_not_null(rows, "match_id")).isEmpty():
+        raise FileNotFoundError(f"no readable match registry at {base_url}")
+    return first_per_group(rows, ["match_id"], ["file_row"]).select(*MATCH_REGISTRY.names), status
+
+
+def download_season(base_url: str, teams: DataFrame, scope: SeasonScope) -> dict[str, DataFrame]:
+    """The source's registry and the season's files as landed tables, for any job to read, and their `file_status`."""
+
+    def landed(rows: DataFrame, owner: str) -> DataFrame:
+        return filter_not_null(rows, "match_id", owner).drop("path", "file_row")
+
+    registry, of_registry = _request_registry(teams.sparkSession, base_url)
+    download = _request_season(base_url, registry, teams, scope)
     return {
-        "match_registry": registry.select(*MATCH_REGISTRY.names),
-        "match_details": details,
-        "team_stats": team_stats,
-        "player_stats": player_stats.drop("file_row"),
-        "file_status": union_by_name(statuses),
+        "match_registry": registry,
+        "match_details": download.details.drop("path"),
+        "team_stats": landed(download.team_rows, "team_id"),
+        "player_stats": landed(download.player_rows, "player_id"),
+        "file_status": of_registry.unionByName(download.statuses),
+    }
+
+
+def store_season(
+    base_url: str, registry: DataFrame, teams: DataFrame, scope: SeasonScope, warehouse: Warehouse
+) -> DataFrame:
+    """Download a season of a given registry into the three raw tables, and replace and return `download_status`.
+
+    That has one row per request: its `status`, the `file_rows`, and the `kept_rows` of season matches with their
+    `kept_tries`. A raw table for which nothing is kept stays as it was.
+    """
+    download = _request_season(base_url, registry, teams, scope)
+    team_rows = scoping.restrict_to_matches(download.team_rows, download.matches)
+    player_rows = scoping.restrict_to_matches(download.player_rows, download.matches)
+    raw = {
+        "match_details": download.matches,
+        "team_stats": team_rows.select(*TEAM_FILE.names).withColumn("players", squad_to_json(F.col("players"))),
+        "player_stats": player_rows.select(*PLAYER_FILE.names),
     }
+    warehouse.replace_all(raw, keep_if_empty=True, scope=str(scope))
+
+    source_id = _requested_id().alias("source_id")
+    kept = union_by_name(
+        [
+            download.matches.select(F.lit("match").alias("kind"), F.col("match_id").alias("source_id")),
+            team_rows.select(F.lit("team").alias("kind"), source_id, "tries"),
+            player_rows.select(F.lit("player").alias("kind"), source_id, "tries"),
+        ]
+    )
+    kept = kept.groupBy("kind", "source_id").agg(F.count("*").alias("kept_rows"), F.sum("tries").alias("kept_tries"))
+    requests = download.statuses.select("kind", source_id, "status", F.col("row_count").alias("file_rows"))
+    accounted = lookup(requests, kept, ["kind", "source_id"]).fillna(0, ["kept_rows", "kept_tries"])
+    return warehouse.replace("download_status", accounted)

@@ -60,5 +60,5 @@ def _get(base_url: str, path: str, timeout_seconds: float) -> tuple[int | None,
         return error.code, None
     except urllib.error.URLError as error:
         return http.HTTPStatus.NOT_FOUND if isinstance(error.reason, FileNotFoundError) else None, None
-    except (OSError, http.client.HTTPException):
+    except (OSError, ValueError, http.client.HTTPException):
         return None, None

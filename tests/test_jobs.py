@@ -13,7 +13,18 @@ from ruckmart.schemas import MATCH_ATTRIBUTES, MATCH_FILE, PLAYER_FILE
 from ruckmart.sources.tables import Overridden
 from ruckmart.statements import statement
 from tests.brute_force import landed_rows
-from tests.building import appearance, arrow_table, deliver, frames, hour, landed_file, league, match, side
+from tests.building import (
+    appearance,
+    arrow_table,
+    deliver,
+    frames,
+    hour,
+    landed_file,
+    league,
+    match,
+    parquet_bytes,
+    side,
+)
 from tests.comparing import assert_same, by_key, rows, run_sql
 
 SMALL_SEASON = league(
@@ -62,6 +73,40 @@ def test_a_download_asks_only_for_the_files_that_the_season_needs(spark, warehou
     assert rows(extract.extract_season(Overridden(tables, landed), warehouse, SeasonScope())) == SMALL_SEASON_SUMMARY
 
 
+def test_a_stored_download_accounts_for_missing_cut_off_and_empty_files(spark, warehouse, tmp_path):
+    # The damaged files are made up for the test.
+    career = parquet_bytes(arrow_table("player_stats", [appearance("p1", tries=2)] * 2 + [appearance("p1", "old")]))
+    squads = [side("m1", "A", tries=4, players=["p1", None]), side("old", "A", players=["cut", "blank", "gone", "a+b"])]
+    files = {
+        "match/m1": parquet_bytes(arrow_table("match_details", [match("misfiled"), match("m1", "C", "D")])),
+        "team/id_A": parquet_bytes(arrow_table("team_stats", squads)),
+        "team/id_B": parquet_bytes(arrow_table("team_stats", [])),
+        **{"player/p1": career, "player/a+b": career, "player/cut": career[:-9], "player/blank": b""},
+        "player/unwanted": career,
+    }
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{path}.parquet").write_bytes(content)
+    tables = frames(spark, SMALL_SEASON)
+
+    def store(source):
+        return download.store_season(source, tables["match_registry"], tables["ref_team"], SeasonScope(), warehouse)
+
+    assert rows(store(tmp_path.as_uri())) == [
+        ("match", "cup", "missing", None, 0, 0),
+        ("match", "m1", "ok", 2, 1, 0),
+        ("player", "a+b", "ok", 3, 2, 4),
+        ("player", "blank", "unreadable", None, 0, 0),
+        ("player", "cut", "unreadable", None, 0, 0),
+        ("player", "gone", "missing", None, 0, 0),
+        ("player", "p1", "ok", 3, 2, 4),
+        ("team", "id_A", "ok", 2, 1, 4),
+        ("team", "id_B", "empty", 0, 0, 0),
+    ]
+    assert rows(store((tmp_path / "nowhere").as_uri()), "status") == [("missing",)] * 2
+    assert rows(warehouse["team_stats"], "match_id", "players") == [("m1", '["p1",null]')]
+
+
 def test_reloading_a_season_leaves_the_others(spark, warehouse):
     registry = [{"match_id": "old", "date": "2025-07-31"}, {"match_id": "new", "date": "2025-08-01"}]
 
