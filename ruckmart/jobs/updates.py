@@ -10,11 +10,11 @@ from ruckmart.config import Correction, ScoringRules
 from ruckmart.functions.dates import instant
 from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.jobs.ingest import decode_kind, first_row_per_file
-from ruckmart.operators.joins import keep_matching
+from ruckmart.operators.joins import drop_matching, keep_matching
 from ruckmart.operators.ranking import first_per_group
-from ruckmart.operators.rows import correct_values, filter_not_null
+from ruckmart.operators.rows import correct_values, filter_not_null, union_by_name
 from ruckmart.plans import results, staging
-from ruckmart.plans.incremental import revise
+from ruckmart.plans.incremental import revise, touched_dates
 from ruckmart.runtime import materialize
 from ruckmart.schemas import MATCH_ATTRIBUTES, PLAYER_STATS
 from ruckmart.sources.landing import file_rows
@@ -29,7 +29,7 @@ _MATCH_COLUMNS = ("match_id", *MATCH_ATTRIBUTES, "landed_at")
 
 def repair_table(warehouse: Warehouse, name: str, column: str, corrections: Sequence[Correction]) -> DataFrame:
     """Rewrite a stored table from itself with one column corrected, and return it."""
-    return warehouse.replace(name, correct_values(warehouse[name], column, corrections))
+    return warehouse.rewrite(name, correct_values(warehouse[name], column, corrections))
 
 
 def store_current_matches(details: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,6 +73,7 @@ def replace_player_histories(incoming: DataFrame, warehouse: Warehouse) -> DataF
     """Replace the whole stored careers of the incoming players in `player_stats`, and sum up each player's change.
 
     A player's file is a whole career, so a match that it no longer lists is removed. Other players are `untouched`.
+    The player table of a season extract is refused, because it doesn't hold whole careers.
     """
     before = warehouse["player_stats"]
     incoming = warehouse.upsert("player_stats", incoming, ["player_id"])
@@ -120,15 +121,18 @@ def _per_match(fact: DataFrame, state: str) -> DataFrame:
 def refresh_fact(tables: Tables, warehouse: Warehouse, since: date, rules: ScoringRules = ScoringRules()) -> DataFrame:
     """Bring the stored team fact up to date with what has landed from `since` on, and list the matches that changed.
 
-    Only fixtures within reach of those deliveries are rebuilt, and only those that differ are written. A `change`
-    is an `insert`, an `update`, or a `delete`, as when a late twin displaces a match.
+    Only fixtures within reach of those deliveries are rebuilt, only their months of the fact are read, and only what
+    differs is written. A `change` is an `insert`, an `update`, or a `delete`, as when a late twin displaces a match.
+    A fact that was built for one season is refused.
     """
+    warehouse.require_unscoped(FACT)
     details, team_stats = tables["match_details"], tables["team_stats"]
     is_late = F.col("landed_at") >= instant(since)
-    delivered = details.where(is_late).select("match_id").union(team_stats.where(is_late).select("match_id"))
-    revision = revise(details, team_stats, delivered, tables, rules)
+    delivered = materialize(union_by_name(feed.where(is_late).select("match_id") for feed in (details, team_stats)))
+    dates = touched_dates(tables["match_registry"], delivered)
+    revision = revise(details, team_stats, delivered, dates, tables, rules)
     rebuilt = materialize(results.fact_team_match(revision.scored_sides))
-    stale = keep_matching(warehouse[FACT], revision.match_ids, ["match_id"])
+    stale = keep_matching(warehouse.read_near(FACT, dates), revision.match_ids, ["match_id"])
     change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     changes = materialize(
         _per_match(stale, "old")
@@ -136,6 +140,7 @@ def refresh_fact(tables: Tables, warehouse: Warehouse, since: date, rules: Scori
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("match_id", change.alias("change"), "old_points", "new_points")
     )
-    vanished = changes.where(F.col("change") == "delete")
+    # This includes a match that is stored in another month because the registry has since moved it.
+    vanished = drop_matching(revision.match_ids, rebuilt, ["match_id"])
     warehouse.upsert(FACT, keep_matching(rebuilt, changes, ["match_id"]), ["match_id"], deleted=vanished)
     return changes

@@ -8,8 +8,10 @@ the match's date, which comes from the registry and doesn't change with a delive
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ruckmart.config import ScoringRules
+from ruckmart.functions.dates import date_key
 from ruckmart.operators.joins import keep_matching
 from ruckmart.plans import fixtures, results, staging
 from ruckmart.plans.fixtures import FIXTURE_KEY, with_fixture_key
@@ -19,12 +21,24 @@ from ruckmart.sources.tables import Tables
 
 
 class Revision(NamedTuple):
-    """Whatever is stored for `match_ids` is to be replaced by what follows from `scored_sides`."""
+    """Whatever is stored for `match_ids` is to be replaced by what follows from `scored_sides`.
+
+    `clubs` has the `team_id` of every club that plays, or played before the change, in one of these matches.
+    """
 
     match_ids: DataFrame
+    clubs: DataFrame
     scored_sides: DataFrame
 
 
+def touched_dates(registry: DataFrame, changed: DataFrame) -> DataFrame:
+    """`match_id`, `date` and `date_key` of the matches on the same days as those in `changed`, materialized."""
+    dates = staging.registry_dates(registry).withColumn("date_key", date_key(F.col("date")))
+    # The calendar bounds what is collected here.
+    days = keep_matching(dates, changed, ["match_id"]).select("date_key").dropna().distinct().collect()
+    return materialize(dates.where(F.col("date_key").isin([day for (day,) in days])))
+
+
 def _records_in_reach(same_day: DataFrame, versions: DataFrame) -> DataFrame:
     """The current records whose fate may depend on the changed matches' old or new `versions`."""
     copies = keep_matching(with_meeting_key(same_day), with_meeting_key(versions), MEETING_KEY, nulls_match=True)
@@ -33,21 +47,22 @@ def _records_in_reach(same_day: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def revise(
-    details: DataFrame, team_stats: DataFrame, changed: DataFrame, static: Tables, rules: ScoringRules
+    details: DataFrame, team_stats: DataFrame, changed: DataFrame, dates: DataFrame, static: Tables, rules: ScoringRules
 ) -> Revision:
-    """Rebuild everything that depends on the `match_id` values in `changed`.
+    """Rebuild everything that depends on the `match_id` values in `changed`, whose `touched_dates` are `dates`.
 
-    `details` and `team_stats` hold the new deliveries as well as the rows that were current before them. `static`
-    supplies the registry, both mappings and the home overrides.
+    `details` and `team_stats` hold the new deliveries as well as the rows that were current before them, at least for
+    those dates. They are only scanned, and cut down to the wanted matches before any shuffle. `static` supplies both
+    mappings and the home overrides.
     """
-    dates = staging.registry_dates(static["match_registry"])
-    versions = staging.dated_versions(keep_matching(details, changed, ["match_id"]), dates)
+    versions = staging.dated_versions(details, keep_matching(dates, changed, ["match_id"]))
     versions = materialize(fixtures.resolve_home(versions, static))
-    dates = keep_matching(dates, versions, ["date"])
-    same_day = materialize(fixtures.resolve_home(staging.dated_matches(details, dates), static))
+    same_day = materialize(fixtures.resolve_home(staging.few_dated_matches(details, dates), static))
     records = materialize(_records_in_reach(same_day, versions))
 
     kept = fixtures.dedupe_fixtures(staging.suppress_labelled_duplicates(records, known=same_day))
     stats = staging.current_team_stats(keep_matching(team_stats, records, ["match_id"]))
     sides = fixtures.attach_team_stats(fixtures.unpivot_sides(kept), stats)
-    return Revision(records.select("match_id"), results.score_sides(sides, rules))
+    playing = F.explode(F.array("home_slug", "away_slug")).alias("team_id")
+    clubs = records.select(playing).union(versions.select(playing))
+    return Revision(records.select("match_id"), clubs, results.score_sides(sides, rules))

@@ -51,7 +51,7 @@ def impute_competition(rescued: DataFrame, labelled: DataFrame, scope: SeasonSco
 def season_matches(registry: DataFrame, details: DataFrame, teams: DataFrame, scope: SeasonScope) -> DataFrame:
     """The competition's matches of the season, with the unlabelled ones that evidently belong to it."""
     is_own = F.col("competition_id") == scope.competition_id
-    candidates = staging.dated_matches(details, dates_in_window(registry, scope))
+    candidates = staging.few_dated_matches(details, dates_in_window(registry, scope))
     candidates = materialize(candidates.where(is_own | F.col("competition_id").isNull()))
     labelled = candidates.where(is_own)
     rescued = _decide_unlabelled(candidates, teams, scope).where(F.col("decision") == "rescued")
@@ -65,7 +65,7 @@ def scope_decisions(registry: DataFrame, details: DataFrame, teams: DataFrame, s
     It takes the `labelled` and the `rescued` ones. It leaves a match for the first that applies of `bad_date`,
     `outside_window`, `no_details`, `other_competition`, `not_members` and `twin_of_labelled`.
     """
-    candidates = staging.dated_matches(details, dates_in_window(registry, scope))
+    candidates = staging.few_dated_matches(details, dates_in_window(registry, scope))
     candidates = materialize(candidates.select("match_id", "date", "competition_id", "home_team_id", "away_team_id"))
     by_label = F.when(F.col("competition_id") == scope.competition_id, "labelled").otherwise("other_competition")
     assessed = (

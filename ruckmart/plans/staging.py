@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ruckmart.config import UNIDENTIFIED_PLAYER, PlayerCleaning
 from ruckmart.functions.dates import day_from_key, parse_source_date
 from ruckmart.functions.keys import unordered_pair
-from ruckmart.operators.joins import drop_matching, keep_matching
+from ruckmart.operators.joins import drop_matching, keep_matching, lookup
 from ruckmart.operators.ranking import first_per_group
 from ruckmart.operators.rows import correct_values, exclude_rows, filter_not_null, nan_to_null
 from ruckmart.schemas import MATCH_ATTRIBUTES
@@ -43,9 +43,15 @@ def dated_matches(details: DataFrame, dates: DataFrame) -> DataFrame:
     return apply_registry_dates(current_details(details), dates).select(*STAGED_MATCH_COLUMNS)
 
 
+def few_dated_matches(details: DataFrame, dates: DataFrame) -> DataFrame:
+    """`dated_matches` for a small share of all matches. The join comes first, so only their rows are ranked."""
+    wanted = lookup(details.drop("date"), filter_not_null(dates, "date"), ["match_id"], "inner")
+    return current_details(wanted).select(*STAGED_MATCH_COLUMNS)
+
+
 def dated_versions(details: DataFrame, dates: DataFrame) -> DataFrame:
     """Every distinct row, current or not, of the matches that `dates` gives a date."""
-    return apply_registry_dates(nan_to_null(details).select("match_id", *MATCH_ATTRIBUTES).distinct(), dates)
+    return apply_registry_dates(nan_to_null(details), dates).select(*STAGED_MATCH_COLUMNS).distinct()
 
 
 def with_meeting_key(matches: DataFrame) -> DataFrame:

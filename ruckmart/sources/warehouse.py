@@ -178,6 +178,9 @@ class Warehouse(Mapping[str, DataFrame]):
         `partition` is for a table that doesn't exist yet.
         """
         if name not in self:
+            if partition:
+                # Each of a stream's tasks would otherwise leave a small file in every part.
+                rows = rows.withColumn("part", _part_of(partition)).hint("rebalance", "part").drop("part")
             return self.replace(name, rows, partition)
         self.require_unscoped(name)
         version = self._current(name)
@@ -239,8 +242,7 @@ class Warehouse(Mapping[str, DataFrame]):
         """Write rows, and give the version that would list them. The facts are always divided by date."""
         if not (partition := partition or FACT_PARTITIONS.get(name)):
             return _Version(rows.schema.jsonValue(), {_WHOLE_TABLE: self._write(name, rows)}, scope=scope)
-        # Without the rebalance, every task would leave a small file in every part.
-        folder = self._write(name, rows.withColumn("part", _part_of(partition)).hint("rebalance", "part"), "part")
+        folder = self._write(name, rows.withColumn("part", _part_of(partition)), "part")
         entries = (entry for entry in self._folder.names(f"{name}/data/{folder}") if entry.startswith("part="))
         parts = {entry.removeprefix("part="): f"{folder}/{entry}" for entry in entries}
         return _Version(rows.schema.jsonValue(), parts, partition=partition, scope=scope)

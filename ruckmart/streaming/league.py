@@ -1,10 +1,10 @@
-"""Every club's season points, kept current through corrections and displaced twins.
+"""The team fact and every club's season points, kept current through corrections and displaced twins.
 
-One delivery can take points away from another match, which no running sum can undo. So the counted results are kept
-in a ledger, beside the current details and scoring stats that they come from. A batch rebuilds the fixtures within
-its reach, and then the totals of the clubs that play in them.
+One delivery can change another match, or take its points away, which no running sum can undo. So the current details
+and stats are stored by month, and a batch rebuilds the fixtures within its reach from just the months that it touches.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,50 +13,77 @@ from pyspark.sql import functions as F
 from ruckmart.analytics.standings import season_points
 from ruckmart.config import ScoringRules
 from ruckmart.functions.scoring import SCORING_MEASURES
-from ruckmart.operators.joins import keep_matching, overlay
+from ruckmart.operators.joins import keep_matching, lookup, overlay
 from ruckmart.operators.rows import union_by_name
 from ruckmart.plans import results, staging
-from ruckmart.plans.incremental import revise
+from ruckmart.plans.incremental import Revision, revise, touched_dates
 from ruckmart.runtime import concurrently, materialize, transient_results
-from ruckmart.schemas import MATCH_ATTRIBUTES
+from ruckmart.schemas import BY_MONTH, MATCH_ATTRIBUTES, TEAM_MEASURES
 from ruckmart.sources.tables import Tables
 from ruckmart.sources.warehouse import Warehouse
 from ruckmart.streaming.sink import LiveTable
 
-POINTS = "league_points"
-_LEDGER, _DETAILS, _STATS = f"{POINTS}_ledger", f"{POINTS}_details", f"{POINTS}_stats"
+FACT, POINTS = "fact_team_match", "league_points"
+_LEDGER = f"{POINTS}_ledger"
 
 _CLUB_SEASON = ("season", "team_id")
 _DETAIL_COLUMNS = ("match_id", *MATCH_ATTRIBUTES, "landed_at", "file_row")
-_STAT_COLUMNS = (*staging.SIDE_KEY, *SCORING_MEASURES, "landed_at")
 
 
-@transient_results()
-def _apply(batch: DataFrame, static: Tables, warehouse: Warehouse, rules: ScoringRules) -> None:
-    batch = materialize(batch)
-    new_details = batch.where(F.col("team_id").isNull()).select(*_DETAIL_COLUMNS)
-    new_stats = batch.where(F.col("team_id").isNotNull()).select(*_STAT_COLUMNS)
-    details = warehouse.read_or_empty(_DETAILS, new_details).union(new_details)
-    stats = warehouse.read_or_empty(_STATS, new_stats).union(new_stats)
+def _following_fixtures(
+    name: str,
+    feeds: tuple[DataFrame, DataFrame],
+    measures: Sequence[str],
+    static: Tables,
+    warehouse: Warehouse,
+    rules: ScoringRules,
+    publish: Callable[[Revision, Warehouse], None],
+) -> LiveTable:
+    """A table into which `publish` writes each batch's revision. `feeds` are the details and the team stats."""
+    details_table, stats_table = f"{name}_details", f"{name}_stats"
+    stat_columns = (*staging.SIDE_KEY, *measures, "landed_at")
+
+    @transient_results()
+    def apply(batch: DataFrame) -> None:
+        batch = materialize(batch)
+        dates = touched_dates(static["match_registry"], batch)
+        # Rows that landed before the registry dated their match lie in the part without a month.
+        months = dates.select("date_key").union(dates.sparkSession.sql("SELECT bigint(NULL)"))
+        new_details = batch.where(F.col("team_id").isNull()).select(*_DETAIL_COLUMNS)
+        new_stats = batch.where(F.col("team_id").isNotNull()).select(*stat_columns)
+        details = warehouse.read_near(details_table, months, like=new_details).drop("date_key").union(new_details)
+        stats = warehouse.read_near(stats_table, months, like=new_stats).drop("date_key").union(new_stats)
+
+        # Each table is written before those that it was derived from. A batch that is replayed after a stop then still
+        # finds the old rows that tell it what to undo.
+        publish(revise(details, stats, batch, dates, static, rules), warehouse)
 
-    revision = revise(details, stats, batch, static, rules)
+        def store(table: str, current: DataFrame, key: Sequence[str]) -> None:
+            warehouse.upsert(table, lookup(current, dates.drop("date"), ["match_id"]), key, partition=BY_MONTH)
+
+        current_details = staging.current_details(keep_matching(details, new_details, ["match_id"]))
+        current_stats = staging.current_team_stats(keep_matching(stats, new_stats, staging.SIDE_KEY))
+        concurrently(
+            warehouse.spark,
+            partial(store, details_table, current_details, ["match_id"]),
+            partial(store, stats_table, current_stats, staging.SIDE_KEY),
+        )
+
+    deliveries = union_by_name([feeds[0].select(*_DETAIL_COLUMNS), feeds[1].select(*stat_columns)])
+    return LiveTable(warehouse, name, deliveries, apply)
+
+
+def _publish_points(revision: Revision, warehouse: Warehouse) -> None:
+    """Revise the ledger of counted results, which is stored by club, and the totals of the clubs concerned."""
     entries = results.completed_sides(revision.scored_sides)
     entries = materialize(entries.select("match_id", *_CLUB_SEASON, "result", "bonus_points", "total_points"))
-    ledger = warehouse.read_or_empty(_LEDGER, entries)
+    ledger = warehouse.read_near(_LEDGER, revision.clubs, like=entries)
     clubs = keep_matching(ledger, revision.match_ids, ["match_id"]).union(entries).select(*_CLUB_SEASON).distinct()
-    counted = keep_matching(overlay(ledger, entries, ["match_id"], revision.match_ids), clubs, _CLUB_SEASON)
-
-    # Each table is written before those that it was derived from. A batch that is replayed after a stop then still
-    # finds the old rows that tell it what to undo.
-    warehouse.upsert(POINTS, season_points(counted), _CLUB_SEASON, deleted=clubs)
-    warehouse.upsert(_LEDGER, entries, ["match_id"], deleted=revision.match_ids)
-    current_details = staging.current_details(keep_matching(details, new_details, ["match_id"]))
-    current_stats = staging.current_team_stats(keep_matching(stats, new_stats, staging.SIDE_KEY))
-    concurrently(
-        warehouse.spark,
-        partial(warehouse.upsert, _DETAILS, current_details, ["match_id"]),
-        partial(warehouse.upsert, _STATS, current_stats, staging.SIDE_KEY),
-    )
+    clubs = materialize(clubs)
+    counted = overlay(keep_matching(ledger, clubs, _CLUB_SEASON), entries, ["match_id"], revision.match_ids)
+    by_club = warehouse.by_key("team_id")
+    warehouse.upsert(POINTS, season_points(counted), _CLUB_SEASON, deleted=clubs, partition="season")
+    warehouse.upsert(_LEDGER, entries, ["match_id"], deleted=revision.match_ids, partition=by_club)
 
 
 def league_points(
@@ -67,5 +94,22 @@ def league_points(
     rules: ScoringRules = ScoringRules(),
 ) -> LiveTable:
     """The table `league_points`. `static` supplies the registry, both mappings and the home overrides."""
-    deliveries = union_by_name([details.select(*_DETAIL_COLUMNS), team_stats.select(*_STAT_COLUMNS)])
-    return LiveTable(warehouse, POINTS, deliveries, partial(_apply, static=static, warehouse=warehouse, rules=rules))
+    feeds = (details, team_stats)
+    return _following_fixtures(POINTS, feeds, SCORING_MEASURES, static, warehouse, rules, _publish_points)
+
+
+def _publish_fact(revision: Revision, warehouse: Warehouse) -> None:
+    warehouse.upsert(FACT, results.fact_team_match(revision.scored_sides), ["match_id"], deleted=revision.match_ids)
+
+
+def fact_team_match(
+    details: DataFrame,
+    team_stats: DataFrame,
+    static: Tables,
+    warehouse: Warehouse,
+    rules: ScoringRules = ScoringRules(),
+) -> LiveTable:
+    """The table `fact_team_match`. A batch is one upsert, so a reader sees both rows of a match or neither."""
+    warehouse.require_unscoped(FACT)
+    feeds = (details, team_stats)
+    return _following_fixtures(FACT, feeds, tuple(TEAM_MEASURES), static, warehouse, rules, _publish_fact)

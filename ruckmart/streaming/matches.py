@@ -44,15 +44,16 @@ def _joined_by_match(
     """A table that `derive` computes from a match's own entry and those of its teams, however they are revised.
 
     A join of two streams can't withdraw a row. So `entries` is one aggregate of both by `match_id` and `team_id`,
-    which is null for the match's own entry. It is stored, and the matches that a batch touches are derived anew.
+    which is null for the match's own entry. It is stored in buckets of matches, and the matches that a batch touches
+    are derived anew from their buckets alone.
     """
-    state = f"{name}_entries"
+    state, by_match = f"{name}_entries", warehouse.by_key("match_id")
 
     def apply(batch: DataFrame) -> None:
-        touched = warehouse.upsert(state, batch, SIDE_KEY)
-        known = keep_matching(warehouse[state], touched, ["match_id"])
+        touched = warehouse.upsert(state, batch, SIDE_KEY, partition=by_match)
+        known = keep_matching(warehouse.read_near(state, touched), touched, ["match_id"])
         rows = derive(known.where(F.col("team_id").isNull()).drop("team_id"), filter_not_null(known, "team_id"))
-        warehouse.upsert(name, rows, ["match_id"], deleted=touched.select("match_id").distinct())
+        warehouse.upsert(name, rows, ["match_id"], deleted=touched.select("match_id").distinct(), partition=by_match)
 
     return LiveTable(warehouse, name, entries.select(*SIDE_KEY, "chosen.*"), apply)
 

@@ -40,12 +40,13 @@ def dim_player(
     player_stats: DataFrame, static: Tables, warehouse: Warehouse, cleaning: PlayerCleaning = PlayerCleaning()
 ) -> LiveTable:
     """The table `dim_player`. Spark keeps the running votes, and the players whom a batch touches are elected anew."""
+    by_player = warehouse.by_key("player_id")
 
     def apply(changed_votes: DataFrame) -> None:
-        touched = warehouse.upsert("dim_player_votes", changed_votes, players.VOTE_KEY)
-        votes = keep_matching(warehouse["dim_player_votes"], touched, ["player_id"])
+        touched = warehouse.upsert("dim_player_votes", changed_votes, players.VOTE_KEY, partition=by_player)
+        votes = keep_matching(warehouse.read_near("dim_player_votes", touched), touched, ["player_id"])
         elected = players.dim_player(votes, static["ref_position"], static["ref_team"])
-        warehouse.upsert("dim_player", elected, ["player_id"])
+        warehouse.upsert("dim_player", elected, ["player_id"], partition=by_player)
 
     return LiveTable(warehouse, "dim_player", players.count_votes(stg_player_stats(player_stats, cleaning)), apply)
 

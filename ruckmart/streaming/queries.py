@@ -38,6 +38,13 @@ def stream_league_points(spark: SparkSession, folder: str, warehouse: Warehouse
     return league.league_points(details, team_stats, source, or_scratch(warehouse, spark)).catch_up()
 
 
+def stream_fact_team_match(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The whole team fact, as results, stats, twins and corrections come in."""
+    source = SourceFolder(spark, folder)
+    details, team_stats = source.stream("match_details"), source.stream("team_stats")
+    return league.fact_team_match(details, team_stats, source, or_scratch(warehouse, spark)).catch_up()
+
+
 def stream_player_totals(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Running career totals per player, from a feed that repeats rows."""
     player_stats = SourceFolder(spark, folder).stream("player_stats")

@@ -19,6 +19,7 @@ STOPS = {
     "stream_score_swaps": "score_swaps",
     "stream_overdue_stats": "overdue_stats",
     "stream_league_points": "league_points_ledger",
+    "stream_fact_team_match": "fact_team_match_stats",
     "stream_player_totals": "player_totals",
     "stream_dim_player": "dim_player",
     "stream_arrival_windows": "arrival_windows",
