@@ -1,4 +1,8 @@
-"""The command line. It exits with 1 when a command that enforces the data checks finds an error."""
+"""The command line.
+
+It exits with 1 when a command that enforces the data checks finds an error, and with 2 when it refuses to mix all
+seasons into a table that holds only one.
+"""
 
 import argparse
 import inspect
@@ -11,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ruckmart.catalog import QUERIES
 from ruckmart.config import SeasonScope, Settings
-from ruckmart.jobs import build, download, extract, reference, updates
+from ruckmart.jobs import build, download, extract, reference, updates, views
 from ruckmart.plans.models import MARTS, Models
 from ruckmart.quality.report import record_checks
 from ruckmart.runtime import build_session
 from ruckmart.sources.tables import Overridden, SourceFolder, Tables
-from ruckmart.sources.warehouse import Warehouse
+from ruckmart.sources.warehouse import ScopeError, Warehouse
 from ruckmart.streaming import league, matches, players
 
 SHOWN_ROWS = 30
@@ -75,6 +79,7 @@ def _load_reference(run: _Run) -> int:
 def _build(run: _Run) -> int:
     """Build and check the star schema over all competitions and seasons."""
     models = Models(run.tables, run.settings)
+    views.publish_views(run.warehouse, run.settings, run.source.path, run.options.reference_files)
     if run.options.gated:
         report = build.gated_build(models, run.warehouse)
         return _show(report.relations, report.failed)
@@ -88,6 +93,13 @@ def _check(run: _Run) -> int:
     return _show(report.summary().orderBy("layer", "kind"), report.failed())
 
 
+def _sql(run: _Run) -> int:
+    """Run a SQL query over the warehouse's tables and the views that a build has published."""
+    run.warehouse.publish_views()
+    views.ModelViews(run.warehouse).attach()
+    return _show(run.source.spark.sql(run.options.statement))
+
+
 def _refresh(run: _Run) -> int:
     """Apply late and corrected deliveries to the stored team fact."""
     changes = updates.refresh_fact(run.tables, run.warehouse, run.options.since, run.settings.scoring)
@@ -103,6 +115,9 @@ _LIVE_TABLES = {
     "league_points": lambda run, feed: league.league_points(
         feed("match_details"), feed("team_stats"), run.tables, run.warehouse, run.settings.scoring
     ),
+    "fact_team_match": lambda run, feed: league.fact_team_match(
+        feed("match_details"), feed("team_stats"), run.tables, run.warehouse, run.settings.scoring
+    ),
     "player_totals": lambda run, feed: players.player_totals(
         feed("player_stats"), run.warehouse, run.settings.cleaning
     ),
@@ -156,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh).add_argument(
         "--since", type=datetime.fromisoformat, required=True, help="the earliest landed_at not yet applied, in UTC"
     )
+    command("sql", _sql, configurable=False).add_argument("statement")
     stream = command("stream", _stream)
     stream.add_argument("table", choices=_LIVE_TABLES)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
@@ -177,7 +193,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     source = SourceFolder(spark, options.source)
     hand_kept = reference.reference_files(spark, options.reference_files) if options.reference_files else {}
     warehouse = Warehouse(spark, options.warehouse)
-    exit_code = options.action(_Run(options, source, Overridden(source, hand_kept), warehouse, settings))
+    try:
+        exit_code = options.action(_Run(options, source, Overridden(source, hand_kept), warehouse, settings))
+    except ScopeError as refusal:
+        logging.getLogger(__name__).error("%s", refusal)
+        return 2
     if options.database:
         for name in warehouse.keys() & {*MARTS, "fact_player_match"}:
             warehouse.register(name, options.database)

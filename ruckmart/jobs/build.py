@@ -14,9 +14,12 @@ from ruckmart.functions.keys import surrogate_key
 from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.jobs.extract import extract_season
 from ruckmart.jobs.reference import load_reference_tables
+from ruckmart.jobs.views import publish_views
 from ruckmart.operators.rows import filter_not_null, literal_table, union_by_name
+from ruckmart.plans.fixtures import attach_team_stats, measures_of
 from ruckmart.plans.models import DIMENSIONS, INTERMEDIATE, MARTS, STAGING, Models, SeasonModels
-from ruckmart.quality.checks import ERROR, PASS, WARN, verdicts
+from ruckmart.plans.results import fact_team_match
+from ruckmart.quality.checks import ERROR, PASS, WARN, checked_columns, verdicts
 from ruckmart.quality.report import CheckReport, model_violations, record_checks
 from ruckmart.quality.suites import checks_by_layer
 from ruckmart.runtime import concurrently
@@ -49,23 +52,33 @@ NEEDS = {
 _CHECKSUM_MODULUS = 1_000_003
 
 
-def build_star_schema(models: Models, warehouse: Warehouse) -> CheckReport:
-    """Replace the six marts, publish the models beneath them as views, and record every check on the result.
+def build_star_schema(models: Models, warehouse: Warehouse, scope: SeasonScope | None = None) -> CheckReport:
+    """Replace the six marts, publish the models beneath them as views of this session, and record every check.
 
-    Failed checks stop nothing here; `gated_build` is the strict variant.
+    Failed checks stop nothing here; `gated_build` is the strict variant. Pass the `scope` if the models cover only one.
     """
 
-    def store(name: str) -> None:
-        models.substitute(name, warehouse.replace(name, models[name]))
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return warehouse.replace(name, rows, scope=scope and str(scope))
 
-    def store_fact() -> None:
-        models.compute_once("scored_sides")
-        store("fact_team_match")
+    def store_dimension(name: str) -> None:
+        models.substitute(name, store(name, models[name]))
 
-    concurrently(warehouse.spark, store_fact, *(partial(store, name) for name in DIMENSIONS))
+    def store_fact() -> Models:
+        """Scores are settled on narrow rows, which the checks read too. Only the fact itself gets all measures."""
+        checks = [check for layer in checks_by_layer(models.settings).values() for check in layer]
+        narrow = models.for_checking(checked_columns(checks))
+        sides = narrow.scored_sides.drop(*measures_of(narrow.scored_sides))
+        fact = fact_team_match(attach_team_stats(sides, models.current_team_stats))
+        models.substitute("fact_team_match", store("fact_team_match", fact))
+        return narrow
+
+    checked, *_ = concurrently(warehouse.spark, store_fact, *(partial(store_dimension, name) for name in DIMENSIONS))
+    for name in MARTS:
+        checked.substitute(name, models[name])
     for name in (*STAGING, *INTERMEDIATE):
         models.publish_view(name)
-    return record_checks(models, warehouse)
+    return record_checks(checked, warehouse)
 
 
 def describe_marts(warehouse: Warehouse) -> DataFrame:
@@ -153,7 +166,8 @@ def run_season(
         partial(extract_season, tables, warehouse, scope),
         partial(load_reference_tables, tables, warehouse),
     )
-    return build_star_schema(SeasonModels(warehouse, settings), warehouse)
+    publish_views(warehouse, settings)
+    return build_star_schema(SeasonModels(warehouse, settings), warehouse, scope)
 
 
 def club_summary(warehouse: Warehouse) -> DataFrame:

@@ -38,7 +38,7 @@ def extract_season(tables: Tables, warehouse: Warehouse, scope: SeasonScope) ->
         "team_stats": drop_matching(scoping.distinct_participants(matches), team_stats, ["team_id"]),
         "player_stats": drop_matching(roster, player_stats, ["player_id"]),
     }
-    return _load_summary(warehouse.replace_all(raw, keep_if_empty=True), missing)
+    return _load_summary(warehouse.replace_all(raw, keep_if_empty=True, scope=str(scope)), missing)
 
 
 def _load_summary(stored: dict[str, DataFrame], missing: dict[str, DataFrame]) -> DataFrame:

@@ -8,9 +8,13 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ruckmart.config import PlayerCleaning, SeasonScope
-from ruckmart.jobs import build, extract, ingest, updates
+from ruckmart.functions.dates import instant
+from ruckmart.jobs import build, extract, ingest, updates, views
+from ruckmart.operators.rows import union_by_name
+from ruckmart.plans import completion
 from ruckmart.plans.models import Models
 from ruckmart.sources.tables import SourceFolder
 from ruckmart.sources.warehouse import Warehouse, or_scratch
@@ -34,6 +38,7 @@ def build_star_schema(spark: SparkSession, folder: str, warehouse: Warehouse | N
     """Build, store and check the team fact and its five dimensions, and describe the stored marts."""
     warehouse = or_scratch(warehouse, spark)
     build.build_star_schema(Models.from_folder(spark, folder), warehouse)
+    views.publish_views(warehouse, source=str(folder))
     return build.describe_marts(warehouse)
 
 
@@ -116,3 +121,31 @@ def refresh_fact_changes(
     if updates.FACT not in warehouse:
         warehouse.replace(updates.FACT, Models(updates.as_landed_before(tables, since)).fact_team_match)
     return updates.refresh_fact(tables, warehouse, since)
+
+
+def complete_team_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store each side's figures, filled from dropped twins and from player rows where it has none of its own."""
+    models = Models.from_folder(spark, folder)
+    figures = completion.complete_team_stats(models.fixture_records, models.current_team_stats, models.stg_player_stats)
+    return or_scratch(warehouse, spark).replace("complete_team_stats", figures)
+
+
+def publish_model_views(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, first_load_until: date = date(2026, 5, 19)
+) -> DataFrame:
+    """Publish lasting views over a first load of the raw tables, and describe them before and after a full reload.
+
+    The second description comes from a new session that knows nothing but the warehouse's folder.
+    """
+    source, warehouse = SourceFolder(spark, folder), or_scratch(warehouse, spark)
+    inputs = {name: source[name] for name in views.VIEW_INPUTS}
+    is_early = F.col("landed_at") < instant(first_load_until)
+    warehouse.replace_all(inputs | {name: inputs[name].where(is_early) for name in views.FEEDS})
+    views.publish_views(warehouse)
+    first = views.describe_views(views.ModelViews(warehouse))
+
+    warehouse.replace_all({name: inputs[name] for name in views.FEEDS})
+    later = Warehouse(spark.newSession(), warehouse.root)
+    later.replace("view_summary", views.describe_views(views.ModelViews(later)))
+    stages = {"first": first, "reloaded": warehouse["view_summary"]}
+    return union_by_name(rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())

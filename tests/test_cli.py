@@ -37,6 +37,7 @@ def test_a_season_follows_the_csv_files_and_settings_given(spark, run, warehouse
 
     assert run("season", "--reference-files", tmp_path / "csv", "--settings", tmp_path / "settings.toml") == 0
     assert rows(warehouse["fact_team_match"], "total_points") == [(0,), (0,), (3,), (3,)]
+    assert run("refresh", "--since", "2025-01-01") == 2
 
 
 def test_a_registered_fact_follows_a_refresh(spark, run, tmp_path):
@@ -68,3 +69,9 @@ def test_a_stream_from_a_wrong_folder_fails_at_once(warehouse, tmp_path):
 def test_a_command_stores_its_table(run, warehouse, command, table, count):
     assert run(*command) == 0
     assert warehouse[table].count() == count
+
+
+def test_a_build_can_be_queried_later(run, capsys):
+    assert run("build") == 0
+    assert run("sql", "SELECT 'scored ' || count(*) FROM team_match_scores JOIN dim_team USING (team_id)") == 0
+    assert "scored 2" in capsys.readouterr().out
