@@ -21,18 +21,18 @@ Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[flo
 
 # The most memberships, summed over the distinct patterns, that are planned on one machine and broadcast.
 MAX_MEMBERSHIPS = 200_000
-# The leading bits of a draw divide each circle into 65,536 sectors, which bounds every running sum.
-_SECTOR_SHIFT = 48
 _ARCS = "pattern array<string>, source string, source_size long, target double, place int, laps long, rest long"
 
 
-def _pattern_sizes(documents: DataFrame) -> dict[Pattern, int]:
-    totals = durable(documents.groupBy("pattern").agg(F.sum("size").alias("size")))
-    if (totals.agg(F.sum(F.size("pattern"))).first()[0] or 0) > MAX_MEMBERSHIPS:
+def _pattern_sizes(documents: DataFrame) -> tuple[dict[Pattern, int], int]:
+    """The size of each pattern, and the number of documents in the most frequent one."""
+    totals = durable(documents.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("documents")))
+    memberships, most_documents = totals.agg(F.sum(F.size("pattern")), F.max("documents")).fillna(0).first()
+    if memberships > MAX_MEMBERSHIPS:
         raise ValueError(f"the distinct sets of sources name over {MAX_MEMBERSHIPS} in all; mix coarser sources")
-    sizes = {tuple(pattern): size for pattern, size in totals.orderBy("pattern").collect()}
+    sizes = {tuple(pattern): size for pattern, size, _ in sorted(totals.collect(), key=repr)}
     release(totals)
-    return sizes
+    return sizes, most_documents
 
 
 def _arc_ends(sizes: dict[Pattern, int], weights: Weights, budget: float, max_repeats: int) -> list[tuple]:
@@ -53,8 +53,12 @@ def _arc_ends(sizes: dict[Pattern, int], weights: Weights, budget: float, max_re
     return ends
 
 
-def _locate(ends: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each pattern, its `arcs` in order, each with the `draw` at which it ends and the `part` taken of that."""
+def _locate(ends: DataFrame, documents: DataFrame, most_documents: int) -> DataFrame:
+    """For each pattern, its `arcs` in order, each with the `draw` at which it ends and the `part` taken of that.
+
+    The leading bits of a draw give its sector of the circle. An end is placed first among the sectors and then within
+    one, so no running sum is longer than about the square root of the `most_documents` that a pattern has.
+    """
 
     def holding_the_end(stretches: DataFrame) -> DataFrame:
         inside = stretches.withColumn("rest", F.col("rest") - F.col("before")).drop("before")
@@ -63,7 +67,7 @@ def _locate(ends: DataFrame, documents: DataFrame) -> DataFrame:
     def before(order: str, *group: str) -> Column:
         return F.sum("size").over(Window.partitionBy(*group).orderBy(order)) - F.col("size")
 
-    documents = documents.withColumn("sector", F.shiftright("draw", _SECTOR_SHIFT))
+    documents = documents.withColumn("sector", F.shiftright("draw", 63 - most_documents.bit_length() // 2))
     sectors = documents.groupBy("pattern", "sector").agg(F.sum("size").alias("size"))
     sectors = sectors.withColumn("before", before("sector", "pattern"))
     sectors = holding_the_end(sectors.join(F.broadcast(ends.select("pattern", "place", "rest")), "pattern"))
@@ -107,8 +111,9 @@ def plan_mix(
     )
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id", "size"))
     narrow = durable(rows.select("pattern", "size", "draw"))
-    ends = _arc_ends(_pattern_sizes(narrow), weights, budget, max_repeats)
-    arcs = durable(_locate(documents.sparkSession.createDataFrame(ends, _ARCS), narrow))
+    sizes, most_documents = _pattern_sizes(narrow)
+    ends = documents.sparkSession.createDataFrame(_arc_ends(sizes, weights, budget, max_repeats), _ARCS)
+    arcs = durable(_locate(ends, narrow, most_documents))
     release(narrow)
 
     def taken_up_to(arc: Column) -> Column:
