@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ruckmart.llm.arrays import look_up, owners_of, scramble
 from ruckmart.llm.batches import Batches, as_lists, columns, list_fields, slices, whole_groups
 from ruckmart.llm.shingle_sets import SetBlock, lowest_connected, prefix_length, shingle_sets, skip_scan
-from ruckmart.llm.steps import document_key, durable, shared_features, thinned
+from ruckmart.llm.steps import document_key, durable, shared_features, sift
 from ruckmart.operators.components import component_roots
 from ruckmart.operators.joins import lookup
 from ruckmart.runtime import release
@@ -156,7 +156,8 @@ def _build_blocks(keyed: DataFrame, tiles: DataFrame, rules: JoinRules) -> DataF
             if blocks:
                 yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
-    texts = lookup(thinned(keyed.drop("doc_id"), tiles, "doc"), tiles, ["doc", "version"], "inner")
+    likely, _ = sift(keyed.drop("doc_id"), tiles, "doc")
+    texts = lookup(likely, tiles, ["doc", "version"], "inner")
     members = F.collect_set(F.struct("node", "weight", "text")).alias("members")
     gathered = texts.groupBy("family", "tiles", "tile").agg(members)
     return gathered.mapInArrow(build, from_arrow_schema(_BLOCKS))

@@ -14,7 +14,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The most shards that `RangeShards` makes, and the keys that it draws for each to even out their sizes.
 MAX_SHARDS = 100_000
 _DRAWS_PER_SHARD = 16
-# The 64-bit words of the filter that `thinned` broadcasts.
+# The 64-bit words of the filter that `sift` broadcasts.
 _FILTER_WORDS = 1 << 18
 
 
@@ -50,16 +50,16 @@ def shared_features(features: DataFrame, owner: str) -> DataFrame:
     return counted.groupBy(owner).agg(F.collect_set(F.struct("feature", "count")).alias("shared"))
 
 
-def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All the rows whose `key` is among those `wanted`, and few others, without a shuffle. Use it ahead of a join.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, divide rows into those whose `key` may be among the `wanted`, and those whose key is not.
 
-    The wanted keys set bits in a filter of fixed size. Tens of millions fill it up, and then every row passes.
+    The wanted keys set bits in a filter of fixed size. Tens of millions fill it up, and then every row may be wanted.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(64 * _FILTER_WORDS))
     word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
     is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, "left_semi"), rows.join(F.broadcast(words), is_set, "left_anti")
 
 
 class RangeShards:
