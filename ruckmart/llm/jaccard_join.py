@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ruckmart.llm.arrays import look_up, owners_of, scramble
 from ruckmart.llm.batches import Batches, as_lists, columns, list_fields, slices, whole_groups
 from ruckmart.llm.shingle_sets import SetBlock, lowest_connected, prefix_length, shingle_sets, skip_scan
-from ruckmart.llm.steps import document_key, durable, shared_features, sift
+from ruckmart.llm.steps import document_key, durable, keyed_texts, shared_features, sift
 from ruckmart.operators.components import component_roots
 from ruckmart.operators.joins import lookup
 from ruckmart.runtime import release
@@ -262,7 +262,7 @@ def _link_nodes(keyed: DataFrame, sets: DataFrame, nodes: DataFrame, rules: Join
 
 def _groups(documents: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFrame]:
     """A summary of every row's set, and every distinct set with its `component` and `n_links`."""
-    keyed = documents.select(F.col("doc_id").cast("long"), "text", *document_key())
+    keyed = keyed_texts(documents)
     sets = durable(_summarize(keyed, rules))
     nodes = durable(_distinct_sets(sets))
     links = _link_nodes(keyed, sets, nodes, rules)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ruckmart.llm.arrays import offsets_of, ranges
 from ruckmart.llm.batches import Batches, slices
-from ruckmart.llm.steps import RangeShards, document_key
+from ruckmart.llm.steps import RangeShards, keyed_texts
 from ruckmart.llm.tokens import BatchTokenizer, worker_tokenizer
 
 _TOKENIZED = "shard int, doc_id long, doc long, version long, ids binary, sentence_ends binary"
@@ -149,7 +149,7 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(BatchTokenizer(definition).id_count, end_id))
     on_workers = documents.sparkSession.sparkContext.broadcast({"definition": definition})
-    keyed = documents.select(F.col("doc_id").cast("long"), "text", *document_key())
+    keyed = keyed_texts(documents)
     shards = RangeShards(keyed.select("doc", F.lit(1).alias("weight")), shard_documents)
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ruckmart.llm.arrays import covered, look_up, owners_of, runs, scramble
 from ruckmart.llm.batches import Batches, as_lists, columns, list_fields, list_lengths, slices
-from ruckmart.llm.steps import document_key, durable, shared_features
+from ruckmart.llm.steps import durable, keyed_texts, shared_features
 from ruckmart.llm.words import Words
 from ruckmart.operators.joins import lookup
 from ruckmart.runtime import release
@@ -150,7 +150,7 @@ def remove_repeats(
             stretches = minimisers.stretches(Words(batch["text"]))
             yield pa.record_batch({"doc": batch["doc"].take(stretches.text), "feature": stretches.minimiser})
 
-    keyed = documents.select(F.col("doc_id").cast("long"), "text", *document_key())
+    keyed = keyed_texts(documents)
     chosen = durable(keyed.select("doc", "text").mapInArrow(list_minimisers, "doc long, feature long"))
     shared = durable(shared_features(chosen, "doc"))
     release(chosen)

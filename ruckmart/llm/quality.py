@@ -100,7 +100,7 @@ def train_quality_model(
     agreed = agreed.where(F.col("low") == F.col("high")).select("doc_id", (F.col("low") > 0).alias("is_good"))
     present = agreed.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
+    labelled = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id").distinct()
     examples = labelled.orderBy(F.xxhash64("doc_id", "text")).limit(max_examples)
     sample = examples.mapInArrow(featurize, "is_good boolean, features array<int>, values array<float>").toArrow()
 
@@ -159,7 +159,7 @@ def assessment(text: Column, model: QualityModel, thresholds: Thresholds = Thres
     def assess(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_assess(texts.slice(*bounds), model, thresholds) for bounds in slice_bounds(texts)])
 
-    return F.arrow_udf(assess, _ASSESSMENT)(text)
+    return F.arrow_udf(assess, _ASSESSMENT)(text.cast("string"))
 
 
 def assess_documents(documents: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -40,6 +40,11 @@ def document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), version.alias("version")]
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """Just `doc_id`, `text` and the `document_key`, in the types that tasks expect even of a column of nulls."""
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *document_key())
+
+
 def shared_features(features: DataFrame, owner: str) -> DataFrame:
     """For each `owner`, `shared`: its values of `feature` that stand in several rows, and in how many.
 

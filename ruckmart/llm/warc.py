@@ -176,10 +176,10 @@ def write_archives(
     spark = pages.sparkSession
     if Folder(spark, folder).exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds archives")
-    payload = F.coalesce("html", F.lit("")).cast("binary")
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce("url", F.lit("")).alias("url"),
+        F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
         F.coalesce(F.col("page_id").cast("long"), F.lit(2**63 - 1)).alias("number"),
         F.sha2(payload, 256).alias("digest"),
         payload.alias("payload"),

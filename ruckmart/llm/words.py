@@ -103,4 +103,4 @@ def _count_words(texts: pa.Array) -> pa.Array:
 
 def word_count(text: Column) -> Column:
     """The number of words in a text; 0 for null. Several times faster than counting a regular expression's matches."""
-    return F.arrow_udf(_count_words, "long")(text)
+    return F.arrow_udf(_count_words, "long")(text.cast("string"))
