@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ruckmart.llm.expressions import indexes, let, prefix_sums
+from ruckmart.llm.steps import sift
 from ruckmart.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -75,26 +76,40 @@ def _positions(turns: DataFrame) -> DataFrame:
     return placed.select("conv_id", "turn", (F.col("through") - F.col("count")).alias("before"), "through", "total")
 
 
-def _blocks(turns: DataFrame, rules: WindowRules) -> DataFrame:
-    """For each block, its `system` turns and its other `turns` in order. Those that belong to it are `is_new`."""
+def _dealt_to_blocks(turns: DataFrame, rules: WindowRules) -> DataFrame:
+    """Each turn once for its own `block`, where it `is_new`, and once for each later one that repeats it."""
 
     def block_of(position: Column) -> Column:
         return F.floor(position / rules.block_turns)
 
     placed = lookup(turns, _positions(turns), ["conv_id", "turn"], nulls_match=True)
-    own, is_system = block_of(F.col("before")), F.col("role") == "system"
-    is_pinned = is_system & (F.col("before") == 0)
+    own, last = block_of(F.col("before")), block_of(F.col("total") - 1)
     as_history = F.array_distinct(F.array(own, block_of(F.col("through") - 1 + rules.history_turns)))
-    needed_in = F.when(is_pinned, F.sequence(own, block_of(F.col("total") - 1))).otherwise(as_history)
-    turn = F.struct(
-        "before", (~is_system).alias("is_later"), "role", "text", "tokens", (F.col("block") == own).alias("is_new")
-    )
-    blocks = placed.withColumn("block", F.explode(needed_in)).groupBy("conv_id", "block")
-    return blocks.agg(
-        F.sort_array(F.collect_list(F.when(is_pinned, turn))).alias("system"),
-        F.sort_array(F.collect_list(F.when(~is_pinned, turn))).alias("turns"),
-        F.min(F.when(~is_pinned & (F.col("block") == own), F.col("before"))).alias("first_new"),
-    )
+    is_pinned = (F.col("role") == "system") & (F.col("before") == 0)
+    dealt = placed.withColumn("block", F.explode(F.when(is_pinned, F.sequence(own, last)).otherwise(as_history)))
+    return dealt.withColumns({"is_new": F.col("block") == own, "blocks": last + 1}).drop("through", "total")
+
+
+def _blocks(turns: DataFrame, rules: WindowRules) -> DataFrame:
+    """For each block, the opening `system` turns, its other `turns` in order, and the position of its `first_new` one.
+
+    Nearly every conversation is a single block. Its turns needn't be counted off, and are shuffled only once.
+    """
+    long = turns.groupBy("conv_id").count().where(F.col("count") > rules.block_turns)
+    maybe_long, short = sift(turns, long, "conv_id")
+    short = short.withColumns({"before": F.lit(0), "block": F.lit(0), "is_new": F.lit(True), "blocks": F.lit(1)})
+    order = [F.col("turn").isNull().alias("is_last"), "turn", (F.col("role") != "system").alias("is_spoken")]
+    turn = F.struct(*order, "role", "text", "tokens", "before", "is_new")
+    blocks = _dealt_to_blocks(maybe_long, rules).unionByName(short).groupBy("conv_id", "block", "blocks")
+    blocks = blocks.agg(F.sort_array(F.collect_list(turn)).alias("all"))
+
+    def is_pinned(one: Column) -> Column:
+        return ~one["is_spoken"] & (one["before"] == 0) & one["turn"].eqNullSafe(F.col("all")[0]["turn"])
+
+    system, others = F.filter("all", is_pinned), F.filter("all", lambda one: ~is_pinned(one))
+    counted_off = F.get(F.filter("all", lambda one: one["is_new"]), 0)["before"]
+    first_new = F.when(F.col("block") == 0, F.size(system)).otherwise(counted_off)
+    return blocks.withColumns({"system": system, "turns": others, "first_new": first_new}).drop("all")
 
 
 def _plan(turns: Column, room: Column, rules: WindowRules) -> Column:
@@ -159,6 +174,7 @@ def format_conversations(
     - `repeated_turns`: how many leading turns an earlier window has had, namely the system turn and the history
     - `loss_spans`: `start` and `end` of each new assistant text, in code points from 0, with `end` excluded
     - `n_tokens`, which exceeds the budget only where the system turn and one new turn do. No turn is ever cut
+    - the `block` in which it was planned, and how many `blocks` the conversation has
 
     A null text or role is empty. Turns without a number come last. Rows that share a number, repeated ones too, are
     all kept, in one block, with system turns first and then by role and text. Rows without a `conv_id` form one
@@ -186,5 +202,5 @@ def format_conversations(
         counts = [position.alias("position"), repeated.alias("repeated_turns"), total_tokens(held).alias("n_tokens")]
         return F.struct(*counts, _render(held, repeated).alias("rendered"))
 
-    described = _blocks(turns, rules).select("conv_id", F.inline(F.transform(windows, describe)))
-    return described.select("conv_id", "position", "rendered.text", "repeated_turns", "rendered.loss_spans", "n_tokens")
+    described = _blocks(turns, rules).select("conv_id", "block", "blocks", F.inline(F.transform(windows, describe)))
+    return described.select("conv_id", "position", "rendered.*", "repeated_turns", "n_tokens", "block", "blocks")

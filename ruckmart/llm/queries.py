@@ -118,31 +118,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read windows back: each conversation's turns, and its text under the loss mask, counted and digested.
 
-    A digest needs a whole conversation in one row, which the formatting itself never does.
+    A digest needs a whole conversation in one row, which the formatting itself never does. That of a single block is
+    taken where the block lies, so only the texts of long conversations are shuffled again.
     """
 
     def target(span: Column) -> Column:
         return chat.unescape(F.substr("text", span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int")))
 
-    def in_order(name: str) -> Column:
-        return F.array_join(F.col("windows")[name], "")
-
-    turns = F.filter(chat.parse_turns(F.col("text")), lambda _, place: place >= F.col("repeated_turns"))
-    spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    loss = F.array_join(F.transform("loss_spans", target), "")
-    window = F.struct("position", F.array_join(spelled, "").alias("turns"), loss.alias("loss"))
-    conversations = windows.withColumn("turns", turns).groupBy("conv_id")
-    conversations = conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(window)).alias("windows"),
+    def in_order(place: str, text: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"], "")
+
+    def digest(name: str) -> Column:
+        at_once = F.max(F.when(F.col("blocks") == 1, F.sha2(name, 256)))
+        gathered = in_order("block", F.when(F.col("blocks") > 1, F.col(name)))
+        return F.coalesce(at_once, F.sha2(gathered, 256)).alias(f"{name}_sha256")
+
+    new_turns = F.filter(chat.parse_turns(F.col("text")), lambda _, place: place >= F.col("repeated_turns"))
+    spelled = F.transform("new_turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    blocks = windows.withColumn("new_turns", new_turns).groupBy("conv_id", "block", "blocks")
+    blocks = blocks.agg(
+        F.sum(F.size("new_turns")).alias("n_turns"),
+        in_order("position", F.array_join(spelled, "")).alias("turns"),
+        in_order("position", F.array_join(F.transform("loss_spans", target), "")).alias("loss"),
         F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
     )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(in_order("turns"), 256).alias("turns_sha256"),
-        F.length(in_order("loss")).cast("long").alias("loss_chars"),
-        F.sha2(in_order("loss"), 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("windows").cast("long").alias("n_windows"),
+    return blocks.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        *(F.sum(name).alias(name) for name in ("formatted_chars", "n_windows")),
     )
