@@ -25,6 +25,10 @@ class SparseRows:
     features: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def stack(cls, parts: list["SparseRows"]) -> "SparseRows":
+        return cls(*map(np.concatenate, zip(*((part.lengths, part.features, part.values) for part in parts))))
+
     def pieces(self) -> list[tuple[slice, "SparseRows"]]:
         """Views of consecutive rows, small enough to be multiplied in little memory, and which rows each has."""
         offsets, pieces = offsets_of(self.lengths), []
@@ -101,7 +105,7 @@ def fit_calibrated(rows: SparseRows, is_positive: np.ndarray, width: int, penalt
     """The mean of three models, scaled by Platt's method on the rows that each of them didn't see.
 
     With fewer than three rows of either class nothing can be held out, and the model gives every row the smoothed
-    share of positive rows, which is one half if there are no rows at all.
+    share of positive rows.
     """
     positives, negatives = int(is_positive.sum()), int((~is_positive).sum())
     if min(positives, negatives) < _FOLDS:

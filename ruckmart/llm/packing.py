@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from ruckmart.llm.arrays import offsets_of, ranges
 from ruckmart.llm.batches import Batches, slices
 from ruckmart.llm.steps import RangeShards, keyed_texts
-from ruckmart.llm.tokens import BatchTokenizer, worker_tokenizer
+from ruckmart.llm.tokens import worker_tokenizer
 
-_TOKENIZED = "shard int, doc_id long, doc long, version long, ids binary, sentence_ends binary"
+_TOKENIZED = "shard int, doc_id long, doc long, version long, id_bytes byte, ids binary, sentence_ends binary"
 _PIECES = (
     "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "padded_length long, ids binary"
@@ -112,13 +112,13 @@ def _pack(documents: list[_Document], first_sequence: int, rules: PackingRules)
     )
 
 
-def _horizons(batches: Batches, id_type: np.dtype, horizon: int) -> Iterator[tuple[int, list[_Document]]]:
+def _horizons(batches: Batches, horizon: int) -> Iterator[tuple[int, list[_Document]]]:
     """The documents of a task's one shard, in lists of about `horizon` ids, each with the number of the shard."""
     documents, size, copy, last_doc = [], 0, 0, None
     for row in (row for batch in slices(batches, "ids") for row in batch.to_pylist()):
         copy, last_doc = copy + 1 if row["doc"] == last_doc else 0, row["doc"]
-        ids, sentence_ends = np.frombuffer(row["ids"], id_type), np.frombuffer(row["sentence_ends"], np.int32)
-        documents.append(_Document(row["doc_id"], copy, ids, sentence_ends))
+        ids = np.frombuffer(row["ids"], f"u{row['id_bytes']}")
+        documents.append(_Document(row["doc_id"], copy, ids, np.frombuffer(row["sentence_ends"], np.int32)))
         if (size := size + len(ids)) >= horizon:
             yield row["shard"], documents
             documents, size = [], 0
@@ -147,19 +147,21 @@ def pack_documents(
     how the input is partitioned.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    id_type = np.min_scalar_type(max(BatchTokenizer(definition).id_count, end_id))
     on_workers = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     keyed = keyed_texts(documents)
     shards = RangeShards(keyed.select("doc", F.lit(1).alias("weight")), shard_documents)
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tokenizer = worker_tokenizer(on_workers)
+        id_type = np.min_scalar_type(max(tokenizer.id_count, end_id))
         end = np.array([end_id], id_type).tobytes()
         for batch in slices(batches, "text"):
-            texts = worker_tokenizer(on_workers).encode(batch["text"])
+            texts = tokenizer.encode(batch["text"])
             yield pa.record_batch(
                 {
                     "shard": shards.of_keys(batch["doc"]),
                     **{name: batch[name] for name in ("doc_id", "doc", "version")},
+                    "id_bytes": np.full(len(batch), id_type.itemsize, np.int8),
                     "ids": [text.ids.astype(id_type).tobytes() + end for text in texts],
                     "sentence_ends": [text.sentence_ends.astype(np.int32).tobytes() for text in texts],
                 }
@@ -167,7 +169,7 @@ def pack_documents(
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         next_sequence = 0
-        for shard, planned in _horizons(batches, id_type, rules.horizon):
+        for shard, planned in _horizons(batches, rules.horizon):
             pieces = _pack(planned, max(next_sequence, shard << 32), rules)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.llm.arrays import changes, owners_of, runs, scramble
-from ruckmart.llm.batches import Batches, as_lists, list_lengths, slice_bounds, slices
+from ruckmart.llm.batches import Batches, slice_bounds, slices
 from ruckmart.llm.logistic import LinearModel, SparseRows, fit_calibrated
 from ruckmart.llm.words import Words
 
@@ -87,14 +87,15 @@ def train_quality_model(
 
     The model is fitted on the whole texts of at most `max_examples` labelled documents, drawn by a seeded hash of
     their id. Labels that are null, contradict each other or have no document are left out, and repeated rows count
-    once. With under three examples of either class, every document gets the smoothed share of good ones.
+    once. With under three examples of either class, every document gets the smoothed share of good ones, which is
+    one half without any.
     """
 
-    def featurize(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            rows = hasher.rows(Words(batch["text"]))
-            lists = {"features": as_lists(rows.features, rows.lengths), "values": as_lists(rows.values, rows.lengths)}
-            yield pa.record_batch({"is_good": batch["is_good"], **lists})
+    def fit(batches: Batches) -> Iterator[pa.RecordBatch]:
+        if sample := list(slices(batches, "text")):
+            rows = SparseRows.stack([hasher.rows(Words(batch["text"])) for batch in sample])
+            model = fit_calibrated(rows, pa.Table.from_batches(sample)["is_good"].to_numpy(), 1 << hasher.bits, penalty)
+            yield pa.record_batch({"weights": [model.weights.tobytes()], "intercept": [model.intercept]})
 
     agreed = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
     agreed = agreed.where(F.col("low") == F.col("high")).select("doc_id", (F.col("low") > 0).alias("is_good"))
@@ -102,11 +103,10 @@ def train_quality_model(
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
     labelled = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id").distinct()
     examples = labelled.orderBy(F.xxhash64("doc_id", "text")).limit(max_examples)
-    sample = examples.mapInArrow(featurize, "is_good boolean, features array<int>, values array<float>").toArrow()
-
-    features, values = (sample[name].combine_chunks() for name in ("features", "values"))
-    rows = SparseRows(list_lengths(features), features.flatten().to_numpy(), values.flatten().to_numpy())
-    return QualityModel(hasher, fit_calibrated(rows, sample["is_good"].to_numpy(), 1 << hasher.bits, penalty))
+    # One task fits the model, so that only its weights leave the executors.
+    fitted = examples.coalesce(1).mapInArrow(fit, "weights binary, intercept double").collect()
+    weights, intercept = fitted[0] if fitted else (bytes(4 << hasher.bits), 0.0)
+    return QualityModel(hasher, LinearModel(np.frombuffer(weights, np.float32), intercept))
 
 
 def _repeated_lines(text: bytes) -> int:
