@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from ruckmart.llm.arrays import offsets_of, runs
 
@@ -13,6 +14,16 @@ Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 1 << 19
 # Every row counts as this many bytes more, so that a slice holds at most 2,048 rows.
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to tasks a few megabytes at a time, unless its user has chosen a size.
+
+    Spark and Python each hold several copies of a batch, and Spark's default lets one grow to 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * SLICE_BYTES))
 
 
 def slice_bounds(*texts: pa.Array) -> Iterator[tuple[int, int]]:

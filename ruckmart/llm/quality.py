@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruckmart.llm.arrays import changes, owners_of, runs, scramble
-from ruckmart.llm.batches import Batches, slice_bounds, slices
+from ruckmart.llm.batches import Batches, slice_bounds, slices, use_small_batches
 from ruckmart.llm.logistic import LinearModel, SparseRows, fit_calibrated
 from ruckmart.llm.words import Words
 
@@ -164,10 +164,12 @@ def assessment(text: Column, model: QualityModel, thresholds: Thresholds = Thres
 
 def assess_documents(documents: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """`doc_id` and the `assessment` of `text` for every row, repeated or without an id. Other columns are ignored."""
+    use_small_batches(documents.sparkSession)
     assessed = documents.select("doc_id", assessment(F.col("text"), model, thresholds).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")
 
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows whose `text` is `kept`, unchanged and without a shuffle."""
+    use_small_batches(documents.sparkSession)
     return documents.where(assessment(F.col("text"), model, thresholds)["kept"])

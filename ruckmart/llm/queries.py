@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruckmart.llm import chat, mixing, packing, pii, quality, warc
+from ruckmart.llm.batches import use_small_batches
 from ruckmart.llm.graph_search import GraphIndex
 from ruckmart.llm.jaccard_join import jaccard_components
 from ruckmart.llm.substring_dedup import remove_repeated_windows
@@ -50,6 +51,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def standard_mix(documents: DataFrame, whole_documents: bool) -> DataFrame:
     """The plan in which sources weigh 3, 1, 2, repeating, share 150% of all words, and take a text twice at most."""
+    use_small_batches(documents.sparkSession)
     return mixing.plan_mix(
         documents,
         sources=F.array("source"),

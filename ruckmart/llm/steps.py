@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ruckmart.llm.batches import use_small_batches
 from ruckmart.operators.joins import lookup
 from ruckmart.runtime import materialize
 
@@ -41,7 +42,8 @@ def document_key() -> list[Column]:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """Just `doc_id`, `text` and the `document_key`, in the types that tasks expect even of a column of nulls."""
+    """Just `doc_id`, `text` and the `document_key`, ready for tasks: in fixed types, and in small batches."""
+    use_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *document_key())
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ruckmart.llm.batches import SLICE_BYTES, Batches, slices
+from ruckmart.llm.batches import SLICE_BYTES, Batches, slices, use_small_batches
 from ruckmart.llm.steps import RangeShards, durable
 from ruckmart.llm.warc_records import REVISIT_PROFILE, compressed_record, http_head, read_records, record_id, target_uri
 from ruckmart.operators.joins import lookup
@@ -176,6 +176,7 @@ def write_archives(
     spark = pages.sparkSession
     if Folder(spark, folder).exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds archives")
+    use_small_batches(spark)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long"),
