@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ruckmart.llm.expressions import indexes, let, prefix_sums
-from ruckmart.llm.steps import sift
+from ruckmart.llm.steps import durable, sift
 from ruckmart.operators.joins import lookup
+from ruckmart.runtime import release
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The two marks, the role and the line break after it.
 _TEMPLATE_TOKENS = 4
-# Turn numbers are counted off in stretches that share all but their last bits.
-_STRETCH_BITS = 12
+_TURN_ORDER = ("is_last", "turn", "is_spoken", "role", "text", "tokens")
 
 
 @dataclass(frozen=True)
@@ -62,18 +62,24 @@ def parse_turns(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, rf"\Q{TURN_END}\E"), lambda turn: turn != ""), parse)
 
 
-def _positions(turns: DataFrame) -> DataFrame:
-    """For each turn number of a conversation, how many rows come `before` it and `through` it, and the `total`."""
-    numbers = turns.groupBy("conv_id", "turn").count().withColumn("stretch", F.shiftright("turn", _STRETCH_BITS))
+def _counted_off(turns: DataFrame) -> DataFrame:
+    """Add how many rows of its conversation come `before` each one, and how many it has in `total`.
+
+    Rows are sorted into stretches of even size, and only the stretches' counts meet. Equal rows are told apart first,
+    so that they spread too. Both numberings are stored, because a repeated task might number its rows differently.
+    """
+    told_apart = durable(turns.withColumn("row", F.monotonically_increasing_id()))
+    order = ["conv_id", *_TURN_ORDER, "row"]
+    ordered = told_apart.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = durable(ordered.withColumns({"stretch": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    release(told_apart)
+
     conversation = Window.partitionBy("conv_id")
-    stretches = numbers.groupBy("conv_id", "stretch").agg(F.sum("count").alias("rows"))
-    earlier = F.sum("rows").over(conversation.orderBy(F.asc_nulls_last("stretch"))) - F.col("rows")
-    total = F.sum("rows").over(conversation)
-    stretches = stretches.select("conv_id", "stretch", earlier.alias("earlier"), total.alias("total"))
-    within = F.sum("count").over(Window.partitionBy("conv_id", "stretch").orderBy("turn"))
-    placed = lookup(numbers.withColumn("within", within), stretches, ["conv_id", "stretch"], nulls_match=True)
-    placed = placed.withColumn("through", F.col("earlier") + F.col("within"))
-    return placed.select("conv_id", "turn", (F.col("through") - F.col("count")).alias("before"), "through", "total")
+    earlier = F.sum("rows").over(conversation.orderBy("stretch")) - F.col("rows")
+    stretches = numbered.groupBy("conv_id", "stretch").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
+    stretches = stretches.withColumns({"shift": earlier - F.col("first"), "total": F.sum("rows").over(conversation)})
+    placed = lookup(numbered, stretches, ["conv_id", "stretch"], nulls_match=True)
+    return placed.select(*turns.columns, (F.col("row") + F.col("shift")).alias("before"), "total")
 
 
 def _dealt_to_blocks(turns: DataFrame, rules: WindowRules) -> DataFrame:
@@ -82,33 +88,31 @@ def _dealt_to_blocks(turns: DataFrame, rules: WindowRules) -> DataFrame:
     def block_of(position: Column) -> Column:
         return F.floor(position / rules.block_turns)
 
-    placed = lookup(turns, _positions(turns), ["conv_id", "turn"], nulls_match=True)
     own, last = block_of(F.col("before")), block_of(F.col("total") - 1)
-    as_history = F.array_distinct(F.array(own, block_of(F.col("through") - 1 + rules.history_turns)))
-    is_pinned = (F.col("role") == "system") & (F.col("before") == 0)
-    dealt = placed.withColumn("block", F.explode(F.when(is_pinned, F.sequence(own, last)).otherwise(as_history)))
-    return dealt.withColumns({"is_new": F.col("block") == own, "blocks": last + 1}).drop("through", "total")
+    as_history = F.array_distinct(F.array(own, block_of(F.col("before") + rules.history_turns)))
+    is_pinned = ~F.col("is_spoken") & (F.col("before") == 0)
+    reached = F.when(is_pinned, F.sequence(own, last)).otherwise(as_history)
+    dealt = _counted_off(turns).withColumn("block", F.explode(reached))
+    return dealt.withColumns({"is_new": F.col("block") == own, "blocks": last + 1}).drop("total")
 
 
 def _blocks(turns: DataFrame, rules: WindowRules) -> DataFrame:
-    """For each block, the opening `system` turns, its other `turns` in order, and the position of its `first_new` one.
+    """For each block, any opening `system` turn, its other `turns` in order, and the position of its `first_new` one.
 
     Nearly every conversation is a single block. Its turns needn't be counted off, and are shuffled only once.
     """
-    long = turns.groupBy("conv_id").count().where(F.col("count") > rules.block_turns)
+    turns = turns.withColumns({"is_last": F.col("turn").isNull(), "is_spoken": F.col("role") != "system"})
+    long = durable(turns.groupBy("conv_id").count().where(F.col("count") > rules.block_turns))
     maybe_long, short = sift(turns, long, "conv_id")
     short = short.withColumns({"before": F.lit(0), "block": F.lit(0), "is_new": F.lit(True), "blocks": F.lit(1)})
-    order = [F.col("turn").isNull().alias("is_last"), "turn", (F.col("role") != "system").alias("is_spoken")]
-    turn = F.struct(*order, "role", "text", "tokens", "before", "is_new")
     blocks = _dealt_to_blocks(maybe_long, rules).unionByName(short).groupBy("conv_id", "block", "blocks")
-    blocks = blocks.agg(F.sort_array(F.collect_list(turn)).alias("all"))
-
-    def is_pinned(one: Column) -> Column:
-        return ~one["is_spoken"] & (one["before"] == 0) & one["turn"].eqNullSafe(F.col("all")[0]["turn"])
+    blocks = blocks.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "before", "is_new"))).alias("all"))
 
-    system, others = F.filter("all", is_pinned), F.filter("all", lambda one: ~is_pinned(one))
+    opening = F.col("all")[0]
+    pinned = (~opening["is_spoken"] & (opening["before"] == 0)).cast("int")
+    system, others = F.slice("all", 1, pinned), F.slice("all", pinned + 1, F.size("all"))
     counted_off = F.get(F.filter("all", lambda one: one["is_new"]), 0)["before"]
-    first_new = F.when(F.col("block") == 0, F.size(system)).otherwise(counted_off)
+    first_new = F.when(F.col("block") == 0, pinned).otherwise(counted_off)
     return blocks.withColumns({"system": system, "turns": others, "first_new": first_new}).drop("all")
 
 
@@ -177,8 +181,8 @@ def format_conversations(
     - the `block` in which it was planned, and how many `blocks` the conversation has
 
     A null text or role is empty. Turns without a number come last. Rows that share a number, repeated ones too, are
-    all kept, in one block, with system turns first and then by role and text. Rows without a `conv_id` form one
-    conversation. Other columns are ignored. No rows give no rows.
+    all kept, with system turns first and then by role and text. Only a conversation's very first row is its opening
+    system turn. Rows without a `conv_id` form one conversation. Other columns are ignored. No rows give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     counted = F.coalesce(estimated_tokens(text) if tokens is None else tokens, F.lit(0)) + _TEMPLATE_TOKENS

@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from ruckmart.llm import queries, statements
@@ -51,6 +52,19 @@ def test_a_long_conversation_is_planned_in_blocks_within_the_budget(spark):
         assert repeated == [turns[0], *turns[window.position - 2 : window.position]]
 
 
+@pytest.mark.parametrize("number", [0, None])
+def test_rows_that_all_share_a_turn_number_are_spread_over_blocks(spark, set_conf, number):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = [("system", "rules")] * 300 + [("assistant", "again")] * 500
+    turns += [("user", f"{place:03}") for place in range(200)]
+    given = conversations(spark, [(1, number, *turn) for turn in random.Random(0).sample(turns, len(turns))])
+    windows = read_back(format_conversations(given, WindowRules(budget=100, block_turns=50)))
+    new_turns = [(window.block, *turn) for window in windows for turn in window.turns[window.repeated_turns :]]
+    assert new_turns == [(place // 50, *turn) for place, turn in enumerate(turns)]
+    assert sum(map(targets, windows), []) == ["again"] * 500
+    assert all(tuple(window.turns[0]) == turns[0] and window.n_tokens <= 100 for window in windows)
+
+
 def test_odd_turns_and_control_strings_come_back_exactly(spark):
     tricky = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|<\\\\|", "|a\\<", "😀\n\n", "y" * 1_000_000]
     given = [(1, turn, "assistant", text) for turn, text in enumerate(tricky)]
