@@ -5,7 +5,8 @@ header is made from the page itself, so the same pages give the same bytes in ev
 temporary name and renamed when it is whole, and a repeated task merely puts the same bytes in the same place. The
 manifest, one line per file and written last in the same way, is the commit: readers trust only the files that it lists.
 
-Executors open the folder through PyArrow, so it has to be on a file system that PyArrow supports.
+Executors open the folder through PyArrow, so it has to be on a file system that PyArrow supports. A path that names
+no file system lies on the session's default one, as it does for Spark's own writers.
 """
 
 import hashlib
@@ -15,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, count, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -69,9 +71,11 @@ class ArchiveRules:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith(("/", "file:")):
-        return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(folder)
+    """Open a location that Hadoop has made absolute. It escapes nothing in these, and has its own names for S3."""
+    scheme, path = folder.split(":", 1)
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(path, safe='/:@')}")
 
 
 def _page_records(rows: Iterable[dict], date: str) -> Iterator[tuple[str, bytes]]:
@@ -174,6 +178,7 @@ def write_archives(
     is refused, and one that a stopped run has left can be written again.
     """
     spark = pages.sparkSession
+    folder = Folder(spark, folder).absolute()
     if Folder(spark, folder).exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds archives")
     use_small_batches(spark)
@@ -233,6 +238,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A file that is missing, damaged or short of records fails the job.
     """
+    folder = Folder(spark, folder).absolute()
     manifest = read_manifest(spark, folder)
     files = manifest.repartition(max(manifest.count(), 1))
     return files.mapInArrow(lambda batches: _read_files(batches, folder), from_arrow_schema(_RECORDS))

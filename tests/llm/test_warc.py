@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import os
 
 import pyarrow as pa
 import pytest
@@ -85,3 +86,10 @@ def test_the_sample_survives_the_round_trip(spark, sample_folder):
     expected = rows(queries.read_table(spark, sample_folder, "pages"), "page_id", "html")
     found = rows(queries.archived_pages(spark, sample_folder), "page_id", "payload_bytes", "payload_digest")
     assert found == [(page_id, *described(html)) for page_id, html in expected]
+
+
+def test_tasks_resolve_a_folder_as_the_session_does(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "my archives")
+    write_archives(pages(spark, [(1, "http://a", "<p>")]), folder)
+    assert len(list((tmp_path / "my archives").glob("*.warc.gz"))) == 1
+    assert rows(read_archives(spark, folder), "page_id", "url") == [(1, "http://a")]
