@@ -61,15 +61,20 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).distinct()
 
 
+def fingerprinted(rows: DataFrame, *names: str) -> DataFrame:
+    """The named columns and a fingerprint of all others, so that rows which differ in any column still differ."""
+    others = [field for field in rows.schema if field.name not in names]
+    stand_ins = fingerprint(others) if others else {}
+    return rows.withColumns(stand_ins).select(*names, *stand_ins)
+
+
 def distinct_rows(rows: DataFrame, *names: str) -> DataFrame:
     """The named columns of each distinct row, where rows are compared in all their columns.
 
     The other columns cross the shuffle only as a fingerprint, which makes it several times smaller for a wide
     table. Works on streams too.
     """
-    others = [field for field in rows.schema if field.name not in names]
-    stand_ins = fingerprint(others) if others else {}
-    return drop_repeats(rows.withColumns(stand_ins).select(*names, *stand_ins)).select(*names)
+    return drop_repeats(fingerprinted(rows, *names)).select(*names)
 
 
 def melt(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

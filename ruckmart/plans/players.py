@@ -9,10 +9,11 @@ from ruckmart.functions.dates import date_key
 from ruckmart.functions.keys import or_unknown_member, surrogate_key
 from ruckmart.operators.joins import lookup, lookup_roles
 from ruckmart.operators.ranking import first_per_group, top_k_per_group
-from ruckmart.operators.rows import distinct_rows, filter_not_null
+from ruckmart.operators.rows import distinct_rows, filter_not_null, fingerprinted
 from ruckmart.operators.sequences import runs
 from ruckmart.plans.dimensions import positions_by_name
 from ruckmart.plans.staging import identified, with_match_day
+from ruckmart.runtime import always_split_hot_keys
 
 VOTE_KEY = ("player_id", "attribute", "value")
 POSITION_ROLES = ("primary", "secondary", "tertiary")
@@ -91,18 +92,14 @@ def fact_player_match(player_rows: DataFrame, fixtures: DataFrame, positions: Da
     """One row per player, source team and deduplicated match, on the same keys as the team fact.
 
     Exact repeats count once. Rows that differ, as the unidentified players' do, are summed; `source_rows` counts them.
+
+    The rows are joined to their matches first, so that dropping repeats and summing need no shuffle of their own.
+    Only where Spark has to split a hot match does it add those shuffles again, each after a partial aggregate.
     """
+    always_split_hot_keys(player_rows.sparkSession)
     grain = ("match_id", "player_id", "team_id")
-    rows = distinct_rows(filter_not_null(player_rows, "team_id"), *grain, "position", *PLAYER_FACT_MEASURES)
-    appearances = (
-        lookup(rows, positions_by_name(positions), ["position"])
-        .groupBy(*grain)
-        .agg(
-            F.min("position_id").alias("position_id"),
-            F.count("*").alias("source_rows"),
-            *(F.sum(name).alias(name) for name in PLAYER_FACT_MEASURES),
-        )
-    )
+    rows = fingerprinted(filter_not_null(player_rows, "team_id"), *grain, "position", *PLAYER_FACT_MEASURES)
+    rows = lookup(rows, positions_by_name(positions).drop("position_group"), ["position"])
     matches = fixtures.select(
         "match_id",
         date_key(F.col("date").cast("date")).alias("date_key"),
@@ -114,13 +111,24 @@ def fact_player_match(player_rows: DataFrame, fixtures: DataFrame, positions: Da
     team_key = F.when(F.col("team_id") == F.col("home_team_id"), F.col("home_key")).when(
         F.col("team_id") == F.col("away_team_id"), F.col("away_key")
     )
-    return lookup(appearances, matches, ["match_id"], "inner").select(
+    appearances = (
+        rows.join(matches, "match_id")
+        .select(*rows.columns, team_key.alias("team_key"), "date_key")
+        .distinct()
+        .groupBy(*grain, "team_key", "date_key")
+        .agg(
+            F.min("position_id").alias("position_id"),
+            F.count("*").alias("source_rows"),
+            *(F.sum(name).alias(name) for name in PLAYER_FACT_MEASURES),
+        )
+    )
+    return appearances.select(
         surrogate_key(*grain).alias("appearance_key"),
         "match_id",
         "player_id",
         F.col("team_id").alias("source_team_id"),
         surrogate_key("player_id").alias("player_key"),
-        team_key.alias("team_key"),
+        "team_key",
         "date_key",
         or_unknown_member("position_id").alias("position_key"),
         "source_rows",

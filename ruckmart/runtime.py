@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ruckmart.sources.files import OwnFolder, fresh_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # No result depends on these. They are what we recommend for large or skewed inputs.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # A build runs hundreds of stages, many of them alike. This lets them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -44,6 +45,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def always_split_hot_keys(spark: SparkSession) -> None:
+    """Have the session split a skewed join even where that costs later steps a shuffle, unless its user has chosen."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

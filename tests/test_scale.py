@@ -19,6 +19,7 @@ from ruckmart.operators.ranking import count_ahead
 from ruckmart.operators.sequences import runs, with_previous
 from ruckmart.operators.similarity import signature_matches
 from ruckmart.plans.models import MARTS, LazyModels, Models
+from ruckmart.plans.players import PLAYER_FACT_MEASURES, fact_player_match
 from ruckmart.sources.files import Folder
 from ruckmart.statements import statement
 from tests.comparing import assert_same, run_sql
@@ -100,6 +101,31 @@ def test_a_single_huge_group_stays_spread_over_the_tasks(spark, nothing_is_small
     assert len(tasks) == 40_000 and max(Counter(tasks.to_pylist()).values()) < 10_000
 
 
+@pytest.mark.parametrize("hot_rows", [0, 30_000])
+def test_the_player_fact_is_summed_where_it_was_joined_unless_a_match_is_hot(
+    spark, plan_of, nothing_is_small, set_conf, hot_rows
+):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    players = spark.range(0, 60_000, 1, 8).selectExpr(
+        f"string(if(id < {hot_rows}, 0, id div 30)) AS match_id",
+        "string(id div 2) AS player_id",
+        "'home' AS team_id",
+        "string(id div 2) AS position",
+        *(f"1 AS {name}" for name in PLAYER_FACT_MEASURES),
+    )
+    sides = (f"'{side}' AS {side}_{name}" for side in ("home", "away") for name in ("team_id", "slug"))
+    fixtures = spark.range(2000).selectExpr("string(id) AS match_id", "timestamp_seconds(id) AS date", *sides)
+    positions = spark.range(9).selectExpr("id AS position_id", "string(id) AS position", "'Backs' AS position_group")
+    totals = fact_player_match(players, fixtures, positions).agg(F.count("*"), F.sum("tries"))
+    assert tuple(totals.collect()[0]) == (30_000, 30_000)
+
+    after_join, join = re.match(r"(?s)(.*?)(\w+Join[^\n]*)", plan_of(totals)).groups()
+    assert ("skew=true" in join) == ("Exchange hashpartitioning" in after_join) == bool(hot_rows)
+
+
 def largest_task(frame):
     """The share of a frame's rows that its fullest partition holds."""
     sizes = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
