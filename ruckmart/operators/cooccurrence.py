@@ -4,6 +4,8 @@ A small group has a bounded number of pairs, and they are simply counted. In a l
 only if they are in so many large groups that they could qualify through those alone.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from ruckmart.runtime import materialize
 
 _BLOCK_MEMBERS = 256
 
+# A task keeps a tally for every different pair that it lists, so it lists at most about this many.
+_PAIRS_PER_TASK = 2_500_000
+
 
 def _tally() -> list[Column]:
     return [F.count("*").alias("together"), F.sum("value").alias("total"), F.count("value").alias("valued")]
@@ -21,8 +26,11 @@ def _tally() -> list[Column]:
 
 def _pairs_in_small_groups(groups: DataFrame) -> DataFrame:
     """Count pairs straight from the lists. Neighbouring groups share a task, so most repeats combine in it."""
+    count, largest = groups.agg(F.count("*"), F.max(F.array_size("members"))).first()
+    tasks = max(task_count(groups), math.ceil(count * math.comb(largest or 0, 2) / _PAIRS_PER_TASK))
     return (
-        groups.withColumn("members", F.sort_array("members"))
+        groups.repartitionByRange(tasks, "group")
+        .withColumn("members", F.sort_array("members"))
         .select("value", "members", F.posexplode("members").alias("index", "a"))
         .select("value", "a", F.explode(F.slice("members", F.col("index") + 2, F.size("members"))).alias("b"))
         .groupBy("a", "b")
@@ -64,6 +72,8 @@ def _pairs_in_large_groups(groups: DataFrame, known: DataFrame, min_together: in
     rank = F.struct(F.size("members").alias("size"), "group")
     entries = materialize(groups.select(rank.alias("group"), "value", F.explode("members").alias("member")))
     found = large_group_candidates(entries, min_together, listed_groups)
+    for role in ("a", "b"):
+        known = keep_matching(known, entries, {role: "member"})
     candidates = found.unionByName(known.select("a", "b")).distinct()
 
     # Walk the groups of whichever member has fewer, so that one who is in all of them costs nothing extra.
@@ -85,7 +95,7 @@ def frequent_pairs(groups: DataFrame, min_together: int, small_group: int = 48,
     """
     groups = materialize(groups)
     is_small = F.size("members") <= small_group
-    pairs = _pairs_in_small_groups(groups.where(is_small).repartitionByRange(task_count(groups), "group"))
+    pairs = _pairs_in_small_groups(groups.where(is_small))
     if not groups.where(~is_small).isEmpty():
         pairs = materialize(pairs)
         pairs = (

@@ -12,7 +12,7 @@ from ruckmart.analytics import queries as analytics
 from ruckmart.analytics.squads import squad_changes
 from ruckmart.learning.ratings import adjusted_ratings
 from ruckmart.operators.components import component_roots
-from ruckmart.operators.cooccurrence import large_group_candidates, meetings_in_blocks
+from ruckmart.operators.cooccurrence import frequent_pairs, large_group_candidates, meetings_in_blocks
 from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.operators.neighbours import in_parties
 from ruckmart.operators.ranking import count_ahead
@@ -166,6 +166,13 @@ def test_large_squads_are_paired_in_blocks_and_leave_only_true_candidates(spark)
     assert largest_task(meetings_in_blocks(entries.where("group.group = 0").withColumn("rest", F.lit(0)))) < 0.4
 
 
+@pytest.mark.parametrize("count", [100_000, 300_000])
+def test_more_squads_are_paired_by_more_tasks(spark, plan_of, count):
+    squads = spark.range(count).selectExpr("id AS group", "sequence(1, 48) AS members", "1 AS value")
+    [tasks] = set(re.findall(r"rangepartitioning\(group.*?, (\d+)\)", plan_of(frequent_pairs(squads, 5))))
+    assert count * (48 * 47 / 2) / int(tasks) <= 2_500_000
+
+
 def test_scratch_does_not_grow_with_the_passes_of_an_iteration(spark):
     shared = Folder(spark, runtime.shared_folder(spark))
     before = len(shared.names())
