@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -28,16 +28,26 @@ STATUSES = ("missing", "unreadable", "empty", "ok")
 
 # A task holds about this many decoded rows at a time, however large a file is.
 _ROWS_IN_MEMORY = 65_536
+# And the rows of at most this many files, since each column of a file takes kilobytes even for a single row.
+_FILES_IN_MEMORY = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ORIGIN = ("path", "kind", "fetched_at")
 _OUTCOME = StructType().add("status", TEXT).add("row_count", WHOLE).add("column_count", WHOLE)
 
 
+def use_small_file_batches(spark: SparkSession) -> None:
+    """Have the session send files to tasks 2 MB at a time instead of 64, unless its user has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 << 20))
+
+
 def decode_files(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Open each landed file once, for one record of its status and, given a `schema`, one for each of its rows.
 
     Take them apart with `file_statuses` and `file_rows`, after materializing the records if both are wanted.
     """
+    use_small_file_batches(files.sparkSession)
     declared = StructType([]) if schema is None else schema
     records = StructType([*subset(LANDING_FILES, _ORIGIN), *_OUTCOME, StructField("file_row", WHOLE), *declared])
     decode = partial(_decode_batches, declared=to_arrow_schema(declared), records=to_arrow_schema(records))
@@ -119,7 +129,7 @@ def _decode_batches(
                 pending.append((file, first_row, piece))
                 first_row += piece.num_rows
                 pending_rows += piece.num_rows
-                if pending_rows >= _ROWS_IN_MEMORY:
+                if pending_rows >= _ROWS_IN_MEMORY or len(pending) >= _FILES_IN_MEMORY:
                     yield from _row_records(pending, origins, declared, records)
                     pending, pending_rows = [], 0
         yield from _row_records(pending, origins, declared, records)

@@ -7,11 +7,12 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ruckmart.jobs import ingest, queries
 from ruckmart.jobs.reference import describe_columns, load_reference_tables, reference_files
 from ruckmart.schemas import FILE_SCHEMAS, REFERENCE_TABLES
-from ruckmart.sources import conform
+from ruckmart.sources import conform, landing
 from ruckmart.sources.reference_files import read_reference_file, write_reference_file
 from tests.brute_force import file_day, landed_rows, read_landed
 from tests.building import frames, landed_file, league, parquet_bytes
@@ -145,6 +146,19 @@ def test_a_file_larger_than_a_batch_keeps_every_row_in_place(spark, warehouse):
     assert rows(stored.selectExpr("count(DISTINCT file_row)", "count_if(file_row = carries)")) == [(150_000, 150_000)]
 
 
+def test_files_reach_a_task_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def report_bytes(batches, declared, records):
+        for batch in batches:
+            sizes = pa.table(batch).append_column("row_count", pa.array([batch.nbytes] * len(batch)))
+            yield pa.RecordBatch.from_pylist(sizes.drop_columns("content").to_pylist(), records)
+
+    monkeypatch.setattr(landing, "_decode_batches", report_bytes)
+    # The files' content is made up for the test.
+    files = landed(spark.newSession(), *(landed_file(f"player/{number}", None) for number in range(1000)))
+    files = files.withColumn("content", F.expr("binary(rpad(path, 100000, '.'))"))
+    assert 100_000 < landing.decode_files(files).agg(F.max("row_count")).first()[0] < 3_000_000
+
+
 def test_statuses_agree_with_reading_each_file(spark, sample_folder):
     expected = {}
     for file in pq.read_table(f"{sample_folder}/landing_files.parquet").to_pylist():
