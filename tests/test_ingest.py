@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ruckmart.jobs import ingest, queries
 from ruckmart.jobs.reference import describe_columns, load_reference_tables, reference_files
@@ -15,7 +16,7 @@ from ruckmart.schemas import FILE_SCHEMAS, REFERENCE_TABLES
 from ruckmart.sources import conform, landing
 from ruckmart.sources.reference_files import read_reference_file, write_reference_file
 from tests.brute_force import file_day, landed_rows, read_landed
-from tests.building import frames, landed_file, league, parquet_bytes
+from tests.building import arrow_table, frames, landed_file, league, parquet_bytes
 from tests.comparing import assert_same, by_key, rows
 
 
@@ -159,6 +160,19 @@ def test_files_reach_a_task_a_few_megabytes_at_a_time(spark, monkeypatch):
     assert 100_000 < landing.decode_files(files).agg(F.max("row_count")).first()[0] < 3_000_000
 
 
+def decoded_match_ids(spark, kind, count):
+    """The match ids in each batch of rows that a task makes of `count` files with one row each."""
+    files = [landed_file(f"{kind}/{number}", pa.table({"match_id": [str(number)]})) for number in range(count)]
+    schemas = map(to_arrow_schema, (FILE_SCHEMAS[kind], ingest.decode_kind(landed(spark), kind).schema))
+    batches = landing._decode_batches(arrow_table("landing_files", files).to_batches(), *schemas)
+    return [batch["match_id"].drop_null().to_pylist() for batch in batches]
+
+
+def test_short_careers_do_not_pile_up_in_a_task(spark):
+    batches = decoded_match_ids(spark, "player", 700)
+    assert max(map(len, batches)) <= 256 and sum(batches, []) == list(map(str, range(700)))
+
+
 def test_statuses_agree_with_reading_each_file(spark, sample_folder):
     expected = {}
     for file in pq.read_table(f"{sample_folder}/landing_files.parquet").to_pylist():
