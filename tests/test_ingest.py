@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ruckmart.jobs import ingest, queries
+from ruckmart.jobs import ingest, queries, updates
 from ruckmart.jobs.reference import describe_columns, load_reference_tables, reference_files
 from ruckmart.schemas import FILE_SCHEMAS, REFERENCE_TABLES
 from ruckmart.sources import conform, landing
@@ -173,6 +173,14 @@ def test_short_careers_do_not_pile_up_in_a_task(spark):
     assert max(map(len, batches)) <= 256 and sum(batches, []) == list(map(str, range(700)))
 
 
+def test_match_files_do_not_pile_up_in_a_task_and_are_all_merged(spark, warehouse):
+    assert max(map(len, decoded_match_ids(spark, "match", 700))) <= 256
+    files = [landed_file(f"match/{number}", pa.table({"match_id": [str(number)]})) for number in range(3000)]
+    updates.store_current_matches(frames(spark, {"match_details": []})["match_details"], warehouse)
+    merged = updates.merge_matches(updates.incoming_matches(landed(spark, *files)), warehouse)
+    assert by_key(merged, "match_id", "action") == dict.fromkeys(map(str, range(3000)), "inserted")
+
+
 def test_statuses_agree_with_reading_each_file(spark, sample_folder):
     expected = {}
     for file in pq.read_table(f"{sample_folder}/landing_files.parquet").to_pylist():
