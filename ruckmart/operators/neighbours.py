@@ -3,9 +3,12 @@
 Space is cut at quantiles, level by level, until every cell holds a bounded number of distinct points; the tree of
 cells is itself a set of DataFrames. A point's neighbours within its own cell bound how far away its true ones can
 be. It is then sent down the tree to just those cells whose bounding boxes lie within that radius.
+
+Cells are large, so that a point visits few of them. The task that searches one halves it in the same way, down to
+small blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,18 @@ from ruckmart.runtime import materialize, release, ship_with_tasks
 ship_with_tasks(__name__)
 
 _CUTS_PER_LEVEL = 8
+_SITES_PER_TASK = 50_000
+_BLOCK_SITES = 256
 _PROBES_PER_STEP = 512
-_VISITORS_PER_RESIDENT = 16
+_PAIRS_IN_MEMORY = 250_000
+_VISITORS_PER_RESIDENT = 2
 
 # Radii are widened by this share, so that rounding never loses a point that lies exactly on one.
 _SLACK = 1e-9
 
+# The probes' row numbers, the sites' row numbers and their squared distances.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _describe_cells(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Each cell's size and bounding box, and where to cut it along the axis on which it spreads most."""
@@ -80,42 +89,88 @@ def _build_tree(sites: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[
     return sites, levels
 
 
-def _squared_distances(probes: pa.Table, sites: pa.Table, axes: Sequence[str]) -> np.ndarray:
-    squares = np.zeros((probes.num_rows, sites.num_rows))
-    for axis in axes:
-        offsets = np.subtract.outer(probes[axis].to_numpy(), sites[axis].to_numpy())
-        squares += np.square(offsets, out=offsets)
-    return squares
+def _coordinates(sites: pa.Table, axes: Sequence[str]) -> np.ndarray:
+    """One row per axis and one column per site."""
+    return np.stack([sites[axis].to_numpy() for axis in axes]).astype(float, copy=False)
+
+
+def _squared_lengths(offsets: np.ndarray) -> np.ndarray:
+    return sum(np.square(offset) for offset in offsets)
+
+
+def _halves(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """Cut some of the points at the median of the axis on which they spread most."""
+    positions = points.take(members, axis=1)
+    middle = len(members) // 2
+    return np.split(members[np.argpartition(positions[positions.var(axis=1).argmax()], middle)], [middle])
 
 
 def _tighten_radii(sites: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
-    """Shrink each radius to the distance of the `k`-th nearest site of the same cell, the site itself included."""
+    """Shrink each radius to the distance of the `k`-th nearest site of the same block, the site itself included."""
     if sites.num_rows < k:
         return sites
-    reach = np.sqrt(np.partition(_squared_distances(sites, sites, axes), k - 1, axis=1)[:, k - 1])
+    points, reach = _coordinates(sites, axes), np.empty(sites.num_rows)
+    parts = [np.arange(sites.num_rows)]
+    while parts:
+        if len(members := parts.pop()) > max(_BLOCK_SITES, 2 * k):
+            parts += _halves(points, members)
+        else:
+            squares = sum(np.square(np.subtract.outer(along, along)) for along in points.take(members, axis=1))
+            reach[members] = np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1])
     return sites.set_column(sites.column_names.index("radius"), "radius", pa.array(reach * (1 + _SLACK)))
 
 
+def _visits(probes: np.ndarray, limits: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few probes at a time with a block of points whose bounding box is within their squared distance `limits`."""
+    parts = [(np.arange(probes.shape[1]), np.arange(points.shape[1]))]
+    while parts:
+        visitors, members = parts.pop()
+        box, places = points.take(members, axis=1), probes.take(visitors, axis=1)
+        gaps = places - places.clip(box.min(axis=1, keepdims=True), box.max(axis=1, keepdims=True))
+        visitors = visitors[_squared_lengths(gaps) <= limits[visitors]]
+        if len(members) <= _BLOCK_SITES:
+            for start in range(0, len(visitors), _PROBES_PER_STEP):
+                yield visitors[start : start + _PROBES_PER_STEP], members
+        elif len(visitors):
+            parts += [(visitors, half) for half in _halves(points, members)]
+
+
+def _maybe_within(probes: np.ndarray, limits: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a probe and a point that one matrix product can't rule out, whatever its rounding."""
+    probes, points = probes - points[:, :1], points - points[:, :1]
+    least = (-2 * probes.T) @ points
+    least += _squared_lengths(points) * (1 - _SLACK)
+    too_far = least > (limits - _squared_lengths(probes) * (1 - _SLACK))[:, None]
+    return np.divmod(np.flatnonzero(~too_far), points.shape[1])
+
+
+def _keep_nearest(found: Sequence[_Pairs], k: int) -> _Pairs:
+    rows, columns, squares = map(np.concatenate, zip(*found))
+    order = np.lexsort((columns, squares, rows))
+    counts = np.bincount(rows)
+    nearest = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+    return rows[nearest], columns[nearest], squares[nearest]
+
+
 def _search_cell(probes: pa.Table, sites: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
-    """Each probe's up to `k` nearest sites of one cell, among those within its radius."""
-    found = []
-    for start in range(0, probes.num_rows, _PROBES_PER_STEP):
-        step = probes.slice(start, _PROBES_PER_STEP)
-        squares = _squared_distances(step, sites, axes)
-        rows, columns = np.nonzero(squares <= np.square(step["radius"].to_numpy())[:, None])
-        distances = np.sqrt(squares[rows, columns])
-        order = np.lexsort((distances, rows))
-        nearest = order[np.arange(len(order)) - np.searchsorted(rows, rows) < k]
-        found.append(
-            pa.table(
-                {
-                    "site": step["site"].take(rows[nearest]),
-                    "near_site": sites["site"].take(columns[nearest]),
-                    "distance": distances[nearest],
-                }
-            )
-        )
-    return pa.concat_tables(found)
+    """Each probe's up to `k` nearest sites of one cell, among those within its radius. Ties go to the lower site."""
+    sites = sites.sort_by("site")
+    places, points = _coordinates(probes, axes), _coordinates(sites, axes)
+    limits = np.square(probes["radius"].to_numpy())
+    found, unranked = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for visitors, members in _visits(places, limits, points):
+        rows, columns = _maybe_within(places.take(visitors, axis=1), limits[visitors], points.take(members, axis=1))
+        rows, columns = visitors[rows], members[columns]
+        squares = _squared_lengths(places.take(rows, axis=1) - points.take(columns, axis=1))
+        within = squares <= limits[rows]
+        found.append((rows[within], columns[within], squares[within]))
+        unranked += len(rows)
+        if unranked >= _PAIRS_IN_MEMORY:
+            found, unranked = [_keep_nearest(found, k)], 0
+    rows, columns, squares = _keep_nearest(found, k)
+    return pa.table(
+        {"site": probes["site"].take(rows), "near_site": sites["site"].take(columns), "distance": np.sqrt(squares)}
+    )
 
 
 def in_parties(visitors: DataFrame, residents: DataFrame, party_size: int) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +186,7 @@ def in_parties(visitors: DataFrame, residents: DataFrame, party_size: int) -> tu
 def _nearest_sites(sites: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> DataFrame:
     """Pairs of `site` and `near_site` that include each site's `k` nearest, itself among them."""
     sites, levels = _build_tree(sites, axes, max(cell_size, k))
-    tasks = task_count(sites)
+    tasks = max(task_count(sites), sites.count() // _SITES_PER_TASK)
     sites = sites.select("site", *axes, "cell", "radius").repartition(tasks, "cell")
     layout = ", ".join(f"{name} {data_type}" for name, data_type in sites.dtypes)
     probes = sites.groupBy("cell").applyInArrow(lambda cell: _tighten_radii(cell, axes, k), layout)
@@ -156,7 +211,7 @@ def _nearest_sites(sites: DataFrame, axes: Sequence[str], k: int, cell_size: int
     )
 
 
-def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int, cell_size: int = 65_536) -> DataFrame:
     """Each point's `k` nearest other points, as rows of `key`, `place`, `neighbour` and Euclidean `distance`.
 
     `axes` are finite doubles. Identical points are searched for once, as one site, however many they are.

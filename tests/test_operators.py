@@ -3,15 +3,17 @@
 import itertools
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ruckmart.config import Correction
-from ruckmart.operators import joins
+from ruckmart.operators import joins, neighbours
 from ruckmart.operators.components import cluster_members
 from ruckmart.operators.cooccurrence import frequent_pairs
 from ruckmart.operators.neighbours import nearest_neighbours
@@ -188,3 +190,19 @@ def test_nearest_neighbours_are_exact_despite_copies_ties_and_outliers(spark, co
     assert len({(n, neighbour) for n, _, neighbour, _ in found}) == len(found)
     assert [distance for *_, distance in found] == pytest.approx([true[n, other] for n, _, other, _ in found])
     assert [distance for *_, distance in found] == pytest.approx(np.sort(true)[:, :wanted].ravel().tolist())
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_a_large_cell_is_searched_exactly_without_comparing_all_its_pairs(offset):
+    points, axes = np.random.default_rng(3).normal(size=(8000, 3)), ["x", "y", "z"]
+    points[::2] += offset
+    sites = pa.table({"site": range(8000), **dict(zip(axes, points.T)), "radius": np.full(8000, np.inf)})
+    tracemalloc.start()
+    found = neighbours._search_cell(neighbours._tighten_radii(sites, axes, 6), sites, axes, 6)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 50_000_000
+
+    true = np.sort(np.linalg.norm(points[:200, None] - points, axis=2))[:, :6].ravel()
+    assert found.num_rows == 6 * 8000 and found["distance"].to_numpy()[: len(true)] == pytest.approx(true)
+    assert neighbours._search_cell(sites[:200], sites, axes, 6)["distance"].to_numpy() == pytest.approx(true)
