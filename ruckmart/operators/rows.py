@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType
 from ruckmart.config import Correction
 from ruckmart.functions.dates import instant
 from ruckmart.functions.keys import fingerprint
+from ruckmart.runtime import use_small_splits
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -52,6 +53,7 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     In a batch Spark drops repeats before the shuffle as well, but in a stream it would send every copy to one task.
     """
     if not rows.isStreaming:
+        use_small_splits(rows.sparkSession)
         return rows.distinct()
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

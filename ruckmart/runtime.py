@@ -16,6 +16,7 @@ from ruckmart.sources.files import OwnFolder, fresh_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # No result depends on these. They are what we recommend for large or skewed inputs.
 RECOMMENDED_SETTINGS = {
@@ -51,6 +52,16 @@ def always_split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
 
 
+def use_small_splits(spark: SparkSession) -> None:
+    """Have the session scan 16 MB of files per task, unless its user has chosen a size.
+
+    Ahead of a shuffle, a task holds one entry for each group that it reads. Where nearly every row is a group of its
+    own, that is many times the bytes of the Parquet files, of which Spark's default gives a task 128 MB.
+    """
+    if spark.conf.get(_SPLIT_BYTES, None) is None:
+        spark.conf.set(_SPLIT_BYTES, "16m")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

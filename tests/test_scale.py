@@ -16,12 +16,14 @@ from ruckmart.operators.cooccurrence import frequent_pairs, large_group_candidat
 from ruckmart.operators.joins import keep_matching, lookup
 from ruckmart.operators.neighbours import in_parties
 from ruckmart.operators.ranking import count_ahead
+from ruckmart.operators.rows import distinct_rows
 from ruckmart.operators.sequences import runs, with_previous
 from ruckmart.operators.similarity import signature_matches
 from ruckmart.plans.models import MARTS, LazyModels, Models
 from ruckmart.plans.players import PLAYER_FACT_MEASURES, fact_player_match
 from ruckmart.sources.files import Folder
 from ruckmart.statements import statement
+from tests.building import appearance, deliver, league, match
 from tests.comparing import assert_same, run_sql
 
 
@@ -173,6 +175,26 @@ def test_more_squads_are_paired_by_more_tasks(spark, plan_of, count):
     assert count * (48 * 47 / 2) / int(tasks) <= 2_500_000
 
 
+@pytest.fixture
+def heavy_player_files(spark, tmp_path):
+    """The models in a new session, over eight files of player rows that each count as 8 MB."""
+    folder = deliver(tmp_path, league(match_details=[match("m1")], player_stats=[appearance("p0")]))
+    for number in range(1, 8):
+        deliver(tmp_path, {"player_stats": [appearance(f"p{number}")]})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return Models.from_folder(session, folder)
+
+
+@pytest.mark.parametrize(("chosen", "tasks"), [(None, 4), ("32m", 2)])
+def test_repeats_are_dropped_in_small_splits_unless_a_size_was_chosen(heavy_player_files, chosen, tasks):
+    players = heavy_player_files.stg_player_stats
+    if chosen:
+        players.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+    assert distinct_rows(players.withColumn("task", F.spark_partition_id()), "task").distinct().count() == tasks
+
+
 def test_scratch_does_not_grow_with_the_passes_of_an_iteration(spark):
     shared = Folder(spark, runtime.shared_folder(spark))
     before = len(shared.names())
