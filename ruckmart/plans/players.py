@@ -13,7 +13,7 @@ from ruckmart.operators.rows import distinct_rows, filter_not_null, fingerprinte
 from ruckmart.operators.sequences import runs
 from ruckmart.plans.dimensions import positions_by_name
 from ruckmart.plans.staging import identified, with_match_day
-from ruckmart.runtime import always_split_hot_keys
+from ruckmart.runtime import always_split_hot_keys, use_small_shuffle_reads, use_small_splits
 
 VOTE_KEY = ("player_id", "attribute", "value")
 POSITION_ROLES = ("primary", "secondary", "tertiary")
@@ -36,6 +36,7 @@ def count_votes(player_rows: DataFrame) -> DataFrame:
 
     Only rows with a position vote. Works on streams too.
     """
+    use_small_splits(player_rows.sparkSession)
     ballots = filter_not_null(player_rows, "position").unpivot(
         ["player_id", "game_date"], ["name", "team_id", "position"], "attribute", "value"
     )
@@ -97,6 +98,8 @@ def fact_player_match(player_rows: DataFrame, fixtures: DataFrame, positions: Da
     Only where Spark has to split a hot match does it add those shuffles again, each after a partial aggregate.
     """
     always_split_hot_keys(player_rows.sparkSession)
+    use_small_splits(player_rows.sparkSession)
+    use_small_shuffle_reads(player_rows.sparkSession)
     grain = ("match_id", "player_id", "team_id")
     rows = fingerprinted(filter_not_null(player_rows, "team_id"), *grain, "position", *PLAYER_FACT_MEASURES)
     rows = lookup(rows, positions_by_name(positions).drop("position_group"), ["position"])

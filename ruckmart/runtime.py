@@ -17,6 +17,7 @@ from ruckmart.sources.files import OwnFolder, fresh_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_READ_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # No result depends on these. They are what we recommend for large or skewed inputs.
 RECOMMENDED_SETTINGS = {
@@ -62,6 +63,15 @@ def use_small_splits(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_BYTES, "16m")
 
 
+def use_small_shuffle_reads(spark: SparkSession) -> None:
+    """Have the session merge shuffle partitions up to 16 MB instead of 64, unless its user has chosen a size.
+
+    This is for a join and several aggregates behind one shuffle, each of which holds the task's rows once more.
+    """
+    if spark.conf.get(_SHUFFLE_READ_BYTES, None) is None:
+        spark.conf.set(_SHUFFLE_READ_BYTES, "16m")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -195,6 +195,19 @@ def test_repeats_are_dropped_in_small_splits_unless_a_size_was_chosen(heavy_play
     assert distinct_rows(players.withColumn("task", F.spark_partition_id()), "task").distinct().count() == tasks
 
 
+@pytest.mark.parametrize("name", ["dim_player", "fact_player_match"])
+def test_the_player_marts_scan_small_splits(heavy_player_files, name):
+    assert heavy_player_files[name].count() == 8
+    assert heavy_player_files.stg_player_stats.rdd.getNumPartitions() == 4
+
+
+def test_the_player_fact_keeps_merged_shuffle_partitions_small(heavy_player_files):
+    session = heavy_player_files.fact_player_match.sparkSession
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    forty_megabytes = session.range(500_000).selectExpr(*(f"xxhash64(id, {n}) AS value_{n}" for n in range(10)))
+    assert forty_megabytes.repartition("value_0").rdd.getNumPartitions() >= 3
+
+
 def test_scratch_does_not_grow_with_the_passes_of_an_iteration(spark):
     shared = Folder(spark, runtime.shared_folder(spark))
     before = len(shared.names())
