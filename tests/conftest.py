@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Some tests add up the rows that their stages shuffle. By default Spark forgets stages beyond a thousand.
+        "spark.ui.retainedStages": "20000",
         # Far from UTC and with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
