@@ -4,7 +4,7 @@ A view stores no rows. The warehouse only notes which models are published, with
 Any later session plans them from that note, over those tables as they then are.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from ruckmart.config import Settings
 from ruckmart.functions.numbers import sum_or_zero
 from ruckmart.jobs.reference import reference_files
 from ruckmart.operators.rows import literal_table, union_by_name
-from ruckmart.plans.models import INTERMEDIATE, STAGING, LazyModels, SeasonModels
+from ruckmart.plans.models import INTERMEDIATE, STAGING, LazyModels, Models, SeasonModels
+from ruckmart.runtime import checkpoint
+from ruckmart.schemas import TEAM_MEASURES
 from ruckmart.sources.files import Folder
 from ruckmart.sources.tables import Overridden, SourceFolder
 from ruckmart.sources.warehouse import Warehouse
@@ -48,6 +50,14 @@ def publish_views(
     warehouse.write_note("views", {"names": [*STAGING, *INTERMEDIATE], "settings": settings.as_document(), **folders})
 
 
+def _compute_common_models(models: Models, measures: Collection[str]) -> None:
+    """Compute the models that the views reach by several paths. Spark would plan each path with its own scans."""
+    for name in ("dated_matches", "stg_match_details"):
+        models.substitute(name, checkpoint(models[name]))
+    unread = (name for name in TEAM_MEASURES if name not in measures)
+    models.substitute("scored_sides", checkpoint(models.scored_sides.drop(*unread)))
+
+
 class ModelViews(Mapping[str, DataFrame]):
     """The views published in a warehouse. `views[name]` always reads the tables as they are now."""
 
@@ -63,8 +73,12 @@ class ModelViews(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
-    def snapshot(self) -> dict[str, DataFrame]:
-        """All the views over one and the same state of the tables."""
+    def snapshot(self, measures: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """All the views over one and the same state of the tables.
+
+        A query over all of them can name the team `measures` that it reads. What the views have in common is then
+        computed now, once, and `team_match_stats` lacks the other measures.
+        """
         warehouse, spark = self._warehouse, self._warehouse.spark
         if not (note := warehouse.read_note("views")):
             return {}
@@ -72,6 +86,8 @@ class ModelViews(Mapping[str, DataFrame]):
         hand_kept = reference_files(spark, note["csv_folder"]) if note["csv_folder"] else {}
         wiring = SeasonModels if tables is warehouse and warehouse.scope_of("match_details") else LazyModels
         models = wiring(Overridden(tables, hand_kept), Settings.from_document(note["settings"]))
+        if measures is not None:
+            _compute_common_models(models, measures)
         return {name: models[name] for name in note["names"]}
 
     def attach(self) -> None:
@@ -82,7 +98,7 @@ class ModelViews(Mapping[str, DataFrame]):
 
 def describe_views(views: ModelViews) -> DataFrame:
     """One row per view: its rows and matches, and the count and sum of one telling column."""
-    snapshot = views.snapshot()
+    snapshot = views.snapshot(measures=["tries"])
     values = union_by_name(
         rows.select(
             F.lit(name).alias("view_name"),

@@ -107,6 +107,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return stored
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow `rows` once into the shared folder, for the few branches of one query that read them.
+
+    This saves the Parquet encoding of `materialize`, but every branch reads all columns, and the files can't be
+    released early.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def release(*results: DataFrame) -> None:
     """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
     for result in results:

@@ -38,14 +38,19 @@ CORRECTION = {
 }
 
 
-def shuffled_rows(spark, action):
-    """The rows that all the stages of an action write to shuffles."""
+def stages_of(spark, action):
+    """The figures of all the stages of an action."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark, action):
+    """The rows that all the stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 @contextmanager
@@ -130,3 +135,27 @@ def test_views_follow_a_reload_and_store_nothing(spark, scrambled_folder, wareho
     scratch = Folder(spark, shared_folder(spark)).names()
     assert_same(published["team_match_scores"], run_sql(statement("team_match_scores"), scrambled_folder))
     assert len(described) == 12 and Folder(spark, shared_folder(spark)).names() == scratch
+
+
+def test_describing_the_views_scans_the_matches_once(spark, warehouse, tmp_path):
+    tables = history(3) | {"team_stats": [], "ref_team_name_mapping": [], "ref_venue_team_mapping": []}
+    views.publish_views(warehouse, source=deliver(tmp_path / "source", tables))
+    stages = stages_of(spark, lambda: views.describe_views(views.ModelViews(warehouse)).collect())
+    once = sum(len(tables[name]) for name in views.VIEW_INPUTS)
+    assert sum(stage.inputRecords() for stage in stages) == once
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_views_computed_together_keep_null_keys_and_repeats(spark, warehouse, tmp_path, empty):
+    unlabelled = match("m3", None, "C", (float("nan"), None), competition_id=None)
+    tables = league(
+        match_details=[match("m1"), match("m1"), match("m2", "C", "C"), unlabelled, match(None)],
+        team_stats=[side("m1", "A", tries=4), side("m1", "A", tries=4), side(None, "A"), side("m2", "C", team_id=None)],
+        player_stats=[appearance("p", tries=1), appearance("p", tries=1), appearance("q", None)],
+    )
+    tables["match_registry"] *= 2
+    views.publish_views(warehouse, source=deliver(tmp_path / "source", league() if empty else tables))
+    published = views.ModelViews(warehouse)
+    for name, together in published.snapshot(measures=["tries"]).items():
+        assert together.isEmpty() == empty
+        assert_same(together, published[name].select(together.columns))
