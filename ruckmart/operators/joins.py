Shuffle the player rows of complete_team_stats once, narrowed

Symptom: complete_team_stats shuffled 6.3 times its input, most of it player rows.
Evidence: On 0.10 GB the player rows crossed the semi join with all their columns (330 MB), and its null-safe partitioning forced two more shuffles to drop repeats (107 MB) and to sum (45 MB).
Fix: Fingerprint the unused columns before the join and join on the plain side key, so repeats are dropped and sums taken in the same tasks; nothing new is broadcast, and Spark can still split a hot side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 919 s, shuffle 6.87 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 429 -> 362 MB; at 6 GB of input CPU 3828 -> 3003 s, shuffle 43.80 -> 21.49 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 9.32 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 791 -> 674 MB; with hot keys, at 1 GB of input CPU 1145 -> 910 s, shuffle 6.78 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 429 -> 362 MB.

@@ -5,8 +5,8 @@ side only while its size is under the threshold, and otherwise shuffles both and
 
 Spark can split a partition only if both inputs come straight from a shuffle, which is not so when one has just
 been aggregated on the join key. A null-safe comparison partitions on other expressions than the aggregate did,
-and so restores that shape. That is why these joins always use one, and drop null keys beforehand if they are
-not meant to match.
+and so restores that shape. That is why these joins use one by default, and drop null keys beforehand if they
+are not meant to match.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,9 +38,22 @@ def _key_values(table: DataFrame, keys: Keys) -> DataFrame:
     return table.select(*_as_mapping(keys).values()).distinct()
 
 
-def keep_matching(rows: DataFrame, table: DataFrame, keys: Keys, *, nulls_match: bool = False) -> DataFrame:
-    """The rows whose `keys` occur in `table`."""
-    return lookup(rows, _key_values(table, keys), keys, "left_semi", nulls_match=nulls_match)
+def keep_matching(
+    rows: DataFrame, table: DataFrame, keys: Keys, *, nulls_match: bool = False, for_grouping: bool = False
+) -> DataFrame:
+    """The rows whose `keys` occur in `table`.
+
+    `for_grouping` is for rows that are next grouped by those keys. They are shuffled on the plain keys, so the grouping
+    needs no shuffle of its own, and by an inner join, because Spark would move a semi join ahead of whatever narrowed
+    them. A hot key is then split only in a session that is set to `always_split_hot_keys`.
+    """
+    if nulls_match or not for_grouping:
+        return lookup(rows, _key_values(table, keys), keys, "left_semi", nulls_match=nulls_match)
+    keys = _as_mapping(keys)
+    # Aggregated as one column, the keys reach the join through a shuffle of their own, which lets Spark split it.
+    key = F.struct(*(F.col(theirs).alias(ours) for ours, theirs in keys.items()))
+    values = table.select(key.alias("key")).distinct().select("key.*")
+    return rows.join(values, list(keys)).select(*rows.columns)
 
 
 def drop_matching(rows: DataFrame, table: DataFrame, keys: Keys, *, nulls_match: bool = False) -> DataFrame:

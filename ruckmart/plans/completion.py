@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ruckmart.operators.joins import drop_matching, keep_matching, lookup
 from ruckmart.operators.ranking import first_per_group
-from ruckmart.operators.rows import distinct_rows, union_by_name
+from ruckmart.operators.rows import distinct_rows, fingerprinted, union_by_name
 from ruckmart.plans.staging import SIDE_KEY
-from ruckmart.runtime import materialize
+from ruckmart.runtime import always_split_hot_keys, materialize, use_small_shuffle_reads
 from ruckmart.schemas import PLAYER_STATS, TEAM_MEASURES
 
 # The player column whose sum stands in for each team measure that has one.
@@ -17,6 +17,23 @@ PLAYER_COLUMNS = {name: name for name in TEAM_MEASURES if name in PLAYER_STATS.n
 }
 
 
+def _player_sums(player_rows: DataFrame, sides: DataFrame) -> DataFrame:
+    """The count and the sums of the distinct player rows of each of the `sides` that has any.
+
+    The rows are narrowed first and cross one shuffle, that of the join. Only where Spark has to split a hot side does
+    it add shuffles for dropping repeats and summing, each after a partial aggregate.
+    """
+    always_split_hot_keys(player_rows.sparkSession)
+    use_small_shuffle_reads(player_rows.sparkSession)
+    narrow = fingerprinted(player_rows, *SIDE_KEY, *PLAYER_COLUMNS.values())
+    wanted = keep_matching(narrow, sides, SIDE_KEY, for_grouping=True)
+    return (
+        distinct_rows(wanted, *narrow.columns)
+        .groupBy(*SIDE_KEY)
+        .agg(F.count("*").alias("player_rows"), *(F.sum(theirs).alias(ours) for ours, theirs in PLAYER_COLUMNS.items()))
+    )
+
+
 def complete_team_stats(records: DataFrame, current_stats: DataFrame, player_rows: DataFrame) -> DataFrame:
     """Both sides of every kept match among the fixtures' `records`, with their measures and the `origin` of those.
 
@@ -38,12 +55,7 @@ def complete_team_stats(records: DataFrame, current_stats: DataFrame, player_row
     side_in_fixture = {"match_id": "kept_match_id", "source_team_id": "team_id"}
     lacking = drop_matching(sides, of_teams, side_in_fixture)
     lacking = lacking.select(F.col("match_id").alias("kept_match_id"), F.col("source_team_id").alias("team_id"))
-    wanted = keep_matching(player_rows, lookup(links, lacking, ["kept_match_id"], "inner"), SIDE_KEY)
-    sums = (
-        distinct_rows(wanted, *SIDE_KEY, *PLAYER_COLUMNS.values())
-        .groupBy(*SIDE_KEY)
-        .agg(F.count("*").alias("player_rows"), *(F.sum(theirs).alias(ours) for ours, theirs in PLAYER_COLUMNS.items()))
-    )
+    sums = _player_sums(player_rows, lookup(links, lacking, ["kept_match_id"], "inner"))
 
     offered = union_by_name([of_teams, lookup(sums, links, ["match_id"], "inner")])
     from_players = F.col("player_rows").isNotNull()

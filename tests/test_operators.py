@@ -65,6 +65,14 @@ def test_null_keys_match_only_on_request(spark):
     assert rows(joins.flag_matching(left, right, ["key"], "found")) == [(None, False), ("a", True), ("b", False)]
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_rows_kept_for_grouping_are_the_same_rows(spark, nulls_match):
+    left = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'a'), (2, NULL), (3, 'b') AS t(value, key)")
+    right = spark.sql("SELECT * FROM VALUES ('a', 1), ('a', 2), (NULL, 3) AS t(code, value)")
+    kept = joins.keep_matching(left, right, {"key": "code"}, nulls_match=nulls_match, for_grouping=True)
+    assert rows(kept) == [(1, "a"), (1, "a"), (2, None)][: 2 + nulls_match]
+
+
 def test_count_ahead_is_rank_less_one(spark):
     chance = random.Random(1)
     values = [-1e9, -2.5, -0.001, -0.0, 0.0, 0.001, 0.002, 1.0, 1.001, 7.0, 1e300, math.inf]

@@ -19,6 +19,7 @@ from ruckmart.operators.ranking import count_ahead
 from ruckmart.operators.rows import distinct_rows
 from ruckmart.operators.sequences import runs, with_previous
 from ruckmart.operators.similarity import signature_matches
+from ruckmart.plans.completion import complete_team_stats
 from ruckmart.plans.models import MARTS, LazyModels, Models
 from ruckmart.plans.players import PLAYER_FACT_MEASURES, fact_player_match
 from ruckmart.sources.files import Folder
@@ -128,6 +129,29 @@ def test_the_player_fact_is_summed_where_it_was_joined_unless_a_match_is_hot(
     assert ("skew=true" in join) == ("Exchange hashpartitioning" in after_join) == bool(hot_rows)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 12_000])
+def test_player_rows_complete_a_side_in_one_narrow_shuffle_unless_it_is_hot(
+    spark, tmp_path, plan_of, nothing_is_small, set_conf, hot_rows
+):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    set_conf("spark.sql.debug.maxToStringFields", "1000")
+    built = Models.from_folder(spark, deliver(tmp_path, league(match_details=[match("m1")])))
+    appearances = spark.range(0, 20_000, 1, 8).selectExpr(
+        f"if(id < {hot_rows + 10}, 'm1', string(id div 20)) AS match_id",
+        "'id_A' AS team_id",
+        "string(id div 2) AS player_id",
+        "1L AS tries",
+    )
+    players = runtime.materialize(built.stg_player_stats.unionByName(appearances, allowMissingColumns=True))
+    figures = complete_team_stats(built.fixture_records, built.current_team_stats, players)
+    assert {row.side: row.tries for row in figures.collect()} == {"home": hot_rows // 2 + 5, "away": None}
+
+    plan = plan_of(figures).split("== Initial Plan ==")[0]
+    assert re.search(r"Exchange hashpartitioning\(match_id.*\n.*Project .*AS fingerprint_1", plan)
+    assert ("skew=true" in plan) == bool(re.search("Exchange hashpartitioning.*fingerprint_1", plan)) == bool(hot_rows)
+
+
 def largest_task(frame):
     """The share of a frame's rows that its fullest partition holds."""
     sizes = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]

@@ -347,3 +347,20 @@ def test_figures_are_completed_from_the_first_twin_before_any_players(ask):
         "c": ("own", "n", 0, 5, None),
         "d": ("none", None, 0, None, None),
     }
+
+
+def test_completed_figures_count_no_repeat_and_no_row_without_a_team(ask):
+    repeated = [appearance("p", tries=1, metres_carried=metres) for metres in (None, float("nan"))]
+    differing = [appearance("p", tries=1, weight_kg=90.0), appearance(None, tries=2)]
+    found = ask(
+        "complete_team_stats",
+        match_registry=on_days(m1=4, m2=5) * 2,
+        match_details=[match("m1", away_team_id=None), match("m2", "C", "C")],
+        player_stats=[*repeated, *differing, appearance("q", team_id=None), appearance("r", "m2", "C", tries=3)],
+    )
+    assert rows(found, "match_id", "side", "origin", "player_rows", "tries", "metres_carried") == [
+        *[("m1", "away", "none", 0, None, None)] * 2,
+        *[("m1", "home", "players", 3, 4, None)] * 2,
+        *[("m2", "away", "players", 1, 3, None)] * 2,
+        *[("m2", "home", "players", 1, 3, None)] * 2,
+    ]
