@@ -37,6 +37,16 @@ _TELLING_COLUMNS = {
     "team_match_points": "total_points",
 }
 
+# The columns of the scored sides that no view reads.
+_UNPUBLISHED_COLUMNS = (
+    "competition_id",
+    "side",
+    "source_team_id",
+    "opponent_at_home",
+    "opponent_reported_score",
+    "opponent_derived_score",
+)
+
 
 def publish_views(
     warehouse: Warehouse, settings: Settings = Settings(), source: str | None = None, csv_folder: str | None = None
@@ -55,7 +65,7 @@ def _compute_common_models(models: Models, measures: Collection[str]) -> None:
     for name in ("dated_matches", "stg_match_details"):
         models.substitute(name, checkpoint(models[name]))
     unread = (name for name in TEAM_MEASURES if name not in measures)
-    models.substitute("scored_sides", checkpoint(models.scored_sides.drop(*unread)))
+    models.substitute("scored_sides", checkpoint(models.scored_sides.drop(*unread, *_UNPUBLISHED_COLUMNS)))
 
 
 class ModelViews(Mapping[str, DataFrame]):

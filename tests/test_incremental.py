@@ -145,6 +145,13 @@ def test_describing_the_views_scans_the_matches_once(spark, warehouse, tmp_path)
     assert sum(stage.inputRecords() for stage in stages) == once
 
 
+def test_views_computed_together_share_only_the_columns_they_read(warehouse, tmp_path, capsys):
+    views.publish_views(warehouse, source=deliver(tmp_path / "source", history(1)))
+    views.ModelViews(warehouse).snapshot(measures=["tries"])["team_match_points"].explain()
+    [scan] = [line for line in capsys.readouterr().out.splitlines() if "Scan" in line]
+    assert "total_points" in scan and not any(name in scan for name in ("carries", "competition_id", "source_team_id"))
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_views_computed_together_keep_null_keys_and_repeats(spark, warehouse, tmp_path, empty):
     unlabelled = match("m3", None, "C", (float("nan"), None), competition_id=None)
